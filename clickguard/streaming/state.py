@@ -1,0 +1,54 @@
+"""Two kinds of streaming state that Spark's built-in operators lack."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from clickguard.operators.spans import merge_spans
+from clickguard.streaming.job import Step
+
+
+def newest(rows: DataFrame, time: str) -> Column:
+    """The greatest ``time`` of ``rows``, as a scalar subquery; null if there are none."""
+    return rows.agg(F.max(time)).scalar()
+
+
+def open_sessions(step: Step) -> DataFrame | None:
+    """The sessions that ``track_sessions`` left open in the previous step."""
+    carried = step.carried("sessions")
+    return None if carried is None else carried.where("NOT closed")
+
+
+def track_sessions(
+    step: Step, spans: DataFrame, keys: Sequence[str], gap_seconds: int, *measures: Column, closed: Column
+) -> DataFrame:
+    """Merge a batch's ``spans`` into the open sessions, and return all of them as they are now.
+
+    ``session_window`` only shows a session once it is over, but a detector has to judge it while it grows.
+    Each row says whether this step ``opened``, ``touched`` or ``closed`` it. A closed session is returned
+    this once and then forgotten.
+    """
+    rows = spans.withColumn("touched", F.lit(True))
+    if (waiting := open_sessions(step)) is not None:
+        rows = rows.unionByName(waiting.select(*spans.columns, F.lit(False).alias("touched")))
+    changes = [F.bool_and("touched").alias("opened"), F.bool_or("touched").alias("touched")]
+    sessions = merge_spans(rows, keys, gap_seconds, *measures, *changes).drop("session")
+    return step.carry("sessions", sessions.withColumn("closed", F.coalesce(closed, F.lit(False))))
+
+
+def whole_slots(step: Step, rows: DataFrame) -> DataFrame:
+    """The rows of every ``batch_time`` that is complete, wherever the micro-batches were cut.
+
+    More rows may come for the newest slot, so it is held back until a later one begins or the input ends.
+    """
+    slot = F.col("batch_time")
+    if (before := step.carried("slots")) is not None:
+        rows = rows.unionByName(before.where(slot == newest(before, "batch_time")))
+    if step.final:
+        step.carry("slots", rows.limit(0))
+        return rows
+    stored = step.carry("slots", rows)
+    return stored.where(slot < newest(stored, "batch_time"))
