@@ -36,7 +36,7 @@ def detect_with_millisecond_times(spark: SparkSession, data_dir: str) -> DataFra
 
 def detect_bots_in_site_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rules on a sparse site log: users instead of addresses, weekly windows and a rate limit of 10."""
-    events = detection.site_events(read_table(spark, data_dir, "events"))
+    events = detection.site_events(read_table(spark, data_dir, "events", spread=True))
     flagged = detection.flagged_windows(events, SlidingGrid(7 * DAY, DAY), Rules(max_events=10), key="user_id")
     return flagged.select("user_id", to_wall_time("window_start").alias("window_start"), *_COUNTS, *_VERDICTS)
 
@@ -82,5 +82,5 @@ def backtest_enforced_blocking(spark: SparkSession, data_dir: str) -> DataFrame:
 def files_to_block_list_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The block list that one batch over all partner files gives, with the evidence for each entry."""
     backfill = Backfill(spark, work_folder(spark, "backfill"))
-    backfill.run(read_table(spark, data_dir, "partner_lines"))
+    backfill.run(read_table(spark, data_dir, "partner_lines", spread=True))
     return backfill.summary()

@@ -18,7 +18,7 @@ _BOTH = (WindowDetection(), MinuteDetection())
 
 
 def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, data_dir, "topic_records")
+    return stream_table(spark, data_dir, "topic_records", spread=True)
 
 
 def _block_list_of(spark: SparkSession, data_dir: str, detection: Detection) -> DataFrame:
@@ -79,7 +79,8 @@ def stream_closed_window_detections(spark: SparkSession, data_dir: str) -> DataF
 def stream_detect_from_saved_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagged windows of a detector that starts from the counts that another site handed over."""
     handover = window_detector.Handover(spark, work_folder(spark, "handover"))
-    handover.job(stream_table(spark, data_dir, "window_partials"), stream_events(spark, data_dir)).catch_up()
+    partials = stream_table(spark, data_dir, "window_partials")
+    handover.job(partials, stream_events(spark, data_dir, spread=True)).catch_up()
     return handover.flagged()
 
 

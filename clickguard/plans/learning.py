@@ -35,7 +35,7 @@ def stream_score_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
     model_path = work_folder(spark, "window_model")
     classifier.train_window_model(read_events(spark, data_dir), read_table(spark, data_dir, "ip_labels"), model_path)
     scores = LiveScores(spark, work_folder(spark, "scores"), model_path)
-    scores.job(stream_table(spark, data_dir, "topic_records")).catch_up()
+    scores.job(stream_table(spark, data_dir, "topic_records", spread=True)).catch_up()
     return scores.per_address()
 
 

@@ -14,7 +14,7 @@ def quarantine_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame
     """The topic's unusable records, each with its cause, after the stream is split into events and rejects."""
     accepted = AppendTable(spark, work_folder(spark, "accepted"), ingest.ACCEPTED_SCHEMA)
     rejected = AppendTable(spark, work_folder(spark, "rejected"), ingest.REJECTED_SCHEMA)
-    records = stream_table(spark, data_dir, "topic_records")
+    records = stream_table(spark, data_dir, "topic_records", spread=True)
     ingest.quarantine(records, work_folder(spark, "checkpoint"), accepted, rejected).catch_up()
     return rejected.read()
 

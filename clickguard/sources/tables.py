@@ -28,15 +28,30 @@ SCHEMAS = {
 }
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table as a batch."""
+def _scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def _spread(rows: DataFrame, scan: DataFrame) -> DataFrame:
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else rows
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """A table as a batch.
+
+    ``spread`` is for jobs that are costly per row, such as parsing. A table that is too small to occupy half
+    of the cores is then dealt out to all of them; a larger one is never shuffled for this.
+    """
+    scan = _scan(spark, data_dir, name)
+    return _spread(scan, scan) if spread else scan
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """A table as a stream: all of it in the first batch, and files that are added later in further ones."""
     # The file source takes a plain path for a folder; as a pattern it may match a single file too.
-    return spark.readStream.schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    stream = spark.readStream.schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return _spread(stream, _scan(spark, data_dir, name)) if spread else stream
 
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +59,6 @@ def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return to_events(read_table(spark, data_dir, "messages"))
 
 
-def stream_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_events(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
     """The usable rows of the message archive, as a stream of events."""
-    return to_events(stream_table(spark, data_dir, "messages"))
+    return to_events(stream_table(spark, data_dir, "messages", spread))
