@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 
 from clickguard.sources.tables import SCHEMAS
 
 
-def open_duckdb(data_dir: str):
+def open_duckdb(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A connection with one view per table of the folder."""
     connection = duckdb.connect()
     for name in SCHEMAS:
@@ -21,27 +21,25 @@ def open_duckdb(data_dir: str):
     return connection
 
 
-def _sorted_rows(table: pa.Table) -> list[tuple]:
-    """Rows with timestamps as microseconds, ordered by their exact values."""
-    columns = [
-        (column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column).to_pylist() for column in table.columns
-    ]
-    exact = [index for index, field in enumerate(table.schema) if not pa.types.is_floating(field.type)]
-    return sorted(zip(*columns), key=lambda row: [(row[index] is None, row[index]) for index in exact])
-
-
-def _same(left: object, right: object) -> bool:
-    if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12)
-    return left == right
-
-
-def difference(result: pa.Table, connection, sql: str) -> str | None:
+def difference(result: pa.Table, connection: duckdb.DuckDBPyConnection, sql: str) -> str | None:
     """How ``result`` differs from the rows of ``sql``, in any order; None if it doesn't."""
     expected = pa.table(connection.sql(sql))
     if result.column_names != expected.column_names:
         return f"columns {result.column_names} instead of {expected.column_names}"
-    for found, wanted in zip(_sorted_rows(result), _sorted_rows(expected)):
-        if found != wanted and not all(map(_same, found, wanted)):
-            return f"{found} instead of {wanted} ({result.num_rows} rows, {expected.num_rows} expected)"
-    return None if result.num_rows == expected.num_rows else f"{result.num_rows} rows instead of {expected.num_rows}"
+    connection.register("found", result)
+    connection.register("wanted", expected)
+    fractions = [field.name for field in result.schema if pa.types.is_floating(field.type)]
+    exact = ", ".join(f'"{name}"' for name in result.column_names if name not in fractions)
+    for problem, left, right in (("unexpected", "found", "wanted"), ("missing", "wanted", "found")):
+        rows = connection.sql(f"SELECT {exact} FROM {left} EXCEPT ALL SELECT {exact} FROM {right} LIMIT 3").fetchall()
+        if rows:
+            return f"{problem} rows {rows} ({result.num_rows} rows, {expected.num_rows} expected)"
+    for name in fractions:
+        found, wanted = (
+            pa.table(connection.sql(f'SELECT "{name}"::DOUBLE FROM {side} ORDER BY {exact}, 1'))[0].to_numpy()
+            for side in ("found", "wanted")
+        )
+        unequal = ~np.isclose(found, wanted, rtol=1e-9, atol=1e-12, equal_nan=True)
+        if unequal.any():
+            return f"{name} has {found[unequal][:3]} instead of {wanted[unequal][:3]}"
+    return None
