@@ -14,6 +14,11 @@ def total_where(condition: Column, amount: Column | str) -> Column:
     return F.coalesce(F.sum(F.when(condition, amount)), F.lit(0))
 
 
+def array_total(numbers: Column) -> Column:
+    """The sum of an array of whole numbers."""
+    return F.aggregate(numbers, F.lit(0).cast("long"), lambda total, number: total + number)
+
+
 def totals_per_candidate(
     rows: DataFrame, name: str, candidates: Sequence[int], totals: Callable[[int], Sequence[Column]]
 ) -> DataFrame:

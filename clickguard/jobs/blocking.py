@@ -16,6 +16,7 @@ from clickguard.functions.rules import Rules
 from clickguard.functions.totals import total_where, totals_per_candidate
 from clickguard.jobs.detection import flagged_runs
 from clickguard.operators.activity import each_window, sums
+from clickguard.operators.ordered import with_running
 from clickguard.operators.spans import merge_spans, to_spans
 from clickguard.settings import LATENESS_SECONDS
 from clickguard.storage.block_list import (
@@ -94,35 +95,27 @@ def size_timeline(writes: DataFrame, ttl_minutes: int = TTL_SECONDS // MINUTE) -
     )
 
 
-def _with_latest_write(messages: DataFrame, writes: DataFrame, reach_seconds: int) -> DataFrame:
+def _with_latest_write(messages: DataFrame, writes: DataFrame) -> DataFrame:
     """As-of join: add ``_write``, the address's latest write at or before ``arrived_at``.
 
-    Messages and writes are sorted together per address and minute. The last write of each minute is handed
-    to the minutes after it, as far as the next write or ``reach_seconds``. No message meets two writes.
+    Messages and writes are sorted together, so no message meets two writes.
     """
-    write = F.struct("date_create", "source_stream")
-    timed = writes.select(
-        "ip", _minute_of("date_create").alias("_minute"), F.col("date_create").alias("_at"), write.alias("_write")
-    )
-    minute = F.col("_minute")
-    next_minute = F.lead(minute).over(Window.partitionBy("ip").orderBy(minute))
-    handed_on = (
-        timed.groupBy("ip", "_minute")
-        .agg(F.max("_write").alias("_write"))
-        .withColumn("_until", F.least(next_minute, minute + -(-reach_seconds // MINUTE)))
-        .select("ip", F.explode(F.sequence(minute + 1, "_until")).alias("_minute"), "_write")
-    )
-    placed = messages.withColumns({"_minute": _minute_of("arrived_at"), "_at": F.col("arrived_at")})
-    together = placed.unionByName(timed, allowMissingColumns=True).unionByName(handed_on, allowMissingColumns=True)
-    so_far = Window.partitionBy("_minute", "ip").orderBy(F.col("_at").asc_nulls_first())
-    matched = together.withColumn("_write", F.max("_write").over(so_far))
-    return matched.where(F.col("arrived_at").isNotNull()).drop("_minute", "_at")
+    written = writes.groupBy("ip", "date_create").agg(F.max("source_stream").alias("source_stream"))
+    entries = written.select("ip", F.struct("date_create", "source_stream").alias("_write"))
+    # At the same instant, the write comes before the messages.
+    order = [
+        F.unix_micros(F.coalesce("arrived_at", "_write.date_create")),
+        F.col("_write").isNull().cast("int"),
+        F.coalesce("msg_id", F.lit(0)),
+    ]
+    together = messages.unionByName(entries, allowMissingColumns=True)
+    return with_running(together, "_write", F.max, "_write", keys=["ip"], order=order).where("arrived_at IS NOT NULL")
 
 
 def with_block(messages: DataFrame, writes: DataFrame, ttl_seconds: int = TTL_SECONDS) -> DataFrame:
     """Add ``blocked`` by the list as it stood at each message's arrival, and the write that blocked it."""
     alive = plus_seconds("_write.date_create", ttl_seconds) > F.col("arrived_at")
-    matched = _with_latest_write(messages, writes, ttl_seconds).withColumn("_write", F.when(alive, F.col("_write")))
+    matched = _with_latest_write(messages, writes).withColumn("_write", F.when(alive, F.col("_write")))
     return matched.select(*messages.columns, F.col("_write").isNotNull().alias("blocked"), "_write.*")
 
 
@@ -141,7 +134,7 @@ def ttl_sweep(messages: DataFrame, writes: DataFrame, labels: DataFrame, ttls: S
     """Per candidate TTL: the messages it would have blocked, from bots and from people, and the blocked time."""
     age = micros_between("_write.date_create", "arrived_at")
     per_address = (
-        _with_latest_write(messages.where(F.col("ip").isNotNull()), writes, max(ttls))
+        _with_latest_write(messages.where(F.col("ip").isNotNull()), writes)
         .where(age < max(ttls) * MICROS)
         .groupBy("ip")
         .agg(*[F.count_if(age < ttl * MICROS).alias(f"blocked_{ttl}") for ttl in ttls])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clickguard.functions.clock import MINUTE, floor_time
 from clickguard.operators.graph import connected_components, nearest_sources
 from clickguard.operators.skew import with_group_totals
+from clickguard.storage.workspace import materialize
 
 # Shorter scripts coincide by chance.
 MIN_SCRIPT_SIZE = 3
@@ -28,7 +29,7 @@ def lockstep_groups(events: DataFrame, min_script_size: int = MIN_SCRIPT_SIZE) -
         .withColumn("script", F.sha2(F.col("script").cast("string"), 256))
     )
     groups = with_group_totals(
-        scripts,
+        materialize(scripts, "scripts"),
         ["minute_start", "script"],
         F.min("ip").alias("leader"),
         F.count("*").alias("group_size"),
@@ -54,6 +55,7 @@ def botnets(groups: DataFrame, writes: DataFrame) -> DataFrame:
 
 def accomplices(groups: DataFrame, writes: DataFrame) -> DataFrame:
     """The addresses that were never blocked but are linked to a blocked one, with the distance to the nearest."""
-    members = groups.select(F.col("ip").alias("node"), F.struct("minute_start", "leader").alias("group"), "group_size")
+    group = F.concat_ws(" ", F.unix_seconds("minute_start"), "leader")
+    members = groups.select(F.col("ip").alias("node"), group.alias("group"), "leader")
     reached = nearest_sources(members, writes.select(F.col("ip").alias("node")))
     return reached.where("hops > 0").select(F.col("node").alias("ip"), "hops", F.col("source").alias("nearest_known"))

@@ -11,6 +11,7 @@ from clickguard.functions.rules import Rules, click_ratio, event_count
 from clickguard.functions.strict_json import as_integer, parse_object
 from clickguard.operators.activity import each_window, sums, window_runs
 from clickguard.operators.decode import CLICK, VIEW, action_counts
+from clickguard.operators.skew import salted_join
 from clickguard.operators.spans import merge_spans
 
 
@@ -127,17 +128,13 @@ def episodes(events: DataFrame, window_minutes: int = 10, rules: Rules = Rules()
 
 def with_trailing_counts(events: DataFrame, seconds: int = 10 * MINUTE, rules: Rules = Rules()) -> DataFrame:
     """Replace each event's counts by those of its address's last ``seconds``, its own second included."""
-    totals = window_runs(events, SlidingGrid(seconds, slide=1)).select(
-        "ip",
-        # Every second with events changes the counts, so a run begins with the window that it completes.
-        F.timestamp_seconds(F.col("first_start") + seconds - 1).alias("_second"),
-        "clicks",
-        "views",
-        "n_categories",
-        rules.broken.alias("flagged"),
+    # Every second with events changes the counts, so some run begins with the window that it completes.
+    runs = window_runs(events, SlidingGrid(seconds, slide=1)).withColumn("_second", F.unix_seconds("last_event"))
+    totals = runs.where(F.col("_second") == F.col("first_start") + seconds - 1).select(
+        "ip", "_second", "clicks", "views", "n_categories", rules.broken.alias("flagged")
     )
-    placed = events.drop("clicks", "views").withColumn("_second", floor_time("event_time", 1))
-    return placed.join(totals, ["ip", "_second"]).drop("_second")
+    placed = events.drop("clicks", "views").withColumn("_second", F.unix_seconds("event_time"))
+    return salted_join(placed, totals, ["_second", "ip"], spread_by=["msg_id"]).drop("_second")
 
 
 def subnet_attacks(events: DataFrame, grid: SlidingGrid = SlidingGrid(), rules: Rules = Rules()) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickguard.functions.clock import MICROS, MINUTE
 from clickguard.functions.totals import total_where
 from clickguard.operators.decode import check_records, wrap_in_envelope
 from clickguard.operators.ordered import with_running
@@ -86,13 +85,15 @@ class ConsumerGroups:
 
 def consumer_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
     """For every saved batch, the partition's ``log_end`` at that moment and the group's ``lag`` behind it."""
-    arrivals = records.groupBy("partition_id", F.col("arrived_at").alias("at")).agg(
-        (F.max("record_offset") + 1).alias("end")
-    )
-    together = commits.distinct().withColumn("at", F.col("committed_at")).unionByName(arrivals, allowMissingColumns=True)
-    running = with_running(
-        together, "log_end", F.max, "end", keys=["partition_id"], order=F.unix_micros("at"), bucket_width=MINUTE * MICROS
-    )
+    arrivals = records.select("partition_id", "arrived_at", (F.col("record_offset") + 1).alias("end"))
+    together = commits.distinct().unionByName(arrivals, allowMissingColumns=True)
+    # At the same instant, the records come before the commits.
+    order = [
+        F.unix_micros(F.coalesce("arrived_at", "committed_at")),
+        F.col("end").isNull().cast("int"),
+        F.coalesce("end", "batch_no"),
+    ]
+    running = with_running(together, "log_end", F.max, "end", keys=["partition_id"], order=order)
     lag = F.greatest(F.col("log_end") - F.col("next_offset"), F.lit(0)).alias("lag")
     return running.where(F.col("batch_no").isNotNull()).select(
         "consumer_group", "partition_id", "batch_no", "committed_at", "log_end", lag

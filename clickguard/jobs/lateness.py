@@ -12,6 +12,7 @@ from clickguard.functions.grids import SlidingGrid
 from clickguard.functions.rules import Rules, event_count
 from clickguard.functions.totals import total_where, totals_per_candidate
 from clickguard.operators.activity import (
+    WINDOW_KEY,
     each_window,
     fan_out,
     greatest_values,
@@ -34,11 +35,9 @@ def with_horizon(batched: DataFrame) -> DataFrame:
 
     It is null in the first batch. A detector's watermark is the horizon minus its lateness limit.
     """
-    batches = batched.groupBy("batch_time").agg(F.max("event_time").alias("newest"))
-    horizons = with_running(
-        batches, "horizon", F.max, "newest", keys=[], order=F.unix_seconds("batch_time"), bucket_width=DAY, strict=True
-    )
-    return look_up(batched, horizons.drop("newest"), ["batch_time"], spread_by=["ip", "event_time", "category_id"])
+    batches = materialize(batched.groupBy("batch_time").agg(F.max("event_time").alias("newest")), "batches")
+    horizons = with_running(batches, "horizon", F.max, "newest", keys=[], order=[F.unix_seconds("batch_time")])
+    return look_up(batched, horizons.drop("newest"), ["batch_time"], spread_by=batched.columns)
 
 
 def _as_triggered(events: DataFrame, trigger_seconds: int, grid: SlidingGrid) -> DataFrame:
@@ -77,9 +76,9 @@ def _verdicts_by_delay(cells: DataFrame, delays: Sequence[int], grid: SlidingGri
 
     return (
         fan_out(cells, grid)
-        .groupBy("ip", "block", "window_start", "category_id")
+        .groupBy(*WINDOW_KEY, "category_id")
         .agg(*sums("clicks", "views"), *[kept(name, delay) for delay in delays for name in ("clicks", "views")])
-        .groupBy("ip", "block", "window_start")
+        .groupBy(*WINDOW_KEY)
         .agg(verdict(""), *[verdict(f"_{delay}") for delay in delays])
     )
 
@@ -128,7 +127,7 @@ def _events_of_windows(events: DataFrame, runs: DataFrame, grid: SlidingGrid) ->
         .groupBy("ip", "last_start")
         .agg(F.collect_list("window_start").alias("_starts"))
     )
-    matched = with_pane(events, grid).join(wanted, ["ip", "last_start"])
+    matched = look_up(with_pane(events, grid), wanted, ["last_start", "ip"], spread_by=["msg_id"])
     return matched.withColumn("window_start", F.explode("_starts")).where(start >= F.col("first_start"))
 
 
@@ -166,21 +165,22 @@ def ready_times(events: DataFrame, window_minutes: int = 10, rules: Rules = Rule
     sends afterwards needs replaying. That leaves about ``max_events`` rows per minute at most.
     """
     grid = SlidingGrid(window_minutes * MINUTE)
-    arrivals = (
-        with_pane(events, grid)
-        .groupBy("ip", "first_start", "last_start", "category_id", "arrived_at")
-        .agg(*sums("clicks", "views"))
-    )
-    minutes = running_totals(arrivals.repartition("ip", "last_start"), ["last_start", "ip"], "arrived_at")
+    pane = ("ip", "first_start", "last_start", "category_id")
+    by_second = with_pane(events, grid).groupBy(*pane, slot_end("arrived_at", 1).alias("settled_at"))
+    seconds = by_second.agg(*sums("clicks", "views")).repartition("last_start", "ip")
     settled = (
-        minutes.where(rules.verdicts["by_rate"] | rules.verdicts["by_categories"])
+        running_totals(seconds, ["last_start", "ip"], "settled_at")
+        .where(rules.verdicts["by_rate"] | rules.verdicts["by_categories"])
         .groupBy("ip")
-        .agg(F.min("arrived_at").alias("settled_at"))
+        .agg(F.min("settled_at").alias("settled_at"))
     )
-    undecided = look_up(arrivals, settled, ["ip"], spread_by=["arrived_at"], how="left").where(
-        "settled_at IS NULL OR arrived_at <= settled_at"
+    undecided = (
+        look_up(with_pane(events, grid), settled, ["ip"], spread_by=["msg_id"], how="left")
+        .where("settled_at IS NULL OR arrived_at < settled_at")
+        .groupBy(*pane, "arrived_at")
+        .agg(*sums("clicks", "views"))
     )
-    replayed = running_totals(fan_out(undecided, grid), ["window_start", "ip", "block"], "arrived_at")
+    replayed = running_totals(fan_out(undecided, grid), WINDOW_KEY, "arrived_at")
     return replayed.where(rules.broken).groupBy("ip").agg(F.min("arrived_at").alias("ready_at"))
 
 
@@ -223,16 +223,9 @@ def _quantile_columns(histogram: DataFrame, key: str, names: dict[int, str]) ->
 
 def partner_delays(events: DataFrame) -> DataFrame:
     """Per partner: how many events come early, late or behind a newer one of their address, and exact delays."""
-    ordered = with_running(
-        events,
-        "newest_before",
-        F.max,
-        "event_time",
-        keys=["ip"],
-        order=F.unix_micros("arrived_at"),
-        bucket_width=MINUTE * MICROS,
-        strict=True,
-    )
+    # Among equal arrivals the older event comes first, so they never put each other out of order.
+    order = [F.unix_micros("arrived_at"), F.unix_micros("event_time"), F.col("msg_id")]
+    ordered = with_running(events, "newest_before", F.max, "event_time", keys=["ip"], order=order)
     delays = ordered.groupBy("partner", micros_between("event_time", "arrived_at").alias("value")).agg(
         F.count("*").alias("weight"), F.count_if(F.col("newest_before") > F.col("event_time")).alias("out_of_order")
     )

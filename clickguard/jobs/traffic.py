@@ -10,7 +10,7 @@ from clickguard.functions.grids import SlidingGrid
 from clickguard.functions.rules import Rules, event_count
 from clickguard.functions.totals import total_where
 from clickguard.jobs.detection import episode_minutes, flagged_runs
-from clickguard.operators.activity import each_window, fan_out, sums, with_pane
+from clickguard.operators.activity import WINDOW_KEY, each_window, fan_out, sums, with_pane
 from clickguard.operators.decode import to_events
 from clickguard.operators.ordered import with_predecessor
 
@@ -62,7 +62,7 @@ def busiest_addresses(events: DataFrame, top: int = 10, grid: SlidingGrid = Slid
     position = F.row_number().over(Window.partitionBy("window_start").orderBy(F.desc("events"), "ip"))
     leaders = (
         fan_out(panes, grid)
-        .groupBy("ip", "block", "window_start")
+        .groupBy(*WINDOW_KEY)
         .agg(*sums("events", "clicks"))
         .withColumn("position", position)
         .where(F.col("position") <= top)
@@ -96,17 +96,17 @@ def bot_share(events: DataFrame, window_minutes: int = 10, rules: Rules = Rules(
     return totals.select("level", *totals.drop("level").columns, share)
 
 
+def successive_events(events: DataFrame) -> DataFrame:
+    """The events that follow another of their address, with ``previous_event_time`` and ``previous_category_id``."""
+    order = [F.unix_micros("event_time"), F.col("msg_id")]
+    return with_predecessor(events, ["event_time", "category_id"], keys=["ip"], order=order)
+
+
 def address_moves(events: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
     """How often each address goes from one category to the next within a visit, as ``transitions``."""
-    successive = with_predecessor(
-        events,
-        ["event_time", "category_id"],
-        key="ip",
-        order=["event_time", "msg_id"],
-        bucket=floor_time("event_time", MINUTE),
-    )
     return (
-        successive.where(seconds_between("previous_event_time", "event_time") < gap_seconds)
+        successive_events(events)
+        .where(seconds_between("previous_event_time", "event_time") < gap_seconds)
         .groupBy("ip", F.col("previous_category_id").alias("from_category"), F.col("category_id").alias("to_category"))
         .agg(F.count("*").alias("transitions"))
     )

@@ -14,7 +14,7 @@ from clickguard.functions.clock import MINUTE
 from clickguard.functions.grids import SlidingGrid
 from clickguard.functions.rules import Rules, click_ratio, event_count
 from clickguard.functions.totals import total_where
-from clickguard.operators.activity import each_window, greatest_values, sums, window_runs
+from clickguard.operators.activity import each_window, greatest_values, sums, window_runs, window_runs_by_length
 from clickguard.operators.decode import COPY_KEY
 
 
@@ -93,21 +93,18 @@ def limit_sweep(
 
 def length_sweep(events: DataFrame, window_minutes: Sequence[int], rules: Rules = Rules()) -> DataFrame:
     """Per window length and flagged address: its flagged windows and its peaks in any window of that length."""
-
-    def summary(minutes: int) -> DataFrame:
-        first_end = F.min(F.when(rules.broken, F.col("first_start") + minutes * MINUTE))
-        return (
-            window_runs(events, SlidingGrid(minutes * MINUTE))
-            .groupBy(F.lit(minutes).alias("window_minutes"), "ip")
-            .agg(
-                total_where(rules.broken, "windows").alias("flagged_windows"),
-                F.timestamp_seconds(first_end).alias("first_window_end"),
-                F.max(event_count()).alias("peak_events"),
-                F.max("n_categories").alias("peak_categories"),
-            )
+    first_end = F.min(F.when(rules.broken, F.col("first_start") + F.col("window_minutes") * MINUTE))
+    return (
+        window_runs_by_length(events, window_minutes)
+        .groupBy("window_minutes", "ip")
+        .agg(
+            total_where(rules.broken, "windows").alias("flagged_windows"),
+            F.timestamp_seconds(first_end).alias("first_window_end"),
+            F.max(event_count()).alias("peak_events"),
+            F.max("n_categories").alias("peak_categories"),
         )
-
-    return reduce(DataFrame.unionByName, map(summary, window_minutes)).where("flagged_windows > 0")
+        .where("flagged_windows > 0")
+    )
 
 
 def verdicts_hinging_on_copies(

@@ -2,27 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickguard.functions.clock import HOUR, MINUTE, floor_time
-from clickguard.functions.rules import event_count
+from clickguard.functions.clock import MINUTE, floor_to
 from clickguard.jobs.traffic import VISIT_GAP_SECONDS
 from clickguard.operators.activity import sums
-from clickguard.operators.ordered import with_predecessor
+
+
+def _minute() -> Column:
+    return floor_to(F.unix_seconds("event_time"), MINUTE).alias("minute")
 
 
 def volume_profiles(events: DataFrame) -> DataFrame:
     """How much, how intensely and how widely each address browses."""
     intensity = (
-        events.groupBy("ip", floor_time("event_time", MINUTE))
-        .agg(*sums("clicks", "views"))
+        events.groupBy("ip", _minute())
+        .agg(F.count("*").alias("events"), *sums("clicks"))
         .groupBy("ip")
         .agg(
-            F.sum(event_count()).alias("events"),
-            (F.sum("clicks") / F.sum(event_count())).alias("click_share"),
+            *sums("events"),
+            (F.sum("clicks") / F.sum("events")).alias("click_share"),
             F.count("*").alias("active_minutes"),
-            F.max(event_count()).alias("peak_minute"),
+            F.max("events").alias("peak_minute"),
         )
     )
     hits, total, n_categories = F.col("count"), F.sum("count"), F.count("*")
@@ -37,12 +39,34 @@ def volume_profiles(events: DataFrame) -> DataFrame:
 
 
 def _gap_histogram(events: DataFrame, max_gap_seconds: int) -> DataFrame:
-    """Per address, the ``weight`` of each ``gap`` in whole seconds between successive events."""
-    seconds = events.groupBy("ip", F.unix_seconds("event_time").alias("second")).count()
-    within = seconds.where("count > 1").select("ip", F.lit(0).alias("gap"), (F.col("count") - 1).alias("weight"))
-    between = with_predecessor(seconds, ["second"], key="ip", order=["second"], bucket=F.expr(f"second div {HOUR}"))
-    gaps = within.union(between.select("ip", F.col("second") - F.col("previous_second"), F.lit(1)))
-    return gaps.where(F.col("gap") <= max_gap_seconds).groupBy("ip", "gap").agg(*sums("weight"))
+    """Per address, the ``weight`` of each ``gap`` in whole seconds between successive events.
+
+    A minute of an address is shuffled as one row however busy it was, with one bit per second that has events.
+    """
+    second = F.unix_seconds("event_time")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (second % MINUTE).cast("int"))
+    minutes = events.groupBy("ip", _minute()).agg(
+        F.count("*").alias("events"),
+        F.bit_or(bit).alias("busy"),
+        F.min(second).alias("first"),
+        F.max(second).alias("last"),
+    )
+
+    def weighted(gap: Column, weight: Column) -> Column:
+        return F.struct(gap.cast("long").alias("gap"), weight.cast("long").alias("weight"))
+
+    pause = F.col("first") - F.lag("last").over(Window.partitionBy("ip").orderBy("minute"))
+    same_second = weighted(F.lit(0), F.col("events") - F.bit_count("busy"))
+    # In binary digits, the way from one busy second to the next is a one and the zeros after it.
+    steps = F.regexp_extract_all(F.bin("busy"), F.lit("10*(?=1)"), 0)
+    inside = F.transform(steps, lambda step: weighted(F.length(step), F.lit(1)))
+    return (
+        minutes.withColumn("pause", pause)
+        .select("ip", F.inline(F.concat(F.array(weighted(F.col("pause"), F.lit(1)), same_second), inside)))
+        .where((F.col("weight") > 0) & (F.col("gap") <= max_gap_seconds))
+        .groupBy("ip", "gap")
+        .agg(*sums("weight"))
+    )
 
 
 def timing_profiles(events: DataFrame, max_gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:

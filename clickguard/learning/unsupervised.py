@@ -80,8 +80,8 @@ def anomaly_scores(events: DataFrame, review_percent: int = 1) -> DataFrame:
     profiles = materialize(behaviour_profiles(events), "profiles")
     excesses = [F.greatest(z, F.lit(0.0)) for z in _standardised(features, _scaling(profiles, features))]
     scored = profiles.select("ip", "events", F.sqrt(sum(excess**2 for excess in excesses)).alias("score"))
-    for_review = (F.col("rank") - 1) * 100 < F.col("total") * review_percent
-    return with_rank(scored, F.desc("score"), F.asc("ip")).select(*scored.columns, for_review.alias("for_review"))
+    for_review = (F.col("rank") - 1) * 100 < profiles.count() * review_percent
+    return with_rank(scored, -F.col("score"), F.col("ip")).select(*scored.columns, for_review.alias("for_review"))
 
 
 def transition_surprise(events: DataFrame, model_path: str) -> DataFrame:

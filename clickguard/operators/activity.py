@@ -14,12 +14,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickguard.functions.clock import floor_time, floor_to
+from clickguard.functions.clock import MINUTE, floor_time, floor_to
 from clickguard.functions.grids import Grid, SlidingGrid
+from clickguard.functions.totals import array_total
 
 # A block spans this many window lengths. Panes near its edge go to two blocks: one pane in six.
 BLOCK_LENGTHS = 6
 
+# What identifies a window among the rows of ``fan_out``.
+WINDOW_KEY = ("block", "window_start", "ip")
+
 
 def sums(*names: str) -> list[Column]:
     """Aggregates that add up columns under their own names."""
@@ -58,13 +62,21 @@ def split_by_category(counts: DataFrame) -> DataFrame:
 
 
 def _block_seconds(grid: Grid) -> int:
-    return BLOCK_LENGTHS * -(-grid.length // grid.slide) * grid.slide
+    return BLOCK_LENGTHS * math.ceil(grid.length / grid.slide) * grid.slide
 
 
 def _into_blocks(panes: DataFrame, grid: Grid, key: str) -> DataFrame:
-    size = _block_seconds(grid)
-    blocks = F.sequence(floor_to(F.col("first_start"), size), floor_to(F.col("last_start"), size), F.lit(size))
-    return panes.withColumn("block", F.explode(blocks)).repartition(key, "block")
+    """Shuffle each pane to the one or two blocks that its windows start in.
+
+    ``block`` is a hash of key and ``block_start``. As a leading sort column it settles most comparisons.
+    """
+    size, block = _block_seconds(grid), F.xxhash64(key, "block_start")
+    starts = F.sequence(floor_to(F.col("first_start"), size), floor_to(F.col("last_start"), size), F.lit(size))
+    return panes.withColumn("block_start", F.explode(starts)).repartition(block).withColumn("block", block)
+
+
+def _starts_in_block(start: Column, grid: Grid) -> Column:
+    return floor_to(start, _block_seconds(grid)) == F.col("block_start")
 
 
 def with_pane(events: DataFrame, grid: Grid, time: str = "event_time") -> DataFrame:
@@ -73,25 +85,47 @@ def with_pane(events: DataFrame, grid: Grid, time: str = "event_time") -> DataFr
     return panes.where("first_start <= last_start") if grid.slide > grid.length else panes
 
 
-def fan_out(panes: DataFrame, grid: Grid, key: str = "ip") -> DataFrame:
+def fan_out(panes: DataFrame, grid: Grid) -> DataFrame:
     """One copy of each row per ``window_start`` in its range, made only after the shuffle.
 
-    Grouping the result by ``key``, ``block`` and anything else needs no further shuffle.
+    Grouping the result by ``WINDOW_KEY`` and anything else needs no further shuffle.
     """
-    starts = F.explode(F.sequence("first_start", "last_start", F.lit(grid.slide)))
     return (
-        _into_blocks(panes, grid, key)
-        .withColumn("_start", starts)
-        .where(floor_to(F.col("_start"), _block_seconds(grid)) == F.col("block"))
+        _into_blocks(panes, grid, "ip")
+        .withColumn("_start", F.explode(F.sequence("first_start", "last_start", F.lit(grid.slide))))
+        .where(_starts_in_block(F.col("_start"), grid))
         .withColumn("window_start", F.timestamp_seconds("_start"))
-        .drop("first_start", "last_start", "_start")
+        .drop("first_start", "last_start", "block_start", "_start")
     )
 
 
 def combine_panes(panes: DataFrame, grid: Grid, latest: Sequence[str] = ()) -> DataFrame:
-    """Windows with their ``categories`` from counted panes; ``latest`` names columns to maximise."""
-    windows = fan_out(panes, grid).groupBy("ip", "block", "window_start").agg(*merged(), *greatest_values(*latest))
-    return with_category_count(windows.drop("block"))
+    """Windows with their ``categories`` from counted panes; ``latest`` names columns to maximise.
+
+    There may be one row per address and pane. A block then has a fixed number of them at most, so they are
+    gathered in one row, and its windows are cut from that row without copying or sorting any pane.
+    """
+
+    def starts_of(pane: Column) -> Column:
+        return F.sequence(pane["first_start"], pane["last_start"], F.lit(grid.slide))
+
+    def window_at(start: Column) -> Column:
+        held = F.filter("panes", lambda pane: F.array_contains(pane["starts"], start))
+        return F.struct(start.alias("start"), held.alias("held"))
+
+    def totals(window: Column) -> Column:
+        held = window["held"]
+        return F.struct(
+            F.timestamp_seconds(window["start"]).alias("window_start"),
+            *[array_total(held[name]).alias(name) for name in ("clicks", "views")],
+            F.array_distinct(F.flatten(held["categories"])).alias("categories"),
+            *[F.array_max(held[name]).alias(name) for name in latest],
+        )
+
+    pane = F.struct(starts_of(F.struct("first_start", "last_start")).alias("starts"), "clicks", "views", "categories", *latest)
+    blocks = _into_blocks(panes, grid, "ip").groupBy("block", "ip", "block_start").agg(F.collect_list(pane).alias("panes"))
+    starts = F.filter(F.array_distinct(F.flatten("panes.starts")), lambda start: _starts_in_block(start, grid))
+    return with_category_count(blocks.select("ip", F.inline(F.transform(F.transform(starts, window_at), totals))))
 
 
 def window_activity(events: DataFrame, grid: Grid = SlidingGrid(), latest: Sequence[str] = ()) -> DataFrame:
@@ -99,7 +133,7 @@ def window_activity(events: DataFrame, grid: Grid = SlidingGrid(), latest: Seque
 
     Works on any grid. ``window_runs`` is cheaper where the categories only need counting.
     """
-    panes = with_pane(events, grid).groupBy("ip", "first_start", "last_start")
+    panes = with_pane(events, grid).groupBy("last_start", "first_start", "ip")
     return combine_panes(panes.agg(*counted(), *greatest_values(*latest)), grid, latest)
 
 
@@ -111,34 +145,57 @@ def window_runs(
 ) -> DataFrame:
     """Exact window counts by a sweep, at a cost that doesn't depend on how many windows overlap.
 
-    A pane raises the counts at its first window and lowers them after its last. A category does the same
-    once per unbroken stretch of windows that hold it. Running sums over these changes give the counts.
-
     One row stands for a *run* of ``windows`` consecutive windows, ``first_start`` to ``last_start`` in
     epoch seconds, with equal ``counts``, ``n_categories`` and ``last_event``.
     """
-    pane_start = floor_time("event_time", math.gcd(grid.length, grid.slide)).alias("pane_start")
-    cells = events.groupBy(key, pane_start, "category_id").agg(*sums(*counts), F.max("event_time").alias("last_event"))
-    enters, leaves, block = F.col("first_start"), F.col("last_start") + grid.slide, F.col("block")
-    same_category = Window.partitionBy("block", key, "category_id").orderBy("pane_start")
-    stretches = _into_blocks(with_pane(cells, grid, "pane_start"), grid, key).withColumns(
+    cells = _cells(events, key, math.gcd(grid.length, grid.slide), counts)
+    return _sweep(_into_blocks(with_pane(cells, grid, "pane_start"), grid, key), grid, [key], counts)
+
+
+def window_runs_by_length(events: DataFrame, window_minutes: Sequence[int]) -> DataFrame:
+    """``window_runs`` for windows of several lengths that slide by the minute, from the same two shuffles."""
+    longest, counts = SlidingGrid(max(window_minutes) * MINUTE), ("clicks", "views")
+    cells = (
+        _into_blocks(with_pane(_cells(events, "ip", MINUTE, counts), longest, "pane_start"), longest, "ip")
+        .withColumn("window_minutes", F.explode(F.lit(list(window_minutes))))
+        .withColumn("first_start", F.col("last_start") - (F.col("window_minutes") - 1) * MINUTE)
+        .where(F.col("first_start") < F.col("block_start") + _block_seconds(longest))
+    )
+    return _sweep(cells, longest, ["window_minutes", "ip"], counts)
+
+
+def _cells(events: DataFrame, key: str, pane_seconds: int, counts: Sequence[str]) -> DataFrame:
+    """Events added up per key, pane and category: fixed-width aggregates, which combine well on the map side."""
+    cells = events.groupBy(key, floor_time("event_time", pane_seconds).alias("pane_start"), "category_id")
+    return cells.agg(*sums(*counts), F.max("event_time").alias("last_event"))
+
+
+def _sweep(cells: DataFrame, grid: Grid, keys: Sequence[str], counts: Sequence[str]) -> DataFrame:
+    """The runs of each block.
+
+    A pane raises the counts at its first window and lowers them after its last. A category does the same
+    once per unbroken stretch of windows that hold it. Running sums over these changes give the counts.
+    """
+    enters, leaves, block_start = F.col("first_start"), F.col("last_start") + grid.slide, F.col("block_start")
+    same_category = Window.partitionBy("block", *keys, "category_id").orderBy("first_start", "last_start")
+    stretches = cells.withColumns(
         {
             "opens": F.when(F.lag(leaves).over(same_category) >= enters, 0).otherwise(1),
             "closes": F.when(F.lead(enters).over(same_category) <= leaves, 0).otherwise(1),
         }
     )
-    rise = [F.greatest(enters, block), *counts, "opens", "last_event"]
-    fall = [F.least(leaves, block + _block_seconds(grid)), *[-F.col(name) for name in (*counts, "closes")]]
+    rise = [F.greatest(enters, block_start), *counts, "opens", "last_event"]
+    fall = [F.least(leaves, block_start + _block_seconds(grid)), *[-F.col(name) for name in (*counts, "closes")]]
     measures = (*counts, "n_categories")
     changes = (
-        stretches.select(key, "block", F.stack(F.lit(2), *rise, *fall).alias("first_start", *measures, "last_event"))
-        .groupBy(key, "block", "first_start")
+        stretches.select("block", *keys, F.stack(F.lit(2), *rise, *fall).alias("first_start", *measures, "last_event"))
+        .groupBy("block", *keys, "first_start")
         .agg(*sums(*measures), *greatest_values("last_event"))
     )
-    in_order = Window.partitionBy("block", key).orderBy("first_start")
+    in_order = Window.partitionBy("block", *keys).orderBy("first_start")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     runs = changes.select(
-        key,
+        *keys,
         "first_start",
         (F.lead("first_start").over(in_order) - grid.slide).alias("last_start"),
         *[F.sum(name).over(so_far).alias(name) for name in measures],

@@ -1,77 +1,129 @@
-"""Graph walks over groups of mutually linked nodes, without ever listing a group's pairs."""
+"""Graph walks over groups of mutually linked nodes, without ever listing a group's pairs.
+
+A pass over the cluster is costly and a step inside a task is cheap. So the graph is dealt into slices of
+bounded size, each task walks its slice as far as it leads, and only what crosses slices takes more passes.
+"""
 
 from __future__ import annotations
 
-from functools import reduce
-from itertools import count
+import heapq
+from collections import defaultdict
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickguard.operators.skew import with_group_totals
+from clickguard.operators.sizing import ROWS_PER_TASK, size_limit
+from clickguard.operators.skew import look_up, with_group_totals
 from clickguard.storage.workspace import materialize
 
-# A group with more members than this is split into shards, so that no task has to hold it whole.
-SHARD_MEMBERS = 100_000
 
+def _slice_by(rows: DataFrame, *keys: str) -> Column:
+    """Deals the keys of stored ``rows`` out to as many slices as their number calls for."""
+    return F.pmod(F.xxhash64(*keys), F.lit(rows.count() // size_limit(rows, ROWS_PER_TASK) + 1))
 
-def _with_least_neighbour(edges: DataFrame) -> DataFrame:
-    totals = [F.min("other").alias("least"), F.count("*").alias("degree")]
-    return with_group_totals(edges, ["node"], *totals, spread_by=["other"])
 
+def _contract_slice(edges: pa.Table) -> pa.Table:
+    """Edges with the same components that link each node straight to the least one it reaches (union-find)."""
+    parents: dict[str, str] = {}
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Label each ``node`` of the undirected ``edges`` (``node``, ``other``) with its ``component``'s least node.
+    def root(node: str) -> str:
+        while node in parents:
+            parents[node] = parents.get(parents[node], parents[node])
+            node = parents[node]
+        return node
 
-    Large-star and small-star passes (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014)
-    alternate until each component is a star. Their number grows with the logarithm of a chain's length, and
-    the number of edges never grows. Nodes that only link to themselves are left out.
-    """
+    for ends in zip(edges["node"].to_pylist(), edges["other"].to_pylist()):
+        lesser, greater = sorted(map(root, ends))
+        if lesser != greater:
+            parents[greater] = lesser
+    return pa.table({"node": [*parents], "other": [*map(root, parents)]}, edges.schema)
+
+
+def _with_least_neighbour(edges: DataFrame) -> DataFrame:
+    return with_group_totals(edges, ["node"], F.min("other").alias("least"), spread_by=["other"])
+
+
+def _star_pass(edges: DataFrame) -> DataFrame:
+    """One large-star and one small-star step on edges that point from the greater node to the lesser."""
     node, other, least = F.col("node"), F.col("other"), F.col("least")
-    downward = edges.select(F.greatest(node, other).alias("node"), F.least(node, other).alias("other"))
-    edges = materialize(downward.where(node != other).distinct(), "edges")
-    while True:
-        around = _with_least_neighbour(edges.union(edges.select(other, node)))
-        large = around.where(other > node).select(other.alias("node"), F.least(least, node).alias("other"))
-        small = _with_least_neighbour(large).select(
-            F.when(other == least, node).otherwise(other).alias("node"), least.alias("other")
-        )
-        edges = materialize(small.distinct(), "edges")
-        if _all_stars(edges):
-            return edges.union(edges.select(other, other).distinct()).toDF("node", "component")
+    around = _with_least_neighbour(edges.union(edges.select(other, node)))
+    large = around.where(other > node).select(other.alias("node"), F.least(least, node).alias("other"))
+    moved = F.when(other == least, node).otherwise(other)
+    return _with_least_neighbour(large).select(moved.alias("node"), least.alias("other"))
 
 
 def _all_stars(edges: DataFrame) -> bool:
     """Whether every node that points to a lesser one has no other edge."""
     ends = edges.select(F.stack(F.lit(2), "node", F.lit(1), "other", F.lit(0)).alias("end", "points"))
-    return ends.groupBy("end").agg(F.sum("points").alias("points"), F.count("*").alias("degree")).where(
-        "points > 0 AND degree > 1"
-    ).isEmpty()
+    nodes = ends.groupBy("end").agg(F.sum("points").alias("points"), F.count("*").alias("degree"))
+    return nodes.where("points > 0 AND degree > 1").isEmpty()
 
 
-def nearest_sources(members: DataFrame, sources: DataFrame, shard_members: int = SHARD_MEMBERS) -> DataFrame:
-    """Breadth-first search from all ``sources`` (``node``) at once; members of one group are one hop apart.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label each ``node`` of the undirected ``edges`` (``node``, ``other``) with its ``component``'s least node.
 
-    ``members`` has ``node``, ``group`` and ``group_size``. The result has every reached ``node`` with its
-    ``hops`` and its nearest ``source``, the least on ties.
+    After each slice is contracted by itself, star passes (Kiveris et al., "Connected Components in MapReduce
+    and Beyond", 2014) run until each component is a star. Their number grows with the logarithm of a chain's
+    length, and the number of edges never grows. Nodes that only link to themselves are left out.
     """
-    shards = F.ceil(F.col("group_size") / shard_members)
-    members = materialize(
-        members.select("node", "group", shards.alias("shards"), F.pmod(F.xxhash64("node"), shards).alias("shard")),
-        "members",
-    )
-    reached = members.select("node").distinct().join(sources.distinct(), "node").withColumn("source", F.col("node"))
-    levels: list[DataFrame] = []
-    for hops in count():
-        levels.append(materialize(reached.withColumn("hops", F.lit(hops)), "level"))
-        if levels[-1].isEmpty():
-            return reduce(DataFrame.unionByName, levels)
-        groups = (
-            members.join(levels[-1], "node")
-            .groupBy("group", "shards")
-            .agg(F.min("source").alias("source"))
-            .select("group", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"), "source")
-        )
-        neighbours = members.join(groups, ["group", "shard"]).groupBy("node").agg(F.min("source").alias("source"))
-        # Links go both ways, so a neighbour that was reached before is in one of the last two levels.
-        reached = neighbours.join(reduce(DataFrame.unionByName, levels[-2:]), "node", "left_anti")
+    node, other = F.col("node"), F.col("other")
+    edges = materialize(edges.select(node, other).where(node != other).distinct(), "edges")
+    contracted = edges.groupBy(_slice_by(edges, "node", "other")).applyInArrow(_contract_slice, edges.schema)
+    edges = materialize(contracted.distinct(), "edges")
+    while not _all_stars(edges):
+        edges = materialize(_star_pass(edges).distinct(), "edges")
+    return edges.union(edges.select(other, other).distinct()).toDF("node", "component")
+
+
+def _search_slice(members: pa.Table) -> pa.Table:
+    """Spread the known ``hops`` and ``source`` of some rows to all rows that they lead to, nearest first."""
+    nodes, groups, hops, sources = (members[name].to_pylist() for name in ("node", "group", "hops", "source"))
+    groups_of, nodes_of = defaultdict(list), defaultdict(list)
+    for node, group in zip(nodes, groups):
+        groups_of[node].append(group)
+        nodes_of[group].append(node)
+    waiting = sorted(start for start in zip(hops, sources, nodes) if start[0] is not None)
+    hops_of, source_of = {}, {}
+    while waiting:
+        distance, source, node = heapq.heappop(waiting)
+        if node not in hops_of:
+            hops_of[node], source_of[node] = distance, source
+            for group in groups_of[node]:
+                for neighbour in nodes_of.pop(group, ()):
+                    heapq.heappush(waiting, (distance + 1, source, neighbour))
+    found = {"hops": [*map(hops_of.get, nodes)], "source": [*map(source_of.get, nodes)]}
+    return pa.table({name: found.get(name, members[name]) for name in members.column_names}, members.schema)
+
+
+def _with_part(members: DataFrame) -> DataFrame:
+    """Add each row's ``component`` and its ``part`` of it, which is 0 unless the component exceeds a task."""
+    components = connected_components(members.withColumnRenamed("leader", "other"))
+    parts = F.ceil(F.count("*") / size_limit(members, ROWS_PER_TASK)).alias("parts")
+    sized = with_group_totals(members.join(components, "node"), ["component"], parts, spread_by=["node"])
+    return sized.select("node", "group", "component", F.pmod(F.xxhash64("node"), "parts").alias("part"))
+
+
+def nearest_sources(members: DataFrame, sources: DataFrame) -> DataFrame:
+    """Search from all ``sources`` (``node``) at once; members of one group are one hop apart.
+
+    ``members`` has ``node``, ``group`` and ``leader``, one fixed member of the group. The result has every
+    reached ``node`` with its ``hops`` and its nearest ``source``, the least on ties. A component that fits a
+    task is finished in one pass however long its chains are; the parts of a larger one exchange their finds.
+    """
+    starts = sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source")).distinct()
+    rows = materialize(_with_part(materialize(members, "members")).join(starts, "node", "left"), "search")
+    slices, is_split = _slice_by(rows, "component", "part"), not rows.where("part > 0").isEmpty()
+    found = F.when(F.col("hops").isNotNull(), F.struct("hops", "source"))
+    offer = F.when(F.col("hops").isNotNull(), F.struct((F.col("hops") + 1).alias("hops"), "source"))
+    while True:
+        rows = rows.groupBy(slices).applyInArrow(_search_slice, rows.schema)
+        if not is_split:
+            break
+        rows = materialize(rows, "search")
+        offered = look_up(rows, rows.groupBy("group").agg(F.min(offer).alias("offer")), ["group"], spread_by=["node"])
+        best = F.least(found, "offer")
+        if offered.where(~best.eqNullSafe(found)).isEmpty():
+            break
+        rows = offered.withColumns({"hops": best["hops"], "source": best["source"]}).drop("offer")
+    return rows.where("hops IS NOT NULL").select("node", "hops", "source").distinct()

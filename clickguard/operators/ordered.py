@@ -1,21 +1,58 @@
 """Order-dependent results without sorting a whole key in one task.
 
-A plain ``Window.partitionBy(key)`` sends all rows of a hot key to one task. These operators cut the order
-into buckets, work inside each bucket in parallel, and connect the buckets through one summary row each.
+A plain ``Window.partitionBy(key)`` sends all rows of a hot key to one task. These operators cut the rows of
+such a key into pieces along their order, work on the pieces in parallel, and hand one row across each cut.
+The cuts follow the data, so they split a busy day as well as one message that was sent a billion times.
+
+An ``order`` is a list of ascending number or text columns without nulls.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
+from itertools import groupby, islice
+from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from clickguard.functions.clock import floor_div, floor_to
-from clickguard.storage.workspace import materialize
+from clickguard.operators.sizing import PROBES_PER_TASK, probe
+
+
+class _Pieces:
+    """``rows`` with their ``_position`` in the order and the number of their ``_piece``.
+
+    Every cut is the position of an actual row, the last one of its piece.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> None:
+        self._keys = keys
+        self._order = {f"order_{i}": column for i, column in enumerate(order)}
+        fields = {"key": F.xxhash64(F.lit(0), *keys), **self._order}
+        placed = rows.withColumn("_position", F.struct(*[column.alias(name) for name, column in fields.items()]))
+        by_key = groupby(sorted(probe(placed.select("_position.*"))), itemgetter(0))
+        cuts = [row.asDict() for _, probes in by_key for row in islice(probes, PROBES_PER_TASK, None, PROBES_PER_TASK)]
+        self.n_cuts = len(cuts)
+        self.cuts = F.from_json(F.lit(json.dumps(cuts)), ArrayType(placed.schema["_position"].dataType))
+        self.rows = placed.withColumn("_piece", self.count_cuts(lambda cut: cut < F.col("_position")))
 
-# monotonically_increasing_id keeps a row's position within its partition in this many low bits.
-_POSITION_BITS = 33
+    def count_cuts(self, is_passed: Callable[[Column], Column]) -> Column:
+        """The number of leading cuts that are passed, by binary search."""
+
+        def advance(passed: Column, step: Column) -> Column:
+            return F.when(is_passed(F.get(self.cuts, passed + step - 1)), passed + step).otherwise(passed)
+
+        steps = [2**power for power in reversed(range(self.n_cuts.bit_length()))]
+        return F.aggregate(F.lit(steps).cast("array<int>"), F.lit(0), advance)
+
+    @property
+    def in_order(self) -> WindowSpec:
+        """The rows of one key in one piece. Sorting is fastest with the key's hash in front."""
+        piece = Window.partitionBy("_position.key", "_piece", *self._keys)
+        return piece.orderBy(*[f"_position.{name}" for name in self._order])
 
 
 def with_running(
@@ -25,54 +62,56 @@ def with_running(
     value: str,
     *,
     keys: Sequence[str],
-    order: Column,
-    bucket_width: int,
-    strict: bool = False,
+    order: Sequence[Column],
 ) -> DataFrame:
-    """Add ``name``: the ``aggregate`` (``F.max``, ``F.min`` or ``F.sum``) of ``value`` over the key's rows so far.
+    """Add ``name``: the ``aggregate`` (``F.max``, ``F.min`` or ``F.sum``) of ``value`` over the key's earlier rows.
 
-    ``order`` is an integer. Rows of equal order see each other unless ``strict`` is set.
+    On a union of two tables of which only one has the value, this is an as-of join.
     """
-    placed = rows.withColumns({"_order": order, "_bucket": floor_to(order, bucket_width)})
-    earlier_buckets = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    brought_forward = (
-        placed.groupBy(*keys, "_bucket")
-        .agg(aggregate(value).alias(value))
-        .withColumns({value: aggregate(value).over(earlier_buckets), "_order": F.col("_bucket") - 1})
-    )
-    in_bucket = Window.partitionBy(*keys, "_bucket").orderBy("_order")
-    so_far = in_bucket.rangeBetween(Window.unboundedPreceding, -1 if strict else Window.currentRow)
+    pieces = _Pieces(rows, keys, order)
+    together = pieces.rows
+    if pieces.n_cuts:
+        together = together.unionByName(_brought_forward(pieces, aggregate, value, keys), allowMissingColumns=True)
+    running = aggregate(value).over(pieces.in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return together.withColumn(name, running).where("_position.order_0 IS NOT NULL").drop("_position", "_piece")
+
+
+def _brought_forward(pieces: _Pieces, aggregate: Callable[[str], Column], value: str, keys: Sequence[str]) -> DataFrame:
+    """For each piece behind a cut, one row that sorts first and sums up the key's earlier pieces."""
+    last_of_key = pieces.count_cuts(lambda cut: cut["key"] <= F.col("_position.key"))
+    by_piece = Window.partitionBy("_key", *keys).orderBy("_piece")
     return (
-        placed.unionByName(brought_forward, allowMissingColumns=True)
-        .withColumn(name, aggregate(value).over(so_far))
-        .where("_order >= _bucket")
-        .drop("_order", "_bucket")
+        pieces.rows.where(F.col(value).isNotNull())
+        .withColumns({"_key": F.col("_position.key"), "_last": last_of_key})
+        .where("_piece < _last")
+        .groupBy("_key", *keys, "_piece", "_last")
+        .agg(aggregate(value).alias(value))
+        .withColumn(value, aggregate(value).over(by_piece))
+        .withColumn("_until", F.coalesce(F.lead("_piece").over(by_piece), "_last"))
+        .withColumn("_piece", F.explode(F.sequence(F.col("_piece") + 1, "_until")))
+        .select(*keys, value, "_piece", F.struct(F.col("_key").alias("key")).alias("_position"))
     )
 
 
 def with_predecessor(
-    rows: DataFrame, values: Sequence[str], *, key: str, order: Sequence[str], bucket: Column
+    rows: DataFrame, values: Sequence[str], *, keys: Sequence[str], order: Sequence[Column]
 ) -> DataFrame:
     """The rows that follow another one of their key, with its ``values`` as ``previous_<value>``.
 
-    ``order`` must be unique within a key, ``bucket`` must not fall along it, and values must not be null.
-    Only the first and last row of each bucket meet the other buckets.
+    ``order`` must be unique within a key, and values must not be null.
     """
-    names = [f"previous_{value}" for value in values]
-    in_bucket = Window.partitionBy(key, bucket).orderBy(*order)
-    local = rows.withColumns(
-        {
-            **{name: F.lag(value).over(in_bucket) for name, value in zip(names, values)},
-            "_last": F.lead(values[0]).over(in_bucket).isNull(),
-        }
-    ).withColumn("_first", F.col(names[0]).isNull())
-    in_key = Window.partitionBy(key).orderBy(*order)
-    across = (
-        local.where("_first OR _last")
-        .withColumns({name: F.lag(value).over(in_key) for name, value in zip(names, values)})
-        .where(F.col("_first") & F.col(names[0]).isNotNull())
-    )
-    return local.where("NOT _first").unionByName(across).drop("_first", "_last")
+    pieces, piece = _Pieces(rows, keys, order), F.col("_piece")
+    # The row at a cut also opens the next piece. There it has no predecessor, so it isn't returned twice.
+    at_cut = F.get(pieces.cuts, piece).eqNullSafe(F.col("_position"))
+    overlapping = pieces.rows.withColumn("_piece", F.explode(F.sequence(piece, piece + at_cut.cast("int"))))
+    previous = {f"previous_{value}": F.lag(value).over(pieces.in_order) for value in values}
+    return overlapping.withColumns(previous).dropna(subset=list(previous)).drop("_position", "_piece")
+
+
+def with_rank(rows: DataFrame, *order: Column) -> DataFrame:
+    """Add ``rank``, the position from 1 in a unique order over all rows."""
+    counted = with_running(rows.withColumn("rank", F.lit(1)), "_before", F.sum, "rank", keys=[], order=order)
+    return counted.withColumn("rank", F.coalesce("_before", F.lit(0)) + 1).drop("_before")
 
 
 def exact_quantiles(
@@ -102,27 +141,3 @@ def exact_quantiles(
         .where("_rank BETWEEN _reached - weight + 1 AND _reached")
         .select(*keys, "per_mille", "value", "total")
     )
-
-
-def with_rank(rows: DataFrame, *order: Column) -> DataFrame:
-    """Add ``rank``, the position from 1 in a unique global order, and ``total``, the number of rows.
-
-    Each range partition numbers its own rows. The numbers are stored before they are used, so a lost
-    executor can't change them.
-    """
-    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    numbered = materialize(ranged.withColumn("_id", F.monotonically_increasing_id()), "ranked")
-    numbered = numbered.withColumn("_part", F.shiftright("_id", _POSITION_BITS))
-    offsets = (
-        numbered.groupBy("_part")
-        .count()
-        .select(
-            "_part",
-            (F.sum("count").over(Window.orderBy("_part")) - F.col("count")).alias("_before"),
-            F.sum("count").over(Window.partitionBy()).alias("total"),
-        )
-    )
-    # One offset per shuffle partition, whatever the size of the data.
-    ranked = numbered.join(F.broadcast(offsets), "_part")
-    rank = F.col("_before") + F.col("_id") % (1 << _POSITION_BITS) + 1
-    return ranked.withColumn("rank", rank).drop("_id", "_part", "_before")

@@ -1,48 +1,54 @@
-"""Joins on keys of which one may hold a large share of the rows."""
+"""Joins on keys of which one may hold a large share of the rows.
+
+Salts are hashes of a row's own values, so a recomputed task salts every row alike.
+"""
 
 from __future__ import annotations
 
+import math
+from collections import Counter
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickguard.operators.sizing import PROBES_PER_TASK, fits_broadcast, probe
 from clickguard.storage.workspace import materialize
 
-BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], *, spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Inner or left shuffle join of ``rows`` to a ``lookup`` that has few rows per key.
 
-def with_salt(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-    """Add ``_salt``, a hash of the row's own values, so that a recomputed task salts every row alike."""
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)).cast("int"))
+    A key with more rows than a task should hold is split by ``spread_by`` into as many parts as it needs,
+    and only the lookup rows of such keys are copied.
+    """
+    key = F.xxhash64(*keys)
+    hits = Counter(row[0] for row in probe(rows.select(key)))
+    crowded = {digest: math.ceil(count / PROBES_PER_TASK) for digest, count in hits.items() if count > PROBES_PER_TASK}
+    if not crowded:
+        return rows.join(lookup.hint("merge"), list(keys), how)
+    # At most MAX_PROBES / PROBES_PER_TASK pairs of numbers, whatever the size of the data.
+    parts = F.broadcast(rows.sparkSession.createDataFrame(pa.table({"_key": [*crowded], "_parts": [*crowded.values()]})))
+    n_parts = F.coalesce("_parts", F.lit(1))
 
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.withColumn("_key", key).join(parts, "_key", "left").select(*side.columns, salt.alias("_salt"))
 
-def _size_in_bytes(rows: DataFrame) -> int:
-    """The uncompressed size; a Parquet file's size can be far below what a broadcast would hold."""
-    return rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    copies = salted(lookup, F.explode(F.sequence(F.lit(0), n_parts - 1))).hint("merge")
+    return salted(rows, F.pmod(F.xxhash64(*spread_by), n_parts)).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def look_up(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    *,
-    spread_by: Sequence[str],
-    how: str = "inner",
-    broadcast_limit: int = BROADCAST_LIMIT_BYTES,
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], *, spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Inner or left join of ``rows`` to a ``lookup`` that has few rows per key.
-
-    The lookup is stored and measured. Up to ``broadcast_limit`` bytes it is broadcast. Beyond that the
-    rows are salted by ``spread_by``, and each lookup row is copied only to the salts that its key has.
-    """
+    """``salted_join`` for a lookup that is often small: it is stored, measured and, if it fits, broadcast."""
     stored = materialize(lookup, "lookup")
-    if _size_in_bytes(stored) <= broadcast_limit:
+    if fits_broadcast(stored):
         return rows.join(F.broadcast(stored), list(keys), how)
-    salted = with_salt(rows, spread_by)
-    copies = stored.hint("merge").join(salted.select(*keys, "_salt").distinct(), list(keys))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    return salted_join(rows, stored, keys, spread_by=spread_by, how=how)
 
 
 def with_group_totals(
@@ -50,9 +56,11 @@ def with_group_totals(
 ) -> DataFrame:
     """Add aggregates over each row's group, like a window over ``keys`` but with groups of any size.
 
-    ``having`` drops whole groups by their totals before anything is joined back.
+    Each total is copied only to the salts that its group has. ``having`` drops whole groups by their totals
+    before anything is joined back. ``rows`` are read twice.
     """
-    salted = with_salt(rows, spread_by)
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)).cast("int"))
     groups = salted.groupBy(*keys).agg(*totals, F.collect_set("_salt").alias("_salt"))
     if having is not None:
         groups = groups.where(having)

@@ -7,31 +7,38 @@ import uuid
 from collections.abc import Sequence
 from contextlib import closing
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 _NOTE = "_note.json"
 
 
 class Folders:
-    """The subfolders of ``path``. Each is written under a hidden name and then renamed into place."""
+    """The subfolders of ``path``. An object only ever removes subfolders that it made itself."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
-        self._published: set[str] = set()
+        self._own: set[str] = set()
 
     def path_of(self, name: str) -> str:
+        """The full path of a subfolder or file."""
         return f"{self.path}/{name}"
 
-    def _at(self, name: str):
+    def _at(self, name: str) -> JavaObject:
         return self._hadoop_path(self.path_of(name))
 
     def has(self, name: str) -> bool:
+        """Whether a subfolder or file exists."""
         return self._files.exists(self._at(name))
 
+    def ensure(self) -> None:
+        """Create ``path`` itself if it is missing."""
+        self._files.mkdirs(self._at(""))
+
     def names(self) -> list[str]:
-        """The visible subfolders in ascending order."""
+        """The visible entries in ascending order."""
         if not self.has(""):
             return []
         names = (status.getPath().getName() for status in self._files.listStatus(self._at("")))
@@ -42,34 +49,51 @@ class Folders:
         with closing(self._files.create(self._at(name), False)) as stream:
             stream.write(text.encode())
 
-    def read_text(self, name: str) -> str:
-        with closing(self._files.open(self._at(name))) as stream:
-            return bytes(stream.readAllBytes()).decode()
-
     def note(self, name: str) -> dict:
         """The note that was published with a subfolder."""
-        return json.loads(self.read_text(f"{name}/{_NOTE}"))
+        with closing(self._files.open(self._at(f"{name}/{_NOTE}"))) as stream:
+            return json.loads(bytes(stream.readAllBytes()))
+
+    def claim(self, name: str) -> str:
+        """The path of a subfolder that doesn't exist yet and that the caller is about to write."""
+        if self.has(name):
+            raise FileExistsError(self.path_of(name))
+        self._own.add(name)
+        return self.path_of(name)
 
     def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), note: dict | None = None) -> bool:
-        """Write ``rows`` as subfolder ``name``. If the name is taken, change nothing and return False."""
+        """Write ``rows`` under a hidden name and rename them to ``name``. If that is taken, return False."""
         if self.has(name):
             return False
         draft = f"_draft-{uuid.uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(self.path_of(draft))
-        if note is not None:
-            self.write_text(f"{draft}/{_NOTE}", json.dumps(note))
-        # Renaming onto a folder that another writer has just made moves the draft inside it.
-        leftover = f"{name}/{draft}" if self._files.rename(self._at(draft), self._at(name)) else draft
-        if self.has(leftover):
-            self._files.delete(self._at(leftover), True)
-            if not self.has(name):
-                raise OSError(f"could not publish {self.path_of(name)}")
-            return False
-        self._published.add(name)
-        return True
+        try:
+            rows.write.partitionBy(*partition_by).parquet(self.claim(draft))
+            if note is not None:
+                self.write_text(f"{draft}/{_NOTE}", json.dumps(note))
+            return self._move_into_place(draft, name)
+        finally:
+            self.retire(draft)
+
+    def _move_into_place(self, draft: str, name: str) -> bool:
+        # Renaming onto a folder that another writer has just made would move the draft inside it.
+        misplaced = f"{name}/{draft}"
+        self.claim(misplaced)
+        moved = not self.has(name) and self._files.rename(self._at(draft), self._at(name)) and not self.has(misplaced)
+        self.retire(misplaced)
+        if moved:
+            self._own.add(name)
+        elif not self.has(name):
+            raise OSError(f"could not publish {self.path_of(name)}")
+        return moved
+
+    def retire(self, name: str) -> None:
+        """Remove a subfolder if this very object made it."""
+        if name in self._own:
+            self._files.delete(self._at(name), True)
+            self._own.discard(name)
 
     def retire_before(self, name: str) -> None:
-        """Remove the subfolders that sort before ``name`` and that this very object published."""
-        for old in sorted(own for own in self._published.copy() if own < name):
-            self._files.delete(self._at(old), True)
-            self._published.discard(old)
+        """Retire the visible subfolders that sort before ``name``."""
+        for old in self.names():
+            if old < name:
+                self.retire(old)

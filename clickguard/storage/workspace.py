@@ -4,20 +4,26 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickguard.storage.folders import Folders
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_cleanups: ContextVar[ExitStack | None] = ContextVar("cleanups", default=None)
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="clickguard-"))
     return context.getCheckpointDir()
@@ -30,9 +36,11 @@ def work_folder(spark: SparkSession, label: str) -> str:
 
 def shared_path(spark: SparkSession, path: str) -> str:
     """A configured folder that has to outlive the run; a relative one lies under ``spark.checkpoint.dir``."""
-    root = spark.conf.get(SHARED_FOLDER_SETTING, None)
-    is_absolute = path.startswith("/") or urlsplit(path).scheme
-    return path if is_absolute or not root else f"{root.rstrip('/')}/{path}"
+    if path.startswith("/") or urlsplit(path).scheme:
+        return path
+    if not (root := spark.conf.get(SHARED_FOLDER_SETTING, None)):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING}, or give {path!r} as an absolute path")
+    return f"{root.rstrip('/')}/{path}"
 
 
 def save(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -42,5 +50,30 @@ def save(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFr
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute rows once and cut their lineage, in a way that survives the loss of any executor."""
-    return save(rows, work_folder(rows.sparkSession, label))
+    """Compute rows once and cut their lineage, in a way that survives the loss of any executor.
+
+    Inside ``scratch_space`` the table lasts until the end of that block, elsewhere for good.
+    """
+    spark = rows.sparkSession
+    folders, name = Folders(spark, _shared_root(spark)), f"{label}-{uuid.uuid4().hex}"
+    stored = save(rows, folders.claim(name))
+    if (cleanups := _cleanups.get()) is not None:
+        cleanups.callback(folders.retire, name)
+    return stored
+
+
+@contextmanager
+def scratch_space() -> Iterator[None]:
+    """Removes the tables that ``materialize`` writes inside the block, so that a service doesn't pile them up."""
+    with ExitStack() as cleanups:
+        cleanups.callback(_cleanups.reset, _cleanups.set(cleanups))
+        yield
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Computes rows once for the actions inside the block. Lost blocks are recomputed from the source."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -50,7 +50,7 @@ def enforcement(
     lateness limit, so either stream may run ahead; ``max_wait_seconds`` ends the wait when no writes come.
     A write is forgotten once it has expired for all waiting and future messages.
     """
-    message_columns = ("partner", "ip", "action_type", "arrived_at")
+    message_columns = ("msg_id", "partner", "ip", "action_type", "arrived_at")
     arrival, blocked = F.col("arrived_at"), F.col("blocked")
 
     def judge(batch: DataFrame, step: Step) -> None:

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from clickguard.functions.clock import plus_seconds
 from clickguard.operators.decode import COPY_KEY, check_records, to_events
-from clickguard.operators.skew import with_salt
 from clickguard.settings import LATENESS_SECONDS
 from clickguard.storage.tables import Sink
-from clickguard.streaming.job import Step, StreamJob, cached
+from clickguard.storage.workspace import cached
+from clickguard.streaming.job import Step, StreamJob
 
 _POSITION = "partition_id bigint, record_offset bigint"
 ACCEPTED_SCHEMA = f"{_POSITION}, arrived_at timestamp, event_time timestamp, category_id int, ip string, action_type string"
@@ -42,10 +42,15 @@ def first_deliveries(
 ) -> StreamJob:
     """Pass one copy of each event. Beyond the lateness limit events are forgotten, and dropped if they come.
 
-    Copies are first dropped per salt, so a message that is resent without end doesn't swamp one task.
+    ``dropDuplicates`` would shuffle every copy of a stream to one task. An aggregation folds them on the map
+    side instead, and an event is passed in the batch that is both the first and the latest to have seen it.
     """
     # The first watermark is the epoch itself, which would make an event at time 0 late.
-    timed = events.withColumn("_due", plus_seconds("event_time", 1)).withWatermark("_due", f"{lateness_seconds} seconds")
-    key = [*COPY_KEY, "_due"]
-    originals = with_salt(timed, ["msg_id"]).dropDuplicates([*key, "_salt"]).dropDuplicates(key)
-    return StreamJob(originals, checkpoint, lambda batch, step: output.append(batch, step.load))
+    timed = events.withColumns({"_due": plus_seconds("event_time", 1), "_batch": F.current_timestamp()})
+    originals = (
+        timed.withWatermark("_due", f"{lateness_seconds} seconds")
+        .groupBy(*COPY_KEY, "_due")
+        .agg(F.min("msg_id").alias("msg_id"), (F.min("_batch") == F.max("_batch")).alias("is_new"))
+        .where("is_new")
+    )
+    return StreamJob(originals, checkpoint, lambda batch, step: output.append(batch, step.load), "update")

@@ -7,8 +7,8 @@ that keeps map-side aggregation and lets a hot address be split, because each st
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from clickguard.storage.folders import Folders
 from clickguard.storage.tables import Load, no_rows
+from clickguard.storage.workspace import scratch_space
 
 
 @dataclass(frozen=True)
@@ -77,7 +78,11 @@ class StreamJob:
         # The query id is as old as the checkpoint, so a fresh start is never mistaken for a replay.
         writer = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         # Batches take the even numbers, which leaves room for a final step after each.
-        self.on_step(batch, Step(self, Load(writer, 2 * batch_id)))
+        self._take(batch, Step(self, Load(writer, 2 * batch_id)))
+
+    def _take(self, batch: DataFrame, step: Step) -> None:
+        with scratch_space():
+            self.on_step(batch, step)
 
     def start(self, every_seconds: int | None = None) -> StreamingQuery:
         """Run a batch ``every_seconds`` until stopped; without it, stop after the input that is there now."""
@@ -96,7 +101,7 @@ class StreamJob:
         batches = Folders(spark, f"{self.checkpoint}/stream/commits").names()
         if batches:
             load = Load(str(query.id), 2 * max(map(int, batches)) + 1)
-            self.on_step(no_rows(spark, self.stream.schema), Step(self, load, final=True))
+            self._take(no_rows(spark, self.stream.schema), Step(self, load, final=True))
 
 
 def catch_up_together(*jobs: StreamJob) -> list[StreamingQuery]:
@@ -109,12 +114,3 @@ def catch_up_together(*jobs: StreamJob) -> list[StreamingQuery]:
         for query in queries:
             query.awaitTermination()
     return queries
-
-
-@contextmanager
-def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Computes a micro-batch once for several outputs. Lost blocks are recomputed from the source."""
-    try:
-        yield batch.persist()
-    finally:
-        batch.unpersist()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from clickguard.functions.clock import plus_seconds, slot_end
 from clickguard.operators.activity import (
+    WINDOW_KEY,
     counted,
     fan_out,
     merged,
@@ -34,15 +35,13 @@ EVICTED_SCHEMA = f"ip string, window_start timestamp, opened_at timestamp, evict
 UPDATE_SCHEMA = f"ip string, window_start timestamp, batch_time timestamp, {_COUNTS}"
 WRITE_LOG_SCHEMA = "ip string, date_create timestamp, cause string, states bigint, expires_at timestamp"
 
-_STATE_KEY = ("window_start", "ip", "block")
-
 
 def _advance(step: Step, panes: DataFrame, time: str, now: Column, detection: MinuteDetection) -> DataFrame:
     """Add rows to their states at ``time`` and close the states that are idle at ``now``."""
     idle = detection.idle_seconds
     spans = to_spans(panes, ["last_start", "first_start", "ip"], time, idle, *counted())
     timed_out = F.lit(step.final) | (plus_seconds("span_end", idle) < now)
-    states = track_sessions(step, fan_out(spans, detection.grid), _STATE_KEY, idle, *merged(), closed=timed_out)
+    states = track_sessions(step, fan_out(spans, detection.grid), WINDOW_KEY, idle, *merged(), closed=timed_out)
     timed = states.withColumn("evicted_at", plus_seconds("span_end", idle))
     return with_category_count(timed.withColumnsRenamed({"span_start": "opened_at", "span_end": "last_arrival"}))
 
@@ -131,8 +130,8 @@ def running_updates(
         if (waiting := open_sessions(step)) is not None:
             cells = cells.unionByName(_as_cells(waiting).select(*cells.columns))
         touches = fan_out(cells, detection.grid).withColumns(dict.fromkeys(("span_start", "span_end"), F.col("batch_time")))
-        states = with_session(touches, _STATE_KEY, detection.idle_seconds)
-        totals = running_totals(states, [*_STATE_KEY, "session"], "batch_time", latest=["fresh"])
+        states = with_session(touches, WINDOW_KEY, detection.idle_seconds)
+        totals = running_totals(states, [*WINDOW_KEY, "session"], "batch_time", latest=["fresh"])
         output.append(totals.where(F.col("fresh") & detection.rules.broken), step.load)
 
     return StreamJob(records.select("arrived_at", "value"), checkpoint, emit)

@@ -12,8 +12,8 @@ from clickguard.streaming.job import Step
 
 
 def newest(rows: DataFrame, time: str) -> Column:
-    """The greatest ``time`` of ``rows``, as a scalar subquery; null if there are none."""
-    return rows.agg(F.max(time)).scalar()
+    """The greatest ``time`` of ``rows`` as a constant, so that it is computed once; null if there are none."""
+    return F.timestamp_micros(F.lit(rows.agg(F.unix_micros(F.max(time))).first()[0]).cast("long"))
 
 
 def open_sessions(step: Step) -> DataFrame | None:

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from clickguard.functions.clock import MINUTE, floor_time, plus_seconds, seconds_between
 from clickguard.functions.rules import Rules
-from clickguard.jobs.traffic import VISIT_GAP_SECONDS
+from clickguard.jobs.traffic import VISIT_GAP_SECONDS, successive_events
 from clickguard.operators.activity import counted, merged, sums, with_category_count
-from clickguard.operators.ordered import with_predecessor
 from clickguard.operators.spans import to_spans
 from clickguard.settings import LATENESS_SECONDS
 from clickguard.storage.tables import KeyedTable, Sink
@@ -37,11 +36,7 @@ def click_rates(events: DataFrame, checkpoint: str, table: KeyedTable, period_mi
         known = step.with_carried("period", batch)
         since = plus_seconds(newest(known, "event_time"), -period_minutes * MINUTE)
         period = step.carry("period", known.where(F.col("event_time") > since))
-        # The whole period is short, so a hot address is split by the second.
-        successive = with_predecessor(
-            period, ["category_id"], key="ip", order=["event_time", "msg_id"], bucket=floor_time("event_time", 1)
-        )
-        changes = successive.groupBy("ip").agg(
+        changes = successive_events(period).groupBy("ip").agg(
             F.count_if(F.col("category_id") != F.col("previous_category_id")).alias("transitions")
         )
         counts = period.groupBy("ip").agg(*sums("clicks", "views"), F.count_distinct("category_id").alias("n_categories"))

@@ -10,6 +10,7 @@ from clickguard.functions.totals import total_where
 from clickguard.jobs.incremental import usable_partials
 from clickguard.jobs.lateness import first_kept_start, with_horizon
 from clickguard.operators.activity import (
+    WINDOW_KEY,
     counted,
     fan_out,
     greatest_values,
@@ -23,8 +24,9 @@ from clickguard.operators.decode import decode_events
 from clickguard.settings import WINDOW_TRIGGER_SECONDS, WindowDetection
 from clickguard.storage.block_list import BlockStore, as_writes
 from clickguard.storage.tables import KeyedTable, Sink
+from clickguard.storage.workspace import cached
 from clickguard.streaming.findings import Findings
-from clickguard.streaming.job import Step, StreamJob, cached
+from clickguard.streaming.job import Step, StreamJob
 from clickguard.streaming.state import newest, whole_slots
 
 CLOSED_WINDOW_SCHEMA = (
@@ -164,7 +166,7 @@ def triggered_writes(
         in_time = with_horizon(cells).withColumn("first_start", first_kept_start(detection.lateness_seconds, grid))
         windows = fan_out(in_time.where("first_start <= last_start"), grid)
         writes = (
-            running_totals(windows, ["window_start", "ip", "block"], "batch_time", latest=["fresh"])
+            running_totals(windows, WINDOW_KEY, "batch_time", latest=["fresh"])
             .where(F.col("fresh") & detection.rules.broken)
             .groupBy("ip", F.col("batch_time").alias("date_create"), F.lit(detection.SOURCE).alias("source_stream"))
             .agg(F.count("*").alias("flagged_windows"))
