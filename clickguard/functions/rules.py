@@ -44,8 +44,13 @@ class Rules:
 
     def broken_by(self, clicks: Column, views: Column, n_categories: Column) -> Column:
         """Whether the given counts break any rule."""
-        by_rate, by_ratio, by_categories = self.exceeded_by(clicks + views, _ratio(clicks, views), n_categories).values()
-        return by_rate | by_ratio | by_categories
+        exceeded = self.exceeded_by(clicks + views, _ratio(clicks, views), n_categories)
+        return exceeded["by_rate"] | exceeded["by_ratio"] | exceeded["by_categories"]
+
+    def is_bot(self, clicks: int, views: int, n_categories: int) -> bool:
+        """``broken_by`` for plain numbers."""
+        ratio = clicks // max(views, 1)
+        return clicks + views > self.max_events or ratio > self.max_ratio or n_categories > self.max_categories
 
     @property
     def verdicts(self) -> dict[str, Column]:

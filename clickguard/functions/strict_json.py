@@ -5,28 +5,31 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_corrupt"}
 
 
 def parse_object(text: Column, members: str) -> Column:
     """The ``members`` (a DDL field list) of a text that is exactly one JSON object, else null.
 
-    ``from_json`` stops after the first value, so the text is parsed as the first item of an array whose
-    second item is a seal. Only a single, complete object leaves the seal in second place, and a text
-    can't bring its own seal because that is the text's hash.
+    ``from_json`` stops after the first value, so the text is parsed as the middle item of an array, between
+    two seals. Only a single, complete object leaves both in place, and a text can't bring its own seal
+    because that is the text's hash.
 
     The result is a one-row generator. Catalyst doesn't push filters through it, so the text is parsed
-    once however often its members are tested. Declare integer members as ``variant`` and read them with
-    ``as_integer``.
+    once however often its members are tested. Declare members as ``string`` or ``variant``, which take any
+    value, and read integers with ``as_integer``.
     """
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), F.try_validate_utf8(text), F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
-    items = F.from_json(sealed, f"array<struct<{members}, _seal bigint>>", _STRICT)
+    digest = F.hex(F.xxhash64(text))
+    seal = F.concat(F.lit('{"_seal":"'), digest, F.lit('"}'))
+    sealed = F.concat(F.lit('{"items":['), seal, F.lit(","), F.try_validate_utf8(text), F.lit(","), seal, F.lit("]}"))
+    document = F.from_json(sealed, f"items array<struct<{members}, _seal string>>, _corrupt string", _STRICT)
 
-    def unseal(pair: Column) -> Column:
-        return F.when((F.size(pair) == 2) & (F.get(pair, 1)["_seal"] == seal), F.get(pair, 0))
+    def unseal(parsed: Column) -> Column:
+        first, middle, last = (F.get(parsed["items"], position) for position in range(3))
+        in_place = (F.size(parsed["items"]) == 3) & (first["_seal"] == digest) & (last["_seal"] == first["_seal"])
+        return F.when(parsed["_corrupt"].isNull() & in_place, middle)
 
-    return F.explode(F.transform(F.array(items), unseal))
+    return F.explode(F.transform(F.array(document), unseal))
 
 
 def as_integer(member: Column, sql_type: str = "bigint") -> Column:

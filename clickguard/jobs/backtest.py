@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
 from collections import deque
 from collections.abc import Iterator
-from itertools import batched, chain, groupby, pairwise
-from operator import itemgetter
+from itertools import batched, groupby
+from operator import attrgetter
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,7 +18,42 @@ from clickguard.functions.rules import Rules
 from clickguard.operators.activity import counted
 from clickguard.storage.block_list import TTL_SECONDS
 
-_COUNTS = ("minute", "clicks", "views", "n_categories", "suppressed_events")
+_COUNTS = ("clicks", "views", "n_categories", "suppressed_events")
+_ROWS_PER_BATCH = 10_000
+
+
+class _Minute(NamedTuple):
+    ip: str
+    minute: int
+    clicks: int
+    views: int
+    categories: list[int]
+
+
+def _blocks_of(minutes: Iterator[_Minute], window_minutes: int, ttl_minutes: int, rules: Rules) -> Iterator[tuple]:
+    """The blocks of one address, given its minutes in order. The clock jumps from one change to the next."""
+    admitted: deque[_Minute] = deque()
+    upcoming = next(minutes)
+    ip, now = upcoming.ip, upcoming.minute + 1
+    while admitted or upcoming:
+        if upcoming and upcoming.minute < now:
+            admitted.append(upcoming)
+            upcoming = next(minutes, None)
+        while admitted and admitted[0].minute < now - window_minutes:
+            admitted.popleft()
+        clicks, views = sum(row.clicks for row in admitted), sum(row.views for row in admitted)
+        n_categories = len(set().union(*(row.categories for row in admitted)))
+        if rules.is_bot(clicks, views, n_categories):
+            suppressed = 0
+            while upcoming and upcoming.minute < now + ttl_minutes:
+                suppressed += upcoming.clicks + upcoming.views
+                upcoming = next(minutes, None)
+            yield ip, now, clicks, views, n_categories, suppressed
+            now += ttl_minutes
+        else:
+            next_enters = upcoming.minute + 1 if upcoming else math.inf
+            oldest_leaves = admitted[0].minute + window_minutes + 1 if admitted else math.inf
+            now = min(next_enters, oldest_leaves)
 
 
 def enforced_blocks(
@@ -25,48 +62,19 @@ def enforced_blocks(
     """One row per block when every address that isn't blocked is judged at each whole minute.
 
     Each verdict depends on the blocks before it, which no aggregate can express. Spark therefore reduces
-    the events to one row per address and minute and sorts those; a task then walks through its rows,
-    holding one window of them at a time.
+    the events to one row per address and minute, at most 1,440 a day for the busiest address, and sorts
+    those. A task then walks through its rows, holding one window of them at a time.
     """
-    max_events, max_ratio, max_categories = rules.max_events, rules.max_ratio, rules.max_categories
-    names = ["ip", *_COUNTS]
-
-    # Both helpers are local so that they travel to the executors by value.
-    def blocks_of(minutes: Iterator[dict]) -> Iterator[dict]:
-        admitted: deque[dict] = deque()
-        block, free_at = None, None
-        for row, following in pairwise(chain(minutes, [None])):
-            if block and row["minute"] < free_at:
-                block["suppressed_events"] += row["clicks"] + row["views"]
-            else:
-                admitted.append(row)
-            now = row["minute"] + 1
-            while admitted:
-                now = max(now, free_at) if block else now
-                if following and now > following["minute"]:
-                    break
-                if admitted[0]["minute"] < now - window_minutes:
-                    admitted.popleft()
-                    continue
-                clicks, views = sum(held["clicks"] for held in admitted), sum(held["views"] for held in admitted)
-                spread = len(set().union(*(held["categories"] for held in admitted)))
-                if clicks + views > max_events or clicks // max(views, 1) > max_ratio or spread > max_categories:
-                    if block:
-                        yield block
-                    block, free_at = dict(zip(names, (row["ip"], now, clicks, views, spread, 0))), now + ttl_minutes
-                else:
-                    # Without new events the verdict stands until the oldest minute leaves the window.
-                    now = admitted[0]["minute"] + window_minutes + 1
-        if block:
-            yield block
 
     def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = chain.from_iterable(batch.to_pylist() for batch in batches)
-        blocks = chain.from_iterable(blocks_of(minutes) for _, minutes in groupby(rows, itemgetter("ip")))
-        for chunk in batched(blocks, 10_000):
-            yield pa.RecordBatch.from_pylist(list(chunk))
+        rows = (row for batch in batches for row in map(_Minute, *batch.to_pydict().values()))
+        addresses = (minutes for _, minutes in groupby(rows, attrgetter("ip")))
+        blocks = (block for minutes in addresses for block in _blocks_of(minutes, window_minutes, ttl_minutes, rules))
+        for chunk in batched(blocks, _ROWS_PER_BATCH):
+            yield pa.record_batch(list(zip(*chunk)), names=["ip", "minute", *_COUNTS])
 
     minute = floor_div(F.unix_seconds("event_time"), MINUTE).alias("minute")
-    minutes = events.groupBy("ip", minute).agg(*counted()).repartition("ip").sortWithinPartitions("ip", "minute")
-    blocks = minutes.mapInArrow(replay, "ip string, " + ", ".join(f"{name} bigint" for name in _COUNTS))
-    return blocks.select("ip", F.timestamp_seconds(F.col("minute") * MINUTE).alias("blocked_at"), *_COUNTS[1:])
+    minutes = events.groupBy(minute, "ip").agg(*counted()).select(*_Minute._fields)
+    in_order = minutes.repartition("ip").sortWithinPartitions("ip", "minute")
+    blocks = in_order.mapInArrow(replay, "ip string, " + ", ".join(f"{name} bigint" for name in ("minute", *_COUNTS)))
+    return blocks.select("ip", F.timestamp_seconds(F.col("minute") * MINUTE).alias("blocked_at"), *_COUNTS)

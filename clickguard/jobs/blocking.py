@@ -40,7 +40,8 @@ def merge_writes(block_list: BlockList, writes: DataFrame, load: Load, ttl_secon
     before = block_list.read().select("ip", entry.alias("before"))
     block_list.register(writes, load, ttl_seconds)
     change = F.when(F.col("before").isNull(), "inserted").when(F.col("before") == entry, "unchanged")
-    return block_list.read().join(before, "ip", "left").select(*WRITE_COLUMNS, change.otherwise("updated").alias("change"))
+    after = block_list.read().join(before, "ip", "left")
+    return after.select(*WRITE_COLUMNS, change.otherwise("updated").alias("change"))
 
 
 def purge(writes: DataFrame, now: Column, target: BlockList, ttl_seconds: int = TTL_SECONDS) -> DataFrame:

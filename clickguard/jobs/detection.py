@@ -74,7 +74,8 @@ def _each_minute(start: Column, end: Column) -> Column:
 def spread_offenders(events: DataFrame, window_minutes: int = 10, rules: Rules = Rules()) -> DataFrame:
     """The addresses with too many categories in some window, and the categories of their widest window."""
     grid = SlidingGrid(window_minutes * MINUTE)
-    offenders = _offenders(window_runs(events, grid).where(rules.verdicts["by_categories"]), F.col("n_categories")).select(
+    broken = window_runs(events, grid).where(rules.verdicts["by_categories"])
+    offenders = _offenders(broken, F.col("n_categories")).select(
         "ip", "broken_windows", F.col("peak.value").alias("peak_categories"), "peak_window_start"
     )
     start = F.unix_seconds("peak_window_start")

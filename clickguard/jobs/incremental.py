@@ -11,7 +11,17 @@ from pyspark.sql.types import StructType
 from clickguard.functions.clock import MINUTE, floor_time, plus_seconds, utc_date, utc_hour
 from clickguard.functions.grids import SlidingGrid
 from clickguard.functions.rules import Rules
-from clickguard.operators.activity import combine_panes, counted, split_by_category, with_category_count, with_pane
+from clickguard.operators.activity import (
+    combine_panes,
+    counted,
+    each_window,
+    greatest_values,
+    merged,
+    split_by_category,
+    window_runs,
+    with_category_count,
+    with_pane,
+)
 from clickguard.storage.folders import Folders
 from clickguard.storage.tables import KeyedTable, Load, no_rows
 from clickguard.storage.workspace import materialize
@@ -49,8 +59,12 @@ def merge_partials(partials: DataFrame, rules: Rules = Rules()) -> DataFrame:
     return with_category_count(totals).withColumn("flagged", rules.broken).drop("n_categories")
 
 
-class MinuteTable:
-    """Counts per address and minute of event time, from which windows of any length can be answered."""
+class MinuteTable(KeyedTable):
+    """Counts per address and minute of event time, from which windows of any length can be answered.
+
+    Counts of the same minute add up, so a load costs the same however much is stored. Each row also has its
+    ``day``, by which the table is partitioned, and the last ``load`` that touched it.
+    """
 
     COLUMNS = ("ip", "minute_start", "clicks", "views", "categories", "last_event")
     _SCHEMA = (
@@ -59,33 +73,18 @@ class MinuteTable:
     )
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = KeyedTable(spark, path, self._SCHEMA, ["day", "minute_start", "ip"], partition_by=["day"])
+        super().__init__(spark, path, self._SCHEMA, ["minute_start", "ip", "day"], partition_by=["day"])
+
+    def _merge(self, versions: DataFrame) -> DataFrame:
+        minutes = versions.groupBy(*self._keys).agg(*merged(), *greatest_values("last_event", "load"))
+        return minutes.withColumn("categories", F.sort_array("categories"))
 
     def add(self, events: DataFrame, load: int) -> None:
         """Merge a load into the minutes that it touches. Loads are numbered upwards, and each counts once."""
         minute = floor_time("event_time", MINUTE).alias("minute_start")
         minutes = events.groupBy(minute, "ip").agg(*counted(), F.max("event_time").alias("last_event"))
-        minutes = minutes.withColumn("day", utc_date("minute_start"))
-        if not self._table.is_new():
-            minutes = self._merged_with_stored(materialize(minutes, "minutes"))
-        rows = minutes.withColumns({"categories": F.sort_array("categories"), "load": F.lit(load)})
-        self._table.upsert(rows, Load("events", load))
-
-    def _merged_with_stored(self, minutes: DataFrame) -> DataFrame:
-        keys = ["day", "minute_start", "ip"]
-        stored = self.read().where(F.col("day").isin(_days(minutes, F.col("day"))))
-        old = F.struct("clicks", "views", "categories", "last_event").alias("old")
-        return minutes.join(stored.select(*keys, old), keys, "left").withColumns(
-            {
-                **{name: F.col(name) + F.coalesce(f"old.{name}", F.lit(0)) for name in ("clicks", "views")},
-                "categories": F.coalesce(F.array_union("categories", "old.categories"), "categories"),
-                "last_event": F.greatest("last_event", "old.last_event"),
-            }
-        )
-
-    def read(self) -> DataFrame:
-        """The minutes, with their ``day`` and the last ``load`` that touched them."""
-        return self._table.read()
+        stamps = {"categories": F.sort_array("categories"), "load": F.lit(load), "day": utc_date("minute_start")}
+        self.upsert(minutes.withColumns(stamps), Load("events", load))
 
     def windows(self, window_minutes: int = 10) -> DataFrame:
         """Sliding windows of any whole number of minutes, equal to those counted from the raw events."""
@@ -105,7 +104,7 @@ class DetectionTable:
     def __init__(self, spark: SparkSession, path: str, window_minutes: int = 10, rules: Rules = Rules()) -> None:
         self._grid = SlidingGrid(window_minutes * MINUTE)
         self._rules = rules
-        self._keys = ["day", "window_start", "ip"]
+        self._keys = ["window_start", "ip", "day"]
         self._minutes = MinuteTable(spark, f"{path}/minutes")
         self._table = KeyedTable(spark, f"{path}/windows", self._SCHEMA, self._keys, partition_by=["day"])
 
@@ -115,17 +114,23 @@ class DetectionTable:
         A load that was cut short is completed by running it again, before the next one.
         """
         self._minutes.add(events, load)
-        minutes = self._minutes.read()
-        first, last = (utc_date(plus_seconds("minute_start", shift)) for shift in (-self._grid.length, self._grid.length))
-        nearby = F.col("day").isin(_days(minutes.where(F.col("load") == load), F.explode(F.sequence(first, last))))
-        windows = combine_panes(with_pane(minutes.where(nearby), self._grid, "minute_start"), self._grid, ["load"])
-        touched = windows.where(F.col("load") == load).withColumn("day", utc_date("window_start"))
+        first, last = (utc_date(plus_seconds("event_time", shift)) for shift in (-self._grid.length, self._grid.length))
+        nearby = F.col("day").isin(_days(events, F.explode(F.sequence(first, last))))
+        touched = self._touched_windows(self._minutes.read().where(nearby), load)
         listed = self._table.read().where(nearby).where("change <> 'delete'")
         judged = touched.join(listed.select(*self._keys, F.lit(True).alias("listed")), self._keys, "left")
         flagged, was_flagged = self._rules.broken, F.col("listed").isNotNull()
         change = F.when(flagged & was_flagged, "update").when(flagged, "insert").when(was_flagged, "delete")
         self._table.upsert(judged.withColumn("change", change).where(flagged | was_flagged), Load("events", load))
 
+    def _touched_windows(self, minutes: DataFrame, load: int) -> DataFrame:
+        """The windows with events of ``load`` that are flagged or may have been before."""
+        fresh = (F.col("load") == load).cast("long")
+        cells = split_by_category(minutes).withColumns({"event_time": F.col("last_event"), "fresh": fresh})
+        runs = window_runs(cells, self._grid, counts=("clicks", "views", "fresh"))
+        windows = each_window(runs.where((F.col("fresh") > 0) & self._rules.breakable), self._grid)
+        return windows.withColumns({"load": F.lit(load), "day": utc_date("window_start")})
+
     def read(self) -> DataFrame:
         """The windows that are flagged now."""
         return self._table.read().where("change <> 'delete'").select(*self.COLUMNS)

@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickguard.functions.clock import DAY, MICROS, MINUTE, micros_between, plus_seconds, slot_end
+from clickguard.functions.clock import MICROS, MINUTE, micros_between, plus_seconds, slot_end
 from clickguard.functions.grids import SlidingGrid
 from clickguard.functions.rules import Rules, event_count
 from clickguard.functions.totals import total_where, totals_per_candidate
 from clickguard.operators.activity import (
+    CELL_KEY,
     WINDOW_KEY,
     each_window,
     fan_out,
@@ -95,7 +96,7 @@ def lateness_sweep(
     cells = (
         _as_triggered(events, trigger_seconds, grid)
         .withColumns(open_from)
-        .groupBy("ip", "first_start", "last_start", "category_id", *open_from)
+        .groupBy(*CELL_KEY, *open_from)
         .agg(*sums("clicks", "views"))
     )
 
@@ -165,8 +166,7 @@ def ready_times(events: DataFrame, window_minutes: int = 10, rules: Rules = Rule
     sends afterwards needs replaying. That leaves about ``max_events`` rows per minute at most.
     """
     grid = SlidingGrid(window_minutes * MINUTE)
-    pane = ("ip", "first_start", "last_start", "category_id")
-    by_second = with_pane(events, grid).groupBy(*pane, slot_end("arrived_at", 1).alias("settled_at"))
+    by_second = with_pane(events, grid).groupBy(*CELL_KEY, slot_end("arrived_at", 1).alias("settled_at"))
     seconds = by_second.agg(*sums("clicks", "views")).repartition("last_start", "ip")
     settled = (
         running_totals(seconds, ["last_start", "ip"], "settled_at")
@@ -177,7 +177,7 @@ def ready_times(events: DataFrame, window_minutes: int = 10, rules: Rules = Rule
     undecided = (
         look_up(with_pane(events, grid), settled, ["ip"], spread_by=["msg_id"], how="left")
         .where("settled_at IS NULL OR arrived_at < settled_at")
-        .groupBy(*pane, "arrived_at")
+        .groupBy(*CELL_KEY, "arrived_at")
         .agg(*sums("clicks", "views"))
     )
     replayed = running_totals(fan_out(undecided, grid), WINDOW_KEY, "arrived_at")

@@ -10,7 +10,7 @@ from clickguard.functions.grids import SlidingGrid
 from clickguard.functions.rules import Rules, event_count
 from clickguard.functions.totals import total_where
 from clickguard.jobs.detection import episode_minutes, flagged_runs
-from clickguard.operators.activity import WINDOW_KEY, each_window, fan_out, sums, with_pane
+from clickguard.operators.activity import PANE_KEY, WINDOW_KEY, each_window, fan_out, sums, with_pane
 from clickguard.operators.decode import to_events
 from clickguard.operators.ordered import with_predecessor
 
@@ -54,11 +54,7 @@ def busiest_addresses(events: DataFrame, top: int = 10, grid: SlidingGrid = Slid
 
     Spark applies the limit to each task's rows before it shuffles by window, so a crowded window is cheap.
     """
-    panes = (
-        with_pane(events, grid)
-        .groupBy("ip", "first_start", "last_start")
-        .agg(F.sum(event_count()).alias("events"), *sums("clicks"))
-    )
+    panes = with_pane(events, grid).groupBy(*PANE_KEY).agg(F.sum(event_count()).alias("events"), *sums("clicks"))
     position = F.row_number().over(Window.partitionBy("window_start").orderBy(F.desc("events"), "ip"))
     leaders = (
         fan_out(panes, grid)

@@ -112,7 +112,8 @@ def verdicts_hinging_on_copies(
 ) -> DataFrame:
     """The windows whose verdict changes when every repeated message counts once."""
     distinct = {"distinct_clicks": F.col("clicks"), "distinct_views": F.col("views")}
-    originals = events.withColumns(distinct).groupBy(*COPY_KEY).agg(*sums("clicks", "views"), *greatest_values(*distinct))
+    copies = events.withColumns(distinct).groupBy(*COPY_KEY)
+    originals = copies.agg(*sums("clicks", "views"), *greatest_values(*distinct))
     runs = window_runs(originals, grid, counts=("clicks", "views", *distinct))
     judged = runs.withColumn("flagged_with_copies", rules.broken)
     without_copies = rules.broken_by(F.col("distinct_clicks"), F.col("distinct_views"), F.col("n_categories"))

@@ -21,7 +21,9 @@ from clickguard.functions.totals import array_total
 # A block spans this many window lengths. Panes near its edge go to two blocks: one pane in six.
 BLOCK_LENGTHS = 6
 
-# What identifies a window among the rows of ``fan_out``.
+# What identifies a pane, a category within a pane, and a window among the rows of ``fan_out``.
+PANE_KEY = ("last_start", "first_start", "ip")
+CELL_KEY = (*PANE_KEY, "category_id")
 WINDOW_KEY = ("block", "window_start", "ip")
 
 
@@ -109,23 +111,25 @@ def combine_panes(panes: DataFrame, grid: Grid, latest: Sequence[str] = ()) -> D
     def starts_of(pane: Column) -> Column:
         return F.sequence(pane["first_start"], pane["last_start"], F.lit(grid.slide))
 
-    def window_at(start: Column) -> Column:
-        held = F.filter("panes", lambda pane: F.array_contains(pane["starts"], start))
-        return F.struct(start.alias("start"), held.alias("held"))
-
-    def totals(window: Column) -> Column:
-        held = window["held"]
-        return F.struct(
-            F.timestamp_seconds(window["start"]).alias("window_start"),
-            *[array_total(held[name]).alias(name) for name in ("clicks", "views")],
-            F.array_distinct(F.flatten(held["categories"])).alias("categories"),
-            *[F.array_max(held[name]).alias(name) for name in latest],
-        )
+    def counts_in(pane: Column, start: Column) -> Column:
+        return start.between(pane["first_start"], pane["last_start"]) & ((pane["last_start"] - start) % grid.slide == 0)
 
-    pane = F.struct(starts_of(F.struct("first_start", "last_start")).alias("starts"), "clicks", "views", "categories", *latest)
-    blocks = _into_blocks(panes, grid, "ip").groupBy("block", "ip", "block_start").agg(F.collect_list(pane).alias("panes"))
-    starts = F.filter(F.array_distinct(F.flatten("panes.starts")), lambda start: _starts_in_block(start, grid))
-    return with_category_count(blocks.select("ip", F.inline(F.transform(F.transform(starts, window_at), totals))))
+    def window_at(start: Column) -> Column:
+        held = F.filter("panes", lambda pane: counts_in(pane, start))
+        return F.struct(F.timestamp_seconds(start).alias("window_start"), held.alias("held"))
+
+    gathered = F.collect_list(F.struct("first_start", "last_start", "clicks", "views", "categories", *latest))
+    blocks = _into_blocks(panes, grid, "ip").groupBy("block", "ip", "block_start").agg(gathered.alias("panes"))
+    starts = F.array_distinct(F.flatten(F.transform("panes", starts_of)))
+    windows = F.transform(F.filter(starts, lambda start: _starts_in_block(start, grid)), window_at)
+    totals = blocks.select("ip", F.inline(windows)).select(
+        "ip",
+        "window_start",
+        *[array_total(F.col(f"held.{name}")).alias(name) for name in ("clicks", "views")],
+        F.array_distinct(F.flatten("held.categories")).alias("categories"),
+        *[F.array_max(f"held.{name}").alias(name) for name in latest],
+    )
+    return with_category_count(totals)
 
 
 def window_activity(events: DataFrame, grid: Grid = SlidingGrid(), latest: Sequence[str] = ()) -> DataFrame:
@@ -133,7 +137,7 @@ def window_activity(events: DataFrame, grid: Grid = SlidingGrid(), latest: Seque
 
     Works on any grid. ``window_runs`` is cheaper where the categories only need counting.
     """
-    panes = with_pane(events, grid).groupBy("last_start", "first_start", "ip")
+    panes = with_pane(events, grid).groupBy(*PANE_KEY)
     return combine_panes(panes.agg(*counted(), *greatest_values(*latest)), grid, latest)
 
 

@@ -30,12 +30,13 @@ def salted_join(
     crowded = {digest: math.ceil(count / PROBES_PER_TASK) for digest, count in hits.items() if count > PROBES_PER_TASK}
     if not crowded:
         return rows.join(lookup.hint("merge"), list(keys), how)
-    # At most MAX_PROBES / PROBES_PER_TASK pairs of numbers, whatever the size of the data.
-    parts = F.broadcast(rows.sparkSession.createDataFrame(pa.table({"_key": [*crowded], "_parts": [*crowded.values()]})))
+    parts = rows.sparkSession.createDataFrame(pa.table({"_key": [*crowded], "_parts": [*crowded.values()]}))
     n_parts = F.coalesce("_parts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return side.withColumn("_key", key).join(parts, "_key", "left").select(*side.columns, salt.alias("_salt"))
+        # At most MAX_PROBES / PROBES_PER_TASK pairs of numbers are broadcast, whatever the size of the data.
+        sized = side.withColumn("_key", key).join(F.broadcast(parts), "_key", "left")
+        return sized.select(*side.columns, salt.alias("_salt"))
 
     copies = salted(lookup, F.explode(F.sequence(F.lit(0), n_parts - 1))).hint("merge")
     return salted(rows, F.pmod(F.xxhash64(*spread_by), n_parts)).join(copies, [*keys, "_salt"], how).drop("_salt")

@@ -11,6 +11,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Aggregates with category sets would otherwise give up hashing for sorting after 128 groups.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "100000",
     # Window state grows with the number of active addresses, so it is kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -51,6 +51,7 @@ class Properties:
 
     @classmethod
     def parse(cls, lines: Iterable[str]) -> Properties:
+        """Split each line at its first ``=``. Comments and lines without one are skipped."""
         pairs = (line.partition("=") for line in lines if not line.lstrip().startswith(("#", "!")))
         return cls({key.strip(" "): value.strip(" ") for key, equals, value in pairs if equals})
 
@@ -60,14 +61,19 @@ class Properties:
         files = [Path(path) for path in paths or [os.environ.get(SETTINGS_VARIABLE)] if path]
         files = files or [resources.files("clickguard") / "default.properties"]
         log.info("reading settings from %s", ", ".join(map(str, files)))
-        return cls.parse(line for file in files for line in file.read_text(encoding="utf-8").splitlines())
+        try:
+            return cls.parse(line for file in files for line in file.read_text(encoding="utf-8").split("\n"))
+        except OSError as error:
+            raise SettingsError(f"cannot read the settings: {error}") from error
 
     def text(self, key: str) -> str:
+        """A value that must be there."""
         if not self.values.get(key):
             raise SettingsError(f"{key} is not set")
         return self.values[key]
 
     def positive(self, key: str, default: int | None = None) -> int:
+        """A positive whole number in plain digits; without ``default`` it must be there."""
         if default is not None and key not in self.values:
             return default
         value = self.text(key)
@@ -76,12 +82,14 @@ class Properties:
         return int(value)
 
     def choice(self, key: str, options: Mapping[str, T], default: str) -> T:
+        """What ``options`` has for the value."""
         value = self.values.get(key, default)
         if value not in options:
             raise SettingsError(f"{key} must be one of {', '.join(options)}, not {value!r}")
         return options[value]
 
     def rules(self) -> Rules:
+        """The rule limits; those that aren't set keep their defaults."""
         return Rules(**{field: self.positive(key, getattr(Rules, field)) for field, key in RULE_KEYS.items()})
 
 

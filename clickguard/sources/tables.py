@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from clickguard.functions.clock import floor_div
 from clickguard.operators.decode import to_events
 
 SCHEMAS = {
@@ -27,6 +29,9 @@ SCHEMAS = {
     "events": "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double, props string",
 }
 
+# Rows are dealt out in chunks, because neighbours tend to share windows and then combine before the shuffle.
+_CHUNK_ROWS = 10_000
+
 
 def _scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
@@ -34,7 +39,10 @@ def _scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def _spread(rows: DataFrame, scan: DataFrame) -> DataFrame:
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else rows
+    if 2 * scan.rdd.getNumPartitions() > cores:
+        return rows
+    chunk = F.hash("_metadata.file_name") + floor_div(F.col("_metadata.row_index"), _CHUNK_ROWS)
+    return rows.repartitionById(cores, F.pmod(chunk, F.lit(cores)).cast("int"))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickguard.storage.folders import Folders
 from clickguard.storage.tables import AppendTable, Load
 
 
@@ -33,6 +34,7 @@ class KafkaTopic:
     start_at: str = "latest"
 
     def read_options(self, parallelism: int) -> dict[str, str]:
+        """The options of Spark's Kafka source."""
         options = {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
@@ -44,15 +46,17 @@ class KafkaTopic:
         return options | ({"kafka.group.id": self.group} if self.group else {})
 
     def write_options(self) -> dict[str, str]:
+        """The options of Spark's Kafka sink."""
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name, "kafka.acks": "all"}
 
     def stream(self, spark: SparkSession) -> DataFrame:
+        """The records as they are published."""
         options = self.read_options(spark.sparkContext.defaultParallelism)
         return from_kafka(spark.readStream.format("kafka").options(**options).load())
 
     def append(self, rows: DataFrame, load: Load) -> DataFrame:
         """Publish the ``value`` column. A replayed load is published again: delivery is at least once."""
-        rows.select("value").write.format("kafka").options(**self.write_options()).save()
+        rows.select("value").write.save(format="kafka", **self.write_options())
         return rows
 
 
@@ -65,11 +69,15 @@ class FolderTopic:
     path: str
 
     def stream(self, spark: SparkSession) -> DataFrame:
+        """The records as they are published. A reader may start before the first writer."""
+        Folders(spark, self.path).ensure()
         return spark.readStream.schema(self.SCHEMA).option("recursiveFileLookup", "true").parquet(self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """All records so far."""
         return AppendTable(spark, self.path, self.SCHEMA).read()
 
     def append(self, rows: DataFrame, load: Load) -> DataFrame:
+        """Publish the ``value`` column, unless the load was published before."""
         records = rows.withColumns({"arrived_at": F.current_timestamp(), "value": F.col("value").cast("binary")})
         return AppendTable(rows.sparkSession, self.path, self.SCHEMA).append(records, load)

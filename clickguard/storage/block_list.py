@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,6 +48,9 @@ class BlockStore(Protocol):
     def register(self, writes: DataFrame, load: Load, ttl_seconds: int = TTL_SECONDS) -> None:
         """Upsert rows of ``ip``, ``date_create`` and ``source_stream``. Repeating a call changes nothing."""
 
+    def active(self) -> DataFrame:
+        """The entries that are alive right now."""
+
 
 class BlockList(KeyedTable):
     """A block list on Parquet. An older write never replaces a newer one, so writers may come in any order.
@@ -66,6 +69,7 @@ class BlockList(KeyedTable):
         return rows.where(F.col("expires_at") > F.current_timestamp()) if self._self_cleaning else rows
 
     def register(self, writes: DataFrame, load: Load, ttl_seconds: int = TTL_SECONDS) -> None:
+        """Upsert the winning write of each address."""
         self.upsert(latest_entries(writes, ttl_seconds), load)
 
     def active(self) -> DataFrame:
@@ -80,12 +84,20 @@ class CassandraBlockList:
     Needs the Spark Cassandra Connector on the class path and ``spark.cassandra.connection.host``.
     """
 
+    FORMAT = "org.apache.spark.sql.cassandra"
+
+    spark: SparkSession = field(repr=False)
     keyspace: str
     table: str
 
     def register(self, writes: DataFrame, load: Load, ttl_seconds: int = TTL_SECONDS) -> None:
-        # Cassandra refuses an empty key. With date_create as the write time, the order of writes is free.
+        """Insert with a TTL. ``date_create`` serves as the write time, so order and replays don't matter."""
+        # Cassandra refuses an empty key.
         entries = latest_entries(writes.where(F.col("ip") != ""), ttl_seconds)
         rows = entries.select(*WRITE_COLUMNS, F.unix_micros("date_create").alias("written"))
         options = {"keyspace": self.keyspace, "table": self.table, "ttl": str(ttl_seconds), "writetime": "written"}
-        rows.write.format("org.apache.spark.sql.cassandra").options(**options).mode("append").save()
+        rows.write.save(format=self.FORMAT, mode="append", **options)
+
+    def active(self) -> DataFrame:
+        """The whole table, since Cassandra hides what has expired."""
+        return self.spark.read.load(format=self.FORMAT, keyspace=self.keyspace, table=self.table)

@@ -50,16 +50,30 @@ class AppendTable:
         return self._read(self._folders.path_of(name))
 
     def read(self) -> DataFrame:
+        """The rows of all loads."""
         return self._read(self._folders.path) if self._folders.has("") else no_rows(self._spark, self._schema)
 
 
 class _Head(NamedTuple):
-    """The newest version, the oldest one still needed, and the last load number of each writer."""
+    """The state of a table as of its newest ``version``.
+
+    Readers start at version ``base``, and those that began before the last rewrite at ``previous_base``.
+    ``loads`` has the last load number of each writer.
+    """
 
     version: int
     base: int
+    previous_base: int
     loads: dict[str, int]
 
+    def holds(self, load: Load) -> bool:
+        return self.loads.get(load.writer, -1) >= load.number
+
+    def followed_by(self, load: Load | None, rewrite: bool) -> _Head:
+        loads = {**self.loads, load.writer: load.number} if load else self.loads
+        bases = (self.version + 1, self.base) if rewrite else (self.base, self.previous_base)
+        return _Head(self.version + 1, *bases, loads)
+
 
 def _folder(version: int) -> str:
     return f"version={version:012d}"
@@ -89,6 +103,9 @@ class KeyedTable:
         self._compact_after = compact_after
         self._folders = Folders(spark, path)
 
+    def __repr__(self) -> str:
+        return f"{type(self).__name__}({self._folders.path!r})"
+
     def _merge(self, versions: DataFrame) -> DataFrame:
         """Reduce the rows of several versions to one per key. The newest version wins."""
         values = [name for name in self._schema.names if name not in self._keys]
@@ -101,52 +118,46 @@ class KeyedTable:
 
     def _head(self) -> _Head:
         names = self._folders.names()
-        return _Head(**self._folders.note(names[-1])) if names else _Head(version=0, base=1, loads={})
+        return _Head(**self._folders.note(names[-1])) if names else _Head(version=0, base=1, previous_base=1, loads={})
 
     def _read(self, head: _Head) -> DataFrame:
         paths = [self._folders.path_of(_folder(version)) for version in range(head.base, head.version + 1)]
         if not paths:
             return no_rows(self._spark, self._schema)
-        versions = self._spark.read.schema(self._schema).option("basePath", self._folders.path).parquet(*paths)
+        numbered = StructType(list(self._schema)).add("version", "long")
+        versions = self._spark.read.schema(numbered).option("basePath", self._folders.path).parquet(*paths)
         return (self._merge(versions) if len(paths) > 1 else versions).select(*self._schema.names)
 
     def _publish(self, rows: DataFrame, head: _Head) -> bool:
-        rows = rows.to(self._schema)
-        return self._folders.publish(_folder(head.version), rows, self._partition_by, head._asdict())
+        if not self._folders.publish(_folder(head.version), rows.to(self._schema), self._partition_by, head._asdict()):
+            return False
+        self._folders.retire_before(_folder(head.previous_base))
+        return True
 
     def read(self) -> DataFrame:
         """The table as it is now. Later upserts don't change the returned DataFrame."""
         return self._read(self._head())
 
-    def is_new(self) -> bool:
-        """Whether nothing was ever written."""
-        return not self._folders.names()
-
     def next_load(self, writer: str) -> Load:
         """The load that follows the last one of ``writer``, counting from 1."""
         return Load(writer, self._head().loads.get(writer, 0) + 1)
 
     def upsert(self, rows: DataFrame, load: Load) -> None:
         """Insert or replace ``rows``, of which there may be one per key."""
-        while (head := self._head()).loads.get(load.writer, -1) < load.number:
-            self._publish(rows, _Head(head.version + 1, head.base, {**head.loads, load.writer: load.number}))
+        while not (head := self._head()).holds(load):
+            self._publish(rows, head.followed_by(load, rewrite=False))
         if head.version - head.base >= self._compact_after:
             self.compact()
 
     def replace(self, rows: DataFrame, load: Load) -> None:
         """Make ``rows`` the whole content of the table."""
-        while (head := self._head()).loads.get(load.writer, -1) < load.number:
-            self._publish(rows, _Head(head.version + 1, head.version + 1, {**head.loads, load.writer: load.number}))
-            self._folders.retire_before(_folder(head.base))
-
-    def compact(self) -> None:
-        """Fold all versions into one. Those just replaced stay until the next time, for running readers."""
-        while True:
-            head = self._head()
-            folded = head._replace(version=head.version + 1, base=head.version + 1)
-            if self._publish(self._worth_keeping(self._read(head)), folded):
-                self._folders.retire_before(_folder(head.base))
-                return
+        while not (head := self._head()).holds(load):
+            self._publish(rows, head.followed_by(load, rewrite=True))
+
+    def compact(self) -> bool:
+        """Fold all versions into one. If another writer gets in first, this changes nothing and returns False."""
+        head = self._head()
+        return self._publish(self._worth_keeping(self._read(head)), head.followed_by(None, rewrite=True))
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -13,7 +13,9 @@ from clickguard.storage.workspace import cached
 from clickguard.streaming.job import Step, StreamJob
 
 _POSITION = "partition_id bigint, record_offset bigint"
-ACCEPTED_SCHEMA = f"{_POSITION}, arrived_at timestamp, event_time timestamp, category_id int, ip string, action_type string"
+ACCEPTED_SCHEMA = (
+    f"{_POSITION}, arrived_at timestamp, event_time timestamp, category_id int, ip string, action_type string"
+)
 REJECTED_SCHEMA = f"{_POSITION}, value binary, reason string"
 FIRST_DELIVERY_SCHEMA = (
     "partner string, ip string, event_time timestamp, category_id int, action_type string, msg_id bigint"

@@ -70,15 +70,14 @@ class StreamJob:
     _states: dict[str, Folders] = field(default_factory=dict, init=False, repr=False)
 
     def state(self, name: str) -> Folders:
+        """The folder of the rows that steps hand on under ``name``."""
         if name not in self._states:
             self._states[name] = Folders(self.stream.sparkSession, f"{self.checkpoint}/carried/{name}")
         return self._states[name]
 
-    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # The query id is as old as the checkpoint, so a fresh start is never mistaken for a replay.
-        writer = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        # Batches take the even numbers, which leaves room for a final step after each.
-        self._take(batch, Step(self, Load(writer, 2 * batch_id)))
+    def _last_batch(self, log: str) -> int:
+        """The newest batch in the checkpoint's log of ``offsets`` (begun) or ``commits`` (done); else -1."""
+        return max(map(int, Folders(self.stream.sparkSession, f"{self.checkpoint}/stream/{log}").names()), default=-1)
 
     def _take(self, batch: DataFrame, step: Step) -> None:
         with scratch_space():
@@ -86,9 +85,20 @@ class StreamJob:
 
     def start(self, every_seconds: int | None = None) -> StreamingQuery:
         """Run a batch ``every_seconds`` until stopped; without it, stop after the input that is there now."""
+        begun_before = self._last_batch("offsets")
+
+        def on_batch(batch: DataFrame, batch_id: int) -> None:
+            if batch_id <= begun_before:
+                # The sinks may skip a replayed batch, but Spark's state store has to see it pass.
+                batch.write.save(format="noop", mode="overwrite")
+            # The query id is as old as the checkpoint, so a fresh start is never mistaken for a replay.
+            writer = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            # Batches take the even numbers, which leaves room for a final step after each.
+            self._take(batch, Step(self, Load(writer, 2 * batch_id)))
+
         trigger = {"processingTime": f"{every_seconds} seconds"} if every_seconds else {"availableNow": True}
-        writer = self.stream.writeStream.outputMode(self.output_mode).trigger(**trigger).foreachBatch(self._on_batch)
-        return writer.option("checkpointLocation", f"{self.checkpoint}/stream").start()
+        output = self.stream.writeStream.outputMode(self.output_mode).trigger(**trigger).foreachBatch(on_batch)
+        return output.option("checkpointLocation", f"{self.checkpoint}/stream").start()
 
     def catch_up(self) -> StreamingQuery:
         """Process the input that is there now. Whatever is still open waits for the next run."""
@@ -97,11 +107,9 @@ class StreamJob:
     def run_to_end(self) -> None:
         """Process the input that is there now, then emit and release what the carried state still holds."""
         query = self.catch_up()
-        spark = self.stream.sparkSession
-        batches = Folders(spark, f"{self.checkpoint}/stream/commits").names()
-        if batches:
-            load = Load(str(query.id), 2 * max(map(int, batches)) + 1)
-            self._take(no_rows(spark, self.stream.schema), Step(self, load, final=True))
+        if (done := self._last_batch("commits")) >= 0:
+            end = Step(self, Load(str(query.id), 2 * done + 1), final=True)
+            self._take(no_rows(self.stream.sparkSession, self.stream.schema), end)
 
 
 def catch_up_together(*jobs: StreamJob) -> list[StreamingQuery]:

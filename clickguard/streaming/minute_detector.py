@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from clickguard.functions.clock import plus_seconds, slot_end
 from clickguard.operators.activity import (
+    CELL_KEY,
+    PANE_KEY,
     WINDOW_KEY,
     counted,
     fan_out,
@@ -39,7 +41,7 @@ WRITE_LOG_SCHEMA = "ip string, date_create timestamp, cause string, states bigin
 def _advance(step: Step, panes: DataFrame, time: str, now: Column, detection: MinuteDetection) -> DataFrame:
     """Add rows to their states at ``time`` and close the states that are idle at ``now``."""
     idle = detection.idle_seconds
-    spans = to_spans(panes, ["last_start", "first_start", "ip"], time, idle, *counted())
+    spans = to_spans(panes, PANE_KEY, time, idle, *counted())
     timed_out = F.lit(step.final) | (plus_seconds("span_end", idle) < now)
     states = track_sessions(step, fan_out(spans, detection.grid), WINDOW_KEY, idle, *merged(), closed=timed_out)
     timed = states.withColumn("evicted_at", plus_seconds("span_end", idle))
@@ -120,16 +122,16 @@ def running_updates(
     """
 
     def emit(batch: DataFrame, step: Step) -> None:
-        slots = with_pane(decode_events(batch), detection.grid).groupBy(
-            "ip", "first_start", "last_start", "category_id", slot_end("arrived_at", interval_seconds).alias("batch_time")
-        )
+        slot = slot_end("arrived_at", interval_seconds).alias("batch_time")
+        slots = with_pane(decode_events(batch), detection.grid).groupBy(*CELL_KEY, slot)
         fresh = whole_slots(step, slots.agg(*sums("clicks", "views")))
         _advance(step, fresh, "batch_time", newest(fresh, "batch_time"), detection)
 
         cells = fresh.withColumn("fresh", F.lit(True))
         if (waiting := open_sessions(step)) is not None:
             cells = cells.unionByName(_as_cells(waiting).select(*cells.columns))
-        touches = fan_out(cells, detection.grid).withColumns(dict.fromkeys(("span_start", "span_end"), F.col("batch_time")))
+        instant = dict.fromkeys(("span_start", "span_end"), F.col("batch_time"))
+        touches = fan_out(cells, detection.grid).withColumns(instant)
         states = with_session(touches, WINDOW_KEY, detection.idle_seconds)
         totals = running_totals(states, [*WINDOW_KEY, "session"], "batch_time", latest=["fresh"])
         output.append(totals.where(F.col("fresh") & detection.rules.broken), step.load)

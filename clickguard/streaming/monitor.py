@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from typing import NamedTuple
@@ -16,8 +15,6 @@ from clickguard.functions.clock import MICROS, MINUTE
 from clickguard.jobs.lateness import LATENCY_TARGET_SECONDS
 from clickguard.jobs.traffic import TARGET_EVENTS_PER_MINUTE
 
-log = logging.getLogger(__name__)
-
 _PROBE = "arrivals"
 
 HEALTH_SCHEMA = (
@@ -57,12 +54,11 @@ def assess(progress: StreamingQueryProgress, since: datetime) -> BatchHealth | N
 
 
 def watch(query: StreamingQuery, poll_seconds: int = 5) -> Iterator[BatchHealth]:
-    """Log and yield the health of each batch of a probed query, until it ends. Raises if the query fails."""
+    """Yield the health of each batch of a probed query, until it ends. Raises if the query fails."""
     since, last_seen, ended = datetime.now(UTC), -1, False
     while not ended:
         ended = query.awaitTermination(poll_seconds)
         for progress in query.recentProgress:
             if progress.batchId > last_seen and (health := assess(progress, since)):
                 last_seen = health.batch_id
-                log.log(logging.INFO if health.meets_latency else logging.WARNING, "%s", health)
                 yield health

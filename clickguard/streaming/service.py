@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import logging
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import batched
 
@@ -18,9 +18,9 @@ from clickguard.settings import Detection, MinuteDetection, Properties, WindowDe
 from clickguard.sources.topic import FolderTopic, KafkaTopic
 from clickguard.storage.block_list import BlockList, BlockStore, CassandraBlockList
 from clickguard.storage.tables import no_rows
-from clickguard.storage.workspace import shared_path
+from clickguard.storage.workspace import cached, shared_path
 from clickguard.streaming.findings import Findings
-from clickguard.streaming.job import StreamJob, catch_up_together
+from clickguard.streaming.job import Step, StreamJob, catch_up_together
 from clickguard.streaming.minute_detector import minute_detector
 from clickguard.streaming.monitor import with_probe
 from clickguard.streaming.window_detector import window_detector
@@ -55,6 +55,28 @@ def on_wall_clock(records: DataFrame, heartbeat: bool = False) -> DataFrame:
     return values.withColumn("arrived_at", F.current_timestamp())
 
 
+def configured_topic(properties: Properties, kind: type[Detection]) -> KafkaTopic | FolderTopic:
+    """A detector's Kafka topic, or the folder that ``topic.dir`` puts in its place."""
+    if folder := properties.values.get(f"{kind.PREFIX}.topic.dir"):
+        return FolderTopic(folder)
+    if properties.values.get("enable.auto.commit") == "true":
+        log.warning("enable.auto.commit is ignored: topic positions are kept in the checkpoint")
+    return KafkaTopic(
+        servers=properties.text(f"{kind.PREFIX}.kafka.bootstrap.server"),
+        name=properties.text(f"{kind.PREFIX}.kafka.topic.name"),
+        group=properties.values.get(f"{kind.PREFIX}.kafka.consumer.group"),
+        start_at=properties.choice("auto.offset.reset", {"latest": "latest", "earliest": "earliest"}, "latest"),
+    )
+
+
+def configured_block_list(spark: SparkSession, properties: Properties, kind: type[Detection]) -> BlockStore:
+    """A detector's Cassandra table, or the Parquet list that ``block.list.dir`` puts in its place."""
+    if folder := properties.values.get(f"{kind.PREFIX}.block.list.dir"):
+        return BlockList(spark, folder, self_cleaning=True)
+    keyspace, table = (properties.text(f"{kind.PREFIX}.cassandra.{part}.name") for part in ("keyspace", "table"))
+    return CassandraBlockList(spark, keyspace, table)
+
+
 @dataclass(frozen=True)
 class Deployment:
     """A detector with its topic, block list, checkpoint and pace."""
@@ -67,28 +89,14 @@ class Deployment:
 
     @classmethod
     def from_properties(cls, spark: SparkSession, properties: Properties, kind: type[Detection]) -> Deployment:
-        """Check and log all settings. ``topic.dir`` and ``block.list.dir`` replace Kafka and Cassandra."""
-
-        def required(key: str) -> str:
-            return properties.text(f"{kind.PREFIX}.{key}")
-
-        def optional(key: str) -> str | None:
-            return properties.values.get(f"{kind.PREFIX}.{key}")
-
-        if folder := optional("topic.dir"):
-            topic = FolderTopic(folder)
-        else:
-            start_at = properties.choice("auto.offset.reset", {"latest": "latest", "earliest": "earliest"}, "latest")
-            names = required("kafka.bootstrap.server"), required("kafka.topic.name"), optional("kafka.consumer.group")
-            topic = KafkaTopic(*names, start_at)
-        if folder := optional("block.list.dir"):
-            block_list = BlockList(spark, folder, self_cleaning=True)
-        else:
-            block_list = CassandraBlockList(required("cassandra.keyspace.name"), required("cassandra.table.name"))
-        if properties.values.get("enable.auto.commit") == "true":
-            log.warning("enable.auto.commit is ignored: topic positions are kept in the checkpoint")
-        detection, trigger_seconds = kind.from_properties(properties), kind.trigger_seconds(properties)
-        deployment = cls(detection, topic, block_list, shared_path(spark, required("checkpoint.dir")), trigger_seconds)
+        """Check and log all settings."""
+        deployment = cls(
+            detection=kind.from_properties(properties),
+            topic=configured_topic(properties, kind),
+            block_list=configured_block_list(spark, properties, kind),
+            checkpoint=shared_path(spark, properties.text(f"{kind.PREFIX}.checkpoint.dir")),
+            trigger_seconds=kind.trigger_seconds(properties),
+        )
         log.info("effective settings: %s", deployment)
         return deployment
 
@@ -101,7 +109,14 @@ class Deployment:
 def live_detector(records: DataFrame, checkpoint: str, block_list: BlockStore, detection: Detection) -> StreamJob:
     """A detector on the wall clock, with the probe that the monitor reads."""
     heartbeat = isinstance(detection, MinuteDetection) and detection.rewrite_on_timeout
-    return detector(on_wall_clock(with_probe(records), heartbeat), checkpoint, block_list, detection)
+    job = detector(on_wall_clock(with_probe(records), heartbeat), checkpoint, block_list, detection)
+
+    def fetch_once(batch: DataFrame, step: Step) -> None:
+        # A second pass over the batch would ask the broker again and make the probe count twice.
+        with cached(batch):
+            job.on_step(batch, step)
+
+    return replace(job, on_step=fetch_once)
 
 
 def run_profiles(records: DataFrame, profiles: Iterable[tuple[str, Detection]], path: str) -> DataFrame:

@@ -39,7 +39,7 @@ def click_rates(events: DataFrame, checkpoint: str, table: KeyedTable, period_mi
         changes = successive_events(period).groupBy("ip").agg(
             F.count_if(F.col("category_id") != F.col("previous_category_id")).alias("transitions")
         )
-        counts = period.groupBy("ip").agg(*sums("clicks", "views"), F.count_distinct("category_id").alias("n_categories"))
+        counts = with_category_count(period.groupBy("ip").agg(*counted()))
         rates = counts.join(changes, "ip", "left").fillna(0)
         table.replace(rates.withColumn("clicks_per_minute", F.col("clicks") / period_minutes), step.load)
 

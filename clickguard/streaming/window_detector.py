@@ -10,6 +10,7 @@ from clickguard.functions.totals import total_where
 from clickguard.jobs.incremental import usable_partials
 from clickguard.jobs.lateness import first_kept_start, with_horizon
 from clickguard.operators.activity import (
+    CELL_KEY,
     WINDOW_KEY,
     counted,
     fan_out,
@@ -151,15 +152,14 @@ def triggered_writes(
     is the same whether the traffic comes live or as one backlog. Only panes of open windows are carried.
     """
     grid = detection.grid
-    pane = ("ip", "first_start", "last_start", "category_id")
 
     def judge(batch: DataFrame, step: Step) -> None:
-        slots = with_pane(batch, grid).groupBy(*pane, slot_end("arrived_at", trigger_seconds).alias("batch_time"))
+        slots = with_pane(batch, grid).groupBy(*CELL_KEY, slot_end("arrived_at", trigger_seconds).alias("batch_time"))
         fresh = whole_slots(step, slots.agg(*sums("clicks", "views"), *greatest_values("event_time")))
         cells = step.with_carried("panes", fresh.withColumn("fresh", F.lit(True)))
 
         watermark = F.unix_seconds(newest(cells, "event_time")) - detection.lateness_seconds
-        still_open = cells.where(F.col("last_start") + grid.length > watermark).groupBy(*pane)
+        still_open = cells.where(F.col("last_start") + grid.length > watermark).groupBy(*CELL_KEY)
         totals = still_open.agg(*sums("clicks", "views"), *greatest_values("event_time", "batch_time"))
         step.carry("panes", totals.withColumn("fresh", F.lit(False)))
 
@@ -173,4 +173,5 @@ def triggered_writes(
         )
         log.append(writes, step.load)
 
-    return StreamJob(events.select("ip", "event_time", "arrived_at", "category_id", "clicks", "views"), checkpoint, judge)
+    needed = events.select("ip", "event_time", "arrived_at", "category_id", "clicks", "views")
+    return StreamJob(needed, checkpoint, judge)
