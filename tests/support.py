@@ -1,14 +1,94 @@
-"""Comparing a result with DuckDB."""
+"""Helpers for building inputs and comparing results."""
 
 from __future__ import annotations
 
+import json
+import uuid
+from collections.abc import Iterable, Sequence
+from dataclasses import replace
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from clickguard.operators.decode import to_events
 from clickguard.sources.tables import SCHEMAS
+from clickguard.streaming.job import Step, StreamJob
+
+# 2025-03-09 00:00 UTC, the cutoff between the two loads of the incremental queries.
+MIDNIGHT = 1_741_478_400
+
+
+def instant(epoch_seconds: float) -> datetime:
+    return datetime(1970, 1, 1, tzinfo=UTC) + timedelta(seconds=epoch_seconds)
+
+
+def at(seconds: float) -> datetime:
+    """The instant that many seconds after ``MIDNIGHT``."""
+    return instant(MIDNIGHT) + timedelta(seconds=seconds)
+
+
+def wire(unix_time: int | None, category: int | None, ip: str | None, action: str | None) -> str:
+    """A message as partners write it."""
+    return json.dumps({"unixTime": unix_time, "categoryId": category, "ip": ip, "actionType": action})
+
+
+def burst(ip: str, second: int, count: int, action: str = "click", arrival: float | None = None) -> list[tuple]:
+    """Topic records of ``count`` equal events; times are seconds after ``MIDNIGHT``."""
+    value = wire(MIDNIGHT + second, 1, ip, action).encode()
+    return [(0, offset, at(second if arrival is None else arrival), value) for offset in range(count)]
+
+
+def _arrow(rows: Iterable[tuple], schema: str) -> pa.Table:
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)
+
+
+def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    return spark.createDataFrame(_arrow(rows, schema))
+
+
+def events_frame(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+    """Events from rows of epoch seconds, category, address and action, each arriving on time."""
+    messages = [(number, *row, "partner", instant(row[0])) for number, row in enumerate(rows)]
+    return to_events(frame(spark, messages, SCHEMAS["messages"]))
+
+
+def deliver(data_dir: str | Path, table: str, rows: Iterable[tuple]) -> None:
+    """Add a file with ``rows`` to a table of the folder."""
+    folder = Path(data_dir) / f"{table}.parquet"
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(_arrow(rows, SCHEMAS[table]), folder / f"{uuid.uuid4().hex}.parquet")
+
+
+def crash_before_commit(job: StreamJob) -> None:
+    """Let the job do all the work of its next batch, and fail just before Spark records that."""
+
+    def work_and_fail(batch: DataFrame, step: Step) -> None:
+        job.on_step(batch, step)
+        raise OSError("power cut")
+
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        replace(job, on_step=work_and_fail).catch_up()
+
+
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """The rows as sorted tuples, with timestamps in UTC."""
+    table = (result.select(*columns) if columns else result).toArrow()
+    return in_order(zip(*table.to_pydict().values()))
+
+
+def in_order(rows: Iterable[Sequence]) -> list[tuple]:
+    """Rows sorted with nulls first."""
+    return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
 
 
 def open_duckdb(data_dir: str) -> duckdb.DuckDBPyConnection:
