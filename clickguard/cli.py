@@ -6,10 +6,14 @@ import argparse
 import logging
 from collections.abc import Sequence
 
+from pyspark.sql import functions as F
+
+from clickguard.jobs.backfill import Backfill
+from clickguard.jobs.feed import FileFollower
 from clickguard.plans.catalog import all_queries
 from clickguard.session import build_session
 from clickguard.settings import MinuteDetection, Properties, SettingsError, WindowDetection
-from clickguard.sources.files import stream_lines
+from clickguard.sources.files import read_finished_lines, read_lines, stream_lines
 from clickguard.storage.workspace import scratch_space, shared_path
 from clickguard.streaming.ingest import relay
 from clickguard.streaming.monitor import watch
@@ -22,27 +26,45 @@ RELAY_TRIGGER_SECONDS = 2
 
 
 def _list(_: argparse.Namespace) -> None:
+    """Name the ready-made queries."""
     for name, query in all_queries().items():
         print(f"{name:36}{query.__doc__.splitlines()[0]}")
 
 
 def _run(args: argparse.Namespace) -> None:
+    """Run a ready-made query on archived tables and write its result as Parquet."""
     with scratch_space():
-        result = all_queries()[args.query](build_session(args.query), args.data)
-        if args.output:
-            result.write.parquet(args.output)
-        else:
-            result.show(truncate=False)
+        all_queries()[args.query](build_session(args.query), args.data).write.parquet(args.output)
 
 
 def _relay(args: argparse.Namespace) -> None:
+    """Forward each new partner file to the topic, line by line."""
     topic = configured_topic(Properties.load(*args.settings), DETECTORS[args.detector])
     spark = build_session("relay")
     job = relay(stream_lines(spark, args.drop), shared_path(spark, args.checkpoint), topic)
     job.start(None if args.once else RELAY_TRIGGER_SECONDS).awaitTermination()
 
 
+def _follow(args: argparse.Namespace) -> None:
+    """Publish what growing partner files gained since the last call, each line in an envelope."""
+    topic = configured_topic(Properties.load(*args.settings), DETECTORS[args.detector])
+    spark = build_session("follow")
+    with scratch_space():
+        # Files in different folders may share a name.
+        lines = read_finished_lines(spark, args.drop).withColumn("file_name", F.col("file_uri"))
+        FileFollower(spark, shared_path(spark, args.checkpoint), topic).run(lines)
+
+
+def _backfill(args: argparse.Namespace) -> None:
+    """Judge all partner files in one batch and write rejects, detections and a block list."""
+    detection = WindowDetection.from_properties(Properties.load(*args.settings))
+    spark = build_session("backfill")
+    with scratch_space():
+        Backfill(spark, args.output, detection).run(read_lines(spark, args.drop))
+
+
 def _detect(args: argparse.Namespace) -> None:
+    """Run a detector from the topic to the block list."""
     properties = Properties.load(*args.settings)
     spark = build_session(f"{args.detector} detector")
     query = Deployment.from_properties(spark, properties, DETECTORS[args.detector]).start(spark, args.once)
@@ -51,6 +73,7 @@ def _detect(args: argparse.Namespace) -> None:
 
 
 def _blocked(args: argparse.Namespace) -> None:
+    """Print the active entries of the block list as JSON lines."""
     properties = Properties.load(*args.settings)
     active = configured_block_list(build_session("blocked"), properties, DETECTORS[args.detector]).active()
     for entry in active.toJSON().toLocalIterator():
@@ -58,29 +81,33 @@ def _blocked(args: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    configured = argparse.ArgumentParser(add_help=False)
-    configured.add_argument("--detector", choices=DETECTORS, default="window", help="whose settings apply")
-    configured.add_argument("--settings", action="append", default=[], help="a properties file; later ones win")
-    service = argparse.ArgumentParser(add_help=False, parents=[configured])
-    service.add_argument("--once", action="store_true", help="stop after the input that is there now")
-
+    arguments = {
+        "query": {"choices": all_queries(), "metavar": "query"},
+        "--data": {"required": True, "help": "the folder of the archived tables"},
+        "--drop": {"required": True, "help": "the folder that partners write to"},
+        "--output": {"required": True, "help": "a new folder for the result"},
+        "--checkpoint": {"required": True, "help": "the folder in which progress is kept"},
+        "--settings": {"action": "append", "default": [], "help": "a properties file; later ones win"},
+        "--detector": {"choices": DETECTORS, "default": "window", "help": "the detector whose settings apply"},
+        "--once": {"action": "store_true", "help": "stop after the input that is there now"},
+    }
+    configured = ["--settings", "--detector"]
+    commands = {
+        "list": (_list, []),
+        "run": (_run, ["query", "--data", "--output"]),
+        "backfill": (_backfill, ["--drop", "--output", "--settings"]),
+        "relay": (_relay, ["--drop", "--checkpoint", "--once", *configured]),
+        "follow": (_follow, ["--drop", "--checkpoint", *configured]),
+        "detect": (_detect, ["--once", *configured]),
+        "blocked": (_blocked, configured),
+    }
     parser = argparse.ArgumentParser(prog="clickguard", description="Find and block bots in click streams.")
-    commands = parser.add_subparsers(required=True)
-    commands.add_parser("list", help="name the ready-made queries").set_defaults(command=_list)
-
-    run = commands.add_parser("run", help="run a ready-made query on archived tables")
-    run.add_argument("query", choices=all_queries(), metavar="query")
-    run.add_argument("--data", required=True, help="the folder of the tables")
-    run.add_argument("--output", help="a new folder for the result; without it the first rows are shown")
-    run.set_defaults(command=_run)
-
-    forward = commands.add_parser("relay", parents=[service], help="forward partner files to the topic")
-    forward.add_argument("--drop", required=True, help="the folder that partners write to")
-    forward.add_argument("--checkpoint", default="relay", help="where progress is kept")
-    forward.set_defaults(command=_relay)
-
-    commands.add_parser("detect", parents=[service], help="run a detector").set_defaults(command=_detect)
-    commands.add_parser("blocked", parents=[configured], help="print the active blocks").set_defaults(command=_blocked)
+    subparsers = parser.add_subparsers(required=True)
+    for name, (command, wanted) in commands.items():
+        subparser = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
+        subparser.set_defaults(command=command)
+        for argument in wanted:
+            subparser.add_argument(argument, **arguments[argument])
     return parser
 
 

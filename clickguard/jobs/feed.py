@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickguard.functions.clock import HOUR, floor_time
 from clickguard.functions.totals import total_where
 from clickguard.operators.decode import check_records, wrap_in_envelope
 from clickguard.operators.ordered import with_running
@@ -12,28 +13,31 @@ from clickguard.operators.skew import look_up
 from clickguard.storage.tables import AppendTable, KeyedTable, Load, Sink
 from clickguard.storage.workspace import materialize
 
-ENVELOPE_SCHEMA = "file_name string, line_no bigint, run int, value string"
+ENVELOPE_SCHEMA = "file_name string, position bigint, run int, value string"
 
 
 class FileFollower:
     """The second feed: publishes what growing files gained since the last run, each line in an envelope."""
 
-    def __init__(self, spark: SparkSession, positions_path: str, topic: Sink) -> None:
-        self._positions = KeyedTable(spark, positions_path, "file_name string, position bigint", ["file_name"])
+    def __init__(self, spark: SparkSession, path: str, topic: Sink) -> None:
+        self._outbox = AppendTable(spark, f"{path}/outbox", ENVELOPE_SCHEMA)
+        self._positions = KeyedTable(spark, f"{path}/positions", "file_name string, published bigint", ["file_name"])
         self._topic = topic
 
     def run(self, lines: DataFrame) -> None:
-        """Publish the ``lines`` (``file_name``, ``line_no``, ``line``) beyond their file's stored position.
+        """Publish the ``lines`` (``file_name``, ``line`` and a rising ``position``) beyond their file's stored one.
 
-        Positions follow what was delivered, so a run that is cut short between the two loses nothing.
+        A run's records are fixed in the outbox first, so a run that is cut short is repeated with the same.
         """
         load = self._positions.next_load("follower")
-        placed = look_up(lines, self._positions.read(), ["file_name"], spread_by=["line_no"], how="left")
-        records = placed.where("position IS NULL OR line_no > position").select(
-            "file_name", "line_no", F.lit(load.number).alias("run"), wrap_in_envelope(F.col("line")).alias("value")
+        placed = look_up(lines, self._positions.read(), ["file_name"], spread_by=["position"], how="left")
+        fresh = placed.where("published IS NULL OR position > published").select(
+            "file_name", "position", F.lit(load.number).alias("run"), wrap_in_envelope(F.col("line")).alias("value")
         )
-        delivered = self._topic.append(records, load)
-        self._positions.upsert(delivered.groupBy("file_name").agg(F.max("line_no").alias("position")), load)
+        records = self._outbox.append(fresh, load)
+        self._topic.append(records, load)
+        self._positions.upsert(records.groupBy("file_name").agg(F.max("position").alias("published")), load)
+        self._outbox.discard(load)
 
 
 class ConsumerGroups:
@@ -126,6 +130,19 @@ def delivery_differences(lines: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def reject_counts(lines: DataFrame) -> DataFrame:
+    """Per partner, hour of writing and reason: the rejected lines and their share of that hour's delivery."""
+    delivery = ["partner", "hour_start"]
+    counts = (
+        check_records(lines.withColumnRenamed("line", "value"))
+        .withColumn("hour_start", floor_time("written_at", HOUR))
+        .groupBy(*delivery, "reason")
+        .agg(F.count("*").alias("n_lines"))
+    )
+    share = F.col("n_lines") / F.sum("n_lines").over(Window.partitionBy(*delivery))
+    return counts.withColumn("share", share).where(F.col("reason").isNotNull())
+
+
 def file_quality(lines: DataFrame) -> DataFrame:
     """Per partner and file: usable, rejected and repeated lines, and the event times that it covers."""
     texts = lines.groupBy("partner", "file_name", F.col("line").alias("value")).agg(F.count("*").alias("copies"))

@@ -190,7 +190,7 @@ def detection_latency(
     """Per source of block writes: how long after the evidence had arrived it registered each bot."""
     ready = materialize(ready_times(events, rules=rules), "ready")
     latencies = (
-        look_up(writes, ready, ["ip"], spread_by=["date_create"])
+        look_up(writes.distinct(), ready, ["ip"], spread_by=["date_create"])
         .where("date_create >= ready_at")
         .groupBy("source_stream", "ip")
         .agg(F.min(micros_between("ready_at", "date_create")).alias("value"))

@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 from itertools import groupby, islice
 from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -25,7 +25,7 @@ from clickguard.operators.sizing import PROBES_PER_TASK, probe
 class _Pieces:
     """``rows`` with their ``_position`` in the order and the number of their ``_piece``.
 
-    Every cut is the position of an actual row, the last one of its piece.
+    Every cut is the position of an actual row, the last one of its piece. The probes bound their number.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> None:
@@ -33,20 +33,27 @@ class _Pieces:
         self._order = {f"order_{i}": column for i, column in enumerate(order)}
         fields = {"key": F.xxhash64(F.lit(0), *keys), **self._order}
         placed = rows.withColumn("_position", F.struct(*[column.alias(name) for name, column in fields.items()]))
+        self._type = ArrayType(placed.schema["_position"].dataType)
         by_key = groupby(sorted(probe(placed.select("_position.*"))), itemgetter(0))
-        cuts = [row.asDict() for _, probes in by_key for row in islice(probes, PROBES_PER_TASK, None, PROBES_PER_TASK)]
-        self.n_cuts = len(cuts)
-        self.cuts = F.from_json(F.lit(json.dumps(cuts)), ArrayType(placed.schema["_position"].dataType))
-        self.rows = placed.withColumn("_piece", self.count_cuts(lambda cut: cut < F.col("_position")))
+        self.cuts = [cut for _, probes in by_key for cut in islice(probes, PROBES_PER_TASK, None, PROBES_PER_TASK)]
+        self.rows = self.with_cuts_passed(placed, "_piece", lambda cut: cut < F.col("_position"))
 
-    def count_cuts(self, is_passed: Callable[[Column], Column]) -> Column:
-        """The number of leading cuts that are passed, by binary search."""
+    def _constant(self, cuts: Sequence[Row]) -> Column:
+        return F.from_json(F.lit(json.dumps([cut.asDict() for cut in cuts])), self._type)
 
-        def advance(passed: Column, step: Column) -> Column:
-            return F.when(is_passed(F.get(self.cuts, passed + step - 1)), passed + step).otherwise(passed)
+    def with_cuts_passed(self, rows: DataFrame, name: str, is_passed: Callable[[Column], Column]) -> DataFrame:
+        """Add ``name``, the number of leading cuts that are passed. A binary search finds it bit by bit."""
+        rows, found = rows.withColumn(name, F.lit(0)), F.col(name)
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            middle = F.get(self._constant(self.cuts[2**bit - 1 :: 2 ** (bit + 1)]), found)
+            rows = rows.withColumn(name, 2 * found + F.when(is_passed(middle), 1).otherwise(0))
+        # A filter that is pushed through the steps would double at each. It can't pass a one-row generator.
+        return rows.withColumn(name, F.explode(F.array(found)))
 
-        steps = [2**power for power in reversed(range(self.n_cuts.bit_length()))]
-        return F.aggregate(F.lit(steps).cast("array<int>"), F.lit(0), advance)
+    @property
+    def closing_cut(self) -> Column:
+        """The cut at the end of a row's piece; null behind the last cut."""
+        return F.get(self._constant(self.cuts), F.col("_piece"))
 
     @property
     def in_order(self) -> WindowSpec:
@@ -70,7 +77,7 @@ def with_running(
     """
     pieces = _Pieces(rows, keys, order)
     together = pieces.rows
-    if pieces.n_cuts:
+    if pieces.cuts:
         together = together.unionByName(_brought_forward(pieces, aggregate, value, keys), allowMissingColumns=True)
     running = aggregate(value).over(pieces.in_order.rowsBetween(Window.unboundedPreceding, -1))
     return together.withColumn(name, running).where("_position.order_0 IS NOT NULL").drop("_position", "_piece")
@@ -78,14 +85,14 @@ def with_running(
 
 def _brought_forward(pieces: _Pieces, aggregate: Callable[[str], Column], value: str, keys: Sequence[str]) -> DataFrame:
     """For each piece behind a cut, one row that sorts first and sums up the key's earlier pieces."""
-    last_of_key = pieces.count_cuts(lambda cut: cut["key"] <= F.col("_position.key"))
-    by_piece = Window.partitionBy("_key", *keys).orderBy("_piece")
-    return (
-        pieces.rows.where(F.col(value).isNotNull())
-        .withColumns({"_key": F.col("_position.key"), "_last": last_of_key})
-        .where("_piece < _last")
-        .groupBy("_key", *keys, "_piece", "_last")
+    key, by_piece = F.col("_position.key"), Window.partitionBy("_key", *keys).orderBy("_piece")
+    totals = (
+        pieces.rows.where(F.col(value).isNotNull() & (pieces.closing_cut["key"] == key))
+        .groupBy(key.alias("_key"), *keys, "_piece")
         .agg(aggregate(value).alias(value))
+    )
+    return (
+        pieces.with_cuts_passed(totals, "_last", lambda cut: cut["key"] <= F.col("_key"))
         .withColumn(value, aggregate(value).over(by_piece))
         .withColumn("_until", F.coalesce(F.lead("_piece").over(by_piece), "_last"))
         .withColumn("_piece", F.explode(F.sequence(F.col("_piece") + 1, "_until")))
@@ -102,7 +109,7 @@ def with_predecessor(
     """
     pieces, piece = _Pieces(rows, keys, order), F.col("_piece")
     # The row at a cut also opens the next piece. There it has no predecessor, so it isn't returned twice.
-    at_cut = F.get(pieces.cuts, piece).eqNullSafe(F.col("_position"))
+    at_cut = pieces.closing_cut.eqNullSafe(F.col("_position"))
     overlapping = pieces.rows.withColumn("_piece", F.explode(F.sequence(piece, piece + at_cut.cast("int"))))
     previous = {f"previous_{value}": F.lag(value).over(pieces.in_order) for value in values}
     return overlapping.withColumns(previous).dropna(subset=list(previous)).drop("_position", "_piece")

@@ -45,11 +45,11 @@ def relay_growing_files_with_envelope(
     spark: SparkSession, data_dir: str, first_run: datetime = FIRST_FOLLOWER_RUN
 ) -> DataFrame:
     """The enveloped records of a follower that runs at ``first_run`` and again once the files are complete."""
-    home, lines = work_folder(spark, "follower"), read_table(spark, data_dir, "partner_lines")
-    topic = AppendTable(spark, f"{home}/topic", feed.ENVELOPE_SCHEMA)
+    lines = read_table(spark, data_dir, "partner_lines").withColumnRenamed("line_no", "position")
+    state, topic = work_folder(spark, "follower"), AppendTable(spark, work_folder(spark, "topic"), feed.ENVELOPE_SCHEMA)
     for visible in (lines.where(F.col("written_at") < F.lit(first_run)), lines):
-        feed.FileFollower(spark, f"{home}/positions", topic).run(visible)
-    return topic.read().withColumn("payload", envelope_payload(F.col("value")))
+        feed.FileFollower(spark, state, topic).run(visible)
+    return topic.read().withColumnRenamed("position", "line_no").withColumn("payload", envelope_payload(F.col("value")))
 
 
 def resume_topic_from_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,6 +76,11 @@ def partner_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.file_quality(read_table(spark, data_dir, "partner_lines"))
 
 
+def reject_reasons_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each partner's lines were rejected, hour by hour, to spot a faulty release on their side."""
+    return feed.reject_counts(read_table(spark, data_dir, "partner_lines", spread=True))
+
+
 def archive_events_by_hour(spark: SparkSession, data_dir: str, cutoff: datetime = NIGHTLY_LOAD) -> DataFrame:
     """The hours of the event archive after two loads, and how many events the second one added to each."""
     archive = EventArchive(spark, work_folder(spark, "archive"))

@@ -1,6 +1,6 @@
 """The results of ``plans.feed`` in DuckDB SQL."""
 
-from clickguard.plans.shared_sql import FILE_EVENTS, IS_EVENT, TOPIC_EVENTS, json_integer, json_object
+from clickguard.plans.shared_sql import FILE_EVENTS, IS_EVENT, REJECT_REASON, TOPIC_EVENTS, json_integer, json_object
 
 DECODE_TOPIC_RECORDS = f"""
 WITH {TOPIC_EVENTS}
@@ -41,7 +41,8 @@ QUALIFY run = 1 OR coalesce(line_no > max(line_no) FILTER (run = 1) OVER (PARTIT
 
 RESUME_TOPIC_FROM_OFFSETS = """
 WITH ends AS (SELECT partition_id, max(record_offset) + 1 AS log_end FROM topic_records GROUP BY ALL),
-saved AS (SELECT consumer_group, partition_id, arg_max(next_offset, batch_no) AS position FROM offset_commits GROUP BY ALL),
+saved AS (
+    SELECT consumer_group, partition_id, arg_max(next_offset, batch_no) AS position FROM offset_commits GROUP BY ALL),
 starts AS (
     SELECT consumer_group, partition_id, log_end, coalesce(position, log_end) AS start_offset
     FROM (FROM (SELECT DISTINCT consumer_group FROM offset_commits), ends)
@@ -80,6 +81,13 @@ SELECT partner, file_name, count(*) AS n_lines, count(t) AS events, count(*) - c
 FROM judged GROUP BY partner, file_name
 """
 
+REJECT_REASONS_BY_HOUR = f"""
+WITH {FILE_EVENTS}
+SELECT partner, to_timestamp(epoch_us(written_at) // 3600000000 * 3600) AS hour_start, {REJECT_REASON} AS reason,
+    count(*) AS n_lines, n_lines / sum(n_lines) OVER (PARTITION BY partner, hour_start) AS share
+FROM parsed GROUP BY 1, 2, 3 QUALIFY reason IS NOT NULL
+"""
+
 ARCHIVE_EVENTS_BY_HOUR = f"""
 WITH {TOPIC_EVENTS}
 SELECT DATE '1970-01-01' + (t // 86400)::INTEGER AS event_date, (t // 3600 % 24)::INTEGER AS event_hour,

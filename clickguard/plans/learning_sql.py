@@ -10,7 +10,8 @@ described AS (
         count(*) OVER (PARTITION BY ip) / count(*) OVER (PARTITION BY ip, category_id) AS rarity
     FROM ev)
 SELECT ip, count(*) AS events, count(*) FILTER (action_type = 'click') / count(*) AS click_share,
-    count(DISTINCT category_id) AS n_categories, count(DISTINCT t // 60) AS active_minutes, max(in_minute) AS peak_minute,
+    count(DISTINCT category_id) AS n_categories, count(DISTINCT t // 60) AS active_minutes,
+    max(in_minute) AS peak_minute,
     list_sort(list(gap))[(count(gap) + 1) // 2] AS median_gap, stddev_pop(gap) AS gap_stddev,
     avg(log2(rarity)) AS category_entropy
 FROM described GROUP BY ip

@@ -28,10 +28,11 @@ def json_integer(document: str, member: str, sql_type: str) -> str:
     return f"CASE WHEN {is_integer} THEN TRY_CAST(json_extract_string({document}, '$.{member}') AS {sql_type}) END"
 
 
-def decoded(table: str, text: str) -> str:
+def decoded(table: str, column: str, text: str) -> str:
     """``docs`` and ``parsed``, the table's rows with their JSON and message fields, and ``ev``, its events."""
     return f"""
-    docs AS (SELECT *, {json_object("body")} AS doc FROM (SELECT *, {text} AS body FROM {table})),
+    bodies AS (SELECT *, {column} IS NULL AS is_absent, {text} AS body FROM {table}),
+    docs AS (SELECT *, {json_object("body")} AS doc FROM bodies),
     parsed AS (
         SELECT *, {json_integer("doc", "unixTime", "BIGINT")} AS unix_time,
             {json_integer("doc", "categoryId", "INTEGER")} AS category_id,
@@ -40,8 +41,18 @@ def decoded(table: str, text: str) -> str:
     ev AS (SELECT *, unix_time AS t FROM parsed WHERE {IS_EVENT})"""
 
 
-TOPIC_EVENTS = decoded("topic_records", "try(decode(value))")
-FILE_EVENTS = decoded("partner_lines", "line")
+TOPIC_EVENTS = decoded("topic_records", "value", "try(decode(value))")
+FILE_EVENTS = decoded("partner_lines", "line", "line")
+
+# Why a row of ``parsed`` is no event; null if it is one.
+REJECT_REASON = """CASE
+    WHEN is_absent OR regexp_full_match(body, '[ \\t\\r\\n]*') THEN 'missing_field'
+    WHEN doc IS NULL
+        OR (unix_time IS NULL AND json_type(doc, '$.unixTime') <> 'NULL')
+        OR (category_id IS NULL AND json_type(doc, '$.categoryId') <> 'NULL') THEN 'malformed'
+    WHEN unix_time IS NULL OR category_id IS NULL OR ip IS NULL OR action_type IS NULL THEN 'missing_field'
+    WHEN action_type NOT IN ('click', 'view') THEN 'unrecognized_action'
+    WHEN unix_time NOT BETWEEN 0 AND 4102444799 THEN 'bad_time' END"""
 
 # Each event in its ten windows, the windows' counts, and the flagged ones.
 WINDOWS = f"""

@@ -1,19 +1,11 @@
 """The exact results of ``plans.streams`` in DuckDB SQL."""
 
 from clickguard.plans.blocking_sql import MATCHED_MESSAGES, PERIODS
-from clickguard.plans.shared_sql import ARCHIVED_EVENTS, BROKEN, COUNTS, TOPIC_EVENTS, numbered_sessions
+from clickguard.plans.shared_sql import ARCHIVED_EVENTS, BROKEN, COUNTS, REJECT_REASON, TOPIC_EVENTS, numbered_sessions
 
 QUARANTINE_REJECTED_RECORDS = f"""
 WITH {TOPIC_EVENTS}
-SELECT partition_id, record_offset, value, CASE
-    WHEN value IS NULL OR regexp_full_match(body, '[ \\t\\r\\n]*') THEN 'missing_field'
-    WHEN doc IS NULL
-        OR (unix_time IS NULL AND json_type(doc, '$.unixTime') <> 'NULL')
-        OR (category_id IS NULL AND json_type(doc, '$.categoryId') <> 'NULL') THEN 'malformed'
-    WHEN unix_time IS NULL OR category_id IS NULL OR ip IS NULL OR action_type IS NULL THEN 'missing_field'
-    WHEN action_type NOT IN ('click', 'view') THEN 'unrecognized_action'
-    WHEN unix_time NOT BETWEEN 0 AND 4102444799 THEN 'bad_time' END AS reason
-FROM parsed WHERE reason IS NOT NULL
+SELECT partition_id, record_offset, value, {REJECT_REASON} AS reason FROM parsed WHERE reason IS NOT NULL
 """
 
 # Which copy survives is open, so its msg_id is left out.
@@ -54,7 +46,8 @@ SELECT *, {BROKEN} AS flagged FROM visits
 
 STREAM_PARTNER_SILENCES = """
 WITH pauses AS (
-    SELECT partner, arrived_at AS silent_from, lead(arrived_at) OVER (PARTITION BY partner ORDER BY arrived_at) AS resumed_at
+    SELECT partner, arrived_at AS silent_from,
+        lead(arrived_at) OVER (PARTITION BY partner ORDER BY arrived_at) AS resumed_at
     FROM (SELECT DISTINCT partner, arrived_at FROM messages)),
 measured AS (
     SELECT *, (epoch_us(coalesce(resumed_at, (SELECT max(arrived_at) FROM messages))) - epoch_us(silent_from)) / 1e6

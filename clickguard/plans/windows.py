@@ -68,9 +68,19 @@ def merge_window_partials(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_partials(read_table(spark, data_dir, "window_partials"))
 
 
-def minute_pane_rollup(spark: SparkSession, data_dir: str, cutoff: datetime = NIGHTLY_LOAD) -> DataFrame:
-    """The table of counts per address and minute, after two loads of which the second is merged into the first."""
+def _minute_table(spark: SparkSession, data_dir: str, cutoff: datetime) -> MinuteTable:
     table = MinuteTable(spark, work_folder(spark, "minutes"))
     for load, events in loads_split_at(read_events(spark, data_dir), cutoff):
         table.add(events, load)
-    return table.read().select(*MinuteTable.COLUMNS)
+    return table
+
+
+def minute_pane_rollup(spark: SparkSession, data_dir: str, cutoff: datetime = NIGHTLY_LOAD) -> DataFrame:
+    """The table of counts per address and minute, after two loads of which the second is merged into the first."""
+    return _minute_table(spark, data_dir, cutoff).read().select(*MinuteTable.COLUMNS)
+
+
+def windows_from_minute_table(spark: SparkSession, data_dir: str, cutoff: datetime = NIGHTLY_LOAD) -> DataFrame:
+    """Every address's 10-minute windows, answered from the stored minute counts without the raw events."""
+    windows = _minute_table(spark, data_dir, cutoff).windows()
+    return windows.select("ip", "window_start", "clicks", "views", "n_categories", "last_event")

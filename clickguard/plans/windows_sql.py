@@ -48,3 +48,8 @@ MINUTE_PANE_ROLLUP = f"""
 WITH {ARCHIVED_EVENTS}
 SELECT ip, to_timestamp(t // 60 * 60) AS minute_start, {_ACTIVITY} FROM ev GROUP BY 1, 2
 """
+
+WINDOWS_FROM_MINUTE_TABLE = f"""
+WITH {ARCHIVED_WINDOWS}
+SELECT ip, to_timestamp(w) AS window_start, clicks, views, n_categories, to_timestamp(last_t) AS last_event FROM windows
+"""

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickguard.operators.ordered import with_running
+from clickguard.storage.workspace import materialize
 
-def _as_lines(text: DataFrame) -> DataFrame:
+
+def _as_lines(text: DataFrame, *metadata: str) -> DataFrame:
     # Spark reports names in URI form, in which a plus sign stands for itself.
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     return text.select(
@@ -14,6 +17,7 @@ def _as_lines(text: DataFrame) -> DataFrame:
         F.col("_metadata.file_path").alias("file_uri"),
         F.col("_metadata.file_modification_time").alias("written_at"),
         F.col("value").alias("line"),
+        *[F.col(f"_metadata.{field}") for field in metadata],
     )
 
 
@@ -22,6 +26,23 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return _as_lines(spark.read.option("recursiveFileLookup", "true").text(folder))
 
 
+def read_finished_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """``read_lines`` for files that are still growing, with the byte ``position`` at which each line ends.
+
+    A last line that has no line feed yet is left for a later reading.
+    """
+    text = spark.read.options(recursiveFileLookup=True, lineSep="\n").text(folder)
+    measured = {"_bytes": F.octet_length("line") + 1, "_id": F.monotonically_increasing_id()}
+    lines = materialize(_as_lines(text, "file_block_start", "file_size").withColumns(measured), "lines")
+    order = [F.col("file_block_start"), F.col("_id")]
+    return (
+        with_running(lines, "_before", F.sum, "_bytes", keys=["file_uri"], order=order)
+        .withColumn("position", F.coalesce("_before", F.lit(0)) + F.col("_bytes"))
+        .where("position <= file_size")
+        .select("file_name", "file_uri", "written_at", F.regexp_replace("line", r"\r\z", "").alias("line"), "position")
+    )
+
+
 def stream_lines(spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
     """``read_lines`` as a stream. A file is read once, so it must be complete when it appears."""
     pace = {"maxFilesPerTrigger": max_files_per_batch} if max_files_per_batch else {}

@@ -54,10 +54,9 @@ class KafkaTopic:
         options = self.read_options(spark.sparkContext.defaultParallelism)
         return from_kafka(spark.readStream.format("kafka").options(**options).load())
 
-    def append(self, rows: DataFrame, load: Load) -> DataFrame:
+    def append(self, rows: DataFrame, load: Load) -> None:
         """Publish the ``value`` column. A replayed load is published again: delivery is at least once."""
         rows.select("value").write.save(format="kafka", **self.write_options())
-        return rows
 
 
 @dataclass(frozen=True)
@@ -77,7 +76,7 @@ class FolderTopic:
         """All records so far."""
         return AppendTable(spark, self.path, self.SCHEMA).read()
 
-    def append(self, rows: DataFrame, load: Load) -> DataFrame:
+    def append(self, rows: DataFrame, load: Load) -> None:
         """Publish the ``value`` column, unless the load was published before."""
         records = rows.withColumns({"arrived_at": F.current_timestamp(), "value": F.col("value").cast("binary")})
-        return AppendTable(rows.sparkSession, self.path, self.SCHEMA).append(records, load)
+        AppendTable(rows.sparkSession, self.path, self.SCHEMA).append(records, load)

@@ -24,16 +24,19 @@ class Load:
     writer: str
     number: int = 0
 
+    def __str__(self) -> str:
+        return f"{self.writer}-{self.number:012d}"
+
 
 class Sink(Protocol):
     """Somewhere to append rows to: a table or a topic."""
 
-    def append(self, rows: DataFrame, load: Load) -> DataFrame:
-        """Deliver the rows of a load, and return what was delivered for it."""
+    def append(self, rows: DataFrame, load: Load) -> object:
+        """Deliver the rows of a load."""
 
 
 class AppendTable:
-    """A table that only grows: one folder per load, readable by any Parquet reader."""
+    """A table of appended rows: one folder per load, readable by any Parquet reader."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
         self._spark = spark
@@ -45,9 +48,12 @@ class AppendTable:
 
     def append(self, rows: DataFrame, load: Load) -> DataFrame:
         """Add ``rows`` unless the load is there already, and return what the table holds for it."""
-        name = f"load={load.writer}-{load.number:012d}"
-        self._folders.publish(name, rows.to(self._schema))
-        return self._read(self._folders.path_of(name))
+        self._folders.publish(f"load={load}", rows.to(self._schema))
+        return self._read(self._folders.path_of(f"load={load}"))
+
+    def discard(self, load: Load) -> None:
+        """Remove a load that this very object appended."""
+        self._folders.retire(f"load={load}")
 
     def read(self) -> DataFrame:
         """The rows of all loads."""

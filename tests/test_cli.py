@@ -7,6 +7,7 @@ import json
 import pytest
 
 from clickguard import cli
+from clickguard.jobs.backfill import Backfill
 from clickguard.plans.catalog import all_queries
 from clickguard.sources.topic import FolderTopic
 from tests.support import MIDNIGHT, rows_of, wire
@@ -48,6 +49,25 @@ def test_a_bot_split_over_two_partner_files_ends_up_blocked(spark, tmp_path, set
     assert relayed == sorted((name, line.encode()) for name in names for line in lines)
 
 
+def test_following_a_growing_file_publishes_each_finished_line_once(spark, tmp_path, settings):
+    log = tmp_path / "partner.json"
+    for content, published in (("é\r\n\nhal", ["", "é"]), ("é\r\n\nhalf\né\n", ["", "half", "é", "é"])):
+        log.write_bytes(content.encode())
+        assert cli.main(["follow", "--drop", str(log), "--checkpoint", f"{tmp_path}/follow", *settings]) == 0
+        records = rows_of(FolderTopic(str(tmp_path / "topic")).read(spark), "value")
+        assert sorted(json.loads(value)["payload"] for value, in records) == published
+
+
+def test_a_backfill_pools_all_files(spark, tmp_path, settings):
+    for partner in ("a", "b"):
+        (tmp_path / "drop" / partner).mkdir(parents=True)
+        (tmp_path / "drop" / partner / "day.json").write_text(f"{wire(MIDNIGHT, 1, 'bot', 'click')}\n" * 3 + "\n")
+    assert cli.main(["backfill", "--drop", f"{tmp_path}/drop", "--output", f"{tmp_path}/out", *settings]) == 0
+    outputs = Backfill(spark, f"{tmp_path}/out")
+    assert rows_of(outputs.summary(), "ip", "flagged_windows") == [("bot", 10)]
+    assert rows_of(outputs.rejects.read()) == [("day.json", "", "missing_field")] * 2
+
+
 def test_refused_settings_give_exit_code_2_and_name_the_problem(settings, tmp_path, caplog):
     assert cli.main(["detect", "--detector", "minute", *settings]) == 2
     assert "dstreaming.window.duration.min is not set" in caplog.text

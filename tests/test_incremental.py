@@ -57,16 +57,16 @@ def test_a_repeated_backfill_leaves_all_outputs_unchanged(spark, tmp_path):
 
 def test_a_follower_that_fails_before_saving_its_positions_loses_and_repeats_nothing(spark, tmp_path):
     topic = AppendTable(spark, str(tmp_path / "topic"), ENVELOPE_SCHEMA)
-    lines = frame(spark, [("f", number, "p", at(0), "same") for number in (1, 2, 3)], SCHEMAS["partner_lines"])
+    lines = frame(spark, [("f", n, "same") for n in (1, 2, 3)], "file_name string, position long, line string")
 
     def follow(length):
-        FileFollower(spark, str(tmp_path / "positions"), topic).run(lines.where(F.col("line_no") <= length))
+        FileFollower(spark, str(tmp_path / "state"), topic).run(lines.where(F.col("position") <= length))
 
     with patch.object(KeyedTable, "upsert", side_effect=OSError), pytest.raises(OSError):
         follow(2)
     for _ in range(3):
         follow(3)
-    assert rows_of(topic.read(), "line_no", "run") == [(1, 1), (2, 1), (3, 2)]
+    assert rows_of(topic.read(), "position", "run") == [(1, 1), (2, 1), (3, 2)]
 
 
 def test_consumer_groups_read_each_record_once(spark, tmp_path):
