@@ -6,6 +6,7 @@ Events with the same range form a pane and can be added up before they are copie
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -18,7 +19,7 @@ LEGACY_LABEL_FACTOR = 60_000
 
 
 @dataclass(frozen=True)
-class Grid:
+class Grid(ABC):
     """Windows of ``length`` seconds that start every ``slide`` seconds."""
 
     length: int = 10 * MINUTE
@@ -28,9 +29,9 @@ class Grid:
         if self.length <= 0 or self.slide <= 0:
             raise ValueError(f"window length and slide must be positive: {self}")
 
+    @abstractmethod
     def pane(self, time: Column | str) -> dict[str, Column]:
         """The columns ``first_start`` and ``last_start`` for an event at ``time``."""
-        raise NotImplementedError
 
 
 @dataclass(frozen=True)
@@ -41,6 +42,7 @@ class SlidingGrid(Grid):
     """
 
     def pane(self, time: Column | str) -> dict[str, Column]:
+        """From the first window that ends after the event to the last that doesn't start after it."""
         seconds = F.unix_seconds(time)
         return {
             "first_start": floor_to(seconds - self.length, self.slide) + self.slide,
@@ -63,6 +65,7 @@ class HourGrid(Grid):
         return self.length // self.slide * self.slide
 
     def pane(self, time: Column | str) -> dict[str, Column]:
+        """From ``reach`` before the event's slide of the hour to that slide."""
         seconds = F.unix_seconds(time)
         base = seconds - F.pmod(F.pmod(seconds, F.lit(HOUR)), F.lit(self.slide))
         return {"first_start": base - self.reach, "last_start": base}

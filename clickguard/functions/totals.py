@@ -1,4 +1,4 @@
-"""Small aggregate helpers for reports."""
+"""Small helpers for aggregates."""
 
 from __future__ import annotations
 
@@ -14,6 +14,11 @@ def total_where(condition: Column, amount: Column | str) -> Column:
     return F.coalesce(F.sum(F.when(condition, amount)), F.lit(0))
 
 
+def bit(position: Column) -> Column:
+    """The 64-bit word with only that bit set. With ``bit_or`` it makes a set of small numbers a plain aggregate."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), position.cast("int"))
+
+
 def array_total(numbers: Column) -> Column:
     """The sum of an array of whole numbers."""
     return F.aggregate(numbers, F.lit(0).cast("long"), lambda total, number: total + number)

@@ -30,19 +30,25 @@ class _Minute(NamedTuple):
     categories: list[int]
 
 
+def _minutes_in(batch: pa.RecordBatch) -> Iterator[_Minute]:
+    *scalars, categories = (column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns)
+    return map(_Minute, *scalars, (values.tolist() for values in categories))
+
+
 def _blocks_of(minutes: Iterator[_Minute], window_minutes: int, ttl_minutes: int, rules: Rules) -> Iterator[tuple]:
     """The blocks of one address, given its minutes in order. The clock jumps from one change to the next."""
     admitted: deque[_Minute] = deque()
     upcoming = next(minutes)
-    ip, now = upcoming.ip, upcoming.minute + 1
+    ip, now, clicks, views = upcoming.ip, upcoming.minute + 1, 0, 0
     while admitted or upcoming:
         if upcoming and upcoming.minute < now:
             admitted.append(upcoming)
+            clicks, views = clicks + upcoming.clicks, views + upcoming.views
             upcoming = next(minutes, None)
         while admitted and admitted[0].minute < now - window_minutes:
-            admitted.popleft()
-        clicks, views = sum(row.clicks for row in admitted), sum(row.views for row in admitted)
-        n_categories = len(set().union(*(row.categories for row in admitted)))
+            oldest = admitted.popleft()
+            clicks, views = clicks - oldest.clicks, views - oldest.views
+        n_categories = len(set().union(*[row.categories for row in admitted]))
         if rules.is_bot(clicks, views, n_categories):
             suppressed = 0
             while upcoming and upcoming.minute < now + ttl_minutes:
@@ -67,7 +73,7 @@ def enforced_blocks(
     """
 
     def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in map(_Minute, *batch.to_pydict().values()))
+        rows = (row for batch in batches for row in _minutes_in(batch))
         addresses = (minutes for _, minutes in groupby(rows, attrgetter("ip")))
         blocks = (block for minutes in addresses for block in _blocks_of(minutes, window_minutes, ttl_minutes, rules))
         for chunk in batched(blocks, _ROWS_PER_BATCH):

@@ -10,13 +10,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickguard.functions.clock import MICROS, MINUTE, floor_div, micros_between, plus_seconds, seconds_between
+from clickguard.functions.clock import (
+    MICROS,
+    MINUTE,
+    floor_div,
+    floor_time,
+    micros_between,
+    plus_seconds,
+    seconds_between,
+)
 from clickguard.functions.grids import SlidingGrid
 from clickguard.functions.rules import Rules
 from clickguard.functions.totals import total_where, totals_per_candidate
 from clickguard.jobs.detection import flagged_runs
 from clickguard.operators.activity import each_window, sums
 from clickguard.operators.ordered import with_running
+from clickguard.operators.skew import look_up
 from clickguard.operators.spans import merge_spans, to_spans
 from clickguard.settings import LATENESS_SECONDS
 from clickguard.storage.block_list import (
@@ -120,6 +129,27 @@ def with_block(messages: DataFrame, writes: DataFrame, ttl_seconds: int = TTL_SE
     return matched.select(*messages.columns, F.col("_write").isNotNull().alias("blocked"), "_write.*")
 
 
+def with_verdict(messages: DataFrame, writes: DataFrame, ttl_seconds: int = TTL_SECONDS) -> DataFrame:
+    """Add only ``blocked``. Unlike ``with_block``, this needs no sorting, and no shuffle if the list is small.
+
+    In any TTL-long cell of time, an address is blocked until the previous cell's last write expires and
+    again from the cell's own first write. So two instants per cell decide, however many writes there are.
+    """
+    bounds = {"_from": F.col("span_start"), "_until": plus_seconds("span_end", ttl_seconds)}
+    cells = (
+        to_spans(writes, ["ip"], "date_create", ttl_seconds)
+        .withColumns(bounds)
+        .unpivot("ip", list(bounds), "bound", "instant")
+        .groupBy("ip", floor_time("instant", ttl_seconds).alias("_cell"))
+        .agg(*[F.max(F.when(F.col("bound") == bound, F.col("instant"))).alias(bound) for bound in bounds])
+    )
+    arrival = F.col("arrived_at")
+    placed = messages.withColumn("_cell", floor_time(arrival, ttl_seconds))
+    matched = look_up(placed, cells, ["_cell", "ip"], spread_by=["msg_id"], how="left")
+    blocked = F.coalesce((arrival < F.col("_until")) | (arrival >= F.col("_from")), F.lit(False))
+    return matched.select(*messages.columns, blocked.alias("blocked"))
+
+
 def _write_spans(writes: DataFrame, keys: Sequence[str], gap_seconds: int) -> DataFrame:
     """Bursts of writes without a pause above ``gap_seconds``, each with the ``next_start`` of its key."""
     next_start = F.lead("span_start").over(Window.partitionBy(*keys).orderBy("span_start"))

@@ -47,10 +47,15 @@ def _offenders(broken: DataFrame, measure: Column, *totals: Column) -> DataFrame
     return offenders.withColumn("peak_window_start", F.timestamp_seconds(-F.col("peak.earliness")))
 
 
+def _action_runs(events: DataFrame, grid: SlidingGrid) -> DataFrame:
+    """Runs of clicks and views alone. With the categories merged into one, far fewer rows are shuffled."""
+    return window_runs(events.withColumn("category_id", F.lit(0)), grid).drop("n_categories")
+
+
 def rate_offenders(events: DataFrame, grid: SlidingGrid = SlidingGrid(), rules: Rules = Rules()) -> DataFrame:
     """The addresses with too many events in some window, and their worst window."""
     first = F.timestamp_seconds(F.min("first_start")).alias("first_window_start")
-    offenders = _offenders(window_runs(events, grid).where(rules.verdicts["by_rate"]), event_count(), first)
+    offenders = _offenders(_action_runs(events, grid).where(rules.verdicts["by_rate"]), event_count(), first)
     return offenders.select(
         "ip", "broken_windows", "first_window_start", F.col("peak.value").alias("peak_events"), "peak_window_start"
     )
@@ -59,7 +64,7 @@ def rate_offenders(events: DataFrame, grid: SlidingGrid = SlidingGrid(), rules:
 def ratio_offenders(events: DataFrame, grid: SlidingGrid = SlidingGrid(), rules: Rules = Rules()) -> DataFrame:
     """The addresses with too many clicks per view in some window, and their worst window."""
     viewless = F.sum(F.when(F.col("views") == 0, F.col("windows")).otherwise(0)).alias("viewless_windows")
-    offenders = _offenders(window_runs(events, grid).where(rules.verdicts["by_ratio"]), click_ratio(), viewless)
+    offenders = _offenders(_action_runs(events, grid).where(rules.verdicts["by_ratio"]), click_ratio(), viewless)
     peak_ratio = F.col("peak.value").alias("peak_ratio")
     return offenders.select(
         "ip", "broken_windows", "viewless_windows", peak_ratio, "peak_window_start", "peak.clicks", "peak.views"

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clickguard.functions.clock import MINUTE, floor_time, plus_seconds, utc_date, utc_hour
+from clickguard.functions.clock import HOUR, MINUTE, floor_time, floor_to, utc_date, utc_hour
 from clickguard.functions.grids import SlidingGrid
 from clickguard.functions.rules import Rules
 from clickguard.operators.activity import (
@@ -114,15 +114,23 @@ class DetectionTable:
         A load that was cut short is completed by running it again, before the next one.
         """
         self._minutes.add(events, load)
-        first, last = (utc_date(plus_seconds("event_time", shift)) for shift in (-self._grid.length, self._grid.length))
-        nearby = F.col("day").isin(_days(events, F.explode(F.sequence(first, last))))
-        touched = self._touched_windows(self._minutes.read().where(nearby), load)
+        hours = materialize(self._hours_in_reach(events), "hours")
+        nearby = F.col("day").isin(_days(hours, utc_date("hour")))
+        minutes = self._minutes.read().where(nearby).withColumn("hour", floor_time("minute_start", HOUR))
+        touched = self._touched_windows(minutes.join(hours, ["hour", "ip"], "left_semi"), load)
         listed = self._table.read().where(nearby).where("change <> 'delete'")
         judged = touched.join(listed.select(*self._keys, F.lit(True).alias("listed")), self._keys, "left")
         flagged, was_flagged = self._rules.broken, F.col("listed").isNotNull()
         change = F.when(flagged & was_flagged, "update").when(flagged, "insert").when(was_flagged, "delete")
         self._table.upsert(judged.withColumn("change", change).where(flagged | was_flagged), Load("events", load))
 
+    def _hours_in_reach(self, events: DataFrame) -> DataFrame:
+        """Per address, each ``hour`` that shares a window with one of the events. No other is counted again."""
+        second, reach = F.unix_seconds("event_time"), self._grid.length
+        starts = F.sequence(floor_to(second - reach, HOUR), floor_to(second + reach, HOUR), F.lit(HOUR))
+        hours = events.select("ip", F.explode(starts).alias("start")).distinct()
+        return hours.select("ip", F.timestamp_seconds("start").alias("hour"))
+
     def _touched_windows(self, minutes: DataFrame, load: int) -> DataFrame:
         """The windows with events of ``load`` that are flagged or may have been before."""
         fresh = (F.col("load") == load).cast("long")
@@ -168,6 +176,7 @@ class EventArchive:
         rows.hint("rebalance", *self._HOUR).write.mode("append").partitionBy(*self._HOUR).parquet(self._folders.path)
 
     def read(self) -> DataFrame:
+        """All archived events. Filters on ``event_date`` and ``event_hour`` prune folders."""
         if not self._folders.names():
             return no_rows(self._spark, self._schema)
         return self._spark.read.schema(self._schema).parquet(self._folders.path)

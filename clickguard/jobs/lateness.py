@@ -17,12 +17,12 @@ from clickguard.operators.activity import (
     each_window,
     fan_out,
     greatest_values,
-    running_totals,
     sums,
     window_runs,
     with_pane,
 )
 from clickguard.operators.ordered import exact_quantiles, with_running
+from clickguard.operators.replay import flagged_moments, running_totals
 from clickguard.operators.skew import look_up
 from clickguard.settings import LATENESS_SECONDS, WINDOW_TRIGGER_SECONDS
 from clickguard.storage.workspace import materialize
@@ -180,8 +180,8 @@ def ready_times(events: DataFrame, window_minutes: int = 10, rules: Rules = Rule
         .groupBy(*CELL_KEY, "arrived_at")
         .agg(*sums("clicks", "views"))
     )
-    replayed = running_totals(fan_out(undecided, grid), WINDOW_KEY, "arrived_at")
-    return replayed.where(rules.broken).groupBy("ip").agg(F.min("arrived_at").alias("ready_at"))
+    flagged = flagged_moments(undecided, grid, "arrived_at", rules)
+    return flagged.groupBy("ip").agg(F.min("arrived_at").alias("ready_at"))
 
 
 def detection_latency(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from clickguard.functions.clock import MINUTE, floor_time
 from clickguard.functions.grids import SlidingGrid
 from clickguard.functions.rules import click_ratio, event_count
+from clickguard.functions.totals import bit
 from clickguard.operators.activity import each_window, sums, window_runs, with_pane
 from clickguard.operators.ordered import exact_quantiles
 from clickguard.storage.workspace import materialize
@@ -61,12 +62,8 @@ def _word_of_address(n_words: Column) -> Column:
 
 def _bits_of_address() -> Column:
     positions = F.xxhash64(F.lit("bits"), "ip")
-    one = F.lit(1).cast("long")
-    bits = (
-        F.call_function("shiftleft", one, F.shiftrightunsigned(positions, 6 * i).bitwiseAND(63).cast("int"))
-        for i in range(BITS_PER_ADDRESS)
-    )
-    return reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)
+    bits = (bit(F.shiftrightunsigned(positions, 6 * i).bitwiseAND(63)) for i in range(BITS_PER_ADDRESS))
+    return reduce(lambda mask, other: mask.bitwiseOR(other), bits)
 
 
 def write_bloom_filter(addresses: DataFrame, path: str) -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickguard.functions.clock import MINUTE, floor_to
+from clickguard.functions.totals import bit
 from clickguard.jobs.traffic import VISIT_GAP_SECONDS
 from clickguard.operators.activity import sums
 
@@ -44,10 +45,9 @@ def _gap_histogram(events: DataFrame, max_gap_seconds: int) -> DataFrame:
     A minute of an address is shuffled as one row however busy it was, with one bit per second that has events.
     """
     second = F.unix_seconds("event_time")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (second % MINUTE).cast("int"))
     minutes = events.groupBy("ip", _minute()).agg(
         F.count("*").alias("events"),
-        F.bit_or(bit).alias("busy"),
+        F.bit_or(bit(second % MINUTE)).alias("busy"),
         F.min(second).alias("first"),
         F.max(second).alias("last"),
     )

@@ -87,6 +87,17 @@ def with_pane(events: DataFrame, grid: Grid, time: str = "event_time") -> DataFr
     return panes.where("first_start <= last_start") if grid.slide > grid.length else panes
 
 
+def within_blocks(panes: DataFrame, grid: SlidingGrid) -> DataFrame:
+    """Each row once per ``block`` that it reaches, shuffled by it, with its range cut to that block."""
+    start = F.col("block_start")
+    return _into_blocks(panes, grid, "ip").withColumns(
+        {
+            "first_start": F.greatest("first_start", start),
+            "last_start": F.least("last_start", start + _block_seconds(grid) - grid.slide),
+        }
+    )
+
+
 def fan_out(panes: DataFrame, grid: Grid) -> DataFrame:
     """One copy of each row per ``window_start`` in its range, made only after the shuffle.
 
@@ -214,18 +225,3 @@ def each_window(runs: DataFrame, grid: Grid = SlidingGrid()) -> DataFrame:
     starts = F.explode(F.sequence("first_start", "last_start", F.lit(grid.slide)))
     windows = runs.withColumn("_start", starts).withColumn("window_start", F.timestamp_seconds("_start"))
     return windows.drop("first_start", "last_start", "windows", "_start")
-
-
-def running_totals(rows: DataFrame, keys: Sequence[str], moment: str, latest: Sequence[str] = ()) -> DataFrame:
-    """The ``clicks``, ``views`` and ``n_categories`` of each group so far, after each of its moments.
-
-    Rows of one moment enter together. The columns in ``latest`` are maximised within each moment.
-    """
-    sighting = F.row_number().over(Window.partitionBy(*keys, "category_id").orderBy(moment))
-    steps = (
-        rows.withColumn("n_categories", (sighting == 1).cast("long"))
-        .groupBy(*keys, moment)
-        .agg(*sums("clicks", "views", "n_categories"), *greatest_values(*latest))
-    )
-    so_far = Window.partitionBy(*keys).orderBy(moment).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return steps.withColumns({name: F.sum(name).over(so_far) for name in ("clicks", "views", "n_categories")})

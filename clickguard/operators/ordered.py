@@ -22,6 +22,15 @@ from clickguard.functions.clock import floor_div, floor_to
 from clickguard.operators.sizing import PROBES_PER_TASK, probe
 
 
+def _key_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(F.lit(0), *keys)
+
+
+def _within_piece(keys: Sequence[str]) -> WindowSpec:
+    """The rows of one key in one piece. Sorting is fastest with the key's hash in front."""
+    return Window.partitionBy(_key_hash(keys), "_piece", *keys)
+
+
 class _Pieces:
     """``rows`` with their ``_position`` in the order and the number of their ``_piece``.
 
@@ -29,10 +38,8 @@ class _Pieces:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> None:
-        self._keys = keys
-        self._order = {f"order_{i}": column for i, column in enumerate(order)}
-        fields = {"key": F.xxhash64(F.lit(0), *keys), **self._order}
-        placed = rows.withColumn("_position", F.struct(*[column.alias(name) for name, column in fields.items()]))
+        fields = [_key_hash(keys).alias("key"), *[column.alias(f"order_{i}") for i, column in enumerate(order)]]
+        placed = rows.withColumn("_position", F.struct(*fields))
         self._type = ArrayType(placed.schema["_position"].dataType)
         by_key = groupby(sorted(probe(placed.select("_position.*"))), itemgetter(0))
         self.cuts = [cut for _, probes in by_key for cut in islice(probes, PROBES_PER_TASK, None, PROBES_PER_TASK)]
@@ -55,12 +62,6 @@ class _Pieces:
         """The cut at the end of a row's piece; null behind the last cut."""
         return F.get(self._constant(self.cuts), F.col("_piece"))
 
-    @property
-    def in_order(self) -> WindowSpec:
-        """The rows of one key in one piece. Sorting is fastest with the key's hash in front."""
-        piece = Window.partitionBy("_position.key", "_piece", *self._keys)
-        return piece.orderBy(*[f"_position.{name}" for name in self._order])
-
 
 def with_running(
     rows: DataFrame,
@@ -76,11 +77,12 @@ def with_running(
     On a union of two tables of which only one has the value, this is an as-of join.
     """
     pieces = _Pieces(rows, keys, order)
-    together = pieces.rows
+    together = pieces.rows.drop("_position").withColumn("_original", F.lit(True))
     if pieces.cuts:
         together = together.unionByName(_brought_forward(pieces, aggregate, value, keys), allowMissingColumns=True)
-    running = aggregate(value).over(pieces.in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return together.withColumn(name, running).where("_position.order_0 IS NOT NULL").drop("_position", "_piece")
+    earlier = _within_piece(keys).orderBy("_original", *order).rowsBetween(Window.unboundedPreceding, -1)
+    running = together.repartition(*keys, "_piece").withColumn(name, aggregate(value).over(earlier))
+    return running.where("_original").drop("_original", "_piece")
 
 
 def _brought_forward(pieces: _Pieces, aggregate: Callable[[str], Column], value: str, keys: Sequence[str]) -> DataFrame:
@@ -96,7 +98,7 @@ def _brought_forward(pieces: _Pieces, aggregate: Callable[[str], Column], value:
         .withColumn(value, aggregate(value).over(by_piece))
         .withColumn("_until", F.coalesce(F.lead("_piece").over(by_piece), "_last"))
         .withColumn("_piece", F.explode(F.sequence(F.col("_piece") + 1, "_until")))
-        .select(*keys, value, "_piece", F.struct(F.col("_key").alias("key")).alias("_position"))
+        .select(*keys, value, "_piece", F.lit(False).alias("_original"))
     )
 
 
@@ -111,8 +113,9 @@ def with_predecessor(
     # The row at a cut also opens the next piece. There it has no predecessor, so it isn't returned twice.
     at_cut = pieces.closing_cut.eqNullSafe(F.col("_position"))
     overlapping = pieces.rows.withColumn("_piece", F.explode(F.sequence(piece, piece + at_cut.cast("int"))))
-    previous = {f"previous_{value}": F.lag(value).over(pieces.in_order) for value in values}
-    return overlapping.withColumns(previous).dropna(subset=list(previous)).drop("_position", "_piece")
+    previous = {f"previous_{value}": F.lag(value).over(_within_piece(keys).orderBy(*order)) for value in values}
+    paired = overlapping.drop("_position").repartition(*keys, "_piece").withColumns(previous)
+    return paired.dropna(subset=list(previous)).drop("_piece")
 
 
 def with_rank(rows: DataFrame, *order: Column) -> DataFrame:

@@ -73,12 +73,14 @@ BLOCK_TTL_SWEEP = f"""
 WITH {MATCHED_MESSAGES},
 ttls AS (FROM unnest([60, 300, 600, 1800, 3600]) l(ttl_seconds)),
 periods AS (
-    SELECT ttl_seconds, epoch_us(max(date_create)) - epoch_us(min(date_create)) + ttl_seconds * 1000000::BIGINT AS micros
+    SELECT ttl_seconds,
+        epoch_us(max(date_create)) - epoch_us(min(date_create)) + ttl_seconds * 1000000::BIGINT AS micros
     FROM ({numbered_sessions("block_writes, ttls", "ttl_seconds, ip", "date_create", "ttl_seconds")})
     GROUP BY ttl_seconds, ip, session)
 SELECT ttl_seconds, count(msg_id) AS blocked_messages, count(*) FILTER (is_bot) AS bot_messages,
     count(*) FILTER (NOT is_bot) AS people_messages,
-    (SELECT coalesce(sum(micros), 0) / 1e6 FROM periods WHERE periods.ttl_seconds = ttls.ttl_seconds) AS blocked_ip_seconds
+    (SELECT coalesce(sum(micros), 0) / 1e6 FROM periods WHERE periods.ttl_seconds = ttls.ttl_seconds)
+        AS blocked_ip_seconds
 FROM ttls LEFT JOIN matched ON age < ttl_seconds * 1000000::BIGINT LEFT JOIN ip_labels USING (ip) GROUP BY ttl_seconds
 """
 

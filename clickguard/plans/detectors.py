@@ -60,12 +60,18 @@ def _run_settings(spark: SparkSession, data_dir: str, kind: type[Detection]) ->
 
 
 def run_window_detector_from_settings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The window detector under every valid settings profile, each with its own window, slide and TTL."""
+    """The window detector under every valid settings profile, each with its own window, slide and TTL.
+
+    ``clickguard detect`` does the same live for one file: the one that ``stream_properties`` names, else the default.
+    """
     return _run_settings(spark, data_dir, WindowDetection).withColumnRenamed("flags", "flagged_windows")
 
 
 def run_minute_detector_from_settings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The minute-state detector under every valid settings profile, each with its own window, slide and TTL."""
+    """The minute-state detector under every valid settings profile, each with its own window, slide and TTL.
+
+    ``clickguard detect --detector minute`` does the same live for one file.
+    """
     return _run_settings(spark, data_dir, MinuteDetection).withColumnRenamed("flags", "flagged_states")
 
 

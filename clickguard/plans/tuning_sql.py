@@ -53,7 +53,8 @@ FROM outcomes
 
 WINDOW_LENGTH_SWEEP = f"""
 WITH {ARCHIVED_EVENTS},
-shifts AS (SELECT window_minutes, unnest(range(window_minutes)) AS back FROM unnest([1, 5, 10, 30, 60]) l(window_minutes)),
+shifts AS (
+    SELECT window_minutes, unnest(range(window_minutes)) AS back FROM unnest([1, 5, 10, 30, 60]) l(window_minutes)),
 windows AS (SELECT window_minutes, ip, (t // 60 - back) * 60 AS w, {COUNTS} FROM ev, shifts GROUP BY 1, 2, 3)
 SELECT window_minutes, ip, count(*) FILTER {BROKEN} AS flagged_windows,
     to_timestamp(min(w + 60 * window_minutes) FILTER {BROKEN}) AS first_window_end,
@@ -64,7 +65,8 @@ FROM windows GROUP BY 1, 2 HAVING flagged_windows > 0
 DUPLICATE_MESSAGE_IMPACT = f"""
 WITH {ARCHIVED_WINDOWS},
 once AS (
-    SELECT ip, w, {COUNTS} FROM (SELECT DISTINCT partner, ip, t, category_id, action_type, w FROM placed) GROUP BY ip, w),
+    SELECT ip, w, {COUNTS}
+    FROM (SELECT DISTINCT partner, ip, t, category_id, action_type, w FROM placed) GROUP BY ip, w),
 without_copies AS (SELECT ip, w, clicks AS distinct_clicks, views AS distinct_views, {BROKEN} AS bot FROM once)
 SELECT ip, to_timestamp(w) AS window_start, clicks, views, distinct_clicks, distinct_views,
     {BROKEN} AS flagged_with_copies
@@ -100,7 +102,8 @@ FROM delays d
 
 TRANSIENT_RATIO_FLAGS = f"""
 WITH {ARCHIVED_WINDOWS}, {_MOMENTS},
-alarms AS (SELECT ip, w, min(arrived_at) AS flagged_at, max(arrived_at) AS last_alarm FROM moments WHERE bot GROUP BY ALL)
+alarms AS (
+    SELECT ip, w, min(arrived_at) AS flagged_at, max(arrived_at) AS last_alarm FROM moments WHERE bot GROUP BY ALL)
 SELECT ip, to_timestamp(w) AS window_start, flagged_at, min(arrived_at) AS cleared_at, clicks, views
 FROM alarms JOIN moments USING (ip, w) JOIN windows USING (ip, w) WHERE arrived_at > last_alarm GROUP BY ALL
 """

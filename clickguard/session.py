@@ -6,6 +6,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# These can't be changed once the session runs.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Jobs and micro-batches share most of their generated code. These two let it be compiled only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of each column expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 PREFERRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -22,9 +32,8 @@ PREFERRED_SETTINGS = {
 
 
 def build_session(name: str = "clickguard", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. What ``settings`` or ``spark-submit`` say wins over the preferred values."""
-    builder = SparkSession.builder.appName(name).config(map={"spark.ui.enabled": "false", **(settings or {})})
-    spark = builder.getOrCreate()
+    """Start or join a session. ``settings`` win over all values here, and ``spark-submit`` over the preferred ones."""
+    spark = SparkSession.builder.appName(name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
     given = spark.sparkContext.getConf()
     for key, value in PREFERRED_SETTINGS.items():
         if key not in (settings or {}) and not given.contains(key):

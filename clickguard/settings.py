@@ -113,6 +113,7 @@ class WindowDetection:
 
     @classmethod
     def from_properties(cls, properties: Properties) -> WindowDetection:
+        """Read the ``sstreaming`` keys, of which window length, slide and TTL must be there."""
         units = {"s": TimeUnit.SECONDS, "ms": TimeUnit.MILLISECONDS}
         return cls(
             grid=SlidingGrid(
@@ -127,6 +128,7 @@ class WindowDetection:
 
     @staticmethod
     def trigger_seconds(properties: Properties) -> int:
+        """The time between batches of the live service."""
         return properties.positive("sstreaming.trigger.sec", WINDOW_TRIGGER_SECONDS)
 
 
@@ -147,10 +149,12 @@ class MinuteDetection:
 
     @property
     def idle_seconds(self) -> int:
+        """How long a state lives without events."""
         return self.grid.length
 
     @classmethod
     def from_properties(cls, properties: Properties) -> MinuteDetection:
+        """Read the ``dstreaming`` keys, of which window length, slide and TTL must be there."""
         switch = {"true": True, "false": False}
         return cls(
             grid=HourGrid(
@@ -164,6 +168,7 @@ class MinuteDetection:
 
     @staticmethod
     def trigger_seconds(properties: Properties) -> int:
+        """The time between batches of the live service."""
         return properties.positive("dstreaming.interval.sec", MINUTE_TRIGGER_SECONDS)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickguard.functions.clock import MINUTE, floor_time, plus_seconds
-from clickguard.jobs.blocking import with_block
+from clickguard.jobs.blocking import with_verdict
 from clickguard.operators.activity import sums
 from clickguard.operators.decode import CLICK
 from clickguard.operators.spans import to_spans
@@ -14,7 +14,7 @@ from clickguard.settings import LATENESS_SECONDS
 from clickguard.storage.block_list import TTL_SECONDS, WRITE_COLUMNS
 from clickguard.storage.tables import Sink
 from clickguard.streaming.job import Step, StreamJob
-from clickguard.streaming.state import newest, track_sessions
+from clickguard.streaming.state import newest, newest_of_each, track_sessions
 
 NOTICE_SCHEMA = "ip string, notice_at timestamp, notice string"
 ENFORCEMENT_SCHEMA = "partner string, minute_start timestamp, admitted bigint, blocked bigint, blocked_clicks bigint"
@@ -45,9 +45,9 @@ def enforcement(
 ) -> StreamJob:
     """Count admitted and blocked messages per partner and minute; ``enforcement_totals`` adds the steps up.
 
-    Spark's stream-stream join would pair each message of a hot address with each of its writes. Here the
-    two streams meet in an as-of join. A message waits until the writes have passed its arrival by the
-    lateness limit, so either stream may run ahead; ``max_wait_seconds`` ends the wait when no writes come.
+    Spark's stream-stream join would pair each message of a hot address with each of its writes. Here each
+    message is looked up once. A message waits until the writes have passed its arrival by the lateness
+    limit, so either stream may run ahead; ``max_wait_seconds`` ends the wait when no writes come.
     A write is forgotten once it has expired for all waiting and future messages.
     """
     message_columns = ("msg_id", "partner", "ip", "action_type", "arrived_at")
@@ -55,7 +55,7 @@ def enforcement(
 
     def judge(batch: DataFrame, step: Step) -> None:
         rows = step.with_carried("waiting", batch)
-        last_message, last_write = newest(rows, "arrived_at"), newest(rows, "date_create")
+        last_message, last_write = newest_of_each(rows, "arrived_at", "date_create")
         known_until = plus_seconds(last_write, -lateness_seconds)
         if max_wait_seconds is not None:
             known_until = F.greatest(known_until, plus_seconds(last_message, -max_wait_seconds))
@@ -66,7 +66,7 @@ def enforcement(
 
         in_force = rows.where(F.col("date_create").isNotNull())
         per_minute = (
-            with_block(rows.where(settled).select(*message_columns), in_force, ttl_seconds)
+            with_verdict(rows.where(settled).select(*message_columns), in_force, ttl_seconds)
             .groupBy("partner", floor_time(arrival, MINUTE).alias("minute_start"))
             .agg(
                 F.count_if(~blocked).alias("admitted"),

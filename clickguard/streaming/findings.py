@@ -25,9 +25,11 @@ class Findings:
         self._run = run
 
     def record(self, flagged: DataFrame, load: Load) -> None:
+        """Upsert the windows that a batch changed and flagged."""
         self._table.upsert(flagged.withColumn("run", F.lit(self._run)), load)
 
     def read(self) -> DataFrame:
+        """Every window that was ever flagged, as last written."""
         return self._table.read()
 
     def per_address(self) -> DataFrame:

@@ -17,13 +17,13 @@ from clickguard.operators.activity import (
     counted,
     fan_out,
     merged,
-    running_totals,
     split_by_category,
     sums,
     with_category_count,
     with_pane,
 )
 from clickguard.operators.decode import decode_events
+from clickguard.operators.replay import running_totals
 from clickguard.operators.spans import to_spans, with_session
 from clickguard.settings import MINUTE_TRIGGER_SECONDS, MinuteDetection
 from clickguard.storage.block_list import BlockStore

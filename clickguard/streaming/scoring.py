@@ -23,6 +23,8 @@ class LiveScores:
         self._scores = KeyedTable(spark, f"{path}/scores", schema, ["ip", "window_start"])
 
     def job(self, records: DataFrame, detection: WindowDetection = WindowDetection()) -> StreamJob:
+        """The stream that scores the windows that each batch changes."""
+
         def score(changed: DataFrame, step: Step) -> None:
             self._scores.upsert(self._scorer.with_score(changed), step.load)
 

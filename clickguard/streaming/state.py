@@ -11,9 +11,15 @@ from clickguard.operators.spans import merge_spans
 from clickguard.streaming.job import Step
 
 
+def newest_of_each(rows: DataFrame, *times: str) -> list[Column]:
+    """The greatest value of each time column as a constant, so that it is computed once; null if there is none."""
+    greatest = rows.agg(*[F.unix_micros(F.max(time)) for time in times]).first()
+    return [F.timestamp_micros(F.lit(micros).cast("long")) for micros in greatest]
+
+
 def newest(rows: DataFrame, time: str) -> Column:
-    """The greatest ``time`` of ``rows`` as a constant, so that it is computed once; null if there are none."""
-    return F.timestamp_micros(F.lit(rows.agg(F.unix_micros(F.max(time))).first()[0]).cast("long"))
+    """``newest_of_each`` for one column."""
+    return newest_of_each(rows, time)[0]
 
 
 def open_sessions(step: Step) -> DataFrame | None:

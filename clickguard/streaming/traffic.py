@@ -7,10 +7,10 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickguard.functions.clock import MINUTE, floor_time, plus_seconds, seconds_between
+from clickguard.functions.clock import MINUTE, plus_seconds, seconds_between
 from clickguard.functions.rules import Rules
 from clickguard.jobs.traffic import VISIT_GAP_SECONDS, successive_events
-from clickguard.operators.activity import counted, merged, sums, with_category_count
+from clickguard.operators.activity import counted, merged, with_category_count
 from clickguard.operators.spans import to_spans
 from clickguard.settings import LATENESS_SECONDS
 from clickguard.storage.tables import KeyedTable, Sink
@@ -100,6 +100,7 @@ class HeavyHitters:
         self._hours = KeyedTable(spark, f"{path}/hours", schema, ["hour_start"])
 
     def job(self, events: DataFrame, lateness_seconds: int = LATENESS_SECONDS) -> StreamJob:
+        """The stream that keeps the sketches and stores the top of each hour that changes."""
         # A sketch that tracks n items errs by at most 3.5 / n of the total: here under a quarter of the share.
         top = F.call_function(
             "approx_top_k", F.col("ip"), F.lit(math.ceil(2 / self._share)), F.lit(math.ceil(15 / self._share))

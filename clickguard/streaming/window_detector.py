@@ -11,17 +11,15 @@ from clickguard.jobs.incremental import usable_partials
 from clickguard.jobs.lateness import first_kept_start, with_horizon
 from clickguard.operators.activity import (
     CELL_KEY,
-    WINDOW_KEY,
     counted,
-    fan_out,
     greatest_values,
-    running_totals,
     split_by_category,
     sums,
     with_category_count,
     with_pane,
 )
 from clickguard.operators.decode import decode_events
+from clickguard.operators.replay import flagged_moments
 from clickguard.settings import WINDOW_TRIGGER_SECONDS, WindowDetection
 from clickguard.storage.block_list import BlockStore, as_writes
 from clickguard.storage.tables import KeyedTable, Sink
@@ -52,7 +50,7 @@ def windowed_counts(events: DataFrame, detection: WindowDetection = WindowDetect
 
     A window takes events until the lateness limit has passed its end; then its state is released.
     """
-    windows = _in_windows(events, detection).groupBy("window", "ip")
+    windows = _in_windows(events, detection).groupBy("ip", "window")
     counts = with_category_count(windows.agg(*counted(), F.max("arrived_at").alias("last_arrival")))
     start = F.col("window.start")
     bounds = {"window_start": start, "window_end": plus_seconds(start, detection.grid.length)}
@@ -115,7 +113,7 @@ class Handover:
         theirs, ours = F.col("theirs"), F.col("ours")
         totals = (
             streamed.union(saved)
-            .groupBy("window", "ip")
+            .groupBy("ip", "window")
             .agg(share(F.col("saved")).alias("theirs"), share(~F.col("saved")).alias("ours"))
             .select(
                 "ip",
@@ -164,14 +162,10 @@ def triggered_writes(
         step.carry("panes", totals.withColumn("fresh", F.lit(False)))
 
         in_time = with_horizon(cells).withColumn("first_start", first_kept_start(detection.lateness_seconds, grid))
-        windows = fan_out(in_time.where("first_start <= last_start"), grid)
-        writes = (
-            running_totals(windows, WINDOW_KEY, "batch_time", latest=["fresh"])
-            .where(F.col("fresh") & detection.rules.broken)
-            .groupBy("ip", F.col("batch_time").alias("date_create"), F.lit(detection.SOURCE).alias("source_stream"))
-            .agg(F.count("*").alias("flagged_windows"))
-        )
-        log.append(writes, step.load)
+        counting = in_time.where("first_start <= last_start")
+        writes = flagged_moments(counting, grid, "batch_time", detection.rules, latest=["fresh"]).where("fresh")
+        stamps = {"date_create": F.col("batch_time"), "source_stream": F.lit(detection.SOURCE)}
+        log.append(writes.withColumns(stamps), step.load)
 
     needed = events.select("ip", "event_time", "arrived_at", "category_id", "clicks", "views")
     return StreamJob(needed, checkpoint, judge)

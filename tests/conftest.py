@@ -10,23 +10,27 @@ import pytest
 from pyspark.sql import SparkSession
 
 from clickguard.operators.sizing import BROADCAST_BYTES, ROWS_PER_TASK
+from clickguard.session import STARTUP_SETTINGS
 from clickguard.sources.tables import SCHEMAS
 from tests.odd_tables import odd_tables
 from tests.support import deliver
 
+# On small inputs the optimising compiler costs more time than it saves.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """Spark's defaults, in a time zone whose clocks change during the archived day."""
+    """A session in a time zone whose clocks change during the archived day."""
     settings = {
-        "spark.ui.enabled": "false",
+        **STARTUP_SETTINGS,
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        # On small inputs the optimising compiler costs more time than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
     }
     session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from clickguard import HourGrid, SlidingGrid
-from clickguard.operators.activity import each_window, window_activity, window_runs, window_runs_by_length
+from clickguard import HourGrid, Rules, SlidingGrid
+from clickguard.operators.activity import each_window, window_activity, window_runs, window_runs_by_length, with_pane
+from clickguard.operators.replay import flagged_moments
 from tests.support import MIDNIGHT, at, events_frame, frame, in_order, instant, rows_of
 
 COLUMNS = ("ip", "window_start", "clicks", "views", "n_categories")
@@ -73,3 +75,17 @@ def test_the_hour_grid_restarts_every_hour(spark):
 def test_legacy_labels_lie_599990_minutes_early(spark):
     windows = frame(spark, [(at(0),)], "window_start timestamp")
     assert rows_of(windows.select(HourGrid().legacy_label("window_start"))) == [(at(-599_990 * 60),)]
+
+
+@pytest.mark.parametrize("grid", [SlidingGrid(), SlidingGrid(300, 140), SlidingGrid(1500, 60)], ids=str)
+def test_the_replay_judges_each_changed_window_after_each_moment(spark, traffic, grid):
+    rules, moments, expected = Rules(max_events=9, max_ratio=2, max_categories=3), 7, Counter()
+    for moment in range(moments):
+        so_far = [event for number, event in enumerate(traffic) if number % moments <= moment]
+        fresh = traffic[moment::moments]
+        changed = {(ip, instant(start)) for time, _, ip, _ in fresh for start in starts_of(time, grid)}
+        for ip, start, *counts, _ in counted_by_hand(so_far, grid):
+            if (ip, start) in changed and rules.is_bot(*counts):
+                expected[ip, moment] += 1
+    cells = with_pane(events_frame(spark, traffic), grid).withColumn("moment", F.col("msg_id") % moments)
+    assert rows_of(flagged_moments(cells, grid, "moment", rules)) == sorted((*key, n) for key, n in expected.items())

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from dataclasses import replace
+from dataclasses import astuple, replace
 
 import numpy as np
 import pytest
@@ -74,9 +74,7 @@ def test_no_single_limit_improves_on_the_fitted_ones(spark, tmp_path):
 
     def f1(rules, held_out=False):
         part = [row for row in rows if row[3] == held_out]
-        caught = [
-            row for row in part if row[0] > rules.max_events or row[1] > rules.max_ratio or row[2] > rules.max_categories
-        ]
+        caught = [row for row in part if any(peak > limit for peak, limit in zip(row, astuple(rules)))]
         return 2 * sum(row[4] for row in caught) / (len(caught) + sum(row[4] for row in part))
 
     peaks = frame(spark, rows, PEAKS)
