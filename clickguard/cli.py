@@ -8,11 +8,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import functions as F
 
+from clickguard.errors import SettingsError
 from clickguard.jobs.backfill import Backfill
 from clickguard.jobs.feed import FileFollower
 from clickguard.plans.catalog import all_queries
 from clickguard.session import build_session
-from clickguard.settings import MinuteDetection, Properties, SettingsError, WindowDetection
+from clickguard.settings import MinuteDetection, Properties, WindowDetection
 from clickguard.sources.files import read_finished_lines, read_lines, stream_lines
 from clickguard.storage.workspace import scratch_space, shared_path
 from clickguard.streaming.ingest import relay

@@ -11,7 +11,7 @@ from clickguard.functions.rules import Rules, click_ratio, event_count
 from clickguard.functions.strict_json import as_integer, parse_object
 from clickguard.operators.activity import each_window, sums, window_runs
 from clickguard.operators.decode import CLICK, VIEW, action_counts
-from clickguard.operators.skew import salted_join
+from clickguard.operators.skew import look_up, salted_join
 from clickguard.operators.spans import merge_spans
 
 
@@ -76,6 +76,12 @@ def _each_minute(start: Column, end: Column) -> Column:
     return F.explode(F.transform(F.sequence(start, end - MINUTE, F.lit(MINUTE)), lambda at: F.timestamp_seconds(at)))
 
 
+def with_minute_match(events: DataFrame, minutes: DataFrame, how: str = "inner") -> DataFrame:
+    """Join each event to the row of ``minutes`` that has its ``ip`` and its ``minute``."""
+    placed = events.withColumn("minute", floor_time("event_time", MINUTE))
+    return look_up(placed, minutes, ["minute", "ip"], spread_by=["msg_id"], how=how)
+
+
 def spread_offenders(events: DataFrame, window_minutes: int = 10, rules: Rules = Rules()) -> DataFrame:
     """The addresses with too many categories in some window, and the categories of their widest window."""
     grid = SlidingGrid(window_minutes * MINUTE)
@@ -84,10 +90,8 @@ def spread_offenders(events: DataFrame, window_minutes: int = 10, rules: Rules =
         "ip", "broken_windows", F.col("peak.value").alias("peak_categories"), "peak_window_start"
     )
     start = F.unix_seconds("peak_window_start")
-    visited = events.select("ip", floor_time("event_time", MINUTE).alias("minute"), "category_id").distinct()
     return (
-        offenders.withColumn("minute", _each_minute(start, start + grid.length))
-        .join(visited, ["ip", "minute"])
+        with_minute_match(events, offenders.withColumn("minute", _each_minute(start, start + grid.length)))
         .groupBy(*offenders.columns)
         .agg(F.sort_array(F.collect_set("category_id")).alias("categories"))
     )
@@ -116,18 +120,14 @@ def episode_minutes(events: DataFrame, window_minutes: int = 10, rules: Rules =
 
 def episodes(events: DataFrame, window_minutes: int = 10, rules: Rules = Rules()) -> DataFrame:
     """One incident per attack, with the traffic behind it; each event counts once."""
-    cells = events.groupBy("ip", floor_time("event_time", MINUTE).alias("minute"), "category_id").agg(
-        *sums("clicks", "views"), F.min("event_time").alias("first_event"), F.max("event_time").alias("last_event")
-    )
     return (
-        episode_minutes(events, window_minutes, rules)
-        .join(cells, ["ip", "minute"])
+        with_minute_match(events, episode_minutes(events, window_minutes, rules))
         .groupBy("ip", "episode_start", "episode_end", "flagged_windows")
         .agg(
             *sums("clicks", "views"),
             F.count_distinct("category_id").alias("n_categories"),
-            F.min("first_event").alias("first_event"),
-            F.max("last_event").alias("last_event"),
+            F.min("event_time").alias("first_event"),
+            F.max("event_time").alias("last_event"),
         )
     )
 

@@ -9,7 +9,7 @@ from clickguard.functions.clock import MINUTE, floor_time, seconds_between
 from clickguard.functions.grids import SlidingGrid
 from clickguard.functions.rules import Rules, event_count
 from clickguard.functions.totals import total_where
-from clickguard.jobs.detection import episode_minutes, flagged_runs
+from clickguard.jobs.detection import episode_minutes, flagged_runs, with_minute_match
 from clickguard.operators.activity import PANE_KEY, WINDOW_KEY, each_window, fan_out, sums, with_pane
 from clickguard.operators.decode import to_events
 from clickguard.operators.ordered import with_predecessor
@@ -24,16 +24,17 @@ VISIT_GAP_SECONDS = 600
 def inbound_volume(messages: DataFrame, target_per_minute: int = TARGET_EVENTS_PER_MINUTE) -> DataFrame:
     """Per minute of arrival: what was received, how much of it was usable, and the share of the design load."""
     minute = floor_time("arrived_at", MINUTE).alias("minute_start")
+    # Each minute is also counted into the nine after it, where its age is above 0.
+    own = [F.max(F.when(F.col("age") == 0, F.col(name))).alias(name) for name in ("received", "peak_second")]
     received = (
         messages.groupBy(floor_time("arrived_at", 1).alias("arrived_at"))
         .count()
         .groupBy(minute)
         .agg(F.sum("count").alias("received"), F.max("count").alias("peak_second"))
-    )
-    last_ten = (
-        received.withColumn("shift", F.explode(F.sequence(F.lit(0), F.lit(9))))
-        .groupBy(F.timestamp_seconds(F.unix_seconds("minute_start") + F.col("shift") * MINUTE).alias("minute_start"))
-        .agg(F.sum("received").alias("received_last_ten"))
+        .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(9))))
+        .groupBy(F.timestamp_seconds(F.unix_seconds("minute_start") + F.col("age") * MINUTE).alias("minute_start"))
+        .agg(*own, F.sum("received").alias("received_last_ten"))
+        .dropna()
     )
     usable = (
         to_events(messages)
@@ -42,8 +43,7 @@ def inbound_volume(messages: DataFrame, target_per_minute: int = TARGET_EVENTS_P
     )
     load_share = (F.col("received") / target_per_minute).alias("load_share")
     return (
-        received.join(last_ten, "minute_start")
-        .join(usable, "minute_start", "left")
+        received.join(usable, "minute_start", "left")
         .fillna(0)
         .select("minute_start", "received", *usable.columns[1:], "peak_second", "received_last_ten", load_share)
     )
@@ -73,9 +73,7 @@ def bot_share(events: DataFrame, window_minutes: int = 10, rules: Rules = Rules(
     """The traffic inside flagged windows against all traffic, by partner and category, with subtotals."""
     flagged = episode_minutes(events, window_minutes, rules).select("ip", "minute", F.col("ip").alias("bot_ip"))
     by_bot = (
-        events.groupBy("ip", floor_time("event_time", MINUTE).alias("minute"), "partner", "category_id")
-        .agg(*sums("clicks", "views"))
-        .join(flagged, ["ip", "minute"], "left")
+        with_minute_match(events, flagged, how="left")
         .groupBy("partner", "category_id", "bot_ip")
         .agg(*sums("clicks", "views"))
     )

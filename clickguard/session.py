@@ -34,8 +34,11 @@ PREFERRED_SETTINGS = {
 def build_session(name: str = "clickguard", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. ``settings`` win over all values here, and ``spark-submit`` over the preferred ones."""
     spark = SparkSession.builder.appName(name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    given = spark.sparkContext.getConf()
-    for key, value in PREFERRED_SETTINGS.items():
-        if key not in (settings or {}) and not given.contains(key):
+    context, preferred = spark.sparkContext, dict(PREFERRED_SETTINGS)
+    if context.master.startswith("local"):
+        # A stream opens one state store per shuffle partition, and 200 are too many for one machine.
+        preferred["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    for key, value in preferred.items():
+        if key not in (settings or {}) and not context.getConf().contains(key):
             spark.conf.set(key, value)
     return spark

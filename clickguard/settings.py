@@ -14,6 +14,7 @@ from typing import ClassVar, TypeVar
 
 from pyspark.sql import DataFrame
 
+from clickguard.errors import SettingsError
 from clickguard.functions.clock import MINUTE
 from clickguard.functions.grids import HourGrid, SlidingGrid
 from clickguard.functions.rules import Rules
@@ -39,10 +40,6 @@ RULE_KEYS = {
 T = TypeVar("T")
 
 
-class SettingsError(ValueError):
-    """A setting is missing or unusable. The message names its key."""
-
-
 @dataclass(frozen=True)
 class Properties:
     """The ``key=value`` lines of a properties file. Keys are case-sensitive and the last line wins."""

@@ -11,6 +11,7 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickguard.errors import SettingsError
 from clickguard.storage.folders import Folders
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -24,7 +25,7 @@ def _shared_root(spark: SparkSession) -> str:
     if root:
         return root
     if not context.master.startswith("local"):
-        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+        raise SettingsError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="clickguard-"))
     return context.getCheckpointDir()
 
@@ -39,7 +40,7 @@ def shared_path(spark: SparkSession, path: str) -> str:
     if path.startswith("/") or urlsplit(path).scheme:
         return path
     if not (root := spark.conf.get(SHARED_FOLDER_SETTING, None)):
-        raise RuntimeError(f"set {SHARED_FOLDER_SETTING}, or give {path!r} as an absolute path")
+        raise SettingsError(f"set {SHARED_FOLDER_SETTING}, or give {path!r} as an absolute path")
     return f"{root.rstrip('/')}/{path}"
 
 

@@ -15,26 +15,47 @@ from clickguard.learning.profiles import volume_profiles
 from clickguard.plans import learning
 from clickguard.settings import Properties
 from clickguard.sources.tables import read_events, read_table
-from tests.support import frame, rows_of
+from tests.odd_tables import ODD_ADDRESSES
+from tests.support import MIDNIGHT, at, deliver, frame, rows_of, wire
 
 PEAKS = "peak_events long, peak_ratio long, peak_categories long, held_out boolean, bots long, people long"
 
 
-@pytest.fixture(scope="module")
-def archive(archives):
-    return str(archives / "sf0.01")
-
-
-def held_out_auc(spark, archive, scores):
-    labelled = rows_of(scores.join(read_table(spark, archive, "ip_labels").where("held_out"), "ip"), "is_bot", "score")
+def population(dice):
+    """Messages and labels of people and of bots that stay under the fixed limits, with some unusable rows."""
+    messages, labels = [(None, 1, "a", "click"), (MIDNIGHT, None, "b", "view"), (MIDNIGHT, 1, None, "view")], []
+    for number, ip in enumerate([*ODD_ADDRESSES, *map(str, range(200))]):
+        is_bot, time = number % 5 == 0, MIDNIGHT + dice.randrange(3600)
+        labels.append((ip, is_bot, number % 3 == 0))
+        for _ in range(dice.randrange(20, 60) if is_bot else dice.randrange(1, 25)):
+            time += 3 if is_bot else dice.randrange(90)
+            action = "click" if dice.random() < (0.6 if is_bot else 0.25) else "view"
+            messages.append((time, dice.randrange(5), ip, action))
+    return messages, [*labels, ("without traffic", True, False)]
+
+
+@pytest.fixture(scope="module", params=["built", "archive"])
+def data_dir(request, archives, tmp_path_factory):
+    if request.param == "archive":
+        return str(archives / "sf0.01")
+    folder, (messages, labels) = tmp_path_factory.mktemp("population"), population(random.Random(9))
+    live, _ = population(random.Random(10))
+    deliver(folder, "messages", [(number, *row, "p", at(0)) for number, row in enumerate(messages)])
+    deliver(folder, "topic_records", [(0, number, at(0), wire(*row).encode()) for number, row in enumerate(live)])
+    deliver(folder, "ip_labels", labels)
+    return str(folder)
+
+
+def held_out_auc(spark, data_dir, scores):
+    labelled = rows_of(scores.join(read_table(spark, data_dir, "ip_labels").where("held_out"), "ip"), "is_bot", "score")
     bots, people = ([score for is_bot, score in labelled if is_bot == wanted] for wanted in (True, False))
     return (np.sign(np.subtract.outer(bots, people)).mean() + 1) / 2
 
 
-def test_the_classifier_separates_held_out_addresses(spark, archive):
-    scores = learning.train_bot_classifier(spark, archive)
-    assert held_out_auc(spark, archive, scores) >= 0.85
-    assert rows_of(scores, "ip") == rows_of(read_events(spark, archive).select("ip").distinct())
+def test_the_classifier_separates_held_out_addresses(spark, data_dir):
+    scores = learning.train_bot_classifier(spark, data_dir)
+    assert held_out_auc(spark, data_dir, scores) >= 0.85
+    assert rows_of(scores, "ip") == rows_of(read_events(spark, data_dir).select("ip").distinct())
     assert all(0 <= score <= 1 and bot == (score >= 0.5) for score, bot in rows_of(scores, "score", "predicted_bot"))
 
 
@@ -44,20 +65,20 @@ def test_held_out_labels_teach_the_classifier_nothing(spark, odd_dir, tmp_path):
     assert set(rows_of(scores, "split", "score")) == {("train", 0.5), ("test", 0.5), ("unlabelled", 0.5)}
 
 
-def test_the_window_model_separates_held_out_addresses_in_the_stream(spark, archive):
-    assert held_out_auc(spark, archive, learning.stream_score_with_model(spark, archive)) >= 0.8
+def test_the_window_model_separates_held_out_addresses_in_the_stream(spark, data_dir):
+    assert held_out_auc(spark, data_dir, learning.stream_score_with_model(spark, data_dir)) >= 0.8
 
 
-def test_anomaly_scores_find_bots_without_labels_and_mark_the_top_percent(spark, archive):
-    scores = learning.ip_anomaly_scores(spark, archive)
-    assert held_out_auc(spark, archive, scores) >= 0.8
+def test_anomaly_scores_find_bots_without_labels_and_mark_the_top_percent(spark, data_dir):
+    scores = learning.ip_anomaly_scores(spark, data_dir)
+    assert held_out_auc(spark, data_dir, scores) >= 0.8
     marks = [marked for *_, marked in rows_of(scores.select(-F.col("score"), "ip", "for_review"))]
     assert marks == [rank < len(marks) / 100 for rank in range(len(marks))]
 
 
-def test_clusters_are_tight_and_distances_are_to_their_means(spark, archive):
-    clustered = learning.cluster_ip_behaviour(spark, archive).drop("events")
-    table = clustered.join(volume_profiles(read_events(spark, archive)), "ip").toPandas()
+def test_clusters_are_tight_and_distances_are_to_their_means(spark, data_dir):
+    clustered = learning.cluster_ip_behaviour(spark, data_dir).drop("events")
+    table = clustered.join(volume_profiles(read_events(spark, data_dir)), "ip").toPandas()
     points = np.log(table[["events", "n_categories", "peak_minute"]]).assign(click_share=table.click_share)
     points = (points - points.mean()) / points.std(ddof=0)
     assert np.allclose(table.distance, np.linalg.norm(points - points.groupby(table.cluster).transform("mean"), axis=1))

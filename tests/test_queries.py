@@ -7,6 +7,7 @@ from importlib import import_module
 
 import pytest
 
+from clickguard.plans import detectors_sql, streams_sql
 from clickguard.plans.catalog import all_queries
 from tests.support import difference, open_duckdb
 
@@ -26,9 +27,10 @@ def results(request, spark, cramped, folders):
     def run(name, data):
         return QUERIES[name](cramped if data == "odd" else spark, folders[data]).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    cases = dict.fromkeys((params["name"], params["data"]) for params in selected)
     pool = ThreadPoolExecutor(6)
-    yield {(case["name"], case["data"]): pool.submit(run, **case) for case in cases}
+    yield {case: pool.submit(run, *case) for case in cases}
     pool.shutdown(cancel_futures=True)
 
 
@@ -46,3 +48,26 @@ def test_query_without_fixed_result_has_no_nulls(results, name, data):
     result = results[name, data].result()
     assert not any(column.null_count for column in result.columns)
     assert result.num_rows or data != "odd"
+
+
+@pytest.mark.parametrize(("name", "data"), [("stream_drop_redeliveries", "odd")])
+def test_one_real_copy_of_each_event_survives(results, folders, name, data):
+    survivors, duck = results[name, data].result(), open_duckdb(folders[data])
+    assert difference(survivors.drop_columns("msg_id"), duck, streams_sql.DISTINCT_EVENTS) is None
+    duck.register("survivors", survivors)
+    originals = """
+        SELECT partner, ip, to_timestamp(unix_time) AS event_time, category_id, action_type, msg_id
+        FROM messages WHERE msg_id IN (SELECT msg_id FROM survivors)"""
+    assert difference(survivors, duck, originals) is None
+
+
+@pytest.mark.parametrize(("name", "data"), [("live_broker_to_store_detection", "odd")])
+def test_the_live_detector_blocks_the_same_addresses_as_on_a_backlog(results, folders, name, data):
+    blocked, expected = results[name, data].result(), f"SELECT ip FROM ({detectors_sql.STREAM_WINDOW_DETECTOR})"
+    assert difference(blocked.select(["ip"]), open_duckdb(folders[data]), expected) is None
+
+
+@pytest.mark.parametrize(("name", "data"), [("live_latency_monitor", "odd")])
+def test_the_monitor_counts_each_record_once(results, folders, name, data):
+    counted, expected = results[name, data].result(), "SELECT count(*) AS records FROM topic_records"
+    assert difference(counted.select(["records"]), open_duckdb(folders[data]), expected) is None

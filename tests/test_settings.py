@@ -7,12 +7,12 @@ import logging
 import pytest
 
 from clickguard import HourGrid, Rules, SlidingGrid
+from clickguard.errors import SettingsError
 from clickguard.operators.decode import TimeUnit
 from clickguard.settings import (
     SETTINGS_VARIABLE,
     MinuteDetection,
     Properties,
-    SettingsError,
     WindowDetection,
     rules_as_lines,
     valid_profiles,

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from clickguard.errors import SettingsError
 from clickguard.jobs.blocking import purge
 from clickguard.sources.tables import SCHEMAS
 from clickguard.storage.block_list import BlockList, CassandraBlockList, active_entries
@@ -107,7 +108,7 @@ def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
     monkeypatch.setattr("clickguard.storage.workspace.SHARED_FOLDER_SETTING", "spark.unset.dir")
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
-    with pytest.raises(RuntimeError, match="all executors"):
+    with pytest.raises(SettingsError, match="all executors"):
         work_folder(spark, "job")
 
 
