@@ -70,6 +70,12 @@ class HourGrid(Grid):
         base = seconds - F.pmod(F.pmod(seconds, F.lit(HOUR)), F.lit(self.slide))
         return {"first_start": base - self.reach, "last_start": base}
 
+    def as_sliding(self) -> SlidingGrid:
+        """The ordinary grid with the same windows. There is one only if the slide divides the hour."""
+        if HOUR % self.slide:
+            raise ValueError(f"the slide doesn't divide the hour: {self}")
+        return SlidingGrid(self.reach + self.slide, self.slide)
+
     def key(self, window_start: Column | str) -> Column:
         """The start of the last slide that a window collects."""
         return plus_seconds(window_start, self.reach)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickguard.functions.clock import MICROS, MINUTE, micros_between, plus_seconds, slot_end
+from clickguard.functions.clock import MICROS, MINUTE, floor_div, micros_between, plus_seconds, slot_end
 from clickguard.functions.grids import SlidingGrid
 from clickguard.functions.rules import Rules, event_count
 from clickguard.functions.totals import total_where, totals_per_candidate
@@ -116,6 +116,28 @@ def lateness_sweep(
     return losses.join(totals_per_candidate(verdicts, "delay_minutes", delay_minutes, flag_changes), "delay_minutes")
 
 
+def state_sizes(
+    events: DataFrame, window_minutes: int = 10, lateness_minutes: int = LATENESS_SECONDS // MINUTE
+) -> DataFrame:
+    """Per minute, the windows that a detector opens and those that it holds, if all events come on time.
+
+    A window is held from its first event until the lateness limit after its end. An active minute opens those
+    of its windows that the address's previous one didn't reach, so the windows themselves are never listed.
+    """
+    minute, start = F.col("minute"), F.col("start")
+    active = events.select("ip", floor_div(F.unix_seconds("event_time"), MINUTE).alias("minute")).distinct()
+    reached = F.greatest(F.lag(minute).over(Window.partitionBy("ip").orderBy(minute)), minute - window_minutes)
+    return (
+        active.withColumn("reached", reached)
+        .groupBy("minute", "reached")
+        .count()
+        .withColumn("start", F.explode(F.sequence(F.col("reached") + 1, minute)))
+        .withColumn("held_in", F.explode(F.sequence(minute, start + window_minutes + lateness_minutes - 1)))
+        .groupBy(F.timestamp_seconds(F.col("held_in") * MINUTE).alias("minute_start"))
+        .agg(total_where(F.col("held_in") == minute, "count").alias("opened"), F.sum("count").alias("held"))
+    )
+
+
 def _events_of_windows(events: DataFrame, runs: DataFrame, grid: SlidingGrid) -> DataFrame:
     """Each event once per ``window_start`` of ``runs`` that holds it.
 

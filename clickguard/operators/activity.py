@@ -163,26 +163,36 @@ def window_runs(
     One row stands for a *run* of ``windows`` consecutive windows, ``first_start`` to ``last_start`` in
     epoch seconds, with equal ``counts``, ``n_categories`` and ``last_event``.
     """
-    cells = _cells(events, key, math.gcd(grid.length, grid.slide), counts)
-    return _sweep(_into_blocks(with_pane(cells, grid, "pane_start"), grid, key), grid, [key], counts)
+    return _sweep(_cells(events, grid, key, counts), grid, [key], counts)
 
 
 def window_runs_by_length(events: DataFrame, window_minutes: Sequence[int]) -> DataFrame:
     """``window_runs`` for windows of several lengths that slide by the minute, from the same two shuffles."""
     longest, counts = SlidingGrid(max(window_minutes) * MINUTE), ("clicks", "views")
+    shorter_by = longest.length - F.col("window_minutes") * MINUTE
     cells = (
-        _into_blocks(with_pane(_cells(events, "ip", MINUTE, counts), longest, "pane_start"), longest, "ip")
+        _cells(events, longest, "ip", counts)
         .withColumn("window_minutes", F.explode(F.lit(list(window_minutes))))
-        .withColumn("first_start", F.col("last_start") - (F.col("window_minutes") - 1) * MINUTE)
+        .withColumns({name: F.col(name) + shorter_by for name in ("first_start", "next_first_start")})
         .where(F.col("first_start") < F.col("block_start") + _block_seconds(longest))
     )
     return _sweep(cells, longest, ["window_minutes", "ip"], counts)
 
 
-def _cells(events: DataFrame, key: str, pane_seconds: int, counts: Sequence[str]) -> DataFrame:
-    """Events added up per key, pane and category: fixed-width aggregates, which combine well on the map side."""
-    cells = events.groupBy(key, floor_time("event_time", pane_seconds).alias("pane_start"), "category_id")
-    return cells.agg(*sums(*counts), F.max("event_time").alias("last_event"))
+def _cells(events: DataFrame, grid: SlidingGrid, key: str, counts: Sequence[str]) -> DataFrame:
+    """Events added up per key, pane and category, in blocks, each with the nearest windows of its neighbours.
+
+    All aggregates have a fixed width, so they combine well on the map side.
+    """
+    pane_start = floor_time("event_time", math.gcd(grid.length, grid.slide)).alias("pane_start")
+    cells = events.groupBy(key, pane_start, "category_id").agg(*sums(*counts), F.max("event_time").alias("last_event"))
+    same_category = Window.partitionBy("block", key, "category_id").orderBy("first_start", "last_start")
+    return _into_blocks(with_pane(cells, grid, "pane_start"), grid, key).withColumns(
+        {
+            "previous_last_start": F.lag("last_start").over(same_category),
+            "next_first_start": F.lead("first_start").over(same_category),
+        }
+    )
 
 
 def _sweep(cells: DataFrame, grid: Grid, keys: Sequence[str], counts: Sequence[str]) -> DataFrame:
@@ -192,18 +202,13 @@ def _sweep(cells: DataFrame, grid: Grid, keys: Sequence[str], counts: Sequence[s
     once per unbroken stretch of windows that hold it. Running sums over these changes give the counts.
     """
     enters, leaves, block_start = F.col("first_start"), F.col("last_start") + grid.slide, F.col("block_start")
-    same_category = Window.partitionBy("block", *keys, "category_id").orderBy("first_start", "last_start")
-    stretches = cells.withColumns(
-        {
-            "opens": F.when(F.lag(leaves).over(same_category) >= enters, 0).otherwise(1),
-            "closes": F.when(F.lead(enters).over(same_category) <= leaves, 0).otherwise(1),
-        }
-    )
-    rise = [F.greatest(enters, block_start), *counts, "opens", "last_event"]
-    fall = [F.least(leaves, block_start + _block_seconds(grid)), *[-F.col(name) for name in (*counts, "closes")]]
+    opens = F.when(F.col("previous_last_start") + grid.slide >= enters, 0).otherwise(1)
+    closes = F.when(F.col("next_first_start") <= leaves, 0).otherwise(1)
+    rise = [F.greatest(enters, block_start), *counts, opens, "last_event"]
+    fall = [F.least(leaves, block_start + _block_seconds(grid)), *[-F.col(name) for name in counts], -closes]
     measures = (*counts, "n_categories")
     changes = (
-        stretches.select("block", *keys, F.stack(F.lit(2), *rise, *fall).alias("first_start", *measures, "last_event"))
+        cells.select("block", *keys, F.stack(F.lit(2), *rise, *fall).alias("first_start", *measures, "last_event"))
         .groupBy("block", *keys, "first_start")
         .agg(*sums(*measures), *greatest_values("last_event"))
     )

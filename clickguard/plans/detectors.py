@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickguard.operators.decode import decode_events
 from clickguard.settings import Detection, MinuteDetection, WindowDetection, valid_profiles
 from clickguard.sources.tables import read_table, stream_events, stream_table
 from clickguard.storage.block_list import WRITE_COLUMNS, BlockList
 from clickguard.storage.tables import AppendTable, Load
 from clickguard.storage.workspace import work_folder
 from clickguard.streaming import minute_detector, monitor, window_detector
-from clickguard.streaming.findings import Findings, compare_findings
+from clickguard.streaming.findings import Findings, compare_findings, disagreements
 from clickguard.streaming.job import catch_up_together
 from clickguard.streaming.service import detector, live_detector, run_profiles
 
@@ -54,6 +55,12 @@ def compare_detectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_findings(*findings.values())
 
 
+def explain_detector_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why an address is flagged by only one detector: the longer window of the second, or its idle timeout."""
+    events = decode_events(read_table(spark, data_dir, "topic_records", spread=True))
+    return disagreements(compare_detectors(spark, data_dir), events)
+
+
 def _run_settings(spark: SparkSession, data_dir: str, kind: type[Detection]) -> DataFrame:
     profiles = valid_profiles(read_table(spark, data_dir, "detector_settings"), kind)
     return run_profiles(_topic(spark, data_dir), profiles, work_folder(spark, "profiles"))

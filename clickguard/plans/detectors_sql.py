@@ -62,6 +62,16 @@ SELECT ip, CASE WHEN bool_and(by_minute) THEN 'only_dstream' WHEN bool_or(by_min
 FROM marked GROUP BY ip
 """
 
+EXPLAIN_DETECTOR_DISAGREEMENTS = f"""
+WITH {_FINDINGS},
+whole AS (SELECT ip FROM (SELECT ip, {COUNTS} FROM fanned GROUP BY ip, w) WHERE {BROKEN}),
+lone AS (SELECT ip, bool_or(source_stream = 'DStream') AS by_minute FROM writes
+    GROUP BY ip HAVING count(DISTINCT source_stream) = 1)
+SELECT ip, if(by_minute, 'only_dstream', 'only_structured') AS status,
+    if(by_minute = (ip IN (FROM whole)), 'longer_window', 'idle_timeout') AS cause
+FROM lone
+"""
+
 RUN_WINDOW_DETECTOR_FROM_SETTINGS = f"""
 WITH {TOPIC_EVENTS},
 {_profiles("sstreaming.window.duration.min", "sstreaming.slide.duration.sec", "sstreaming.cassandra.ttl")},

@@ -43,6 +43,11 @@ def watermark_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.lateness_sweep(read_events(spark, data_dir), (0, 1, 5, 20, 60))
 
 
+def window_state_size_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minute by minute, how many windows the window detector has to hold, for sizing its state store."""
+    return lateness.state_sizes(read_events(spark, data_dir))
+
+
 def transient_ratio_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Windows that look like bots only while their views are still on the way."""
     return lateness.transient_flags(read_events(spark, data_dir))

@@ -100,6 +100,13 @@ SELECT delay_minutes,
 FROM delays d
 """
 
+WINDOW_STATE_SIZE_TIMELINE = f"""
+WITH {ARCHIVED_WINDOWS},
+states AS (SELECT w, min(t) // 60 * 60 AS since FROM placed GROUP BY ip, w)
+SELECT to_timestamp(m) AS minute_start, count(*) FILTER (m = since) AS opened, count(*) AS held
+FROM (SELECT since, unnest(range(since, w + 600 + 1200, 60)) AS m FROM states) GROUP BY m
+"""
+
 TRANSIENT_RATIO_FLAGS = f"""
 WITH {ARCHIVED_WINDOWS}, {_MOMENTS},
 alarms AS (

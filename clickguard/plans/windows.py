@@ -36,10 +36,8 @@ def sliding_window_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def minute_fanout_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minute-state detector's eleven windows per event, with the labels that older deployments give them."""
     grid = HourGrid()
-    # A slide that divides the hour makes this an ordinary sliding grid that is one slide longer.
-    same_windows = SlidingGrid(grid.reach + grid.slide, grid.slide)
     label = grid.legacy_label("window_start")
-    return each_window(window_runs(read_events(spark, data_dir), same_windows), grid).select(
+    return each_window(window_runs(read_events(spark, data_dir), grid.as_sliding()), grid).select(
         "ip",
         "window_start",
         label.alias("label_start"),

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickguard.jobs.blocking import agreement
+from clickguard.jobs.detection import flagged_runs
+from clickguard.settings import MinuteDetection
 from clickguard.storage.tables import KeyedTable, Load
 
 
@@ -44,3 +46,15 @@ def compare_findings(by_window: Findings, by_minute: Findings) -> DataFrame:
     status = agreement(F.col("structured_flags") > 0, F.col("dstream_flags") > 0).alias("status")
     both = window.join(minute, "ip", "full").fillna(0)
     return both.select("ip", status, "structured_flags", "dstream_flags", "structured_first", "dstream_first")
+
+
+def disagreements(compared: DataFrame, events: DataFrame, detection: MinuteDetection = MinuteDetection()) -> DataFrame:
+    """The rows of ``compare_findings`` that only one detector flags, each with its ``cause``.
+
+    The minute-state detector differs in two ways. If it would reach its verdict even with states that never
+    time out, the cause is its ``longer_window``. Otherwise an ``idle_timeout`` split the address's events.
+    """
+    whole = flagged_runs(events, detection.grid.as_sliding(), detection.rules).groupBy("ip").count()
+    same_verdict = F.col("count").isNotNull() == (F.col("dstream_flags") > 0)
+    cause = F.when(same_verdict, "longer_window").otherwise("idle_timeout").alias("cause")
+    return compared.where(F.col("status") != "both").join(whole, "ip", "left").select("ip", "status", cause)

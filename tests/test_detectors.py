@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from clickguard.plans.detectors import explain_detector_disagreements
 from clickguard.settings import MinuteDetection, WindowDetection
 from clickguard.sources.tables import stream_table
 from clickguard.storage.block_list import BlockList
@@ -81,6 +82,18 @@ def test_a_timeout_restarts_the_ttl_only_if_asked_to(site, rewrite, written):
     assert site.blocked() == {"bot": at(written)}
 
 
+def test_disagreements_are_traced_to_the_longer_window_or_the_idle_timeout(spark, tmp_path):
+    slow = burst("slow", 0, 2) + burst("slow", 300, 2) + burst("slow", 630, 2)
+    split = burst("split", 0, 3) + burst("split", 0, 3, arrival=700)
+    late_views = burst("late views", 0, 6) + burst("late views", 0, 2, "view", arrival=700)
+    deliver(tmp_path, "topic_records", slow + split + late_views + burst("plain bot", 0, 6))
+    assert rows_of(explain_detector_disagreements(spark, str(tmp_path))) == [
+        ("late views", "only_dstream", "idle_timeout"),
+        ("slow", "only_dstream", "longer_window"),
+        ("split", "only_structured", "idle_timeout"),
+    ]
+
+
 def test_a_window_is_appended_once_when_its_verdict_is_final(spark, site):
     closed = AppendTable(spark, f"{site.home}/closed", CLOSED_WINDOW_SCHEMA)
     for records, windows in ((burst("bot", 0, 6) + burst("clock", 1260, 1), 1), (burst("clock", 9000, 1), 10)):
