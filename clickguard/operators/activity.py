@@ -63,22 +63,22 @@ def split_by_category(counts: DataFrame) -> DataFrame:
     return rows.withColumns({"leading": leading, **once}).drop("_position", "categories")
 
 
-def _block_seconds(grid: Grid) -> int:
-    return BLOCK_LENGTHS * math.ceil(grid.length / grid.slide) * grid.slide
+def _block_seconds(grid: Grid, lengths: int = BLOCK_LENGTHS) -> int:
+    return lengths * math.ceil(grid.length / grid.slide) * grid.slide
 
 
-def _into_blocks(panes: DataFrame, grid: Grid, key: str) -> DataFrame:
-    """Shuffle each pane to the one or two blocks that its windows start in.
+def _into_blocks(panes: DataFrame, size: int, key: str) -> DataFrame:
+    """Shuffle each pane to the one or two blocks of ``size`` seconds that its windows start in.
 
     ``block`` is a hash of key and ``block_start``. As a leading sort column it settles most comparisons.
     """
-    size, block = _block_seconds(grid), F.xxhash64(key, "block_start")
+    block = F.xxhash64(key, "block_start")
     starts = F.sequence(floor_to(F.col("first_start"), size), floor_to(F.col("last_start"), size), F.lit(size))
     return panes.withColumn("block_start", F.explode(starts)).repartition(block).withColumn("block", block)
 
 
-def _starts_in_block(start: Column, grid: Grid) -> Column:
-    return floor_to(start, _block_seconds(grid)) == F.col("block_start")
+def _starts_in_block(start: Column, size: int) -> Column:
+    return floor_to(start, size) == F.col("block_start")
 
 
 def with_pane(events: DataFrame, grid: Grid, time: str = "event_time") -> DataFrame:
@@ -89,24 +89,26 @@ def with_pane(events: DataFrame, grid: Grid, time: str = "event_time") -> DataFr
 
 def within_blocks(panes: DataFrame, grid: SlidingGrid) -> DataFrame:
     """Each row once per ``block`` that it reaches, shuffled by it, with its range cut to that block."""
-    start = F.col("block_start")
-    return _into_blocks(panes, grid, "ip").withColumns(
+    start, size = F.col("block_start"), _block_seconds(grid)
+    return _into_blocks(panes, size, "ip").withColumns(
         {
             "first_start": F.greatest("first_start", start),
-            "last_start": F.least("last_start", start + _block_seconds(grid) - grid.slide),
+            "last_start": F.least("last_start", start + size - grid.slide),
         }
     )
 
 
-def fan_out(panes: DataFrame, grid: Grid) -> DataFrame:
+def fan_out(panes: DataFrame, grid: Grid, block_lengths: int = BLOCK_LENGTHS) -> DataFrame:
     """One copy of each row per ``window_start`` in its range, made only after the shuffle.
 
-    Grouping the result by ``WINDOW_KEY`` and anything else needs no further shuffle.
+    Grouping the result by ``WINDOW_KEY`` and anything else needs no further shuffle. Shorter blocks shuffle
+    more rows twice, but spread a hot address wider, which pays if its panes have many rows each.
     """
+    size = _block_seconds(grid, block_lengths)
     return (
-        _into_blocks(panes, grid, "ip")
+        _into_blocks(panes, size, "ip")
         .withColumn("_start", F.explode(F.sequence("first_start", "last_start", F.lit(grid.slide))))
-        .where(_starts_in_block(F.col("_start"), grid))
+        .where(_starts_in_block(F.col("_start"), size))
         .withColumn("window_start", F.timestamp_seconds("_start"))
         .drop("first_start", "last_start", "block_start", "_start")
     )
@@ -129,10 +131,11 @@ def combine_panes(panes: DataFrame, grid: Grid, latest: Sequence[str] = ()) -> D
         held = F.filter("panes", lambda pane: counts_in(pane, start))
         return F.struct(F.timestamp_seconds(start).alias("window_start"), held.alias("held"))
 
+    size = _block_seconds(grid)
     gathered = F.collect_list(F.struct("first_start", "last_start", "clicks", "views", "categories", *latest))
-    blocks = _into_blocks(panes, grid, "ip").groupBy("block", "ip", "block_start").agg(gathered.alias("panes"))
+    blocks = _into_blocks(panes, size, "ip").groupBy("block", "ip", "block_start").agg(gathered.alias("panes"))
     starts = F.array_distinct(F.flatten(F.transform("panes", starts_of)))
-    windows = F.transform(F.filter(starts, lambda start: _starts_in_block(start, grid)), window_at)
+    windows = F.transform(F.filter(starts, lambda start: _starts_in_block(start, size)), window_at)
     totals = blocks.select("ip", F.inline(windows)).select(
         "ip",
         "window_start",
@@ -187,7 +190,7 @@ def _cells(events: DataFrame, grid: SlidingGrid, key: str, counts: Sequence[str]
     pane_start = floor_time("event_time", math.gcd(grid.length, grid.slide)).alias("pane_start")
     cells = events.groupBy(key, pane_start, "category_id").agg(*sums(*counts), F.max("event_time").alias("last_event"))
     same_category = Window.partitionBy("block", key, "category_id").orderBy("first_start", "last_start")
-    return _into_blocks(with_pane(cells, grid, "pane_start"), grid, key).withColumns(
+    return _into_blocks(with_pane(cells, grid, "pane_start"), _block_seconds(grid), key).withColumns(
         {
             "previous_last_start": F.lag("last_start").over(same_category),
             "next_first_start": F.lead("first_start").over(same_category),

@@ -131,7 +131,7 @@ def running_updates(
         if (waiting := open_sessions(step)) is not None:
             cells = cells.unionByName(_as_cells(waiting).select(*cells.columns))
         instant = dict.fromkeys(("span_start", "span_end"), F.col("batch_time"))
-        touches = fan_out(cells, detection.grid).withColumns(instant)
+        touches = fan_out(cells, detection.grid, block_lengths=1).withColumns(instant)
         states = with_session(touches, WINDOW_KEY, detection.idle_seconds)
         totals = running_totals(states, [*WINDOW_KEY, "session"], "batch_time", latest=["fresh"])
         output.append(totals.where(F.col("fresh") & detection.rules.broken), step.load)

@@ -24,7 +24,10 @@ HEALTH_SCHEMA = (
 
 
 class BatchHealth(NamedTuple):
-    """One micro-batch. The delay is that of its oldest record, up to the moment its bots were registered."""
+    """One micro-batch. The delay is that of its oldest record, up to the moment its bots were registered.
+
+    The rate is the pace at which the batch was worked off, so a small batch understates what the detector can do.
+    """
 
     batch_id: int
     records: int
