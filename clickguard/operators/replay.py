@@ -71,6 +71,8 @@ def flagged_moments(
         # Sorted here, the rows are still narrow.
         .sortWithinPartitions(*strip, moment)
         .withColumn("flagged", lanes.bitwiseAND(sum(map(verdict, range(LANES)))))
+        # The one-row generator keeps the filter from repeating the verdicts, in code too large for the JIT.
+        .withColumn("flagged", F.explode(F.array("flagged")))
         .where("flagged <> 0")
         .groupBy(*strip, moment)
         .agg(F.bit_count(F.bit_or("flagged")).alias("flagged_windows"), *greatest_values(*latest))
