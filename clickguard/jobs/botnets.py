@@ -56,6 +56,6 @@ def botnets(groups: DataFrame, writes: DataFrame) -> DataFrame:
 def accomplices(groups: DataFrame, writes: DataFrame) -> DataFrame:
     """The addresses that were never blocked but are linked to a blocked one, with the distance to the nearest."""
     group = F.concat_ws(" ", F.unix_seconds("minute_start"), "leader")
-    members = groups.select(F.col("ip").alias("node"), group.alias("group"), "leader")
+    members = groups.select(F.col("ip").alias("node"), group.alias("group"))
     reached = nearest_sources(members, writes.select(F.col("ip").alias("node")))
     return reached.where("hops > 0").select(F.col("node").alias("ip"), "hops", F.col("source").alias("nearest_known"))

@@ -1,43 +1,13 @@
-"""Graph walks over groups of mutually linked nodes, without ever listing a group's pairs.
-
-A pass over the cluster is costly and a step inside a task is cheap. So the graph is dealt into slices of
-bounded size, each task walks its slice as far as it leads, and only what crosses slices takes more passes.
-"""
+"""Graph walks over groups of mutually linked nodes, without ever listing a group's pairs."""
 
 from __future__ import annotations
 
-import heapq
-from collections import defaultdict
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickguard.operators.sizing import ROWS_PER_TASK, size_limit
 from clickguard.operators.skew import look_up, with_group_totals
-from clickguard.storage.workspace import materialize
-
-
-def _slice_by(rows: DataFrame, *keys: str) -> Column:
-    """Deals the keys of stored ``rows`` out to as many slices as their number calls for."""
-    return F.pmod(F.xxhash64(*keys), F.lit(rows.count() // size_limit(rows, ROWS_PER_TASK) + 1))
-
-
-def _contract_slice(edges: pa.Table) -> pa.Table:
-    """Edges with the same components that link each node straight to the least one it reaches (union-find)."""
-    parents: dict[str, str] = {}
-
-    def root(node: str) -> str:
-        while node in parents:
-            parents[node] = parents.get(parents[node], parents[node])
-            node = parents[node]
-        return node
-
-    for ends in zip(edges["node"].to_pylist(), edges["other"].to_pylist()):
-        lesser, greater = sorted(map(root, ends))
-        if lesser != greater:
-            parents[greater] = lesser
-    return pa.table({"node": [*parents], "other": [*map(root, parents)]}, edges.schema)
+from clickguard.storage.tables import AppendTable, Load
+from clickguard.storage.workspace import materialize, scratch_space, work_folder
 
 
 def _with_least_neighbour(edges: DataFrame) -> DataFrame:
@@ -63,67 +33,41 @@ def _all_stars(edges: DataFrame) -> bool:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the undirected ``edges`` (``node``, ``other``) with its ``component``'s least node.
 
-    After each slice is contracted by itself, star passes (Kiveris et al., "Connected Components in MapReduce
-    and Beyond", 2014) run until each component is a star. Their number grows with the logarithm of a chain's
-    length, and the number of edges never grows. Nodes that only link to themselves are left out.
+    Star passes (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014) run until each component
+    is a star. Their number grows with the logarithm of a chain's length, the number of edges never grows, and
+    the edges of one node are spread over tasks. Nodes that only link to themselves are left out.
     """
     node, other = F.col("node"), F.col("other")
-    edges = materialize(edges.select(node, other).where(node != other).distinct(), "edges")
-    contracted = edges.groupBy(_slice_by(edges, "node", "other")).applyInArrow(_contract_slice, edges.schema)
-    edges = materialize(contracted.distinct(), "edges")
+    downward = edges.where(node != other).select(F.greatest(node, other), F.least(node, other)).toDF("node", "other")
+    edges = materialize(downward.distinct(), "edges")
     while not _all_stars(edges):
         edges = materialize(_star_pass(edges).distinct(), "edges")
     return edges.union(edges.select(other, other).distinct()).toDF("node", "component")
 
 
-def _search_slice(members: pa.Table) -> pa.Table:
-    """Spread the known ``hops`` and ``source`` of some rows to all rows that they lead to, nearest first."""
-    nodes, groups, hops, sources = (members[name].to_pylist() for name in ("node", "group", "hops", "source"))
-    groups_of, nodes_of = defaultdict(list), defaultdict(list)
-    for node, group in zip(nodes, groups):
-        groups_of[node].append(group)
-        nodes_of[group].append(node)
-    waiting = sorted(start for start in zip(hops, sources, nodes) if start[0] is not None)
-    hops_of, source_of = {}, {}
-    while waiting:
-        distance, source, node = heapq.heappop(waiting)
-        if node not in hops_of:
-            hops_of[node], source_of[node] = distance, source
-            for group in groups_of[node]:
-                for neighbour in nodes_of.pop(group, ()):
-                    heapq.heappush(waiting, (distance + 1, source, neighbour))
-    found = {"hops": [*map(hops_of.get, nodes)], "source": [*map(source_of.get, nodes)]}
-    return pa.table({name: found.get(name, members[name]) for name in members.column_names}, members.schema)
-
-
-def _with_part(members: DataFrame) -> DataFrame:
-    """Add each row's ``component`` and its ``part`` of it, which is 0 unless the component exceeds a task."""
-    components = connected_components(members.withColumnRenamed("leader", "other"))
-    parts = F.ceil(F.count("*") / size_limit(members, ROWS_PER_TASK)).alias("parts")
-    sized = with_group_totals(members.join(components, "node"), ["component"], parts, spread_by=["node"])
-    return sized.select("node", "group", "component", F.pmod(F.xxhash64("node"), "parts").alias("part"))
+def _one_hop_from(frontier: DataFrame, members: DataFrame) -> DataFrame:
+    """Each ``node`` that shares a group with the frontier, and the least ``source`` that reaches it so."""
+    least = F.min("source").alias("source")
+    entered = look_up(members, frontier.drop("hops"), ["node"], spread_by=["group"]).groupBy("group").agg(least)
+    return look_up(members, entered, ["group"], spread_by=["node"]).groupBy("node").agg(least)
 
 
 def nearest_sources(members: DataFrame, sources: DataFrame) -> DataFrame:
-    """Search from all ``sources`` (``node``) at once; members of one group are one hop apart.
+    """Search from all ``sources`` (``node``) at once; ``members`` (``node``, ``group``) of a group are one hop apart.
 
-    ``members`` has ``node``, ``group`` and ``leader``, one fixed member of the group. The result has every
-    reached ``node`` with its ``hops`` and its nearest ``source``, the least on ties. A component that fits a
-    task is finished in one pass however long its chains are; the parts of a larger one exchange their finds.
+    The result has every reached ``node`` with its ``hops`` and its nearest ``source``, the least on ties. A pass
+    expands and writes only its frontier, and passes go on for as long as they find new nodes.
     """
-    starts = sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source")).distinct()
-    rows = materialize(_with_part(materialize(members, "members")).join(starts, "node", "left"), "search")
-    slices, is_split = _slice_by(rows, "component", "part"), not rows.where("part > 0").isEmpty()
-    found = F.when(F.col("hops").isNotNull(), F.struct("hops", "source"))
-    offer = F.when(F.col("hops").isNotNull(), F.struct((F.col("hops") + 1).alias("hops"), "source"))
-    while True:
-        rows = rows.groupBy(slices).applyInArrow(_search_slice, rows.schema)
-        if not is_split:
-            break
-        rows = materialize(rows, "search")
-        offered = look_up(rows, rows.groupBy("group").agg(F.min(offer).alias("offer")), ["group"], spread_by=["node"])
-        best = F.least(found, "offer")
-        if offered.where(~best.eqNullSafe(found)).isEmpty():
-            break
-        rows = offered.withColumns({"hops": best["hops"], "source": best["source"]}).drop("offer")
-    return rows.where("hops IS NOT NULL").select("node", "hops", "source").distinct()
+    spark, members = members.sparkSession, materialize(members.select("node", "group"), "members")
+    starts = members.select("node").distinct().join(sources.select("node").distinct(), "node")
+    starts = starts.select("node", F.lit(0).alias("hops"), F.col("node").alias("source"))
+    reached = AppendTable(spark, work_folder(spark, "reached"), starts.schema.toDDL())
+    hops = 0
+    behind = frontier = reached.append(starts, Load("hops", hops))
+    while not frontier.isEmpty():
+        hops += 1
+        with scratch_space():
+            # Links go both ways, so a neighbour that was reached before lies in one of the last two layers.
+            new = _one_hop_from(frontier, members).join(frontier.union(behind), "node", "anti")
+            behind, frontier = frontier, reached.append(new.withColumn("hops", F.lit(hops)), Load("hops", hops))
+    return reached.read()
