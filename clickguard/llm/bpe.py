@@ -19,10 +19,9 @@ from pyspark.sql import functions as F
 from clickguard.llm.arrays import as_lists, from_raw_bytes, offsets_of, owners, raw_bytes, substitute
 from clickguard.llm.batches import text_of, with_computed
 from clickguard.llm.token_counts import merge_pairs
-from clickguard.llm.vocabulary import BYTE_OF_CHAR, NO_TOKEN, TOKENISING_SLICE_BYTES, Vocabulary
+from clickguard.llm.vocabulary import BYTE_OF_CHAR, NO_TOKEN, TOKENISING_SLICE_BYTES, KnownPieces, Vocabulary
 
 ID_TYPE = np.dtype("<u4")
-_PIECES_AT_ONCE = 8192
 
 
 class _PairTable:
@@ -40,7 +39,8 @@ class Encoder:
     """A vocabulary's merges as arrays, and its tokens as a trie over symbols."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        self._vocabulary = vocabulary
+        specials = pa.array([[token] for token in vocabulary.specials.values()], pa.list_(pa.uint32()))
+        self._pieces = KnownPieces(vocabulary, specials)
         self._merges_by_left = vocabulary.merges_by_left()
         self._merged = _PairTable(vocabulary.merges)
         made = np.array([*vocabulary.merges.values()], np.int64)
@@ -122,12 +122,7 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of texts without nulls."""
-        pieces = self._vocabulary.split(texts)
-        encodings = [pa.array([[token] for token in self._vocabulary.specials.values()], pa.list_(pa.uint32()))]
-        for first in range(0, len(pieces.offsets) - 1, _PIECES_AT_ONCE):
-            offsets = pieces.offsets[first : first + _PIECES_AT_ONCE + 1]
-            encodings.append(self._encode_pieces(pieces.symbols[offsets[0] : offsets[-1]], offsets - offsets[0]))
-        return substitute(pieces.of_texts, pa.concat_arrays(encodings))
+        return substitute(*self._pieces.split(texts, self._encode_pieces))
 
 
 class Decoder:
@@ -152,6 +147,7 @@ def with_token_ids(docs: DataFrame, vocabulary: Vocabulary, *, text_col: str = "
     """Add the packed ``token_ids`` and ``n_tokens``. A null or empty text has none. Nothing is shuffled.
 
     No begin or end token is added; a special token's string inside a text becomes that token.
+    Repeated rows each get their result, no rows give none, and input columns with these names are replaced.
     """
     encoder = Encoder(vocabulary)
 

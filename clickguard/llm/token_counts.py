@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from clickguard.llm.arrays import sequence_sums
 from clickguard.llm.batches import text_of, with_computed
-from clickguard.llm.vocabulary import NO_TOKEN, TOKENISING_SLICE_BYTES, Vocabulary
+from clickguard.llm.vocabulary import NO_TOKEN, TOKENISING_SLICE_BYTES, KnownPieces, Vocabulary
 
 
 def merge_pairs(symbols: list[int], merges: list[dict[int, int]]) -> int:
@@ -42,22 +42,32 @@ def merge_pairs(symbols: list[int], merges: list[dict[int, int]]) -> int:
     return count
 
 
-def count_tokens(texts: pa.Array, vocabulary: Vocabulary) -> np.ndarray:
-    """Each text's number of tokens: for every piece its symbols less its merges, and 1 for a special token."""
-    pieces, merges = vocabulary.split(texts), vocabulary.merges_by_left()
-    counts = [1] * len(vocabulary.specials)
-    for start, end in pairwise(pieces.offsets.tolist()):
-        counts.append(end - start - merge_pairs(pieces.symbols[start:end].tolist(), merges))
-    return sequence_sums(pa.array(counts, pa.int32()).take(pieces.of_texts.values), pieces.of_texts.offsets)
+class TokenCounter:
+    """Counts for every piece its symbols less its merges, and 1 for a special token."""
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self._merges = vocabulary.merges_by_left()
+        self._pieces = KnownPieces(vocabulary, pa.array([1] * len(vocabulary.specials), pa.int32()))
+
+    def _count_pieces(self, symbols: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        pieces = (symbols[start:end].tolist() for start, end in pairwise(offsets.tolist()))
+        return pa.array([len(piece) - merge_pairs(piece, self._merges) for piece in pieces], pa.int32())
+
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """The number of tokens of texts without nulls."""
+        of_texts, counts = self._pieces.split(texts, self._count_pieces)
+        return sequence_sums(counts.take(of_texts.values), of_texts.offsets)
 
 
 def with_token_count(docs: DataFrame, vocabulary: Vocabulary, *, text_col: str = "text") -> DataFrame:
     """Add ``n_tokens``, which is 0 for a null or empty text. Nothing is shuffled.
 
     No begin or end token is counted; a special token's string inside a text counts as that one token.
+    Repeated rows each get their result, no rows give none, and an input column with that name is replaced.
     """
+    counter = TokenCounter(vocabulary)
 
     def count(texts: pa.Array) -> list[np.ndarray]:
-        return [count_tokens(texts, vocabulary)]
+        return [counter.count(texts)]
 
     return with_computed(docs, "n_tokens long", count, text_of(text_col), slice_bytes=TOKENISING_SLICE_BYTES)

@@ -1,7 +1,7 @@
 """A byte-pair vocabulary in the JSON format of the ``tokenizers`` package, and cutting texts into its pieces.
 
 A piece is a stretch of normalised text, such as a word, that no token reaches out of. Pieces repeat so often that
-all work is done once for each distinct one in a slice of texts.
+a task remembers what it has worked out for each.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ import json
 import os
 import re
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from pathlib import Path
@@ -25,8 +25,13 @@ from clickguard.llm.arrays import as_lists, from_raw_bytes, raw_bytes, substitut
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-# The larger a slice, the smaller the share of its pieces that are distinct.
-TOKENISING_SLICE_BYTES = 16 << 20
+# A task remembers so many pieces before it starts afresh. Each slice is checked against them all, so slices are large.
+_REMEMBERED_PIECES = 500_000
+TOKENISING_SLICE_BYTES = 2 << 20
+_PIECES_AT_ONCE = 8192
+
+# No text holds this byte, so it can mark the special tokens among the pieces.
+_SPECIAL = b"\xff"
 
 # Byte-level vocabularies spell these bytes as the same code points, and the others in order from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -51,18 +56,6 @@ _PROBE = "It's  a Test.\nOf 12345 cuts,,\r\n\r\n\tÄnd \n more ! " + "".join(
 )
 
 
-@dataclass(frozen=True)
-class Pieces:
-    """The ``symbols`` (ids of single bytes) of distinct pieces, and each text as a list of piece numbers.
-
-    The special tokens take the first numbers and have no symbols; the pieces that ``offsets`` delimits follow.
-    """
-
-    symbols: np.ndarray
-    offsets: np.ndarray
-    of_texts: pa.ListArray
-
-
 @dataclass(frozen=True)
 class Vocabulary:
     """The ``tokens`` by id, and the token that each pair ``merges`` into. A lower id is a merge of lower rank."""
@@ -88,20 +81,6 @@ class Vocabulary:
         pieces = self.pre_tokenizer.pre_tokenize_str(self.normalizer.normalize_str(text))
         return [piece.translate(_TO_LATIN_1).encode("latin-1") for piece, _ in pieces]
 
-    def split(self, texts: pa.Array) -> Pieces:
-        """Cut texts without nulls into special tokens and pieces."""
-        spans = _spans(texts)
-        distinct = spans.values.dictionary_encode()
-        of_spans = self.cut_spans(distinct.dictionary)
-        # No text holds the byte 0xFF, so it can mark the special tokens among the pieces.
-        specials = pa.array([b"\xff" + content.encode() for content in self.specials], pa.binary())
-        pieces = pa.concat_arrays([specials, of_spans.values]).dictionary_encode()
-        numbers = pa.ListArray.from_arrays(of_spans.offsets, pieces.indices[len(specials) :])
-        data, offsets = raw_bytes(pieces.dictionary[len(specials) :])
-        symbols = self.inner_symbols[data]
-        symbols[offsets[1:] - 1] = self.final_symbols[data[offsets[1:] - 1]]
-        return Pieces(symbols, offsets, substitute(pa.ListArray.from_arrays(spans.offsets, distinct.indices), numbers))
-
     def cut_spans(self, spans: pa.Array) -> pa.ListArray:
         """The pieces of each span. Most spans are one plain word and one piece, and those are cut all at once."""
         is_plain = np.asarray(pc.match_substring_regex(spans, _PLAIN_WORD))
@@ -114,12 +93,45 @@ class Vocabulary:
 
         def cut_around_specials(span: str) -> Iterator[bytes]:
             for part in special.split(span):
-                yield from [b"\xff" + part.encode()] if part in self.specials else self.cut(part)
+                yield from [_SPECIAL + part.encode()] if part in self.specials else self.cut(part)
 
         others = pa.array([[*cut_around_specials(span)] for span in spans.filter(~is_plain).to_pylist()], plain.type)
         return pa.concat_arrays([others, plain]).take(np.argsort(np.argsort(is_plain, kind="stable")))
 
 
+class KnownPieces:
+    """The pieces that a task has met, and a result for each. It begins with the results ``for_specials``."""
+
+    def __init__(self, vocabulary: Vocabulary, for_specials: pa.Array) -> None:
+        self._vocabulary = vocabulary
+        self._start = pa.array([_SPECIAL + text.encode() for text in vocabulary.specials], pa.binary()), for_specials
+        self._known = self._start
+
+    def split(
+        self, texts: pa.Array, work_out: Callable[[np.ndarray, np.ndarray], pa.Array]
+    ) -> tuple[pa.ListArray, pa.Array]:
+        """Each text as a list of piece numbers, and the result for each number.
+
+        ``work_out`` gives the results of new pieces, from their symbols (the ids of single bytes) and their offsets.
+        """
+        pieces, results = self._known if len(self._known[0]) < _REMEMBERED_PIECES else self._start
+        spans = _spans(texts)
+        distinct = spans.values.dictionary_encode()
+        of_spans = self._vocabulary.cut_spans(distinct.dictionary)
+        together = pa.concat_arrays([pieces, of_spans.values]).dictionary_encode()
+        firsts = range(len(pieces), len(together.dictionary), _PIECES_AT_ONCE)
+        new = [work_out(*self._symbols(together.dictionary.slice(first, _PIECES_AT_ONCE))) for first in firsts]
+        self._known = together.dictionary, pa.concat_arrays([results, *new])
+        numbers = pa.ListArray.from_arrays(of_spans.offsets, together.indices[len(pieces) :])
+        return substitute(pa.ListArray.from_arrays(spans.offsets, distinct.indices), numbers), self._known[1]
+
+    def _symbols(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        data, offsets = raw_bytes(pieces)
+        symbols = self._vocabulary.inner_symbols[data]
+        symbols[offsets[1:] - 1] = self._vocabulary.final_symbols[data[offsets[1:] - 1]]
+        return symbols, offsets
+
+
 def _spans(texts: pa.Array) -> pa.ListArray:
     """Cut texts at most word boundaries, and only where no piece can reach across."""
     data, offsets = raw_bytes(texts)

@@ -15,7 +15,7 @@ from clickguard.errors import SettingsError
 from clickguard.llm import bpe
 from clickguard.llm.bpe import Decoder, Encoder, with_decoded_text, with_token_ids
 from clickguard.llm.corpus import VOCABULARY_FILE
-from clickguard.llm.token_counts import count_tokens, merge_pairs, with_token_count
+from clickguard.llm.token_counts import TokenCounter, merge_pairs, with_token_count
 from clickguard.llm.vocabulary import FOLDER_VARIABLE, NO_TOKEN, load_vocabulary
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose
 from tests.support import frame
@@ -42,11 +42,18 @@ def test_ids_counts_and_decoded_texts_equal_the_package(name):
 
     ids = Encoder(vocabulary).encode(pa.array(texts))
     assert ids.to_pylist() == expected
-    assert count_tokens(pa.array(texts), vocabulary).tolist() == [*map(len, expected)]
+    assert TokenCounter(vocabulary).count(pa.array(texts)).tolist() == [*map(len, expected)]
     decoded = Decoder(vocabulary).decode(np.asarray(ids.values), np.asarray(ids.offsets))
     assert decoded == [package.decode(row, skip_special_tokens=False) for row in expected]
 
 
+def test_remembering_and_forgetting_pieces_changes_nothing(vocabulary, monkeypatch):
+    monkeypatch.setattr("clickguard.llm.vocabulary._REMEMBERED_PIECES", 300)
+    texts, encoder = [f"{prose(number)}<|endoftext|>" for number in range(20)], Encoder(vocabulary)
+    one_by_one = [encoder.encode(pa.array([text]))[0].as_py() for text in texts]
+    assert one_by_one == Encoder(vocabulary).encode(pa.array(texts)).to_pylist()
+
+
 def test_tokens_are_compatible_exactly_if_merging_gives_them_back(vocabulary):
     halves, merges = {token: pair for pair, token in vocabulary.merges.items()}, vocabulary.merges_by_left()
 
