@@ -22,7 +22,7 @@ from clickguard.llm.batches import text_of, with_computed
 from clickguard.llm.minhash import Similarity, Sketcher
 from clickguard.operators.graph import connected_components
 from clickguard.operators.skew import look_up, with_group_totals
-from clickguard.storage.workspace import materialize
+from clickguard.storage.workspace import materialize, save, scratch_space, work_folder
 
 # A block holds about this many texts, or fewer long ones: a text counts once more for each such number of shingles.
 BLOCK_TEXTS = 1000
@@ -136,8 +136,8 @@ def _tiles_for_the_rest(members: DataFrame, placed: DataFrame) -> DataFrame:
     )
 
 
-def _keepers(docs: DataFrame, sketches: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
-    """For each ``digest`` in a class of several rows, the ``keeper``: the least ``id`` of the class and its digest."""
+def _classes(docs: DataFrame, sketches: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
+    """The least ``id``, the ``digest`` and the ``component`` of each text in a class of several rows."""
     nodes = _nodes(sketches)
     members = _shared_buckets(nodes)
     candidates = _candidates(members, nodes, docs)
@@ -145,15 +145,19 @@ def _keepers(docs: DataFrame, sketches: DataFrame, similarity: Similarity, block
     close = _verify(_tiles_around_leaders(followers), candidates, similarity)
     placed = _in_blocks(materialize(_regrouped(followers, close), "groups"), "group", block_texts)
     rest = _verify(_tiles_for_the_rest(members, placed), candidates, similarity)
-
-    classes = (
+    return (
         nodes.join(connected_components(close.union(rest)), "node", "left")
         .where("component IS NOT NULL OR copies > 1")
         .select("id", "digest", F.coalesce("component", "node").alias("component"))
     )
+
+
+def _keepers(docs: DataFrame, sketches: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
+    """For each ``digest`` in a class of several rows, the ``keeper``: the least ``id`` of the class and its digest."""
+    with scratch_space():
+        classes = save(_classes(docs, sketches, similarity, block_texts), work_folder(docs.sparkSession, "classes"))
     keeper = F.min(F.struct(F.isnull("id").alias("nameless"), "id", "digest")).alias("keeper")
-    named = with_group_totals(materialize(classes, "classes"), ["component"], keeper, spread_by=["digest"])
-    return named.select("digest", "keeper")
+    return with_group_totals(classes, ["component"], keeper, spread_by=["digest"]).select("digest", "keeper")
 
 
 def _prepared(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -174,7 +178,7 @@ def near_duplicate_classes(
     ``component_id`` is the least id that links lead to, the row's own included, and ``kept`` says that it is the
     row's own. A text that is null or has no word is linked with nothing. Repeated rows get equal results, rows that
     only share an id are separate documents, and a null id counts as greater than all others. ``block_texts`` bounds
-    the memory of a task and has no bearing on the classes.
+    the memory of a task and has no bearing on the classes. An empty table gives no rows.
     """
     prepared = _prepared(docs, id_col, text_col).drop("row")
     sketches = _sketches(prepared, similarity)

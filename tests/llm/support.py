@@ -45,9 +45,9 @@ ODD_TEXTS = [
     " \t\n\v\f\r",
     "a",
     "12 34",
-    "\x00 \x1c\x1f \x85\xa0 　 ﻿x",
-    "İSTANBUL ΟΔΟΣ ẞß Ａ ǅ é ạ̇ ́x",
-    "😀👩‍👩‍👧 𝔘𝔫𝔦 日本語の文章。 한국어 \U00010d50Ɤ",
+    "\x00 \x1c\x1f \x85\xa0\u2003\u3000 \ufeffx",
+    "İSTANBUL ΟΔΟΣ ẞß Ａ ǅ e\u0301 a\u0323\u0307 \u0301x",
+    "😀👩\u200d👩\u200d👧 𝔘𝔫𝔦 日本語の文章。 한국어 \U00010d50\ua7cb",
     "It's  we'LL they've''s 'd, x.y,z...\r\n\r\n end \n",
     "<|endoftext|>a<|startoftext|> <|ENDOFTEXT|> <|endoftext|><|endoftext|> <|end",
     "ab" * 20_000,

@@ -51,7 +51,7 @@ def test_no_rows_give_no_rows(spark, vocabulary, result_column):
 
 def test_bytes_that_are_no_utf8_count_as_a_replacement_character(spark):
     docs = spark.range(1).select(F.lit(b"a\xffb.").cast("string").alias("text"))
-    assert rows_of(clean_lines(docs), "word_chars", "cleaned_text") == [(4, "a�b.")]
+    assert rows_of(clean_lines(docs), "word_chars", "cleaned_text") == [(4, "a\ufffdb.")]
 
 
 def test_slices_hold_all_rows_and_stay_near_their_limit():

@@ -29,7 +29,7 @@ def path_of(name):
 
 def random_texts():
     chance = random.Random(1)
-    parts = [*"aabeTHzÉßÿЯё.,'s!1 \n\t\r\xa0\x85\x1ć Σİ語😀", " ", " ", "'ll", "<|endoftext|>", "ing", "aaaa"]
+    parts = [*"aabeTHzÉßÿЯё.,'s!1 \n\t\r\xa0\x85\x1c\u0301\u2003Σİ語😀", " ", " ", "'ll", "<|endoftext|>", "ing", "aaaa"]
     return ["".join(chance.choices(parts, k=chance.randint(0, 30))) for _ in range(4000)]
 
 
@@ -93,7 +93,7 @@ def test_decoding_null_unknown_and_partial_ids(spark):
         return by_id(with_decoded_text(rows, load_vocabulary(LOSSLESS_FILE)), "decoded")
 
     unknown, half_a_character = (np.array(ids, "<u4").tobytes() for ids in ([64, 2**32 - 1, 65], [127]))
-    assert decoded(None, unknown, half_a_character) == ["", "ab", "�"]
+    assert decoded(None, unknown, half_a_character) == ["", "ab", "\ufffd"]
     with pytest.raises(PythonException, match="whole number"):
         decoded(b"abc")
 
