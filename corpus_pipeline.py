@@ -7,6 +7,8 @@ accepts nulls in any column, repeated rows and further columns, and returns no r
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clickguard.llm import corpus
@@ -16,7 +18,8 @@ from clickguard.llm.near_duplicates import drop_near_duplicates
 from clickguard.llm.quality import drop_low_quality
 from clickguard.llm.toxicity import drop_toxic
 from clickguard.llm.vocabulary import load_vocabulary
-from clickguard.storage.workspace import materialize
+from clickguard.session import build_session
+from clickguard.storage.workspace import materialize, scratch_space
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +64,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in earlier:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return last(spark, docs, sf_dir)
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and remove the tables between its stages afterwards."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into the token ids of a training mix.")
+    parser.add_argument("corpus", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the result")
+    args = parser.parse_args()
+    with scratch_space():
+        run(build_session("corpus pipeline"), args.corpus).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
