@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MINUTE = 60
@@ -10,6 +10,12 @@ HOUR = 3_600
 DAY = 86_400
 MICROS = 1_000_000
 
+# An instant, in microseconds, more than a thousand years before the epoch. It stands for "no time yet".
+LONG_AGO = -(2**55)
+
+# Timestamps end some 290,000 years from now. A longer duration counts as this one.
+_LONGEST_SECONDS = 9 * 10**12
+
 
 def floor_to(value: Column, step: int) -> Column:
     """The greatest multiple of ``step`` that is not above the integer ``value``."""
@@ -33,7 +39,17 @@ def slot_end(time: Column | str, seconds: int) -> Column:
 
 def plus_seconds(time: Column | str, seconds: int) -> Column:
     """``time`` moved by elapsed seconds; unlike a day interval this ignores daylight saving."""
-    return F.timestamp_micros(F.unix_micros(time) + seconds * MICROS)
+    return F.timestamp_micros(F.unix_micros(time) + min(seconds, _LONGEST_SECONDS) * MICROS)
+
+
+def at_micros(micros: int) -> Column:
+    """A constant instant."""
+    return F.timestamp_micros(F.lit(micros))
+
+
+def micros_of(rows: DataFrame, *times: Column) -> list[int]:
+    """Compute aggregates of instants, such as the greatest, as microseconds; ``LONG_AGO`` where there is none."""
+    return list(rows.agg(*[F.coalesce(F.unix_micros(time), F.lit(LONG_AGO)) for time in times]).first())
 
 
 def micros_between(start: Column | str, end: Column | str) -> Column:

@@ -39,10 +39,30 @@ RULE_KEYS = {
 
 T = TypeVar("T")
 
+# The syntax of properties files: white space, an entry's key and value, and what escapes stand for.
+_BLANKS = " \t\f"
+_ENTRY = re.compile(rf"((?:\\.|[^\\=:{_BLANKS}])*)[{_BLANKS}]*[=:]?[{_BLANKS}]*((?:\\.|[^\\])*?)[{_BLANKS}]*")
+_ESCAPE = re.compile(r"\\(?:u([0-9a-fA-F]{4})|(.))")
+_CONTROLS = {"t": "\t", "n": "\n", "r": "\r", "f": "\f"}
+
+
+def _unescaped(text: str) -> str:
+    return _ESCAPE.sub(lambda found: chr(int(found[1], 16)) if found[1] else _CONTROLS.get(found[2], found[2]), text)
+
+
+def _entries(text: str) -> Iterator[tuple[str, ...]]:
+    """The keys and values of a file. ``=``, ``:`` or white space ends a key, and a backslash continues a line."""
+    lines = (line.lstrip(_BLANKS) for line in text.split("\n"))
+    for line in lines:
+        if line and not line.startswith(("#", "!")):
+            while (len(line) - len(line.rstrip("\\"))) % 2:
+                line = line[:-1] + next(lines, "")
+            yield tuple(map(_unescaped, _ENTRY.fullmatch(line).groups()))
+
 
 @dataclass(frozen=True)
 class Properties:
-    """The ``key=value`` lines of a properties file. Keys are case-sensitive and the last line wins."""
+    """The entries of a properties file. Keys are case-sensitive and the last line wins."""
 
     values: Mapping[str, str]
 
@@ -59,7 +79,7 @@ class Properties:
         files = files or [resources.files("clickguard") / "default.properties"]
         log.info("reading settings from %s", ", ".join(map(str, files)))
         try:
-            return cls.parse(line for file in files for line in file.read_text(encoding="utf-8").split("\n"))
+            return cls(dict(entry for file in files for entry in _entries(file.read_text(encoding="utf-8"))))
         except OSError as error:
             raise SettingsError(f"cannot read the settings: {error}") from error
 
@@ -74,8 +94,8 @@ class Properties:
         if default is not None and key not in self.values:
             return default
         value = self.text(key)
-        if not re.fullmatch("0*[1-9][0-9]{0,9}", value):
-            raise SettingsError(f"{key} must be a positive whole number of at most ten digits, not {value!r}")
+        if not re.fullmatch("0*[1-9][0-9]*", value):
+            raise SettingsError(f"{key} must be a positive whole number, not {value!r}")
         return int(value)
 
     def choice(self, key: str, options: Mapping[str, T], default: str) -> T:
@@ -101,6 +121,7 @@ class WindowDetection:
 
     PREFIX: ClassVar[str] = "sstreaming"
     SOURCE: ClassVar[str] = WINDOW_SOURCE
+    PROFILE_KEYS: ClassVar[tuple[str, ...]] = ("window.duration.min", "slide.duration.sec", "cassandra.ttl")
 
     grid: SlidingGrid = SlidingGrid()
     rules: Rules = Rules()
@@ -138,6 +159,7 @@ class MinuteDetection:
 
     PREFIX: ClassVar[str] = "dstreaming"
     SOURCE: ClassVar[str] = MINUTE_SOURCE
+    PROFILE_KEYS: ClassVar[tuple[str, ...]] = ("window.duration.min", "window.slide.min", "cassandra.ttl")
 
     grid: HourGrid = HourGrid()
     rules: Rules = Rules()
@@ -175,12 +197,15 @@ Detection = WindowDetection | MinuteDetection
 def valid_profiles(settings: DataFrame, kind: type[Detection]) -> Iterator[tuple[str, Detection]]:
     """The usable profiles in a table of properties lines (``profile``, ``line_no``, ``line``).
 
-    These are configuration, read one file at a time. A profile that is refused is logged with its faulty key.
+    A profile sets window length, slide and TTL and nothing else, so that all are judged by the same rules. Profiles
+    are configuration, read one file at a time. One that is refused is logged with its faulty key.
     """
+    keys = {f"{kind.PREFIX}.{key}" for key in kind.PROFILE_KEYS}
     lines = settings.orderBy("profile", "line_no").toLocalIterator()
     for profile, rows in groupby(lines, lambda row: row.profile):
+        values = Properties.parse(row.line for row in rows).values
         try:
-            detection = kind.from_properties(Properties.parse(row.line for row in rows))
+            detection = kind.from_properties(Properties({key: values[key] for key in keys & values.keys()}))
         except SettingsError as error:
             log.warning("profile %r is refused: %s", profile, error)
         else:

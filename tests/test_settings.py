@@ -17,8 +17,9 @@ from clickguard.settings import (
     rules_as_lines,
     valid_profiles,
 )
-from clickguard.sources.tables import read_table
+from clickguard.sources.tables import SCHEMAS, read_table
 from clickguard.sources.topic import from_kafka
+from clickguard.storage.block_list import latest_entries
 from clickguard.streaming.service import Deployment
 from tests.support import at, frame, rows_of
 
@@ -70,6 +71,27 @@ def test_refused_profiles_are_logged_and_skipped(spark, odd_dir, caplog):
     assert "'refused' is refused: sstreaming.slide.duration.sec" in caplog.text
 
 
+@pytest.mark.parametrize("kind", [WindowDetection, MinuteDetection])
+def test_a_profile_is_its_three_numbers_of_any_length(spark, defaults, kind):
+    others = ["sstreaming.lateness.sec=0", "rules.max.ratio=50", "dstreaming.timeout.rewrite=yes"]
+    lines = [*map("=".join, defaults.items()), *others, f"{kind.PREFIX}.cassandra.ttl=10000000000"]
+    settings = frame(spark, [("long", *line) for line in enumerate(lines)], SCHEMAS["detector_settings"])
+    assert dict(valid_profiles(settings, kind)) == {"long": kind(ttl_seconds=10**10)}
+
+
+def test_a_ttl_beyond_the_end_of_time_does_not_overflow(spark):
+    writes = frame(spark, [("bot", at(0), "manual")], SCHEMAS["block_writes"])
+    assert rows_of(latest_entries(writes, 10**10), "expires_at") == [(at(10**10),)]
+    assert latest_entries(writes, 10**30).where("year(expires_at) > 200000").count() == 1
+
+
+def test_files_may_use_the_whole_properties_syntax(tmp_path):
+    lines = ["colon: a:b ", "\ttab\t=\t1", "space 2", "long = x, \\", "   y", "# no = \\", r"a\=b=\u00e9\t\\", "bare"]
+    (tmp_path / "file").write_text("\r\n".join(lines))
+    expected = {"colon": "a:b", "tab": "1", "space": "2", "long": "x, y", "a=b": "é\t\\", "bare": ""}
+    assert Properties.load(str(tmp_path / "file")).values == expected
+
+
 def test_a_deployment_connects_kafka_to_cassandra_and_logs_its_settings(spark, defaults, caplog):
     values = {**defaults, "auto.offset.reset": "earliest", "dstreaming.kafka.consumer.group": "readers"}
     with caplog.at_level(logging.INFO, "clickguard"):
