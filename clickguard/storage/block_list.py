@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field
 from typing import Protocol
 
@@ -10,6 +11,9 @@ from pyspark.sql import functions as F
 
 from clickguard.functions.clock import plus_seconds
 from clickguard.storage.tables import KeyedTable, Load
+from clickguard.storage.workspace import cached
+
+log = logging.getLogger(__name__)
 
 TTL_SECONDS = 600
 
@@ -91,12 +95,17 @@ class CassandraBlockList:
     table: str
 
     def register(self, writes: DataFrame, load: Load, ttl_seconds: int = TTL_SECONDS) -> None:
-        """Insert with a TTL. ``date_create`` serves as the write time, so order and replays don't matter."""
-        # Cassandra refuses an empty key.
-        entries = latest_entries(writes.where(F.col("ip") != ""), ttl_seconds)
-        rows = entries.select(*WRITE_COLUMNS, F.unix_micros("date_create").alias("written"))
+        """Insert with a TTL. ``date_create`` serves as the write time, so order and replays don't matter.
+
+        Cassandra refuses an empty key, so writes for the empty address are counted and logged instead.
+        """
         options = {"keyspace": self.keyspace, "table": self.table, "ttl": str(ttl_seconds), "writetime": "written"}
-        rows.write.save(format=self.FORMAT, mode="append", **options)
+        with cached(writes.select(*WRITE_COLUMNS)) as wanted:
+            if refused := wanted.where(F.col("ip") == "").count():
+                log.warning("%d writes of load %s name the empty address, which Cassandra can't store", refused, load)
+            entries = latest_entries(wanted.where(F.col("ip") != ""), ttl_seconds)
+            rows = entries.select(*WRITE_COLUMNS, F.unix_micros("date_create").alias("written"))
+            rows.write.save(format=self.FORMAT, mode="append", **options)
 
     def active(self) -> DataFrame:
         """The whole table, since Cassandra hides what has expired."""

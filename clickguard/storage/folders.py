@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
@@ -37,11 +37,11 @@ class Folders:
         """Create ``path`` itself if it is missing."""
         self._files.mkdirs(self._at(""))
 
-    def names(self) -> list[str]:
-        """The visible entries in ascending order."""
-        if not self.has(""):
+    def names(self, inside: str = "") -> list[str]:
+        """The visible entries, or those ``inside`` a subfolder, in ascending order."""
+        if not self.has(inside):
             return []
-        names = (status.getPath().getName() for status in self._files.listStatus(self._at("")))
+        names = (status.getPath().getName() for status in self._files.listStatus(self._at(inside)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def write_text(self, name: str, text: str) -> None:
@@ -61,15 +61,20 @@ class Folders:
         self._own.add(name)
         return self.path_of(name)
 
-    def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), note: dict | None = None) -> bool:
-        """Write ``rows`` under a hidden name and rename them to ``name``. If that is taken, return False."""
+    def publish(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), note: Callable[[str], dict] | None = None
+    ) -> bool:
+        """Write ``rows`` under a hidden name and rename them to ``name``. If that is taken, return False.
+
+        ``note`` is given the hidden name, once the rows are there, and says what to publish with them.
+        """
         if self.has(name):
             return False
         draft = f"_draft-{uuid.uuid4().hex}"
         try:
             rows.write.partitionBy(*partition_by).parquet(self.claim(draft))
             if note is not None:
-                self.write_text(f"{draft}/{_NOTE}", json.dumps(note))
+                self.write_text(f"{draft}/{_NOTE}", json.dumps(note(draft)))
             return self._move_into_place(draft, name)
         finally:
             self.retire(draft)
@@ -87,13 +92,12 @@ class Folders:
         return moved
 
     def retire(self, name: str) -> None:
-        """Remove a subfolder if this very object made it."""
-        if name in self._own:
+        """Remove a subfolder, or a folder inside one, if this very object made that subfolder."""
+        if name in self._own or name.rpartition("/")[0] in self._own:
             self._files.delete(self._at(name), True)
             self._own.discard(name)
 
-    def retire_before(self, name: str) -> None:
-        """Retire the visible subfolders that sort before ``name``."""
-        for old in self.names():
-            if old < name:
-                self.retire(old)
+    def retire_all_but(self, names: Sequence[str]) -> None:
+        """Retire the other subfolders."""
+        for name in self._own.difference(names):
+            self.retire(name)

@@ -6,14 +6,15 @@ micro-batch or a repeated batch job harmless.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import astuple, dataclass
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampType
 
+from clickguard.functions.clock import LONG_AGO, micros_of, utc_date
 from clickguard.storage.folders import Folders
 
 
@@ -60,37 +61,82 @@ class AppendTable:
         return self._read(self._folders.path) if self._folders.has("") else no_rows(self._spark, self._schema)
 
 
+class RollingTable(AppendTable):
+    """Appended rows that matter for a while. A load is written once, picked by its newest times and dropped whole."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+        super().__init__(spark, path, schema)
+        self._times = [field.name for field in self._schema if isinstance(field.dataType, TimestampType)]
+        self._notes: dict[str, dict] = {}
+
+    def append(self, rows: DataFrame, load: Load) -> DataFrame:
+        """Add ``rows`` unless the load is there already, and return what the table holds for it."""
+
+        def note(draft: str) -> dict:
+            newest = micros_of(self._read(self._folders.path_of(draft)), *map(F.max, self._times))
+            return {"load": astuple(load), "newest": dict(zip(self._times, newest))}
+
+        self._folders.publish(f"load={load}", rows.to(self._schema), note=note)
+        return self.read_loads([load])
+
+    def newest(self, time: str, without: Load | None = None) -> dict[Load, int]:
+        """The greatest ``time`` in microseconds of each load that has rows, in the order of the loads."""
+        self._notes = {name: self._notes.get(name) or self._folders.note(name) for name in self._folders.names()}
+        newest = {Load(*note["load"]): note["newest"][time] for note in self._notes.values()}
+        return {load: micros for load, micros in newest.items() if micros > LONG_AGO and load != without}
+
+    def read_loads(self, loads: Sequence[Load]) -> DataFrame:
+        """The rows of some loads."""
+        paths = [self._folders.path_of(f"load={load}") for load in loads]
+        return self._read(*paths) if paths else no_rows(self._spark, self._schema)
+
+    def keep_only(self, loads: Sequence[Load]) -> None:
+        """Remove the other loads that this very object appended."""
+        self._folders.retire_all_but([f"load={load}" for load in loads])
+
+
 class _Head(NamedTuple):
     """The state of a table as of its newest ``version``.
 
-    Readers start at version ``base``, and those that began before the last rewrite at ``previous_base``.
+    ``parts`` has, for each partition's folder name, the versions that hold its rows. Readers that began before the
+    last rewrite, version ``base``, may still need ``previous_parts``; the rewrite before that was ``previous_base``.
     ``loads`` has the last load number of each writer.
     """
 
     version: int
     base: int
     previous_base: int
+    parts: dict[str, list[int]]
+    previous_parts: dict[str, list[int]]
     loads: dict[str, int]
 
     def holds(self, load: Load) -> bool:
         return self.loads.get(load.writer, -1) >= load.number
 
-    def followed_by(self, load: Load | None, rewrite: bool) -> _Head:
-        loads = {**self.loads, load.writer: load.number} if load else self.loads
-        bases = (self.version + 1, self.base) if rewrite else (self.base, self.previous_base)
-        return _Head(self.version + 1, *bases, loads)
+    def scattered(self) -> list[str]:
+        """The partitions whose rows have to be merged from several versions."""
+        return [part for part, versions in self.parts.items() if len(versions) > 1]
+
+    def followed_by(self, load: Load | None, written: Sequence[str], rewritten: Sequence[str] | None) -> _Head:
+        version, loads = self.version + 1, {**self.loads, load.writer: load.number} if load else self.loads
+        parts = {part: self.parts[part] for part in self.parts.keys() - set(rewritten or ())}
+        parts |= {part: [*parts.get(part, ()), version] for part in written}
+        if rewritten is None:
+            return self._replace(version=version, parts=parts, loads=loads)
+        return _Head(version, version, self.base, parts, self.parts, loads)
 
 
-def _folder(version: int) -> str:
-    return f"version={version:012d}"
+def _folder(version: int, part: str = "") -> str:
+    return f"version={version:012d}/{part}".rstrip("/")
 
 
 class KeyedTable:
     """A table with one row per key, for upserts by one or several writers.
 
-    An upsert writes only its own rows, as the next version; reading merges the versions by key. After
-    ``compact_after`` versions they are folded into one. Of two writers that want the same version number
-    one loses and tries again, so no write is lost and readers only see whole versions.
+    An upsert writes only its own rows, as the next version; reading merges the versions by key. Every
+    ``compact_after`` versions, the partitions that lie in several are folded into one. The others are neither
+    rewritten nor merged when they are read. Of two writers that want the same version number one loses and tries
+    again, so no write is lost and readers only see whole versions.
     """
 
     def __init__(
@@ -100,7 +146,7 @@ class KeyedTable:
         schema: str,
         keys: Sequence[str],
         partition_by: Sequence[str] = (),
-        compact_after: int = 32,
+        compact_after: int = 16,
     ) -> None:
         self._spark = spark
         self._schema = StructType.fromDDL(schema)
@@ -124,25 +170,46 @@ class KeyedTable:
 
     def _head(self) -> _Head:
         names = self._folders.names()
-        return _Head(**self._folders.note(names[-1])) if names else _Head(version=0, base=1, previous_base=1, loads={})
+        return _Head(**self._folders.note(names[-1])) if names else _Head(0, 1, 1, {}, {}, {})
 
-    def _read(self, head: _Head) -> DataFrame:
-        paths = [self._folders.path_of(_folder(version)) for version in range(head.base, head.version + 1)]
-        if not paths:
-            return no_rows(self._spark, self._schema)
+    def _scan(self, head: _Head, parts: Sequence[str]) -> DataFrame:
+        paths = [self._folders.path_of(_folder(version, part)) for part in parts for version in head.parts[part]]
         numbered = StructType(list(self._schema)).add("version", "long")
-        versions = self._spark.read.schema(numbered).option("basePath", self._folders.path).parquet(*paths)
-        return (self._merge(versions) if len(paths) > 1 else versions).select(*self._schema.names)
+        return self._spark.read.schema(numbered).option("basePath", self._folders.path).parquet(*paths)
 
-    def _publish(self, rows: DataFrame, head: _Head) -> bool:
-        if not self._folders.publish(_folder(head.version), rows.to(self._schema), self._partition_by, head._asdict()):
-            return False
-        self._folders.retire_before(_folder(head.previous_base))
-        return True
+    def _publish(self, rows: DataFrame, head: _Head, load: Load | None, rewritten: Sequence[str] | None = None) -> bool:
+        def note(draft: str) -> dict:
+            written = self._folders.names(draft) if self._partition_by else [""]
+            return head.followed_by(load, written, rewritten)._asdict()
+
+        published = self._folders.publish(_folder(head.version + 1), rows.to(self._schema), self._partition_by, note)
+        if published and rewritten is not None:
+            for name in self._obsolete():
+                self._folders.retire(name)
+        return published
+
+    def _obsolete(self) -> Iterator[str]:
+        head = self._head()
+        placed = [*head.parts.items(), *head.previous_parts.items()]
+        needed = {_folder(version, inner) for part, versions in placed for version in versions for inner in (part, "")}
+        for name in self._folders.names():
+            if name < _folder(head.previous_base) and name not in needed:
+                yield name
+            elif name < _folder(head.previous_base) and self._partition_by:
+                yield from {f"{name}/{part}" for part in self._folders.names(name)} - needed
+
+    def obsolete_paths(self) -> list[str]:
+        """The folders that no reader needs any more. Those that an earlier run wrote are left for you to delete."""
+        return sorted(map(self._folders.path_of, self._obsolete()))
 
     def read(self) -> DataFrame:
         """The table as it is now. Later upserts don't change the returned DataFrame."""
-        return self._read(self._head())
+        head, rows = self._head(), no_rows(self._spark, self._schema)
+        if whole := sorted(head.parts.keys() - head.scattered()):
+            rows = self._scan(head, whole).select(*self._schema.names)
+        if head.scattered():
+            rows = self._merge(self._scan(head, head.scattered())).select(*self._schema.names).union(rows)
+        return rows
 
     def next_load(self, writer: str) -> Load:
         """The load that follows the last one of ``writer``, counting from 1."""
@@ -151,19 +218,37 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, load: Load) -> None:
         """Insert or replace ``rows``, of which there may be one per key."""
         while not (head := self._head()).holds(load):
-            self._publish(rows, head.followed_by(load, rewrite=False))
+            self._publish(rows, head, load)
         if head.version - head.base >= self._compact_after:
             self.compact()
 
     def replace(self, rows: DataFrame, load: Load) -> None:
         """Make ``rows`` the whole content of the table."""
         while not (head := self._head()).holds(load):
-            self._publish(rows, head.followed_by(load, rewrite=True))
+            self._publish(rows, head, load, rewritten=list(head.parts))
 
     def compact(self) -> bool:
-        """Fold all versions into one. If another writer gets in first, this changes nothing and returns False."""
+        """Fold each partition into one version. If another writer gets in first, this does nothing and is False."""
         head = self._head()
-        return self._publish(self._worth_keeping(self._read(head)), head.followed_by(None, rewrite=True))
+        parts = head.scattered() if self._partition_by else list(head.parts)
+        rows = self._merge(self._scan(head, parts)) if parts else no_rows(self._spark, self._schema)
+        return self._publish(self._worth_keeping(rows), head, None, rewritten=parts)
+
+
+class DailyTable(KeyedTable):
+    """A keyed table that is partitioned by the UTC day of ``time``, one of its keys, so that past days stay put."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], time: str) -> None:
+        super().__init__(spark, path, f"{schema}, day date", [*keys, "day"], partition_by=["day"])
+        self._time = time
+
+    def upsert(self, rows: DataFrame, load: Load) -> None:
+        """Insert or replace ``rows``, of which there may be one per key."""
+        super().upsert(rows.withColumn("day", utc_date(self._time)), load)
+
+    def read(self) -> DataFrame:
+        """The table as it is now."""
+        return super().read().drop("day")
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickguard.jobs.blocking import agreement
 from clickguard.jobs.detection import flagged_runs
 from clickguard.settings import MinuteDetection
-from clickguard.storage.tables import KeyedTable, Load
+from clickguard.storage.tables import DailyTable, Load
 
 
 class Findings:
@@ -23,7 +23,7 @@ class Findings:
     )
 
     def __init__(self, spark: SparkSession, path: str, run: int = 1) -> None:
-        self._table = KeyedTable(spark, path, self._SCHEMA, ["ip", "window_start", "opened_at"])
+        self._table = DailyTable(spark, path, self._SCHEMA, ["ip", "window_start", "opened_at"], time="window_start")
         self._run = run
 
     def record(self, flagged: DataFrame, load: Load) -> None:

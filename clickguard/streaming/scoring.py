@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickguard.learning.classifier import Scorer
 from clickguard.operators.decode import decode_events
 from clickguard.settings import WindowDetection
-from clickguard.storage.tables import KeyedTable
+from clickguard.storage.tables import DailyTable
 from clickguard.streaming.job import Step, StreamJob
 from clickguard.streaming.window_detector import windowed_counts
 
@@ -20,7 +20,7 @@ class LiveScores:
         self._checkpoint = f"{path}/checkpoint"
         self._scorer = Scorer(model_path)
         schema = "ip string, window_start timestamp, score double"
-        self._scores = KeyedTable(spark, f"{path}/scores", schema, ["ip", "window_start"])
+        self._scores = DailyTable(spark, f"{path}/scores", schema, ["ip", "window_start"], time="window_start")
 
     def job(self, records: DataFrame, detection: WindowDetection = WindowDetection()) -> StreamJob:
         """The stream that scores the windows that each batch changes."""

@@ -16,11 +16,12 @@ from clickguard.jobs.blocking import purge
 from clickguard.sources.tables import SCHEMAS
 from clickguard.storage.block_list import BlockList, CassandraBlockList, active_entries
 from clickguard.storage.folders import Folders
-from clickguard.storage.tables import AppendTable, KeyedTable, Load
+from clickguard.storage.tables import AppendTable, DailyTable, KeyedTable, Load
 from clickguard.storage.workspace import materialize, scratch_space, shared_path, work_folder
 from tests.support import MIDNIGHT, at, frame, rows_of
 
 PAIRS = "key string, value int"
+TIMED = "time timestamp, value int"
 
 
 def writes(spark, *rows):
@@ -75,6 +76,29 @@ def test_compaction_keeps_the_content_and_bounds_the_folders(spark, tmp_path):
     assert len(list(tmp_path.iterdir())) == 3
 
 
+def test_loads_into_one_day_leave_the_other_days_alone(spark, tmp_path):
+    def load(table, number, *seconds):
+        table.upsert(frame(spark, [(at(second), number) for second in seconds], TIMED), Load("writer", number))
+
+    def files_of(day):
+        return {path: path.stat().st_mtime_ns for path in tmp_path.glob(f"*/day={day}/*.parquet")}
+
+    table = DailyTable(spark, str(tmp_path), TIMED, ["time"], time="time")
+    load(table, 0, -1, 0)
+    yesterday = files_of("2025-03-08")
+    for number in range(1, 41):
+        load(table, number, 0)
+    assert rows_of(table.read()) == [(at(-1), 0), (at(0), 40)]
+    assert files_of("2025-03-08") == yesterday != {}
+    assert min(files_of("2025-03-09")).parts[-3] == "version=000000000018"
+    assert table.obsolete_paths() == []
+
+    restarted = DailyTable(spark, str(tmp_path), TIMED, ["time"], time="time")
+    restarted.compact()
+    assert len(restarted.obsolete_paths()) == 17
+    assert not any(path in file for path in restarted.obsolete_paths() for file in restarted.read().inputFiles())
+
+
 def test_only_own_folders_are_ever_removed(spark, tmp_path):
     (tmp_path / "a-foreign").mkdir()
     folders = Folders(spark, str(tmp_path))
@@ -82,7 +106,8 @@ def test_only_own_folders_are_ever_removed(spark, tmp_path):
     assert not folders.publish("a-foreign", spark.range(1))
     with pytest.raises(FileExistsError):
         folders.claim("a-foreign")
-    folders.retire_before("z")
+    folders.retire("a-foreign")
+    folders.retire_all_but([])
     assert folders.names() == ["a-foreign"]
 
 
@@ -144,10 +169,11 @@ def test_a_second_purge_removes_nothing(spark, tmp_path):
     assert rows_of(second.read()) == rows_of(first.read())
 
 
-def test_cassandra_is_sent_one_row_per_address_with_the_ttl(spark):
+def test_cassandra_is_sent_one_row_per_address_with_the_ttl(spark, caplog):
     log = writes(spark, ("x", 0, "A"), ("x", 5, "B"), ("", 0, "A"))
     with patch.object(DataFrameWriter, "save", autospec=True) as save:
         CassandraBlockList(spark, "traffic", "blocks").register(log, Load("writer"), ttl_seconds=90)
     (writer,), options = save.call_args
     assert rows_of(writer._df) == [("x", at(5), "B", (MIDNIGHT + 5) * 10**6)]
     assert options.items() >= {"keyspace": "traffic", "table": "blocks", "ttl": "90", "mode": "append"}.items()
+    assert "1 writes of load writer-000000000000 name the empty address" in caplog.text
