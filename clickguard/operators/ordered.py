@@ -11,15 +11,13 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Sequence
-from itertools import groupby, islice
-from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from clickguard.functions.clock import floor_div, floor_to
-from clickguard.operators.sizing import PROBES_PER_TASK, probe
+from clickguard.operators.sizing import find_cuts
 
 
 def _key_hash(keys: Sequence[str]) -> Column:
@@ -34,15 +32,14 @@ def _within_piece(keys: Sequence[str]) -> WindowSpec:
 class _Pieces:
     """``rows`` with their ``_position`` in the order and the number of their ``_piece``.
 
-    Every cut is the position of an actual row, the last one of its piece. The probes bound their number.
+    Every cut is the position of an actual row, the last one of its piece. There are ``MAX_CUTS`` at most.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> None:
         fields = [_key_hash(keys).alias("key"), *[column.alias(f"order_{i}") for i, column in enumerate(order)]]
         placed = rows.withColumn("_position", F.struct(*fields))
         self._type = ArrayType(placed.schema["_position"].dataType)
-        by_key = groupby(sorted(probe(placed.select("_position.*"))), itemgetter(0))
-        self.cuts = [cut for _, probes in by_key for cut in islice(probes, PROBES_PER_TASK, None, PROBES_PER_TASK)]
+        self.cuts = find_cuts(placed.select("_position.*"))
         self.rows = self.with_cuts_passed(placed, "_piece", lambda cut: cut < F.col("_position"))
 
     def _constant(self, cuts: Sequence[Row]) -> Column:

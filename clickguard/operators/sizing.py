@@ -2,20 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row
+import logging
+import math
+
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, TimestampType
 
 from clickguard.storage.workspace import cached
 
+log = logging.getLogger(__name__)
+
 # Session settings, with their defaults.
 ROWS_PER_TASK = "spark.clickguard.rowsPerTask"
 BROADCAST_BYTES = "spark.clickguard.broadcastBytes"
 _DEFAULTS = {ROWS_PER_TASK: 250_000, BROADCAST_BYTES: 64 * 1024 * 1024}
 
-# This many probes stand for one task's rows. Beyond the maximum each probe stands for more rows.
+# This many randomly picked rows stand for one task's rows.
 PROBES_PER_TASK = 16
-MAX_PROBES = 500_000
+
+# Cuts become part of a plan, so their number is bounded. A piece is thus never made smaller than this share of all
+# rows, which is less than a task gets on average unless a shuffle has more partitions than that.
+MAX_CUTS = 50_000
 
 _FIXED_WIDTH = (BooleanType, NumericType, TimestampType)
 
@@ -33,10 +41,20 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return sum(size or 0 for size in sizes) <= size_limit(rows, BROADCAST_BYTES)
 
 
-def probe(rows: DataFrame) -> list[Row]:
-    """A bounded random pick of narrow rows that shows where the data is crowded.
+def find_cuts(rows: DataFrame) -> list[Row]:
+    """Sorted rows at which to cut the crowded keys into pieces for one task each; none for the other keys.
 
-    Probes only decide how work is divided among tasks. No result depends on which rows are picked.
+    The first column is the key and the others order its rows. Cuts come from a random sample, and only decide how
+    work is divided among tasks. No result depends on them.
     """
-    with cached(rows.sample(min(1.0, PROBES_PER_TASK / size_limit(rows, ROWS_PER_TASK)), seed=1)) as probes:
-        return probes.sample(MAX_PROBES / max(probes.count(), MAX_PROBES), seed=2).collect()
+    per_task = size_limit(rows, ROWS_PER_TASK)
+    with cached(rows.sample(min(1.0, PROBES_PER_TASK / per_task), seed=1)) as probes:
+        count = probes.count()
+        stride = max(PROBES_PER_TASK, math.ceil(count / MAX_CUTS))
+        if count <= stride:
+            return []
+        if stride > PROBES_PER_TASK:
+            log.warning("pieces will have about %d rows instead of %d", per_task * stride // PROBES_PER_TASK, per_task)
+        before = F.row_number().over(Window.partitionBy(rows.columns[0]).orderBy(*rows.columns)) - 1
+        cuts = probes.withColumn("_before", before).where(f"_before > 0 AND _before % {stride} = 0")
+        return sorted(cuts.drop("_before").collect())

@@ -5,7 +5,6 @@ Salts are hashes of a row's own values, so a recomputed task salts every row ali
 
 from __future__ import annotations
 
-import math
 from collections import Counter
 from collections.abc import Sequence
 
@@ -13,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickguard.operators.sizing import PROBES_PER_TASK, fits_broadcast, probe
+from clickguard.operators.sizing import find_cuts, fits_broadcast
 from clickguard.storage.workspace import materialize
 
 
@@ -26,15 +25,15 @@ def salted_join(
     and only the lookup rows of such keys are copied.
     """
     key = F.xxhash64(*keys)
-    hits = Counter(row[0] for row in probe(rows.select(key)))
-    crowded = {digest: math.ceil(count / PROBES_PER_TASK) for digest, count in hits.items() if count > PROBES_PER_TASK}
+    cuts = Counter(cut[0] for cut in find_cuts(rows.select(key.alias("key"))))
+    crowded = {digest: count + 1 for digest, count in cuts.items()}
     if not crowded:
         return rows.join(lookup.hint("merge"), list(keys), how)
     parts = rows.sparkSession.createDataFrame(pa.table({"_key": [*crowded], "_parts": [*crowded.values()]}))
     n_parts = F.coalesce("_parts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        # At most MAX_PROBES / PROBES_PER_TASK pairs of numbers are broadcast, whatever the size of the data.
+        # At most MAX_CUTS pairs of numbers are broadcast, whatever the size of the data.
         sized = side.withColumn("_key", key).join(F.broadcast(parts), "_key", "left")
         return sized.select(*side.columns, salt.alias("_salt"))
 
@@ -46,7 +45,13 @@ def look_up(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], *, spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """``salted_join`` for a lookup that is often small: it is stored, measured and, if it fits, broadcast."""
-    stored = materialize(lookup, "lookup")
+    return look_up_stored(rows, materialize(lookup, "lookup"), keys, spread_by=spread_by, how=how)
+
+
+def look_up_stored(
+    rows: DataFrame, stored: DataFrame, keys: Sequence[str], *, spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """``look_up`` in a table that is stored already."""
     if fits_broadcast(stored):
         return rows.join(F.broadcast(stored), list(keys), how)
     return salted_join(rows, stored, keys, spread_by=spread_by, how=how)

@@ -111,6 +111,11 @@ def test_the_broadcast_limit_counts_uncompressed_bytes(spark):
     assert not sizing.fits_broadcast(session.range(100).withColumn("text", F.lit("x" * 1000)))
 
 
-def test_the_number_of_probes_is_bounded(cramped, monkeypatch):
-    monkeypatch.setattr(sizing, "MAX_PROBES", 200)
-    assert 100 < len(sizing.probe(cramped.range(100_000))) < 300
+def test_the_number_of_cuts_is_bounded_with_a_warning(cramped, monkeypatch, caplog):
+    monkeypatch.setattr(sizing, "MAX_CUTS", 200)
+    assert 190 < len(sizing.find_cuts(cramped.range(100_000).select(F.lit("hot").alias("key"), "id"))) <= 200
+    assert "instead of 20" in caplog.text
+
+
+def test_nothing_is_collected_of_keys_that_fit_a_task(cramped):
+    assert sizing.find_cuts(cramped.range(100_000)) == []
