@@ -14,7 +14,7 @@ from clickguard.jobs.feed import FileFollower
 from clickguard.plans.catalog import all_queries
 from clickguard.session import build_session
 from clickguard.settings import MinuteDetection, Properties, WindowDetection
-from clickguard.sources.files import read_finished_lines, read_lines, stream_lines
+from clickguard.sources.files import grown_files, read_finished_lines, read_lines, stream_lines
 from clickguard.storage.workspace import scratch_space, shared_path
 from clickguard.streaming.ingest import relay
 from clickguard.streaming.monitor import watch
@@ -50,10 +50,11 @@ def _follow(args: argparse.Namespace) -> None:
     """Publish what growing partner files gained since the last call, each line in an envelope."""
     topic = configured_topic(Properties.load(*args.settings), DETECTORS[args.detector])
     spark = build_session("follow")
-    with scratch_space():
-        # Files in different folders may share a name.
-        lines = read_finished_lines(spark, args.drop).withColumn("file_name", F.col("file_uri"))
-        FileFollower(spark, shared_path(spark, args.checkpoint), topic).run(lines)
+    follower = FileFollower(spark, shared_path(spark, args.checkpoint), topic)
+    # Files in different folders may share a name, so they are known by their URIs.
+    if paths := grown_files(args.drop, follower.positions().toDF("file_uri", "position")):
+        with scratch_space():
+            follower.run(read_finished_lines(spark, paths).withColumn("file_name", F.col("file_uri")))
 
 
 def _backfill(args: argparse.Namespace) -> None:
@@ -70,7 +71,7 @@ def _detect(args: argparse.Namespace) -> None:
     spark = build_session(f"{args.detector} detector")
     query = Deployment.from_properties(spark, properties, DETECTORS[args.detector]).start(spark, args.once)
     for health in watch(query):
-        log.log(logging.INFO if health.meets_latency else logging.WARNING, "%s", health)
+        log.log(logging.INFO if health.meets_latency and not health.alert else logging.WARNING, "%s", health)
 
 
 def _blocked(args: argparse.Namespace) -> None:

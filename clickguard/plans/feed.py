@@ -23,7 +23,7 @@ _POSITION = ("partition_id", "record_offset")
 
 def decode_topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's raw bytes as typed click and view events."""
-    return decode_events(read_table(spark, data_dir, "topic_records", spread=True)).select(
+    return decode_events(read_table(spark, data_dir, "topic_records")).select(
         *_POSITION,
         "event_time",
         floor_time("event_time", MINUTE).alias("event_minute"),
@@ -36,7 +36,7 @@ def decode_topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recover_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that the detectors miss because of an envelope, old member names or millisecond times."""
-    repaired = repair_records(read_table(spark, data_dir, "topic_records", spread=True))
+    repaired = repair_records(read_table(spark, data_dir, "topic_records"))
     repairs = ("unwrapped", "renamed", "rescaled")
     return repaired.select(*_POSITION, "event_time", "category_id", "ip", "action_type", *repairs)
 
@@ -78,13 +78,13 @@ def partner_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reject_reasons_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each partner's lines were rejected, hour by hour, to spot a faulty release on their side."""
-    return feed.reject_counts(read_table(spark, data_dir, "partner_lines", spread=True))
+    return feed.reject_counts(read_table(spark, data_dir, "partner_lines"))
 
 
 def archive_events_by_hour(spark: SparkSession, data_dir: str, cutoff: datetime = NIGHTLY_LOAD) -> DataFrame:
     """The hours of the event archive after two loads, and how many events the second one added to each."""
     archive = EventArchive(spark, work_folder(spark, "archive"))
-    for load, records in loads_split_at(read_table(spark, data_dir, "topic_records", spread=True), cutoff):
+    for load, records in loads_split_at(read_table(spark, data_dir, "topic_records"), cutoff):
         archive.add(decode_events(records), load)
     return (
         archive.read()

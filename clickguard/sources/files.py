@@ -1,13 +1,35 @@
-"""The newline-delimited files that partners drop into a folder. Large files are split over many tasks."""
+"""The newline-delimited files that partners drop into a folder. Large files are split over many tasks.
+
+Spark's text source doesn't say whether a file's last line is finished, and it drops a byte order mark at the start.
+Both can be told from the file's size: it is that of all lines with their line feeds, less one if the last line has
+none, and plus three if there was a mark.
+"""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from clickguard.operators.ordered import with_running
+from clickguard.operators.skew import look_up
 from clickguard.storage.workspace import materialize
 
+BYTE_ORDER_MARK = "\ufeff"
+_MARK_BYTES = len(BYTE_ORDER_MARK.encode())
+
+# The sizes of files with these endings say nothing about their lines.
+_COMPRESSED = r"\.(gz|bz2|deflate|lz4|snappy|zst|zstd)$"
+_WILDCARD = re.compile(r"[\\*?\[\]{}]")
+_EXACT_LINES = {"recursiveFileLookup": True, "lineSep": "\n"}
+
+
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader for streams of files. By default it would skip those dated a week before the newest one."""
+    return spark.readStream.option("maxFileAge", "365000d")
+
 
 def _as_lines(text: DataFrame, *metadata: str) -> DataFrame:
     # Spark reports names in URI form, in which a plus sign stands for itself.
@@ -26,25 +48,66 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return _as_lines(spark.read.option("recursiveFileLookup", "true").text(folder))
 
 
-def read_finished_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``read_lines`` for files that are still growing, with the byte ``position`` at which each line ends.
+def stream_lines(spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
+    """The lines under ``folder`` as a stream, for ``as_written``. A file is read once, so it must appear complete."""
+    pace = {"maxFilesPerTrigger": max_files_per_batch} if max_files_per_batch else {}
+    return _as_lines(file_stream(spark).options(**_EXACT_LINES, **pace).text(folder), "file_block_start", "file_size")
 
-    A last line that has no line feed yet is left for a later reading.
-    """
-    text = spark.read.options(recursiveFileLookup=True, lineSep="\n").text(folder)
-    measured = {"_bytes": F.octet_length("line") + 1, "_id": F.monotonically_increasing_id()}
-    lines = materialize(_as_lines(text, "file_block_start", "file_size").withColumns(measured), "lines")
-    order = [F.col("file_block_start"), F.col("_id")]
-    return (
-        with_running(lines, "_before", F.sum, "_bytes", keys=["file_uri"], order=order)
-        .withColumn("position", F.coalesce("_before", F.lit(0)) + F.col("_bytes"))
-        .where("position <= file_size")
-        .select("file_name", "file_uri", "written_at", F.regexp_replace("line", r"\r\z", "").alias("line"), "position")
+
+def _measured(lines: DataFrame) -> DataFrame:
+    place = F.struct("file_block_start", F.monotonically_increasing_id().alias("number"))
+    return lines.withColumns({"_bytes": F.octet_length("line") + 1, "_place": place})
+
+
+def _file_edges(measured: DataFrame) -> DataFrame:
+    """The place of the line that is ``_marked`` and of the one that is ``_unfinished``, for files that have either."""
+    number = F.col("_place.number")
+    # Per block first, since aggregates of plain numbers need no sorting.
+    blocks = measured.groupBy("file_uri", "file_size", "file_block_start").agg(
+        F.sum("_bytes").alias("bytes"),
+        F.struct("file_block_start", F.min(number).alias("number")).alias("first"),
+        F.struct("file_block_start", F.max(number).alias("number")).alias("last"),
     )
+    missing = F.max("file_size") - F.sum("bytes")
+    marked = F.when(missing.isin(_MARK_BYTES, _MARK_BYTES - 1), F.min("first")).alias("_marked")
+    unfinished = F.when(~missing.isin(0, _MARK_BYTES), F.max("last")).alias("_unfinished")
+    packed = F.bool_or(F.col("file_uri").rlike(_COMPRESSED)).alias("packed")
+    files = blocks.groupBy("file_uri").agg(marked, unfinished, packed).where("NOT packed").drop("packed")
+    return files.dropna(how="all", subset=["_marked", "_unfinished"])
 
 
-def stream_lines(spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """``read_lines`` as a stream. A file is read once, so it must be complete when it appears."""
-    pace = {"maxFilesPerTrigger": max_files_per_batch} if max_files_per_batch else {}
-    # By default the source would skip files that were written a week before the newest one.
-    return _as_lines(spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d", **pace).text(folder))
+def _restored(measured: DataFrame) -> DataFrame:
+    line, place = F.col("line"), F.col("_place")
+    bare = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    mark = F.when(place == F.col("_marked"), BYTE_ORDER_MARK).otherwise("")
+    placed = look_up(measured, _file_edges(measured), ["file_uri"], spread_by=["_place"], how="left")
+    return placed.withColumns({"line": F.concat(mark, bare), "_finished": ~place.eqNullSafe(F.col("_unfinished"))})
+
+
+def as_written(batch: DataFrame) -> DataFrame:
+    """A batch of ``stream_lines`` with each line exactly as written, less its LF or CR LF. It is read twice."""
+    return _restored(_measured(batch)).select(*batch.columns)
+
+
+def grown_files(folder: str, positions: DataFrame) -> list[str]:
+    """The paths of the files under ``folder`` that don't end at the ``position`` given for their ``file_uri``.
+
+    No content is read. One path per such file is collected, and Spark holds all paths in one place anyway.
+    """
+    files = positions.sparkSession.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    sizes = files.select("path", "length", F.col("_metadata.file_path").alias("file_uri"))
+    grown = sizes.join(positions, "file_uri", "left").where(F.col("length") != F.zeroifnull("position"))
+    return [_WILDCARD.sub(r"\\\g<0>", row.path) for row in grown.select("path").collect()]
+
+
+def read_finished_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The lines of files that are still growing, as written and with the byte ``position`` at which each ends.
+
+    A last line that has no line feed yet is left for a later reading. Positions don't count a byte order mark.
+    """
+    text = spark.read.options(**_EXACT_LINES).text(paths)
+    lines = materialize(_measured(_as_lines(text, "file_block_start", "file_size")), "lines")
+    order = [F.col("_place.file_block_start"), F.col("_place.number")]
+    placed = with_running(_restored(lines), "_before", F.sum, "_bytes", keys=["file_uri"], order=order)
+    position = (F.zeroifnull("_before") + F.col("_bytes")).alias("position")
+    return placed.where("_finished").select("file_name", "file_uri", "written_at", "line", position)

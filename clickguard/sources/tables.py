@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from clickguard.functions.clock import floor_div
 from clickguard.operators.decode import to_events
+from clickguard.sources.files import file_stream
 
 SCHEMAS = {
     "messages": (
@@ -29,37 +28,16 @@ SCHEMAS = {
     "events": "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double, props string",
 }
 
-# Rows are dealt out in chunks, because neighbours tend to share windows and then combine before the shuffle.
-_CHUNK_ROWS = 10_000
 
-
-def _scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table as a batch."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def _spread(rows: DataFrame, scan: DataFrame) -> DataFrame:
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if 2 * scan.rdd.getNumPartitions() > cores:
-        return rows
-    chunk = F.hash("_metadata.file_name") + floor_div(F.col("_metadata.row_index"), _CHUNK_ROWS)
-    return rows.repartitionById(cores, F.pmod(chunk, F.lit(cores)).cast("int"))
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """A table as a batch.
-
-    ``spread`` is for jobs that are costly per row, such as parsing. A table that is too small to occupy half
-    of the cores is then dealt out to all of them; a larger one is never shuffled for this.
-    """
-    scan = _scan(spark, data_dir, name)
-    return _spread(scan, scan) if spread else scan
-
-
-def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream: all of it in the first batch, and files that are added later in further ones."""
     # The file source takes a plain path for a folder; as a pattern it may match a single file too.
-    stream = spark.readStream.schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
-    return _spread(stream, _scan(spark, data_dir, name)) if spread else stream
+    return file_stream(spark).schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +45,6 @@ def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return to_events(read_table(spark, data_dir, "messages"))
 
 
-def stream_events(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+def stream_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable rows of the message archive, as a stream of events."""
-    return to_events(stream_table(spark, data_dir, "messages", spread))
+    return to_events(stream_table(spark, data_dir, "messages"))

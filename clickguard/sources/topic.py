@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickguard.sources.files import file_stream
 from clickguard.storage.folders import Folders
 from clickguard.storage.tables import AppendTable, Load
 
@@ -70,7 +71,7 @@ class FolderTopic:
     def stream(self, spark: SparkSession) -> DataFrame:
         """The records as they are published. A reader may start before the first writer."""
         Folders(spark, self.path).ensure()
-        return spark.readStream.schema(self.SCHEMA).option("recursiveFileLookup", "true").parquet(self.path)
+        return file_stream(spark).schema(self.SCHEMA).option("recursiveFileLookup", "true").parquet(self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All records so far."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clickguard.functions.clock import plus_seconds
 from clickguard.operators.decode import COPY_KEY, check_records, to_events
 from clickguard.settings import LATENESS_SECONDS
+from clickguard.sources.files import as_written
 from clickguard.storage.tables import Sink
 from clickguard.storage.workspace import cached
 from clickguard.streaming.job import Step, StreamJob
@@ -23,9 +24,12 @@ FIRST_DELIVERY_SCHEMA = (
 
 
 def relay(lines: DataFrame, checkpoint: str, topic: Sink) -> StreamJob:
-    """Publish every line of the partners' files as one record, unparsed and unchanged."""
-    records = lines.select("file_name", F.col("line").alias("value"))
-    return StreamJob(records, checkpoint, lambda batch, step: topic.append(batch, step.load))
+    """Publish every line of ``stream_lines`` as one record, unparsed and unchanged."""
+
+    def publish(batch: DataFrame, step: Step) -> None:
+        topic.append(as_written(batch).select("file_name", F.col("line").alias("value")), step.load)
+
+    return StreamJob(lines, checkpoint, publish)
 
 
 def quarantine(records: DataFrame, checkpoint: str, accepted: Sink, rejected: Sink) -> StreamJob:
@@ -36,7 +40,9 @@ def quarantine(records: DataFrame, checkpoint: str, accepted: Sink, rejected: Si
             accepted.append(to_events(checked), step.load)
             rejected.append(checked.where(F.col("reason").isNotNull()), step.load)
 
-    return StreamJob(check_records(records), checkpoint, split)
+    # Only a rejected record's raw value is needed, so no other is cached.
+    checked = check_records(records).withColumn("value", F.when(F.isnotnull("reason"), F.col("value")))
+    return StreamJob(checked, checkpoint, split)
 
 
 def first_deliveries(
