@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickguard.functions.clock import MINUTE, floor_div
+from clickguard.functions.grids import SlidingGrid
 from clickguard.functions.rules import Rules
+from clickguard.jobs.detection import flagged_runs
 from clickguard.operators.activity import counted
 from clickguard.storage.block_list import TTL_SECONDS
 
@@ -69,7 +71,8 @@ def enforced_blocks(
 
     Each verdict depends on the blocks before it, which no aggregate can express. Spark therefore reduces
     the events to one row per address and minute, at most 1,440 a day for the busiest address, and sorts
-    those. A task then walks through its rows, holding one window of them at a time.
+    those. A task then walks through its rows, holding one window of them at a time. An address's first block
+    needs a flagged window, so addresses without one never reach Python.
     """
 
     def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,6 +84,7 @@ def enforced_blocks(
 
     minute = floor_div(F.unix_seconds("event_time"), MINUTE).alias("minute")
     minutes = events.groupBy(minute, "ip").agg(*counted()).select(*_Minute._fields)
-    in_order = minutes.repartition("ip").sortWithinPartitions("ip", "minute")
+    suspects = flagged_runs(events, SlidingGrid(window_minutes * MINUTE), rules).select("ip").distinct()
+    in_order = minutes.join(suspects, "ip").repartition("ip").sortWithinPartitions("ip", "minute")
     blocks = in_order.mapInArrow(replay, "ip string, " + ", ".join(f"{name} bigint" for name in ("minute", *_COUNTS)))
     return blocks.select("ip", F.timestamp_seconds(F.col("minute") * MINUTE).alias("blocked_at"), *_COUNTS)

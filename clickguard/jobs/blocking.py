@@ -37,6 +37,7 @@ from clickguard.storage.block_list import (
     latest_entries,
 )
 from clickguard.storage.tables import Load
+from clickguard.storage.workspace import materialize
 
 
 def _minute_of(time: str) -> Column:
@@ -123,14 +124,18 @@ def _with_latest_write(messages: DataFrame, writes: DataFrame) -> DataFrame:
 
 
 def with_block(messages: DataFrame, writes: DataFrame, ttl_seconds: int = TTL_SECONDS) -> DataFrame:
-    """Add ``blocked`` by the list as it stood at each message's arrival, and the write that blocked it."""
-    alive = plus_seconds("_write.date_create", ttl_seconds) > F.col("arrived_at")
-    matched = _with_latest_write(messages, writes).withColumn("_write", F.when(alive, F.col("_write")))
-    return matched.select(*messages.columns, F.col("_write").isNotNull().alias("blocked"), "_write.*")
+    """Add ``blocked`` by the list as it stood at each message's arrival, and the write that blocked it.
+
+    ``with_verdict`` settles which messages are blocked, and only those are sorted to find their write.
+    """
+    judged = with_verdict(messages, writes, ttl_seconds)
+    matched = _with_latest_write(materialize(judged.where("blocked"), "blocked"), writes)
+    blocked = matched.select(*messages.columns, F.lit(True).alias("blocked"), "_write.*")
+    return blocked.unionByName(judged.where("NOT blocked"), allowMissingColumns=True)
 
 
 def with_verdict(messages: DataFrame, writes: DataFrame, ttl_seconds: int = TTL_SECONDS) -> DataFrame:
-    """Add only ``blocked``. Unlike ``with_block``, this needs no sorting, and no shuffle if the list is small.
+    """Add only ``blocked``. This needs no sorting, and no shuffle if the list is small.
 
     In any TTL-long cell of time, an address is blocked until the previous cell's last write expires and
     again from the cell's own first write. So two instants per cell decide, however many writes there are.
@@ -164,9 +169,9 @@ def _blocked_micros(ttl_seconds: int) -> Column:
 def ttl_sweep(messages: DataFrame, writes: DataFrame, labels: DataFrame, ttls: Sequence[int]) -> DataFrame:
     """Per candidate TTL: the messages it would have blocked, from bots and from people, and the blocked time."""
     age = micros_between("_write.date_create", "arrived_at")
+    ever_blocked = with_verdict(messages.select("msg_id", "ip", "arrived_at"), writes, max(ttls)).where("blocked")
     per_address = (
-        _with_latest_write(messages.where(F.col("ip").isNotNull()), writes)
-        .where(age < max(ttls) * MICROS)
+        _with_latest_write(materialize(ever_blocked, "blocked"), writes)
         .groupBy("ip")
         .agg(*[F.count_if(age < ttl * MICROS).alias(f"blocked_{ttl}") for ttl in ttls])
         .join(labels, "ip", "left")

@@ -9,7 +9,7 @@ from clickguard.functions.clock import HOUR, floor_time
 from clickguard.functions.totals import total_where
 from clickguard.operators.decode import check_records, wrap_in_envelope
 from clickguard.operators.ordered import with_running
-from clickguard.operators.skew import look_up
+from clickguard.operators.skew import look_up, look_up_stored
 from clickguard.storage.tables import AppendTable, KeyedTable, Load, Sink
 from clickguard.storage.workspace import materialize
 
@@ -24,6 +24,10 @@ class FileFollower:
         self._positions = KeyedTable(spark, f"{path}/positions", "file_name string, published bigint", ["file_name"])
         self._topic = topic
 
+    def positions(self) -> DataFrame:
+        """Each ``file_name`` with the position up to which it is ``published``."""
+        return self._positions.read()
+
     def run(self, lines: DataFrame) -> None:
         """Publish the ``lines`` (``file_name``, ``line`` and a rising ``position``) beyond their file's stored one.
 
@@ -40,6 +44,21 @@ class FileFollower:
         self._outbox.discard(load)
 
 
+def _unread_by_any(starts: DataFrame) -> Column:
+    """Whether a record is at or above its partition's least start, as constants that a scan can skip files by.
+
+    One row per topic partition is collected, and their number is configuration.
+    """
+
+    def any_of(terms: list[Column]) -> Column:
+        middle = len(terms) // 2
+        return any_of(terms[:middle]) | any_of(terms[middle:]) if middle else terms[0]
+
+    least = starts.groupBy("partition_id").agg(F.min("start_offset")).collect()
+    unread = [(F.col("partition_id") == partition) & (F.col("record_offset") >= start) for partition, start in least]
+    return any_of([F.lit(False), *unread])
+
+
 class ConsumerGroups:
     """Saved topic positions of consumer groups, and the records that were delivered to each."""
 
@@ -71,7 +90,8 @@ class ConsumerGroups:
         """Deliver each group's unread records, then save its positions; reports per group and partition."""
         load = self.positions.next_load("catch-up")
         starts = materialize(self._starts(records), "starts")
-        offered = look_up(records, starts, ["partition_id"], spread_by=["record_offset"])
+        unread = records.where(_unread_by_any(starts))
+        offered = look_up_stored(unread, starts, ["partition_id"], spread_by=["record_offset"])
         delivered = self.delivered.append(offered.where("record_offset >= start_offset"), load)
         report = (
             starts.unionByName(delivered, allowMissingColumns=True)

@@ -6,7 +6,12 @@ import re
 
 import pytest
 
+from clickguard.jobs.blocking import with_block
+from clickguard.jobs.incremental import MinuteTable
 from clickguard.plans import blocking, detection, feed, traffic, tuning, windows
+from clickguard.sources.tables import read_table
+from clickguard.storage.tables import AppendTable
+from tests.support import MIDNIGHT, events_frame
 
 
 @pytest.fixture
@@ -49,3 +54,36 @@ def test_the_top_addresses_are_cut_before_the_shuffle_by_window(plan_of):
 
 def test_the_active_list_reads_only_the_last_ttl(plan_of):
     assert len(re.findall(r"PushedFilters: .*GreaterThan\(date_create", plan_of(blocking.block_list_active))) == 2
+
+
+def test_admitted_messages_are_neither_shuffled_nor_sorted(plan_of):
+    def admitted(spark, folder):
+        tables = (read_table(spark, folder, name) for name in ("messages", "block_writes"))
+        return with_block(*tables).where("NOT blocked")
+
+    assert not {"Exchange", "Sort", "Window"} & set(operators(plan_of(admitted)))
+
+
+def test_only_suspects_reach_the_python_of_the_backtest(plan_of):
+    found = operators(plan_of(detection.backtest_enforced_blocking))
+    assert any(name.endswith("Join") for name in found[: found.index("MapInArrow")])
+
+
+def test_a_catch_up_pushes_its_start_offsets_into_the_scan(plan_of, monkeypatch):
+    def delivered(spark, folder):
+        loads, append = [], AppendTable.append
+        monkeypatch.setattr(AppendTable, "append", lambda *call: loads.append(call[1]) or append(*call))
+        feed.resume_topic_from_offsets(spark, folder)
+        return loads[0]
+
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(record_offset", plan_of(delivered))
+
+
+def test_days_that_lie_in_one_version_are_read_without_a_shuffle(plan_of, tmp_path):
+    def two_days(spark, folder):
+        table = MinuteTable(spark, str(tmp_path))
+        for load in (0, 1):
+            table.add(events_frame(spark, [(MIDNIGHT - load, 1, "x", "view")]), load)
+        return table.read()
+
+    assert "Exchange" not in operators(plan_of(two_days))
