@@ -23,6 +23,12 @@ OLD_WIRE_MEMBERS = "unix_time variant, category_id variant, types string"
 # 2100-01-01 in epoch seconds. Times from there on, or before 1970, are taken for clock faults.
 END_OF_TIME = 4_102_444_800
 
+# Why a record can be rejected.
+REASONS = ("missing_field", "malformed", "unrecognized_action", "bad_time", "future_time")
+
+# No honest clock is so many seconds ahead of the broker's.
+MAX_LEAD_SECONDS = 600
+
 # Messages carry no id of their own, so events that agree in all of these count as copies of each other.
 COPY_KEY = ("partner", "ip", "event_time", "category_id", "action_type")
 
@@ -89,6 +95,15 @@ def check_records(records: DataFrame, unit: TimeUnit = TimeUnit.SECONDS) -> Data
     return _with_message(records).withColumn("reason", reason).drop("_json")
 
 
+def check_arrivals(
+    records: DataFrame, unit: TimeUnit = TimeUnit.SECONDS, max_lead_seconds: int = MAX_LEAD_SECONDS
+) -> DataFrame:
+    """``check_records`` that also rejects, as ``future_time``, the events dated too far after their ``arrived_at``."""
+    lead = F.col("unix_time") * (MICROS // unit.value) - F.unix_micros("arrived_at")
+    reason = F.coalesce("reason", F.when(lead > max_lead_seconds * MICROS, "future_time"))
+    return check_records(records, unit).withColumn("reason", reason)
+
+
 def wrap_in_envelope(line: Column) -> Column:
     """A line inside the schema-and-payload envelope of the second feed."""
     schema = F.struct(F.lit("string").alias("type"), F.lit(False).alias("optional"))
@@ -106,10 +121,12 @@ def repair_records(records: DataFrame) -> DataFrame:
     ``unwrapped``: the message came in an envelope. ``renamed``: it has the old member names.
     ``rescaled``: its time is in milliseconds.
     """
-    members = f"{WIRE_MEMBERS}, {OLD_WIRE_MEMBERS}, payload string"
+    members = f"{WIRE_MEMBERS}, {OLD_WIRE_MEMBERS}, payload variant"
+    payload = F.col("_outer.payload")
+    line = F.when(F.schema_of_variant(payload) == "STRING", payload.cast("string"))
     parsed = (
         records.withColumn("_outer", parse_object(F.col("value").cast("string"), members))
-        .withColumn("_inner", parse_object(F.col("_outer.payload"), members))
+        .withColumn("_inner", parse_object(line, members))
         .withColumn("_json", F.coalesce("_inner", "_outer"))
     )
     renamed = ~is_given(F.col("_json.unixTime"))

@@ -13,13 +13,14 @@ from clickguard.storage.workspace import work_folder
 from clickguard.streaming import minute_detector, monitor, window_detector
 from clickguard.streaming.findings import Findings, compare_findings, disagreements
 from clickguard.streaming.job import catch_up_together
-from clickguard.streaming.service import detector, live_detector, run_profiles
+from clickguard.streaming.rejects import Rejects
+from clickguard.streaming.service import detector, guarded_detector, live_detector, run_profiles
 
 _BOTH = (WindowDetection(), MinuteDetection())
 
 
 def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, data_dir, "topic_records", spread=True)
+    return stream_table(spark, data_dir, "topic_records")
 
 
 def _block_list_of(spark: SparkSession, data_dir: str, detection: Detection) -> DataFrame:
@@ -57,7 +58,7 @@ def compare_detectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explain_detector_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why an address is flagged by only one detector: the longer window of the second, or its idle timeout."""
-    events = decode_events(read_table(spark, data_dir, "topic_records", spread=True))
+    events = decode_events(read_table(spark, data_dir, "topic_records"))
     return disagreements(compare_detectors(spark, data_dir), events)
 
 
@@ -92,8 +93,8 @@ def stream_closed_window_detections(spark: SparkSession, data_dir: str) -> DataF
 def stream_detect_from_saved_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagged windows of a detector that starts from the counts that another site handed over."""
     handover = window_detector.Handover(spark, work_folder(spark, "handover"))
-    partials = stream_table(spark, data_dir, "window_partials")
-    handover.job(partials, stream_events(spark, data_dir, spread=True)).catch_up()
+    partials = read_table(spark, data_dir, "window_partials")
+    handover.job(partials, stream_events(spark, data_dir)).catch_up()
     return handover.flagged()
 
 
@@ -129,23 +130,29 @@ def stream_timeout_rewrites(spark: SparkSession, data_dir: str) -> DataFrame:
         MinuteDetection(rewrite_on_timeout=True),
         write_log=log,
     ).run_to_end()
-    return log.read()
+    return minute_detector.logged_writes(log.read())
 
 
 def live_broker_to_store_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A rehearsal of the service: who is blocked right now, after the live detector has read the archived topic.
+    """A rehearsal of the services: whom each live detector blocks right now, after it has read the archived topic.
 
-    It runs as ``clickguard detect`` does, on the wall clock and a timed trigger, but with the archive in
-    place of the broker and a self-cleaning Parquet list in place of Cassandra, and it stops when it is idle.
+    Both run as ``clickguard detect`` does, on the wall clock and a timed trigger, but with the archive in place
+    of the broker and a self-cleaning Parquet list each in place of Cassandra, and they stop when they are idle.
     """
-    block_list = BlockList(spark, work_folder(spark, "block_list"), self_cleaning=True)
-    job = live_detector(_topic(spark, data_dir), work_folder(spark, "checkpoint"), block_list, WindowDetection())
-    query = job.start(every_seconds=1)
-    try:
-        query.processAllAvailable()
-    finally:
-        query.stop()
-    return block_list.active()
+    topic, jobs, block_lists = _topic(spark, data_dir), [], []
+    for detection in _BOTH:
+        block_lists.append(BlockList(spark, work_folder(spark, "block_list"), self_cleaning=True))
+        jobs.append(live_detector(topic, work_folder(spark, "checkpoint"), block_lists[-1], detection))
+    catch_up_together(*jobs, every_seconds=1)
+    return DataFrame.union(*(block_list.active() for block_list in block_lists))
+
+
+def live_reject_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per minute, what a running detector accepted and rejected, with an alert where over a tenth was rejected."""
+    home = work_folder(spark, "guarded")
+    block_list, rejects = BlockList(spark, f"{home}/block_list"), Rejects(spark, f"{home}/rejects")
+    guarded_detector(_topic(spark, data_dir), f"{home}/checkpoint", block_list, WindowDetection(), rejects).catch_up()
+    return rejects.per_minute()
 
 
 def live_latency_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from clickguard.plans.shared_sql import (
     BROKEN,
     COUNTS,
     COUNTS_SO_FAR,
+    REJECT_REASON,
     TOPIC_EVENTS,
     WINDOWS,
     numbered_sessions,
@@ -154,3 +155,19 @@ SELECT ip, last_arrival + to_seconds(shift) AS date_create, cause, count(*) AS s
 FROM states, (VALUES ('update', 0), ('timeout', 600)) v(cause, shift) WHERE {BROKEN}
 GROUP BY ip, last_arrival, cause, shift
 """
+
+LIVE_REJECT_ALERTS = f"""
+WITH {TOPIC_EVENTS},
+judged AS (
+    SELECT arrived_at, coalesce(
+        {REJECT_REASON},
+        if(unix_time::HUGEINT * 1000000 - epoch_us(arrived_at) > 600000000, 'future_time', 'accepted')) AS reason
+    FROM parsed)
+SELECT to_timestamp(epoch_us(arrived_at) // 60000000 * 60) AS minute_start, count(*) AS records,
+    count(*) FILTER (reason = 'accepted') AS accepted, count(*) FILTER (reason = 'missing_field') AS missing_field,
+    count(*) FILTER (reason = 'malformed') AS malformed,
+    count(*) FILTER (reason = 'unrecognized_action') AS unrecognized_action,
+    count(*) FILTER (reason = 'bad_time') AS bad_time, count(*) FILTER (reason = 'future_time') AS future_time,
+    10 * (records - accepted) > records AS alert
+FROM judged GROUP BY 1
+"""

@@ -14,7 +14,7 @@ def quarantine_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame
     """The topic's unusable records, each with its cause, after the stream is split into events and rejects."""
     accepted = AppendTable(spark, work_folder(spark, "accepted"), ingest.ACCEPTED_SCHEMA)
     rejected = AppendTable(spark, work_folder(spark, "rejected"), ingest.REJECTED_SCHEMA)
-    records = stream_table(spark, data_dir, "topic_records", spread=True)
+    records = stream_table(spark, data_dir, "topic_records")
     ingest.quarantine(records, work_folder(spark, "checkpoint"), accepted, rejected).catch_up()
     return rejected.read()
 
@@ -30,7 +30,7 @@ def stream_block_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The notices for firewalls: one when an address gets blocked and one when it is released."""
     notices = AppendTable(spark, work_folder(spark, "notices"), blocking.NOTICE_SCHEMA)
     writes = stream_table(spark, data_dir, "block_writes")
-    blocking.change_feed(writes, work_folder(spark, "checkpoint"), notices).catch_up()
+    blocking.change_feed(writes, work_folder(spark, "checkpoint"), notices).run_to_end()
     return notices.read()
 
 
@@ -38,14 +38,14 @@ def stream_enforce_block_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each partner has turned away per minute, with the message stream checked against the write stream."""
     counts = AppendTable(spark, work_folder(spark, "counts"), blocking.ENFORCEMENT_SCHEMA)
     messages, writes = stream_table(spark, data_dir, "messages"), stream_table(spark, data_dir, "block_writes")
-    blocking.enforcement(messages, writes, work_folder(spark, "checkpoint"), counts).run_to_end()
+    blocking.enforcement(messages, writes, work_folder(spark, "checkpoint"), counts).catch_up()
     return blocking.enforcement_totals(counts.read())
 
 
 def stream_live_click_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each address's click rate and category changes in the last ten minutes."""
-    rates = traffic.click_rate_table(spark, work_folder(spark, "rates"))
-    traffic.click_rates(stream_events(spark, data_dir), work_folder(spark, "checkpoint"), rates).catch_up()
+    rates = traffic.ClickRates(spark, work_folder(spark, "rates"))
+    rates.job(stream_events(spark, data_dir)).catch_up()
     return rates.read()
 
 

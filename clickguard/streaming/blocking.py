@@ -5,33 +5,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickguard.functions.clock import MINUTE, floor_time, plus_seconds
+from clickguard.functions.clock import HOUR, LONG_AGO, MICROS, MINUTE, at_micros, floor_time, micros_of, plus_seconds
 from clickguard.jobs.blocking import with_verdict
 from clickguard.operators.activity import sums
 from clickguard.operators.decode import CLICK
-from clickguard.operators.spans import to_spans
-from clickguard.settings import LATENESS_SECONDS
-from clickguard.storage.block_list import TTL_SECONDS, WRITE_COLUMNS
-from clickguard.storage.tables import Sink
+from clickguard.storage.block_list import TTL_SECONDS
+from clickguard.storage.tables import RollingTable, Sink
 from clickguard.streaming.job import Step, StreamJob
-from clickguard.streaming.state import newest, newest_of_each, track_sessions
+from clickguard.streaming.sessions import Sessions, session_job
 
 NOTICE_SCHEMA = "ip string, notice_at timestamp, notice string"
 ENFORCEMENT_SCHEMA = "partner string, minute_start timestamp, admitted bigint, blocked bigint, blocked_clicks bigint"
 
 
 def change_feed(writes: DataFrame, checkpoint: str, notices: Sink, ttl_seconds: int = TTL_SECONDS) -> StreamJob:
-    """One notice when an address gets blocked and one when its TTL runs out; ``date_create`` is the clock."""
+    """One notice when an address gets blocked and one when its TTL has run out; ``date_create`` is the clock.
+
+    A write at the very moment of expiry renews the block. So a release waits until the clock has passed that moment,
+    or has reached it when the input ends.
+    """
     expiry = plus_seconds("span_end", ttl_seconds)
 
-    def notify(batch: DataFrame, step: Step) -> None:
-        spans = to_spans(batch, ["ip"], "date_create", ttl_seconds)
-        periods = track_sessions(step, spans, ["ip"], ttl_seconds, closed=expiry <= newest(batch, "date_create"))
-        blocks = periods.where("opened").select("ip", "span_start", F.lit("block"))
-        releases = periods.where("closed").select("ip", expiry, F.lit("release"))
-        notices.append(blocks.union(releases).toDF("ip", "notice_at", "notice"), step.load)
+    def notify(periods: DataFrame, step: Step) -> None:
+        over = expiry <= at_micros(*micros_of(periods, F.max("span_end"))) if step.final else F.col("closed")
+        moments = {"block": F.when(F.col("opened"), F.col("span_start")), "release": F.when(over, expiry)}
+        due = periods.withColumns(moments).unpivot("ip", list(moments), "notice", "notice_at")
+        notices.append(due.dropna(), step.load)
 
-    return StreamJob(writes.select("ip", "date_create"), checkpoint, notify)
+    changes = Sessions(ttl_seconds, lambda period: period.opened or period.closed)
+    return session_job(changes, writes.select("ip", "date_create"), "date_create", checkpoint, notify)
 
 
 def enforcement(
@@ -40,44 +42,54 @@ def enforcement(
     checkpoint: str,
     counts: Sink,
     ttl_seconds: int = TTL_SECONDS,
-    lateness_seconds: int = LATENESS_SECONDS,
-    max_wait_seconds: int | None = None,
+    max_lag_seconds: int = HOUR,
 ) -> StreamJob:
     """Count admitted and blocked messages per partner and minute; ``enforcement_totals`` adds the steps up.
 
-    Spark's stream-stream join would pair each message of a hot address with each of its writes. Here each
-    message is looked up once. A message waits until the writes have passed its arrival by the lateness
-    limit, so either stream may run ahead; ``max_wait_seconds`` ends the wait when no writes come.
-    A write is forgotten once it has expired for all waiting and future messages.
+    A message is counted at once, by the writes that are known. If a write comes later that covers it, a further
+    row moves it from admitted to blocked. The writes may thus run ahead by any time, and lag by a whole batch of
+    messages and ``max_lag_seconds`` more. Older messages are forgotten, and with them the writes that have expired.
+
+    Spark's stream-stream join would pair each message of a hot address with each of its writes. Here it is looked up.
     """
-    message_columns = ("msg_id", "partner", "ip", "action_type", "arrived_at")
-    arrival, blocked = F.col("arrived_at"), F.col("blocked")
+    messages = messages.select("msg_id", "partner", "ip", "action_type", "arrived_at")
+    writes = writes.select("ip", "date_create")
+    recent = RollingTable(messages.sparkSession, f"{checkpoint}/messages", messages.schema.toDDL())
+    written = RollingTable(messages.sparkSession, f"{checkpoint}/writes", writes.schema.toDDL())
+    arrival, created, blocked = F.col("arrived_at"), F.col("date_create"), F.col("blocked")
+    lag = max_lag_seconds * MICROS
 
     def judge(batch: DataFrame, step: Step) -> None:
-        rows = step.with_carried("waiting", batch)
-        last_message, last_write = newest_of_each(rows, "arrived_at", "date_create")
-        known_until = plus_seconds(last_write, -lateness_seconds)
-        if max_wait_seconds is not None:
-            known_until = F.greatest(known_until, plus_seconds(last_message, -max_wait_seconds))
-        settled = arrival.isNotNull() if step.final else arrival < known_until
-        needed_from = F.least(known_until, plus_seconds(last_message, -lateness_seconds))
-        spent = last_message.isNotNull() & (plus_seconds("date_create", ttl_seconds) <= needed_from)
-        step.carry("waiting", rows.where(~F.coalesce(settled | spent, F.lit(False))))
-
-        in_force = rows.where(F.col("date_create").isNotNull())
-        per_minute = (
-            with_verdict(rows.where(settled).select(*message_columns), in_force, ttl_seconds)
-            .groupBy("partner", floor_time(arrival, MINUTE).alias("minute_start"))
-            .agg(
-                F.count_if(~blocked).alias("admitted"),
-                F.count_if(blocked).alias("blocked"),
-                F.count_if(blocked & (F.col("action_type") == CLICK)).alias("blocked_clicks"),
-            )
+        arrivals, write_times = recent.newest("arrived_at", step.load), written.newest("date_create", step.load)
+        horizon = max([LONG_AGO, *list(arrivals.values())[:-1]]) - lag
+        in_force = [load for load, newest in write_times.items() if newest + ttl_seconds * MICROS > horizon]
+        last_message, first_write, last_write = micros_of(batch, F.max(arrival), F.min(created), F.max(created))
+
+        new_messages = batch.where(arrival.isNotNull()).select(*messages.columns)
+        settled_until = min(last_message, max([last_write, *write_times.values()])) - lag
+        recent.append(new_messages.where(arrival >= at_micros(settled_until)), step.load)
+        old_writes = written.read_loads(in_force)
+        new_writes = written.append(batch.where(created.isNotNull()), step.load)
+        judged = with_verdict(new_messages, old_writes.union(new_writes), ttl_seconds)
+        changes = judged.withColumn("admitted", (~blocked).cast("int"))
+
+        since = max(horizon, first_write)
+        if first_write > LONG_AGO and (doubtful := [load for load, newest in arrivals.items() if newest >= since]):
+            counted = recent.read_loads(doubtful).where(arrival >= at_micros(since))
+            covered = with_verdict(counted, new_writes, ttl_seconds).where(blocked).drop("blocked")
+            missed = with_verdict(covered, old_writes, ttl_seconds).where(~blocked)
+            changes = changes.unionByName(missed.withColumns({"blocked": F.lit(True), "admitted": F.lit(-1)}))
+
+        per_minute = changes.groupBy("partner", floor_time(arrival, MINUTE).alias("minute_start")).agg(
+            *sums("admitted"),
+            F.count_if(blocked).alias("blocked"),
+            F.count_if(blocked & (F.col("action_type") == CLICK)).alias("blocked_clicks"),
         )
         counts.append(per_minute, step.load)
+        recent.keep_only([step.load, *(load for load, newest in arrivals.items() if newest >= horizon)])
+        written.keep_only([step.load, *in_force])
 
-    both = messages.select(*message_columns).unionByName(writes.select(*WRITE_COLUMNS), allowMissingColumns=True)
-    return StreamJob(both, checkpoint, judge)
+    return StreamJob(messages.unionByName(writes, allowMissingColumns=True), checkpoint, judge)
 
 
 def enforcement_totals(counts: DataFrame) -> DataFrame:

@@ -1,83 +1,49 @@
-"""A stream, its checkpoint and what to do with each micro-batch.
-
-Jobs keep their state in Spark's state store wherever a built-in operator has the needed meaning. Where
-none has, they carry a DataFrame from step to step inside the checkpoint. Unlike a Python state function,
-that keeps map-side aggregation and lets a hot address be split, because each step is an ordinary plan.
-"""
+"""A stream, its checkpoint and what to do with each micro-batch."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from contextlib import ExitStack
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from clickguard.storage.folders import Folders
 from clickguard.storage.tables import Load, no_rows
-from clickguard.storage.workspace import scratch_space
+from clickguard.storage.workspace import cached, scratch_space
 
 
 @dataclass(frozen=True)
 class Step:
     """One micro-batch, or, if ``final``, the end of the input. A replayed step has the same ``load``."""
 
-    job: StreamJob
     load: Load
     final: bool = False
 
-    @property
-    def _folder(self) -> str:
-        return f"step-{self.load.number:012d}"
-
-    def _read(self, folders: Folders, folder: str) -> DataFrame:
-        schema = StructType.fromJson(folders.note(folder))
-        return self.job.stream.sparkSession.read.schema(schema).parquet(folders.path_of(folder))
-
-    def _previous(self, folders: Folders) -> str | None:
-        return max((folder for folder in folders.names() if folder < self._folder), default=None)
-
-    def carried(self, name: str) -> DataFrame | None:
-        """What the previous step handed on under ``name``; None in the first step."""
-        folders = self.job.state(name)
-        previous = self._previous(folders)
-        return self._read(folders, previous) if previous else None
-
-    def with_carried(self, name: str, rows: DataFrame) -> DataFrame:
-        """``rows`` together with the rows that were handed on under ``name``."""
-        carried = self.carried(name)
-        return rows if carried is None else rows.unionByName(carried)
 
-    def carry(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store ``rows`` for the next step, unless an earlier attempt did, and return the stored rows."""
-        folders = self.job.state(name)
-        folders.publish(self._folder, rows, note=rows.schema.jsonValue())
-        # A replay of this step needs the previous state, but nothing older.
-        folders.retire_before(self._previous(folders) or "")
-        return self._read(folders, self._folder)
-
-
-@dataclass
+@dataclass(frozen=True)
 class StreamJob:
-    """Feeds ``stream`` to ``on_step``. The same ``checkpoint`` resumes where the last run stopped."""
+    """Feeds ``stream`` to ``on_step``. The same ``checkpoint`` resumes where the last run stopped.
+
+    A stream that keeps state in Spark's state store names its ``output_mode``. ``from_state`` turns the rows of that
+    store into the batch of the final step, which is empty without it.
+    """
 
     stream: DataFrame
     checkpoint: str
     on_step: Callable[[DataFrame, Step], object]
-    output_mode: str = "append"
-    _states: dict[str, Folders] = field(default_factory=dict, init=False, repr=False)
+    output_mode: str | None = None
+    from_state: Callable[[DataFrame], DataFrame] | None = None
 
-    def state(self, name: str) -> Folders:
-        """The folder of the rows that steps hand on under ``name``."""
-        if name not in self._states:
-            self._states[name] = Folders(self.stream.sparkSession, f"{self.checkpoint}/carried/{name}")
-        return self._states[name]
+    @property
+    def location(self) -> str:
+        """The part of the checkpoint that Spark manages and cleans."""
+        return f"{self.checkpoint}/stream"
 
-    def _last_batch(self, log: str) -> int:
-        """The newest batch in the checkpoint's log of ``offsets`` (begun) or ``commits`` (done); else -1."""
-        return max(map(int, Folders(self.stream.sparkSession, f"{self.checkpoint}/stream/{log}").names()), default=-1)
+    def state(self) -> DataFrame:
+        """The rows of Spark's state store after the last batch."""
+        return self.stream.sparkSession.read.format("statestore").load(self.location)
 
     def _take(self, batch: DataFrame, step: Step) -> None:
         with scratch_space():
@@ -85,40 +51,51 @@ class StreamJob:
 
     def start(self, every_seconds: int | None = None) -> StreamingQuery:
         """Run a batch ``every_seconds`` until stopped; without it, stop after the input that is there now."""
-        begun_before = self._last_batch("offsets")
+        may_replay_state = bool(self.output_mode) and Folders(self.stream.sparkSession, self.location).has("")
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
-            if batch_id <= begun_before:
-                # The sinks may skip a replayed batch, but Spark's state store has to see it pass.
-                batch.write.save(format="noop", mode="overwrite")
+            nonlocal may_replay_state
             # The query id is as old as the checkpoint, so a fresh start is never mistaken for a replay.
-            writer = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            # Batches take the even numbers, which leaves room for a final step after each.
-            self._take(batch, Step(self, Load(writer, 2 * batch_id)))
+            step = Step(Load(batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), batch_id))
+            with ExitStack() as held:
+                if may_replay_state:
+                    # The sinks skip a replayed batch, but the state store has to see it pass.
+                    held.enter_context(cached(batch)).count()
+                    may_replay_state = False
+                self._take(batch, step)
 
         trigger = {"processingTime": f"{every_seconds} seconds"} if every_seconds else {"availableNow": True}
-        output = self.stream.writeStream.outputMode(self.output_mode).trigger(**trigger).foreachBatch(on_batch)
-        return output.option("checkpointLocation", f"{self.checkpoint}/stream").start()
+        output = self.stream.writeStream.outputMode(self.output_mode or "append").trigger(**trigger)
+        return output.foreachBatch(on_batch).option("checkpointLocation", self.location).start()
 
     def catch_up(self) -> StreamingQuery:
         """Process the input that is there now. Whatever is still open waits for the next run."""
         return catch_up_together(self)[0]
 
     def run_to_end(self) -> None:
-        """Process the input that is there now, then emit and release what the carried state still holds."""
+        """Process the input that is there now as the last that will ever come, and emit whatever is still open."""
+        ran_before = Folders(self.stream.sparkSession, self.location).has("")
         query = self.catch_up()
-        if (done := self._last_batch("commits")) >= 0:
-            end = Step(self, Load(str(query.id), 2 * done + 1), final=True)
-            self._take(no_rows(self.stream.sparkSession, self.stream.schema), end)
+        if self.from_state and (ran_before or any(progress.stateOperators for progress in query.recentProgress)):
+            rest = self.from_state(self.state())
+        else:
+            rest = no_rows(self.stream.sparkSession, self.stream.schema)
+        self._take(rest, Step(Load(f"{query.id}-end"), final=True))
+
 
+def catch_up_together(*jobs: StreamJob, every_seconds: int | None = None) -> list[StreamingQuery]:
+    """Let several jobs process their available input side by side. If one fails, all are stopped.
 
-def catch_up_together(*jobs: StreamJob) -> list[StreamingQuery]:
-    """Let several jobs process their available input side by side. If one fails, all are stopped."""
+    With ``every_seconds`` they run on that trigger, as services do, and are stopped when they are idle.
+    """
     with ExitStack() as running:
         queries = []
         for job in jobs:
-            queries.append(job.start())
+            queries.append(job.start(every_seconds))
             running.callback(queries[-1].stop)
         for query in queries:
-            query.awaitTermination()
+            if every_seconds:
+                query.processAllAvailable()
+            else:
+                query.awaitTermination()
     return queries

@@ -6,31 +6,22 @@ old one has timed out. A state is thus a session of arrivals, keyed by address a
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+from operator import attrgetter
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickguard.functions.clock import plus_seconds, slot_end
-from clickguard.operators.activity import (
-    CELL_KEY,
-    PANE_KEY,
-    WINDOW_KEY,
-    counted,
-    fan_out,
-    merged,
-    split_by_category,
-    sums,
-    with_category_count,
-    with_pane,
-)
-from clickguard.operators.decode import decode_events
-from clickguard.operators.replay import running_totals
-from clickguard.operators.spans import to_spans, with_session
+from clickguard.functions.rules import Rules
+from clickguard.operators.decode import action_counts, check_records
 from clickguard.settings import MINUTE_TRIGGER_SECONDS, MinuteDetection
 from clickguard.storage.block_list import BlockStore
 from clickguard.storage.tables import Sink
+from clickguard.storage.workspace import cached
 from clickguard.streaming.findings import Findings
 from clickguard.streaming.job import Step, StreamJob
-from clickguard.streaming.state import newest, open_sessions, track_sessions, whole_slots
+from clickguard.streaming.sessions import Session, Sessions, session_job
 
 _COUNTS = "clicks bigint, views bigint, n_categories bigint"
 EVICTED_SCHEMA = f"ip string, window_start timestamp, opened_at timestamp, evicted_at timestamp, {_COUNTS}"
@@ -38,20 +29,23 @@ UPDATE_SCHEMA = f"ip string, window_start timestamp, batch_time timestamp, {_COU
 WRITE_LOG_SCHEMA = "ip string, date_create timestamp, cause string, states bigint, expires_at timestamp"
 
 
-def _advance(step: Step, panes: DataFrame, time: str, now: Column, detection: MinuteDetection) -> DataFrame:
-    """Add rows to their states at ``time`` and close the states that are idle at ``now``."""
-    idle = detection.idle_seconds
-    spans = to_spans(panes, PANE_KEY, time, idle, *counted())
-    timed_out = F.lit(step.final) | (plus_seconds("span_end", idle) < now)
-    states = track_sessions(step, fan_out(spans, detection.grid), WINDOW_KEY, idle, *merged(), closed=timed_out)
-    timed = states.withColumn("evicted_at", plus_seconds("span_end", idle))
-    return with_category_count(timed.withColumnsRenamed({"span_start": "opened_at", "span_end": "last_arrival"}))
+def _arrivals(checked: DataFrame, detection: MinuteDetection) -> DataFrame:
+    """Checked records with their pane and counts. A rejected one has no address, so it only moves the clock."""
+    usable = F.col("reason").isNull()
+    pane = detection.grid.pane(F.timestamp_seconds(F.when(usable, F.col("unix_time"))))
+    return checked.withColumns({"ip": F.when(usable, F.col("ip")), **pane, **action_counts(F.col("action_type"))})
+
+
+def _is_flagged(rules: Rules, also_when_closed: bool = False) -> Callable[[Session], bool]:
+    def is_flagged(state: Session) -> bool:
+        return (state.touched or also_when_closed) and rules.is_bot(state.clicks, state.views, len(state.categories))
+
+    return is_flagged
 
 
-def _states(records: DataFrame, step: Step, detection: MinuteDetection) -> DataFrame:
-    """The states after a batch of topic records. Unusable records move the clock too."""
-    panes = with_pane(decode_events(records), detection.grid)
-    return _advance(step, panes, "arrived_at", newest(records, "arrived_at"), detection)
+def _as_states(sessions: DataFrame, detection: MinuteDetection) -> DataFrame:
+    timed = sessions.withColumn("evicted_at", plus_seconds("span_end", detection.idle_seconds))
+    return timed.withColumnsRenamed({"span_start": "opened_at", "span_end": "last_arrival"})
 
 
 def _writes(flagged: DataFrame, detection: MinuteDetection) -> DataFrame:
@@ -66,6 +60,35 @@ def _writes(flagged: DataFrame, detection: MinuteDetection) -> DataFrame:
     return writes.withColumn("source_stream", F.lit(detection.SOURCE))
 
 
+def judge_minutes(
+    checked: DataFrame,
+    checkpoint: str,
+    block_list: BlockStore | None,
+    detection: MinuteDetection = MinuteDetection(),
+    findings: Findings | None = None,
+    write_log: Sink | None = None,
+) -> StreamJob:
+    """``minute_detector`` for the result of ``check_records``."""
+
+    def register(sessions: DataFrame, step: Step) -> None:
+        with cached(_as_states(sessions, detection).where(detection.rules.broken)) as flagged:
+            if not flagged.count():
+                return
+            writes = _writes(flagged, detection)
+            if block_list:
+                block_list.register(writes, step.load, detection.ttl_seconds)
+            if findings:
+                findings.record(flagged.where("touched"), step.load)
+            if write_log:
+                logged = writes.groupBy("ip", "date_create", "cause").agg(F.count("*").alias("states"))
+                expiry = plus_seconds("date_create", detection.ttl_seconds)
+                write_log.append(logged.withColumn("expires_at", expiry), step.load)
+
+    of_interest = _is_flagged(detection.rules, detection.rewrite_on_timeout)
+    states = Sessions(detection.idle_seconds, of_interest, detection.grid.slide)
+    return session_job(states, _arrivals(checked, detection), "arrived_at", checkpoint, register)
+
+
 def minute_detector(
     records: DataFrame,
     checkpoint: str,
@@ -75,20 +98,13 @@ def minute_detector(
     write_log: Sink | None = None,
 ) -> StreamJob:
     """Merge each batch into the running states, judge those that it touched and register their bots."""
+    return judge_minutes(check_records(records), checkpoint, block_list, detection, findings, write_log)
 
-    def register(batch: DataFrame, step: Step) -> None:
-        flagged = _states(batch, step, detection).where(detection.rules.broken)
-        writes = _writes(flagged, detection)
-        if block_list:
-            block_list.register(writes, step.load, detection.ttl_seconds)
-        if findings:
-            findings.record(flagged.where("touched"), step.load)
-        if write_log:
-            logged = writes.groupBy("ip", "date_create", "cause").agg(F.count("*").alias("states"))
-            expiry = plus_seconds("date_create", detection.ttl_seconds)
-            write_log.append(logged.withColumn("expires_at", expiry), step.load)
 
-    return StreamJob(records.select("arrived_at", "value"), checkpoint, register)
+def logged_writes(write_log: DataFrame) -> DataFrame:
+    """One row per address, time and cause from a write log, to which states may have added in different batches."""
+    totals = write_log.groupBy("ip", "date_create", "cause", "expires_at").agg(F.sum("states").alias("states"))
+    return totals.select(*write_log.columns)
 
 
 def evicted_states(
@@ -96,17 +112,11 @@ def evicted_states(
 ) -> StreamJob:
     """Append the last totals of every state, flagged or not, when it is released."""
 
-    def emit(batch: DataFrame, step: Step) -> None:
-        output.append(_states(batch, step, detection).where("closed"), step.load)
+    def emit(sessions: DataFrame, step: Step) -> None:
+        output.append(_as_states(sessions, detection), step.load)
 
-    return StreamJob(records.select("arrived_at", "value"), checkpoint, emit)
-
-
-def _as_cells(states: DataFrame) -> DataFrame:
-    """Open states as the input rows that would rebuild them: one window each, at its last ``batch_time``."""
-    start = F.unix_seconds("window_start")
-    placed = {"first_start": start, "last_start": start, "batch_time": F.col("span_end"), "fresh": F.lit(False)}
-    return split_by_category(states).withColumns(placed)
+    states = Sessions(detection.idle_seconds, attrgetter("closed"), detection.grid.slide)
+    return session_job(states, _arrivals(check_records(records), detection), "arrived_at", checkpoint, emit)
 
 
 def running_updates(
@@ -118,22 +128,13 @@ def running_updates(
 ) -> StreamJob:
     """Append the running totals of each flagged state for every ``interval_seconds`` slot that touches it.
 
-    One step judges all slots that its batch spans, so the output is the same live and on a backlog.
+    A slot is judged once a later one has begun, so the output is the same live and on a backlog.
     """
 
-    def emit(batch: DataFrame, step: Step) -> None:
-        slot = slot_end("arrived_at", interval_seconds).alias("batch_time")
-        slots = with_pane(decode_events(batch), detection.grid).groupBy(*CELL_KEY, slot)
-        fresh = whole_slots(step, slots.agg(*sums("clicks", "views")))
-        _advance(step, fresh, "batch_time", newest(fresh, "batch_time"), detection)
-
-        cells = fresh.withColumn("fresh", F.lit(True))
-        if (waiting := open_sessions(step)) is not None:
-            cells = cells.unionByName(_as_cells(waiting).select(*cells.columns))
-        instant = dict.fromkeys(("span_start", "span_end"), F.col("batch_time"))
-        touches = fan_out(cells, detection.grid, block_lengths=1).withColumns(instant)
-        states = with_session(touches, WINDOW_KEY, detection.idle_seconds)
-        totals = running_totals(states, [*WINDOW_KEY, "session"], "batch_time", latest=["fresh"])
-        output.append(totals.where(F.col("fresh") & detection.rules.broken), step.load)
-
-    return StreamJob(records.select("arrived_at", "value"), checkpoint, emit)
+    def emit(sessions: DataFrame, step: Step) -> None:
+        updates = sessions.where(F.col("touched") & detection.rules.broken)
+        output.append(updates.withColumnRenamed("span_end", "batch_time"), step.load)
+
+    states = Sessions(detection.idle_seconds, _is_flagged(detection.rules), detection.grid.slide, stepwise=True)
+    slot = slot_end("arrived_at", interval_seconds)
+    return session_job(states, _arrivals(check_records(records), detection), slot, checkpoint, emit)

@@ -14,12 +14,15 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 from clickguard.functions.clock import MICROS, MINUTE
 from clickguard.jobs.lateness import LATENCY_TARGET_SECONDS
 from clickguard.jobs.traffic import TARGET_EVENTS_PER_MINUTE
+from clickguard.operators.decode import REASONS
+from clickguard.streaming.rejects import ALERT_ONE_IN, reject_counts
 
 _PROBE = "arrivals"
 
 HEALTH_SCHEMA = (
     "batch_id bigint, records bigint, batch_seconds double, events_per_minute double, delay_seconds double, "
-    "meets_rate boolean, meets_latency boolean"
+    "meets_rate boolean, meets_latency boolean, missing_field bigint, malformed bigint, unrecognized_action bigint, "
+    "bad_time bigint, future_time bigint, alert boolean"
 )
 
 
@@ -27,6 +30,7 @@ class BatchHealth(NamedTuple):
     """One micro-batch. The delay is that of its oldest record, up to the moment its bots were registered.
 
     The rate is the pace at which the batch was worked off, so a small batch understates what the detector can do.
+    The rejected records are counted by reason, with an ``alert`` if they are too many.
     """
 
     batch_id: int
@@ -36,11 +40,17 @@ class BatchHealth(NamedTuple):
     delay_seconds: float
     meets_rate: bool
     meets_latency: bool
+    missing_field: int
+    malformed: int
+    unrecognized_action: int
+    bad_time: int
+    future_time: int
+    alert: bool
 
 
-def with_probe(records: DataFrame) -> DataFrame:
-    """Let every batch report its size and its oldest arrival, at no extra pass."""
-    return records.observe(_PROBE, F.count("*").alias("records"), F.unix_micros(F.min("arrived_at")).alias("oldest"))
+def with_probe(checked: DataFrame) -> DataFrame:
+    """Let every batch of checked records report its size, its rejects and its oldest arrival, at no extra pass."""
+    return checked.observe(_PROBE, *reject_counts(), F.unix_micros(F.min("arrived_at")).alias("oldest"))
 
 
 def assess(progress: StreamingQueryProgress, since: datetime) -> BatchHealth | None:
@@ -53,7 +63,9 @@ def assess(progress: StreamingQueryProgress, since: datetime) -> BatchHealth | N
     delay = finished - max(probe["oldest"] / MICROS, since.timestamp())
     rate = probe["records"] / seconds * MINUTE
     verdicts = rate >= TARGET_EVENTS_PER_MINUTE, delay <= LATENCY_TARGET_SECONDS
-    return BatchHealth(progress.batchId, probe["records"], seconds, rate, delay, *verdicts)
+    rejected = [probe[reason] for reason in REASONS]
+    alert = ALERT_ONE_IN * sum(rejected) > probe["records"]
+    return BatchHealth(progress.batchId, probe["records"], seconds, rate, delay, *verdicts, *rejected, alert)
 
 
 def watch(query: StreamingQuery, poll_seconds: int = 5) -> Iterator[BatchHealth]:

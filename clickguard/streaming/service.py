@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import logging
 from collections.abc import Iterable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import reduce
 from itertools import batched
 
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from clickguard.operators.decode import check_arrivals, to_events
 from clickguard.settings import Detection, MinuteDetection, Properties, WindowDetection
 from clickguard.sources.topic import FolderTopic, KafkaTopic
 from clickguard.storage.block_list import BlockList, BlockStore, CassandraBlockList
@@ -21,9 +22,10 @@ from clickguard.storage.tables import no_rows
 from clickguard.storage.workspace import cached, shared_path
 from clickguard.streaming.findings import Findings
 from clickguard.streaming.job import Step, StreamJob, catch_up_together
-from clickguard.streaming.minute_detector import minute_detector
+from clickguard.streaming.minute_detector import judge_minutes, minute_detector
 from clickguard.streaming.monitor import with_probe
-from clickguard.streaming.window_detector import window_detector
+from clickguard.streaming.rejects import Rejects
+from clickguard.streaming.window_detector import judge_windows, window_detector
 
 log = logging.getLogger(__name__)
 
@@ -42,17 +44,16 @@ def detector(
     return build(records, checkpoint, block_list, detection, findings)
 
 
-def on_wall_clock(records: DataFrame, heartbeat: bool = False) -> DataFrame:
-    """Stamp records with the time of their batch, so that blocks and idle times run from now.
+def on_wall_clock(checked: DataFrame, heartbeat: bool = False) -> DataFrame:
+    """Stamp checked records with the time of their batch, so that blocks and idle times run from now.
 
     Spark keeps that time in the checkpoint, so a replay sees the same. With ``heartbeat``, an empty record
     per second keeps the clock moving while the topic is silent.
     """
-    values = records.select("value")
     if heartbeat:
-        ticks = records.sparkSession.readStream.format("rate").options(rowsPerSecond=1, numPartitions=1).load()
-        values = values.union(ticks.select(F.lit(None).cast("binary")))
-    return values.withColumn("arrived_at", F.current_timestamp())
+        ticks = checked.sparkSession.readStream.format("rate").options(rowsPerSecond=1, numPartitions=1).load()
+        checked = checked.unionByName(ticks.select(F.lit("missing_field").alias("reason")), allowMissingColumns=True)
+    return checked.withColumn("arrived_at", F.current_timestamp())
 
 
 def configured_topic(properties: Properties, kind: type[Detection]) -> KafkaTopic | FolderTopic:
@@ -106,17 +107,46 @@ class Deployment:
         return job.start(None if once else self.trigger_seconds)
 
 
-def live_detector(records: DataFrame, checkpoint: str, block_list: BlockStore, detection: Detection) -> StreamJob:
-    """A detector on the wall clock, with the probe that the monitor reads."""
-    heartbeat = isinstance(detection, MinuteDetection) and detection.rewrite_on_timeout
-    job = detector(on_wall_clock(with_probe(records), heartbeat), checkpoint, block_list, detection)
+def guarded_detector(
+    records: DataFrame,
+    checkpoint: str,
+    block_list: BlockStore,
+    detection: Detection,
+    rejects: Rejects,
+    wall_clock: bool = False,
+) -> StreamJob:
+    """A detector that accounts for every record: it either judges it or hands it to ``rejects``.
 
-    def fetch_once(batch: DataFrame, step: Step) -> None:
-        # A second pass over the batch would ask the broker again and make the probe count twice.
+    Events from far ahead of their arrival are rejected too, so a wrong clock can't make all other events late.
+    Each batch also has the probe that the monitor reads.
+    """
+    by_window = isinstance(detection, WindowDetection)
+    checked = check_arrivals(records, detection.time_unit) if by_window else check_arrivals(records)
+    timed = on_wall_clock(checked, heartbeat=not by_window and detection.rewrite_on_timeout) if wall_clock else checked
+    if by_window:
+        events = to_events(timed.where(F.isnull("reason")), detection.time_unit)
+        job = judge_windows(events, checkpoint, block_list, detection)
+    else:
+        job = judge_minutes(timed, checkpoint, block_list, detection)
+
+    # One stream carries both the verdicts and the records, so that one checkpoint covers both. Of an accepted record
+    # only its arrival is needed.
+    rejected = F.when(F.isnotnull("reason"), F.struct(*records.drop("arrived_at").columns, "reason"))
+    ledger = with_probe(checked).select("arrived_at", rejected.alias("rejected"))
+    both = job.stream.select(F.struct("*").alias("verdict")).unionByName(ledger, allowMissingColumns=True)
+
+    def judge_and_account(batch: DataFrame, step: Step) -> None:
         with cached(batch):
-            job.on_step(batch, step)
+            job.on_step(batch.where(F.isnotnull("verdict")).select("verdict.*"), step)
+            rejects.add(batch.where(F.isnull("verdict")).select("arrived_at", "rejected.*"), step.load)
+
+    return StreamJob(both, checkpoint, judge_and_account, job.output_mode)
 
-    return replace(job, on_step=fetch_once)
+
+def live_detector(records: DataFrame, checkpoint: str, block_list: BlockStore, detection: Detection) -> StreamJob:
+    """A ``guarded_detector`` on the wall clock that keeps its ``Rejects`` in the checkpoint's folder ``rejects``."""
+    rejects = Rejects(records.sparkSession, f"{checkpoint}/rejects")
+    return guarded_detector(records, checkpoint, block_list, detection, rejects, wall_clock=True)
 
 
 def run_profiles(records: DataFrame, profiles: Iterable[tuple[str, Detection]], path: str) -> DataFrame:

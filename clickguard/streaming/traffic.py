@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 import math
+from operator import attrgetter
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from clickguard.functions.clock import MINUTE, plus_seconds, seconds_between
+from clickguard.functions.clock import HOUR, LONG_AGO, MICROS, MINUTE, at_micros, floor_time, micros_of, seconds_between
 from clickguard.functions.rules import Rules
 from clickguard.jobs.traffic import VISIT_GAP_SECONDS, successive_events
-from clickguard.operators.activity import counted, merged, with_category_count
-from clickguard.operators.spans import to_spans
+from clickguard.operators.activity import counted, with_category_count
+from clickguard.operators.spans import merge_spans, to_spans
 from clickguard.settings import LATENESS_SECONDS
-from clickguard.storage.tables import KeyedTable, Sink
+from clickguard.storage.tables import KeyedTable, Load, RollingTable, Sink
 from clickguard.streaming.job import Step, StreamJob
-from clickguard.streaming.state import newest, track_sessions
+from clickguard.streaming.sessions import Sessions, session_job
 
 VISIT_SCHEMA = (
     "ip string, session_start timestamp, session_end timestamp, "
@@ -23,27 +25,47 @@ VISIT_SCHEMA = (
 )
 
 
-def click_rate_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The table that ``click_rates`` keeps current."""
-    schema = "ip string, clicks bigint, views bigint, n_categories bigint, transitions bigint, clicks_per_minute double"
-    return KeyedTable(spark, path, schema, ["ip"])
+class ClickRates:
+    """A queryable table of every address's clicks and category changes in the minutes before the newest event.
 
+    Every rate changes as time moves on. So a batch only adds its own events, and rates are worked out when read.
+    """
+
+    _SCHEMA = "msg_id bigint, ip string, event_time timestamp, category_id int, clicks bigint, views bigint"
+
+    def __init__(self, spark: SparkSession, path: str, period_minutes: int = 10) -> None:
+        self._checkpoint = f"{path}/checkpoint"
+        self._period_minutes = period_minutes
+        self._period = period_minutes * MINUTE * MICROS
+        self._events = RollingTable(spark, f"{path}/events", self._SCHEMA)
 
-def click_rates(events: DataFrame, checkpoint: str, table: KeyedTable, period_minutes: int = 10) -> StreamJob:
-    """After each batch, every address's clicks and category changes in the minutes before the newest event."""
+    def _last(self, micros: int) -> tuple[int, list[Load]]:
+        """When the stretch of that length before the newest event began, and the loads that reach into it."""
+        newest = self._events.newest("event_time")
+        since = max(newest.values(), default=LONG_AGO) - micros
+        return since, [load for load in newest if newest[load] > since]
 
-    def refresh(batch: DataFrame, step: Step) -> None:
-        known = step.with_carried("period", batch)
-        since = plus_seconds(newest(known, "event_time"), -period_minutes * MINUTE)
-        period = step.carry("period", known.where(F.col("event_time") > since))
+    def job(self, events: DataFrame) -> StreamJob:
+        """The stream that adds new events and forgets old ones."""
+
+        def add(batch: DataFrame, step: Step) -> None:
+            (newest,) = micros_of(batch, F.max("event_time"))
+            self._events.append(batch.where(F.col("event_time") > at_micros(newest - self._period)), step.load)
+            # The second period is for readers that are still at work.
+            self._events.keep_only(self._last(2 * self._period)[1])
+
+        return StreamJob(events.to(StructType.fromDDL(self._SCHEMA)), self._checkpoint, add)
+
+    def read(self) -> DataFrame:
+        """One row per address with an event in the period."""
+        since, loads = self._last(self._period)
+        period = self._events.read_loads(loads).where(F.col("event_time") > at_micros(since))
         changes = successive_events(period).groupBy("ip").agg(
             F.count_if(F.col("category_id") != F.col("previous_category_id")).alias("transitions")
         )
-        counts = with_category_count(period.groupBy("ip").agg(*counted()))
+        counts = with_category_count(period.groupBy("ip").agg(*counted())).drop("categories")
         rates = counts.join(changes, "ip", "left").fillna(0)
-        table.replace(rates.withColumn("clicks_per_minute", F.col("clicks") / period_minutes), step.load)
-
-    return StreamJob(events.select("msg_id", "ip", "event_time", "category_id", "clicks", "views"), checkpoint, refresh)
+        return rates.withColumn("clicks_per_minute", F.col("clicks") / self._period_minutes)
 
 
 def visits(
@@ -56,14 +78,13 @@ def visits(
 ) -> StreamJob:
     """Append each visit of an address, judged as a whole, once no event within the lateness limit can extend it."""
 
-    def emit(batch: DataFrame, step: Step) -> None:
-        spans = to_spans(batch, ["ip"], "event_time", gap_seconds, *counted())
-        over = plus_seconds("span_end", gap_seconds + lateness_seconds) < newest(batch, "event_time")
-        sessions = track_sessions(step, spans, ["ip"], gap_seconds, *merged(), closed=F.lit(step.final) | over)
-        ended = sessions.where("closed").withColumnsRenamed({"span_start": "session_start", "span_end": "session_end"})
-        output.append(with_category_count(ended).withColumn("flagged", rules.broken), step.load)
+    def emit(sessions: DataFrame, step: Step) -> None:
+        ended = sessions.withColumnsRenamed({"span_start": "session_start", "span_end": "session_end"})
+        output.append(ended.withColumn("flagged", rules.broken), step.load)
 
-    return StreamJob(events.select("ip", "event_time", "category_id", "clicks", "views"), checkpoint, emit)
+    sessions = Sessions(gap_seconds, attrgetter("closed"), lateness_seconds=lateness_seconds)
+    needed = events.select("ip", "event_time", "category_id", "clicks", "views")
+    return session_job(sessions, needed, "event_time", checkpoint, emit)
 
 
 def silence_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -72,17 +93,32 @@ def silence_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, schema, ["partner", "silent_from"])
 
 
+class _Activity(KeyedTable):
+    """Each partner's stretches of time without a pause above the limit: one row more than it had silences."""
+
+    def __init__(self, spark: SparkSession, path: str, limit_seconds: int) -> None:
+        super().__init__(spark, path, "partner string, span_start timestamp, span_end timestamp", ["partner"])
+        self._limit_seconds = limit_seconds
+
+    def _merge(self, versions: DataFrame) -> DataFrame:
+        return merge_spans(versions, self._keys, self._limit_seconds)
+
+    def add(self, messages: DataFrame, load: Load) -> None:
+        self.upsert(self._merge(to_spans(messages, self._keys, "arrived_at", self._limit_seconds)), load)
+
+
 def silences(messages: DataFrame, checkpoint: str, alerts: KeyedTable, limit_seconds: int = 10 * MINUTE) -> StreamJob:
     """Raise an alert when a partner sends nothing for over ``limit_seconds``, and complete it when it resumes."""
+    activity = _Activity(messages.sparkSession, f"{checkpoint}/activity", limit_seconds)
     resumed_at = F.lead("span_start").over(Window.partitionBy("partner").orderBy("span_start"))
 
     def alert(batch: DataFrame, step: Step) -> None:
-        spans = to_spans(batch, ["partner"], "arrived_at", limit_seconds)
-        activity = track_sessions(step, spans, ["partner"], limit_seconds, closed=resumed_at.isNotNull())
-        pauses = activity.select("partner", F.col("span_end").alias("silent_from"), resumed_at.alias("resumed_at"))
-        length = seconds_between("silent_from", F.coalesce("resumed_at", newest(activity, "span_end")))
+        activity.add(batch, step.load)
+        spans = activity.read()
+        pauses = spans.select("partner", F.col("span_end").alias("silent_from"), resumed_at.alias("resumed_at"))
+        length = seconds_between("silent_from", F.coalesce("resumed_at", spans.agg(F.max("span_end")).scalar()))
         measured = pauses.withColumn("silent_seconds", length)
-        alerts.upsert(measured.where(F.col("silent_seconds") > limit_seconds), step.load)
+        alerts.replace(measured.where(F.col("silent_seconds") > limit_seconds), step.load)
 
     return StreamJob(messages.select("partner", "arrived_at"), checkpoint, alert)
 
@@ -99,18 +135,14 @@ class HeavyHitters:
         schema = "hour_start timestamp, hour_events bigint, top array<struct<item: string, count: bigint>>"
         self._hours = KeyedTable(spark, f"{path}/hours", schema, ["hour_start"])
 
-    def job(self, events: DataFrame, lateness_seconds: int = LATENESS_SECONDS) -> StreamJob:
-        """The stream that keeps the sketches and stores the top of each hour that changes."""
+    def job(self, events: DataFrame) -> StreamJob:
+        """The stream that keeps the sketches and stores the top of each hour that changes. No event is too late."""
         # A sketch that tracks n items errs by at most 3.5 / n of the total: here under a quarter of the share.
         top = F.call_function(
             "approx_top_k", F.col("ip"), F.lit(math.ceil(2 / self._share)), F.lit(math.ceil(15 / self._share))
         )
-        hours = (
-            events.withWatermark("event_time", f"{lateness_seconds} seconds")
-            .groupBy(F.window("event_time", "1 hour"))
-            .agg(F.count("*").alias("hour_events"), top.alias("top"))
-            .withColumn("hour_start", F.col("window.start"))
-        )
+        hour = floor_time("event_time", HOUR).alias("hour_start")
+        hours = events.groupBy(hour).agg(F.count("*").alias("hour_events"), top.alias("top"))
         return StreamJob(hours, self._checkpoint, lambda batch, step: self._hours.upsert(batch, step.load), "update")
 
     def read(self) -> DataFrame:

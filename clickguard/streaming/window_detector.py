@@ -5,29 +5,31 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickguard.functions.clock import plus_seconds, slot_end
-from clickguard.functions.totals import total_where
-from clickguard.jobs.incremental import usable_partials
+from clickguard.functions.clock import LONG_AGO, MICROS, at_micros, plus_seconds, slot_end
+from clickguard.jobs.incremental import merge_partials
 from clickguard.jobs.lateness import first_kept_start, with_horizon
 from clickguard.operators.activity import (
     CELL_KEY,
+    PANE_KEY,
+    combine_panes,
     counted,
     greatest_values,
-    split_by_category,
+    merged,
     sums,
     with_category_count,
     with_pane,
 )
 from clickguard.operators.decode import decode_events
 from clickguard.operators.replay import flagged_moments
+from clickguard.operators.skew import look_up, look_up_stored
 from clickguard.settings import WINDOW_TRIGGER_SECONDS, WindowDetection
 from clickguard.storage.block_list import BlockStore, as_writes
-from clickguard.storage.tables import KeyedTable, Sink
+from clickguard.storage.tables import AppendTable, DailyTable, Load, RollingTable, Sink
 from clickguard.storage.workspace import cached
 from clickguard.streaming.findings import Findings
 from clickguard.streaming.job import Step, StreamJob
-from clickguard.streaming.state import newest, whole_slots
 
+_PANE_SCHEMA = "last_start bigint, first_start bigint, ip string, clicks bigint, views bigint, event_time timestamp"
 CLOSED_WINDOW_SCHEMA = (
     "ip string, window_start timestamp, window_end timestamp, clicks bigint, views bigint, n_categories bigint"
 )
@@ -57,15 +59,15 @@ def windowed_counts(events: DataFrame, detection: WindowDetection = WindowDetect
     return counts.withColumns(bounds).drop("window", "categories")
 
 
-def window_detector(
-    records: DataFrame,
+def judge_windows(
+    events: DataFrame,
     checkpoint: str,
     block_list: BlockStore | None,
     detection: WindowDetection = WindowDetection(),
     findings: Findings | None = None,
 ) -> StreamJob:
-    """Judge the windows that each batch changes and register their bots, dated by their last arrival."""
-    counts = windowed_counts(decode_events(records, detection.time_unit), detection)
+    """``window_detector`` for decoded events."""
+    counts = windowed_counts(events, detection)
 
     def register(flagged: DataFrame, step: Step) -> None:
         with cached(flagged):
@@ -78,63 +80,84 @@ def window_detector(
     return StreamJob(counts.where(detection.rules.broken), checkpoint, register, "update")
 
 
+def window_detector(
+    records: DataFrame,
+    checkpoint: str,
+    block_list: BlockStore | None,
+    detection: WindowDetection = WindowDetection(),
+    findings: Findings | None = None,
+) -> StreamJob:
+    """Judge the windows that each batch changes and register their bots, dated by their last arrival."""
+    return judge_windows(decode_events(records, detection.time_unit), checkpoint, block_list, detection, findings)
+
+
 def closed_windows(
     records: DataFrame, checkpoint: str, output: Sink, detection: WindowDetection = WindowDetection()
 ) -> StreamJob:
     """Append each flagged window once, when the lateness limit has made its verdict final."""
     flagged = windowed_counts(decode_events(records, detection.time_unit), detection).where(detection.rules.broken)
-    return StreamJob(flagged, checkpoint, lambda batch, step: output.append(batch, step.load))
+    return StreamJob(flagged, checkpoint, lambda batch, step: output.append(batch, step.load), "append")
 
 
 class Handover:
     """A window detector that starts from the counts of another one, so that bots split between them are caught."""
 
+    _KEYS = ("ip", "window_start", "window_end")
+
     def __init__(self, spark: SparkSession, path: str, detection: WindowDetection = WindowDetection()) -> None:
         self._checkpoint = f"{path}/checkpoint"
         self._detection = detection
+        self._saved = AppendTable(spark, f"{path}/saved", f"{CLOSED_WINDOW_SCHEMA}, categories array<int>")
+        self._panes = RollingTable(spark, f"{path}/panes", f"{_PANE_SCHEMA}, categories array<int>")
         schema = f"{CLOSED_WINDOW_SCHEMA}, needs_both boolean"
-        self._totals = KeyedTable(spark, f"{path}/totals", schema, ["ip", "window_start", "window_end"])
+        self._totals = DailyTable(spark, f"{path}/totals", schema, self._KEYS, time="window_start")
 
     def job(self, partials: DataFrame, events: DataFrame) -> StreamJob:
-        """Both inputs are streams into one aggregation, so the checkpoint sees to it that partials count once."""
-        rules = self._detection.rules
-        measures = ("ip", "category_id", "clicks", "views")
-        bounds = F.struct(F.col("window_start").alias("start"), F.col("window_end").alias("end"))
-        saved = split_by_category(usable_partials(partials)).select(bounds, *measures, F.lit(True))
-        streamed = _in_windows(events, self._detection).select("window", *measures, F.lit(False).alias("saved"))
-
-        def share(side: Column) -> Column:
-            counts = [total_where(side, name).alias(name) for name in ("clicks", "views")]
-            return F.struct(*counts, F.collect_set(F.when(side, F.col("category_id"))).alias("categories"))
+        """Merge and store the table of ``partials``, unless an earlier run did, and go on with a stream of events."""
+        saved = self._saved.append(with_category_count(merge_partials(partials)), Load("handover"))
+        rules, share = self._detection.rules, F.struct("clicks", "views", "categories")
+        ours, theirs = F.col("ours"), F.col("theirs")
 
         def enough(side: Column) -> Column:
-            return rules.broken_by(side["clicks"], side["views"], F.size(side["categories"]))
-
-        theirs, ours = F.col("theirs"), F.col("ours")
-        totals = (
-            streamed.union(saved)
-            .groupBy("ip", "window")
-            .agg(share(F.col("saved")).alias("theirs"), share(~F.col("saved")).alias("ours"))
-            .select(
-                "ip",
-                F.col("window.start").alias("window_start"),
-                F.col("window.end").alias("window_end"),
-                *[(theirs[name] + ours[name]).alias(name) for name in ("clicks", "views")],
-                F.size(F.array_union(theirs["categories"], ours["categories"])).alias("n_categories"),
+            return rules.broken_by(side["clicks"], side["views"], F.size(side["categories"])).eqNullSafe(True)
+
+        def judge(batch: DataFrame, step: Step) -> None:
+            windows, recent = self._touched_windows(batch, step.load)
+            sides = windows.select(*self._KEYS, share.alias("ours")), saved.select(*self._KEYS, share.alias("theirs"))
+            categories = F.array_union(ours["categories"], F.coalesce(theirs["categories"], F.array()))
+            totals = look_up_stored(*sides, self._KEYS, spread_by=["window_start"], how="left").select(
+                *self._KEYS,
+                *[(ours[name] + F.zeroifnull(theirs[name])).alias(name) for name in ("clicks", "views")],
+                F.size(categories).alias("n_categories"),
                 (~enough(theirs) & ~enough(ours)).alias("needs_both"),
             )
-        )
-        # Windows that were ever flagged stay breakable, so one whose ratio heals is overwritten.
-        return StreamJob(
-            totals.where(rules.breakable),
-            self._checkpoint,
-            lambda batch, step: self._totals.upsert(batch, step.load),
-            "update",
-        )
+            # Windows that were ever flagged stay breakable, so one whose ratio heals is overwritten.
+            self._totals.upsert(totals.where(rules.breakable), step.load)
+            self._panes.keep_only([*recent, step.load])
+
+        needed = events.select("ip", "event_time", "category_id", "clicks", "views")
+        return StreamJob(needed, self._checkpoint, judge)
+
+    def _touched_windows(self, events: DataFrame, load: Load) -> tuple[DataFrame, list[Load]]:
+        """Store a batch's panes. Return the open windows that they touch, and the earlier loads that count in any."""
+        grid, earlier = self._detection.grid, self._panes.newest("event_time", without=load)
+        last_closed = max(earlier.values(), default=LONG_AGO) // MICROS - self._detection.lateness_seconds - grid.length
+        recent = [other for other, newest in earlier.items() if newest > last_closed * MICROS]
+        counts = with_pane(events, grid).groupBy(*PANE_KEY).agg(*counted(), *greatest_values("event_time"))
+        panes = self._panes.append(counts, load).withColumn("fresh", F.lit(True))
+        if recent:
+            before = self._panes.read_loads(recent).where(F.col("last_start") > last_closed)
+            of_touched = before.join(panes.select("ip").distinct(), "ip").withColumn("fresh", F.lit(False))
+            panes = panes.unionByName(of_touched).groupBy(*PANE_KEY).agg(*merged(), *greatest_values("fresh"))
+        windows = combine_panes(panes, grid, latest=["fresh"])
+        touched = windows.where(F.col("fresh") & (F.unix_seconds("window_start") > last_closed))
+        return touched.withColumn("window_end", plus_seconds("window_start", grid.length)), recent
 
     def flagged(self) -> DataFrame:
         """The totals that break a rule now; ``needs_both`` if neither share would have by itself."""
-        return self._totals.read().where(self._detection.rules.broken)
+        broken, totals = self._detection.rules.broken, self._totals.read()
+        untouched = self._saved.read().where(broken).join(totals, list(self._KEYS), "left_anti").drop("categories")
+        return totals.where(broken).unionByName(untouched.withColumn("needs_both", F.lit(False)))
 
 
 def triggered_writes(
@@ -147,25 +170,37 @@ def triggered_writes(
     """Log the writes of a detector that triggers every ``trigger_seconds`` of arrival time.
 
     A day has 7,855 such triggers. One step judges all that its batch spans, with running sums, so the log
-    is the same whether the traffic comes live or as one backlog. Only panes of open windows are carried.
+    is the same whether the traffic comes live or as one backlog. More events may come for the newest trigger,
+    so it is judged once a later one has begun. A batch stores only its own counts, and judges only its own addresses.
     """
-    grid = detection.grid
+    grid, slot = detection.grid, F.col("batch_time")
+    reach = (grid.length + detection.lateness_seconds) * MICROS
+    schema = f"{_PANE_SCHEMA}, category_id int, batch_time timestamp"
+    history = RollingTable(events.sparkSession, f"{checkpoint}/cells", schema)
 
     def judge(batch: DataFrame, step: Step) -> None:
-        slots = with_pane(batch, grid).groupBy(*CELL_KEY, slot_end("arrived_at", trigger_seconds).alias("batch_time"))
-        fresh = whole_slots(step, slots.agg(*sums("clicks", "views"), *greatest_values("event_time")))
-        cells = step.with_carried("panes", fresh.withColumn("fresh", F.lit(True)))
+        last_slots, last_events = (history.newest(time, without=step.load) for time in ("batch_time", "event_time"))
+        waiting = max(last_slots.values(), default=LONG_AGO)
+        passed = max((last_events[load] for load in last_slots if last_slots[load] < waiting), default=LONG_AGO)
+        recent = [load for load in last_slots if last_slots[load] == waiting or last_events[load] + reach > passed]
 
-        watermark = F.unix_seconds(newest(cells, "event_time")) - detection.lateness_seconds
-        still_open = cells.where(F.col("last_start") + grid.length > watermark).groupBy(*CELL_KEY)
-        totals = still_open.agg(*sums("clicks", "views"), *greatest_values("event_time", "batch_time"))
-        step.carry("panes", totals.withColumn("fresh", F.lit(False)))
-
-        in_time = with_horizon(cells).withColumn("first_start", first_kept_start(detection.lateness_seconds, grid))
+        slots = with_pane(batch, grid).groupBy(*CELL_KEY, slot_end("arrived_at", trigger_seconds).alias("batch_time"))
+        new = history.append(slots.agg(*sums("clicks", "views"), *greatest_values("event_time")), step.load)
+        old = history.read_loads(recent).withColumn("fresh", slot == at_micros(waiting))
+        cells = new.withColumn("fresh", F.lit(True)).union(old)
+        if not step.final:
+            cells = cells.where(slot < at_micros(max(history.newest("batch_time").values(), default=LONG_AGO)))
+        placed = with_horizon(cells)
+        if recent:
+            touched = cells.where("fresh").groupBy("ip").agg(F.min("first_start").alias("first_touched"))
+            placed = look_up(placed, touched, ["ip"], spread_by=["batch_time"]).where("last_start >= first_touched")
+
+        in_time = placed.withColumn("first_start", first_kept_start(detection.lateness_seconds, grid))
         counting = in_time.where("first_start <= last_start")
         writes = flagged_moments(counting, grid, "batch_time", detection.rules, latest=["fresh"]).where("fresh")
         stamps = {"date_create": F.col("batch_time"), "source_stream": F.lit(detection.SOURCE)}
         log.append(writes.withColumns(stamps), step.load)
+        history.keep_only([*recent, step.load])
 
     needed = events.select("ip", "event_time", "arrived_at", "category_id", "clicks", "views")
     return StreamJob(needed, checkpoint, judge)

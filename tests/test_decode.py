@@ -116,6 +116,13 @@ def test_repairs_combine_but_apply_only_once(spark):
     ]
 
 
+def test_only_a_string_is_a_payload(spark):
+    nested = json.dumps({"payload": json.loads(GOOD)})
+    bystander = json.dumps({**json.loads(wire(1700000000999, 1, "x", "view")), "payload": {"k": 1}})
+    repaired = repair_records(records(spark, [nested, bystander]))
+    assert rows_of(repaired, "text", "unwrapped", "rescaled") == [(bystander, False, True)]
+
+
 def test_an_envelope_gives_its_line_back_unchanged(spark):
     lines = [*REASONS, "\\ \x00 \u2028 \U0001f916", "x" * 20_000]
     wrapped = records(spark, lines).withColumn("envelope", wrap_in_envelope(F.col("text")))

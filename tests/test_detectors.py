@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from clickguard.plans.detectors import explain_detector_disagreements
@@ -11,6 +13,7 @@ from clickguard.storage.block_list import BlockList
 from clickguard.storage.tables import AppendTable
 from clickguard.streaming.findings import Findings
 from clickguard.streaming.monitor import watch
+from clickguard.streaming.rejects import Rejects
 from clickguard.streaming.service import detector, live_detector
 from clickguard.streaming.window_detector import CLOSED_WINDOW_SCHEMA, closed_windows
 from tests.support import at, burst, crash_before_commit, deliver, rows_of
@@ -110,3 +113,48 @@ def test_a_live_detector_blocks_from_now_and_reports_its_health(site, detection)
     assert rows_of(site.block_list.active(), "ip") == [("bot",)]
     assert health.records == 7 and not health.meets_rate
     assert health.delay_seconds > 0
+
+
+def test_a_batch_writes_only_the_minute_states_that_it_touches(site):
+    detection = MinuteDetection()
+    site.batch(detection, [record for number in range(300) for record in burst(f"person {number}", 3600, 5)])
+    query = site.batch(detection, burst("person 7", 3601, 1))
+    states = [progress.stateOperators[0] for progress in query.recentProgress]
+    assert (sum(state.numRowsUpdated for state in states), states[-1].numRowsTotal) == (1, 300)
+    assert site.blocked() == {"person 7": at(3601)}
+    assert site.batch(detection, [(0, 0, at(4202), None)]).lastProgress.stateOperators[0].numRowsTotal == 0
+    assert os.listdir(f"{site.home}/checkpoint") == ["stream"]
+
+
+def test_a_minute_state_takes_records_that_arrived_before_the_last_batch(site):
+    site.batch(MinuteDetection(), burst("bot", 0, 5) + burst("clock", 300, 1))
+    site.batch(MinuteDetection(), burst("bot", 0, 1) + burst("long gone", -5000, 6))
+    assert site.blocked() == {"bot": at(0), "long gone": at(-5000)}
+
+
+def test_a_clock_far_ahead_is_quarantined_and_blinds_nobody(spark, site):
+    def run(records):
+        job = live_detector(site.topic(records), f"{site.home}/checkpoint", site.block_list, WindowDetection())
+        (health,) = watch(job.start())
+        return health
+
+    # The broken record is made up for the test.
+    rejected = [*burst("ahead", 601, 1, arrival=0), *burst("2098", 2_300_000_000, 1, arrival=0), (0, 0, at(0), b"{")]
+    health = run(rejected + burst("just in time", 600, 1, arrival=0))
+    assert (health.records, health.future_time, health.malformed, health.alert) == (4, 2, 1, True)
+    assert not run(burst("bot", 60, 9) + [(0, 0, at(60), None)]).alert
+    assert rows_of(site.block_list.active(), "ip") == [("bot",)]
+
+    rejects = Rejects(spark, f"{site.home}/checkpoint/rejects")
+    assert rows_of(rejects.quarantine.read(), "value") == [(None,), *sorted(record[3:] for record in rejected)]
+    assert rows_of(rejects.per_minute()) == [(at(0), 4, 1, 0, 1, 0, 0, 2, True), (at(60), 10, 9, 1, 0, 0, 0, 0, False)]
+
+
+def test_a_restart_carries_over_positions_open_windows_and_the_lateness_limit(spark, site):
+    first = burst("over", 1000, 6) + burst("going on", 1800, 3) + burst("too late", 0, 5)
+    second = burst("going on", 2340, 3) + burst("too late", 0, 1, arrival=2340)
+    for run, records in enumerate((first, second), 1):
+        site.findings = Findings(spark, f"{site.home}/findings", run)
+        site.batch(WindowDetection(), records)
+    flagged = site.findings.read().groupBy("ip", "run", "clicks").count()
+    assert rows_of(flagged) == [("going on", 2, 6, 1), ("over", 1, 6, 10)]

@@ -9,6 +9,7 @@ import pytest
 
 from clickguard.plans import detectors_sql, streams_sql
 from clickguard.plans.catalog import all_queries
+from clickguard.plans.shared_sql import BROKEN, COUNTS, TOPIC_EVENTS
 from tests.support import difference, open_duckdb
 
 QUERIES = all_queries()
@@ -62,9 +63,14 @@ def test_one_real_copy_of_each_event_survives(results, folders, name, data):
 
 
 @pytest.mark.parametrize(("name", "data"), [("live_broker_to_store_detection", "odd")])
-def test_the_live_detector_blocks_the_same_addresses_as_on_a_backlog(results, folders, name, data):
-    blocked, expected = results[name, data].result(), f"SELECT ip FROM ({detectors_sql.STREAM_WINDOW_DETECTOR})"
-    assert difference(blocked.select(["ip"]), open_duckdb(folders[data]), expected) is None
+def test_each_live_detector_blocks_the_bots_of_its_own_windows(results, folders, name, data):
+    # On the wall clock a backlog arrives all at once, so no state of the minute detector goes idle.
+    expected = f"""
+        WITH {TOPIC_EVENTS}, states AS (SELECT ip, {COUNTS} FROM ev, range(11) r(back) GROUP BY ip, t // 60 - back)
+        SELECT DISTINCT ip, 'DStream' AS source_stream FROM states WHERE {BROKEN}
+        UNION ALL SELECT ip, source_stream FROM ({detectors_sql.STREAM_WINDOW_DETECTOR})"""
+    blocked = results[name, data].result().select(["ip", "source_stream"])
+    assert difference(blocked, open_duckdb(folders[data]), expected) is None
 
 
 @pytest.mark.parametrize(("name", "data"), [("live_latency_monitor", "odd")])

@@ -8,10 +8,13 @@ import pytest
 from pyspark.sql.types import StructType
 
 from clickguard.plans import detectors_sql, streams_sql
-from clickguard.settings import WindowDetection
-from clickguard.sources.tables import SCHEMAS, stream_events, stream_table
+from clickguard.settings import MinuteDetection, WindowDetection
+from clickguard.sources.tables import SCHEMAS, read_table, stream_events, stream_table
+from clickguard.storage.block_list import BlockList
 from clickguard.storage.tables import AppendTable
 from clickguard.streaming import blocking, ingest, minute_detector, traffic, window_detector
+from clickguard.streaming.rejects import Rejects
+from clickguard.streaming.service import guarded_detector
 from tests.odd_tables import odd_tables
 from tests.support import crash_before_commit, deliver, difference, open_duckdb
 
@@ -41,7 +44,7 @@ def triggered_writes(spark, home):
 
 def handover(spark, home):
     detector = window_detector.Handover(spark, home, WindowDetection(lateness_seconds=LENIENT))
-    return detector.job(stream_table(spark, home, "window_partials"), stream_events(spark, home)), detector.flagged
+    return detector.job(read_table(spark, home, "window_partials"), stream_events(spark, home)), detector.flagged
 
 
 def evicted_states(spark, home):
@@ -66,8 +69,8 @@ def enforcement(spark, home):
 
 
 def click_rates(spark, home):
-    output = traffic.click_rate_table(spark, f"{home}/output")
-    return traffic.click_rates(stream_events(spark, home), home, output), output.read
+    rates = traffic.ClickRates(spark, home)
+    return rates.job(stream_events(spark, home)), rates.read
 
 
 def visits(spark, home):
@@ -80,7 +83,14 @@ def silences(spark, home):
     return traffic.silences(stream_table(spark, home, "messages"), home, output), output.read
 
 
+def reject_alerts(spark, home):
+    rejects, records = Rejects(spark, f"{home}/rejects"), stream_table(spark, home, "topic_records")
+    job = guarded_detector(records, home, BlockList(spark, f"{home}/blocks"), MinuteDetection(), rejects)
+    return job, rejects.per_minute
+
+
 EXPECTED = {
+    reject_alerts: detectors_sql.LIVE_REJECT_ALERTS,
     triggered_writes: detectors_sql.STREAM_TRIGGERED_BLOCK_WRITES,
     running_updates: detectors_sql.STREAM_RUNNING_STATE_UPDATES,
     handover: detectors_sql.STREAM_DETECT_FROM_SAVED_STATE,
