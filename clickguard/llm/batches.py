@@ -54,6 +54,8 @@ def with_computed(
             for part in slices(batch.flatten(), slice_bytes):
                 results = [pa.array(values, field.type) for values, field in zip(compute(*part), fields, strict=True)]
                 yield pa.StructArray.from_arrays(results, fields=fields)
+            # Python workers outlive their tasks, and Arrow would keep each at the size of its largest one.
+            pa.default_memory_pool().release_unused()
 
     # Marked so that the optimizer never copies the call, for instance into a filter on its result.
     call = F.arrow_udf(run, result_type).asNondeterministic()(F.struct(*inputs))

@@ -22,6 +22,8 @@ from clickguard.llm.token_counts import merge_pairs
 from clickguard.llm.vocabulary import BYTE_OF_CHAR, NO_TOKEN, TOKENISING_SLICE_BYTES, KnownPieces, Vocabulary
 
 ID_TYPE = np.dtype("<u4")
+_ENCODED = "token_ids binary, n_tokens long"
+_DECODED = "decoded string"
 
 
 class _PairTable:
@@ -143,6 +145,20 @@ class Decoder:
         return [text.decode(errors="replace") for text in joined.to_pylist()]
 
 
+def _packed(ids: pa.ListArray) -> tuple[pa.Array, np.ndarray]:
+    """Each list of ids as one binary value, and its length."""
+    values, offsets = np.asarray(ids.values, ID_TYPE), np.asarray(ids.offsets, np.int64)
+    return from_raw_bytes(values, offsets * ID_TYPE.itemsize, pa.binary()), np.diff(offsets)
+
+
+def _unpacked(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids in binary values, and their offsets."""
+    data, offsets = raw_bytes(packed)
+    if (offsets % ID_TYPE.itemsize).any():
+        raise ValueError("a value isn't a whole number of 32-bit token ids")
+    return data.view(ID_TYPE), offsets // ID_TYPE.itemsize
+
+
 def with_token_ids(docs: DataFrame, vocabulary: Vocabulary, *, text_col: str = "text") -> DataFrame:
     """Add the packed ``token_ids`` and ``n_tokens``. A null or empty text has none. Nothing is shuffled.
 
@@ -151,13 +167,10 @@ def with_token_ids(docs: DataFrame, vocabulary: Vocabulary, *, text_col: str = "
     """
     encoder = Encoder(vocabulary)
 
-    def encode(texts: pa.Array) -> list:
-        ids = encoder.encode(texts)
-        values, offsets = np.asarray(ids.values, ID_TYPE), np.asarray(ids.offsets, np.int64)
-        return [from_raw_bytes(values, offsets * ID_TYPE.itemsize, pa.binary()), np.diff(offsets)]
+    def encode(texts: pa.Array) -> tuple:
+        return _packed(encoder.encode(texts))
 
-    schema = "token_ids binary, n_tokens long"
-    return with_computed(docs, schema, encode, text_of(text_col), slice_bytes=TOKENISING_SLICE_BYTES)
+    return with_computed(docs, _ENCODED, encode, text_of(text_col), slice_bytes=TOKENISING_SLICE_BYTES)
 
 
 def with_decoded_text(rows: DataFrame, vocabulary: Vocabulary, *, ids_col: str = "token_ids") -> DataFrame:
@@ -170,9 +183,18 @@ def with_decoded_text(rows: DataFrame, vocabulary: Vocabulary, *, ids_col: str =
     decoder = Decoder(vocabulary)
 
     def decode(packed: pa.Array) -> list:
-        data, offsets = raw_bytes(packed)
-        if (offsets % ID_TYPE.itemsize).any():
-            raise ValueError(f"{ids_col} holds a value that isn't a whole number of 32-bit ids")
-        return [decoder.decode(data.view(ID_TYPE), offsets // ID_TYPE.itemsize)]
+        return [decoder.decode(*_unpacked(packed))]
+
+    return with_computed(rows, _DECODED, decode, F.coalesce(ids_col, F.lit(b"")))
+
+
+def with_round_trip(docs: DataFrame, vocabulary: Vocabulary, *, text_col: str = "text") -> DataFrame:
+    """``with_token_ids`` and then ``with_decoded_text``, with one Python process per task instead of two."""
+    encoder, decoder = Encoder(vocabulary), Decoder(vocabulary)
+
+    def there_and_back(texts: pa.Array) -> tuple:
+        packed, counts = _packed(encoder.encode(texts))
+        return packed, counts, decoder.decode(*_unpacked(packed))
 
-    return with_computed(rows, "decoded string", decode, F.coalesce(ids_col, F.lit(b"")))
+    schema = f"{_ENCODED}, {_DECODED}"
+    return with_computed(docs, schema, there_and_back, text_of(text_col), slice_bytes=TOKENISING_SLICE_BYTES)

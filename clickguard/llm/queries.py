@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickguard.llm import corpus
 from clickguard.llm.batches import text_of
-from clickguard.llm.bpe import with_decoded_text, with_token_ids
+from clickguard.llm.bpe import with_round_trip
 from clickguard.llm.corpus import read_documents
 from clickguard.llm.language import UNDETERMINED, train_languages, with_language
 from clickguard.llm.line_cleaning import clean_lines
@@ -61,8 +61,7 @@ def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The digests of each document's token ids and of their decoded text, for checking training shards."""
-    vocabulary = load_vocabulary(corpus.VOCABULARY_FILE)
-    decoded = with_decoded_text(with_token_ids(read_documents(spark, data_dir), vocabulary), vocabulary)
+    decoded = with_round_trip(read_documents(spark, data_dir), load_vocabulary(corpus.VOCABULARY_FILE))
     digests = F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     return decoded.select("doc_id", "n_tokens", *digests)
 

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from clickguard.errors import SettingsError
 from clickguard.llm import bpe
-from clickguard.llm.bpe import Decoder, Encoder, with_decoded_text, with_token_ids
+from clickguard.llm.bpe import Decoder, Encoder, with_decoded_text, with_round_trip, with_token_ids
 from clickguard.llm.corpus import VOCABULARY_FILE
 from clickguard.llm.token_counts import TokenCounter, merge_pairs, with_token_count
 from clickguard.llm.vocabulary import FOLDER_VARIABLE, NO_TOKEN, load_vocabulary
@@ -83,6 +83,7 @@ def test_a_lossless_vocabulary_round_trips_in_spark(spark):
     rows = by_id(with_decoded_text(with_token_ids(docs, vocabulary), vocabulary), "decoded", "n_tokens", "token_ids")
     assert [decoded for decoded, _, _ in rows] == [text or "" for text in ODD_TEXTS]
     assert [count for _, count, _ in rows] == by_id(with_token_count(docs, vocabulary), "n_tokens")
+    assert rows == by_id(with_round_trip(docs, vocabulary), "decoded", "n_tokens", "token_ids")
     assert rows[:2] == [("", 0, b"")] * 2
     assert rows[3] == ("a", 1, (64).to_bytes(4, "little"))
 
