@@ -12,7 +12,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from clickguard.llm import corpus
-from clickguard.llm.bpe import with_decoded_text, with_token_ids
+from clickguard.llm.bpe import with_round_trip
 from clickguard.llm.mixing import mix_sources
 from clickguard.llm.near_duplicates import drop_near_duplicates
 from clickguard.llm.quality import drop_low_quality
@@ -44,8 +44,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``token_ids``, ``n_tokens`` and ``decoded``, the text as a model will see it. A null text has no tokens."""
-    vocabulary = load_vocabulary(corpus.VOCABULARY_FILE)
-    return with_decoded_text(with_token_ids(docs, vocabulary), vocabulary)
+    return with_round_trip(docs, load_vocabulary(corpus.VOCABULARY_FILE))
 
 
 STAGES = [
