@@ -52,11 +52,15 @@ def test_groups_far_larger_than_a_block_lose_no_link(cramped):
 
 
 def test_a_large_group_of_close_copies_takes_about_one_seat_each(spark, monkeypatch):
-    seats, verify = [], near_duplicates._verify
-    monkeypatch.setattr(near_duplicates, "_verify", lambda rows, *rest: seats.append(rows) or verify(rows, *rest))
+    tiles, verify = [], near_duplicates._verify
+
+    def count_and_verify(seats, *rest):
+        tiles.extend(count for (count,) in rows_of(seats.groupBy("tile").count(), "count"))
+        return verify(seats, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_verify", count_and_verify)
     docs = documents(spark, [edited(prose("crowd", 200), number, 1) for number in range(600)])
     assert set(rows_of(near_duplicate_classes(docs, block_texts=20), "component_id")) == {(0,)}
-    tiles = [count for rows in seats for (count,) in rows_of(rows.groupBy("tile").count(), "count")]
     assert sum(tiles) < 700
     assert max(tiles) < 40
 
