@@ -21,7 +21,7 @@ from clickguard.storage.tables import Sink
 from clickguard.storage.workspace import cached
 from clickguard.streaming.findings import Findings
 from clickguard.streaming.job import Step, StreamJob
-from clickguard.streaming.sessions import Session, Sessions, session_job
+from clickguard.streaming.sessions import Sessions, Span, session_job
 
 _COUNTS = "clicks bigint, views bigint, n_categories bigint"
 EVICTED_SCHEMA = f"ip string, window_start timestamp, opened_at timestamp, evicted_at timestamp, {_COUNTS}"
@@ -36,8 +36,8 @@ def _arrivals(checked: DataFrame, detection: MinuteDetection) -> DataFrame:
     return checked.withColumns({"ip": F.when(usable, F.col("ip")), **pane, **action_counts(F.col("action_type"))})
 
 
-def _is_flagged(rules: Rules, also_when_closed: bool = False) -> Callable[[Session], bool]:
-    def is_flagged(state: Session) -> bool:
+def _is_flagged(rules: Rules, also_when_closed: bool = False) -> Callable[[Span], bool]:
+    def is_flagged(state: Span) -> bool:
         return (state.touched or also_when_closed) and rules.is_bot(state.clicks, state.views, len(state.categories))
 
     return is_flagged

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from clickguard.operators.decode import check_arrivals, to_events
-from clickguard.settings import Detection, MinuteDetection, Properties, WindowDetection
+from clickguard.settings import Detection, Properties, WindowDetection
 from clickguard.sources.topic import FolderTopic, KafkaTopic
 from clickguard.storage.block_list import BlockList, BlockStore, CassandraBlockList
 from clickguard.storage.tables import no_rows

@@ -9,8 +9,9 @@ spans. A hot address thus brings a few rows per task and minute to its state, an
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from operator import attrgetter
 
 import numpy as np
 import pandas as pd
@@ -42,28 +43,51 @@ _REPORT_COLUMNS = pd.Index([column.split()[0] for column in _REPORT.split(",")])
 
 
 @dataclass
-class Session:
-    """The totals of one window from ``start`` to ``end`` in microseconds, and what the present batch did to it."""
+class Span:
+    """Totals from ``start`` to ``end``, in microseconds, for a range of windows. A session is a span of one window.
+
+    The flags say what the present batch did to it.
+    """
 
-    window: int
     start: int
     end: int
+    first_start: int
+    last_start: int
     clicks: int
     views: int
-    categories: set[int]
     opened: bool
     touched: bool
+    categories: set[int]
     closed: bool = False
 
+    @classmethod
+    def from_numbers(cls, numbers: Sequence[int]) -> Span:
+        """Read the form in which spans travel and are stored."""
+        return cls(*numbers[: len(_SPAN)], set(numbers[len(_SPAN) :]))
+
+    def as_stored(self) -> list[int]:
+        """The numbers for the next batch, in which the span is no longer newly opened."""
+        bounds = self.start, self.end, self.first_start, self.last_start
+        return [*bounds, self.clicks, self.views, 0, int(self.touched), *self.categories]
+
     def as_report(self) -> tuple:
         """The values of a result row after the address."""
         changes = bool(self.opened), bool(self.touched), self.closed
-        return self.window, self.start, self.end, self.clicks, self.views, len(self.categories), *changes
+        return self.first_start, self.start, self.end, self.clicks, self.views, len(self.categories), *changes
+
+    def in_window(self, window: int) -> Span:
+        """A session that holds just this span."""
+        totals = self.clicks, self.views, self.opened, self.touched, set(self.categories)
+        return Span(self.start, self.end, window, window, *totals)
 
-    def as_span(self) -> list[int]:
-        """The form in which the session is stored."""
-        counts = self.clicks, self.views
-        return [self.start, self.end, self.window, self.window, *counts, 0, int(self.touched), *self.categories]
+    def absorb(self, other: Span) -> None:
+        """Add another span's time and totals."""
+        self.start, self.end = min(self.start, other.start), max(self.end, other.end)
+        self.clicks += other.clicks
+        self.views += other.views
+        self.categories |= other.categories
+        self.opened &= other.opened
+        self.touched |= other.touched
 
 
 def _fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,44 +125,50 @@ class Sessions:
     """
 
     gap_seconds: int
-    of_interest: Callable[[Session], bool]
+    of_interest: Callable[[Span], bool]
     slide: int = 1
     lateness_seconds: int = 0
     stepwise: bool = False
 
-    def _merge(self, spans: list[list[int]], block: int, report: Callable[[Session], None]) -> list[Session]:
+    def _gather(self, parts: Iterator[pd.DataFrame], now: int) -> tuple[list[Span], int]:
+        """One span per pane and cell, however many tasks have sent some, and the latest time that any has seen."""
+        spans: dict[tuple[int, int], Span] = {}
+        cell_micros = 1 if self.stepwise else self.gap_seconds * MICROS
+        for part in parts:
+            for numbers in part["span"]:
+                seen, *numbers = np.asarray(numbers).tolist()
+                span, now = Span.from_numbers(numbers), max(now, seen)
+                if (known := spans.setdefault((span.start // cell_micros, span.last_start), span)) is not span:
+                    known.absorb(span)
+        return list(spans.values()), now
+
+    def _merge(self, spans: list[Span], block: int, report: Callable[[Span], None]) -> list[Span]:
         sessions, latest, gap = [], {}, self.gap_seconds * MICROS
-        for start, end, first, last, clicks, views, opened, touched, *categories in sorted(spans):
-            first_in_block = max(first, block + (first - block) % self.slide)
-            for window in range(first_in_block, min(last + 1, block + _BLOCK_SECONDS), self.slide):
+        for span in sorted(spans, key=attrgetter("start")):
+            first = max(span.first_start, block + (span.first_start - block) % self.slide)
+            for window in range(first, min(span.last_start + 1, block + _BLOCK_SECONDS), self.slide):
                 session = latest.get(window)
-                if session is None or start - session.end > gap:
-                    latest[window] = Session(window, start, end, clicks, views, set(categories), opened, touched)
+                if session is None or span.start - session.end > gap:
+                    latest[window] = span.in_window(window)
                     sessions.append(latest[window])
                     continue
-                if self.stepwise and session.touched and start > session.end:
+                if self.stepwise and session.touched and span.start > session.end:
                     report(session)
-                session.end = max(session.end, end)
-                session.clicks += clicks
-                session.views += views
-                session.categories.update(categories)
-                session.opened &= opened
-                session.touched |= touched
+                session.absorb(span)
         return sessions
 
     def advance(self, key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         """The state function: merge new spans into the stored ones, report the changes and set the next timeout."""
-        (ip, block), gap, watermark = key, self.gap_seconds * MICROS, state.getCurrentWatermarkMs()
-        fresh = [np.asarray(span).tolist() for part in parts for span in part["span"]]
-        now = max([watermark * _MICROS_PER_MILLI, *(span[0] for span in fresh)])
+        (ip, block), gap = key, self.gap_seconds * MICROS
+        stored = [*map(Span.from_numbers, state.get[0])] if state.exists else []
+        fresh, now = self._gather(parts, state.getCurrentWatermarkMs() * _MICROS_PER_MILLI)
         reports, kept = [], []
 
-        def report(session: Session) -> None:
+        def report(session: Span) -> None:
             if self.of_interest(session):
                 reports.append((ip, *session.as_report()))
 
-        stored = [list(span) for span in state.get[0]] if state.exists else []
-        for session in self._merge([*stored, *(span[1:] for span in fresh)], int(block), report):
+        for session in self._merge(stored + fresh, int(block), report):
             session.closed = session.end + gap < now
             if session.closed or session.touched and not (self.stepwise and session.end >= now):
                 report(session)
@@ -146,7 +176,7 @@ class Sessions:
             if not session.closed:
                 kept.append(session)
         if kept:
-            state.update(([session.as_span() for session in kept],))
+            state.update(([session.as_stored() for session in kept],))
             wake_after = min(session.end if session.touched else session.end + gap for session in kept)
             state.setTimeoutTimestamp(max(wake_after // _MICROS_PER_MILLI, 1))
         else:
@@ -164,7 +194,7 @@ def _spans(sessions: Sessions, rows: DataFrame, time: Column | str) -> DataFrame
     now = F.col("seen") - sessions.lateness_seconds * MICROS
     # Spark drops rows behind the watermark. So a copy of each span without a block moves the watermark and goes
     # no further, and the copies that count have no time that could be late.
-    return (
+    spans = (
         rows.withColumns({name: value for name, value in defaults.items() if name not in rows.columns})
         .select("ip", *defaults, micros.alias("time"), cell.alias("cell"))
         .dropna(subset="time")
@@ -174,8 +204,10 @@ def _spans(sessions: Sessions, rows: DataFrame, time: Column | str) -> DataFrame
         .withWatermark("clock", "0 seconds")
         .where(F.isnull("clock"))
         .withColumns({"opened": F.lit(1), "touched": F.lit(1)})
-        .select("ip", "block", "clock", F.concat(F.array("now", *_SPAN), "categories").alias("span"))
     )
+    # Timeouts need the watermark's column. With a time zone, converting it would take half of an address's time.
+    clock = F.col("clock").cast("timestamp_ntz").alias("clock", metadata=spans.schema["clock"].metadata)
+    return spans.select("ip", "block", clock, F.concat(F.array("now", *_SPAN), "categories").alias("span"))
 
 
 def _still_open(state: DataFrame) -> DataFrame:
