@@ -30,23 +30,29 @@ def tangle(chain_length):
 
 
 def test_components_are_named_by_their_least_node(cramped):
-    groups, _ = tangle(40)
+    groups, _ = tangle(1001)
     edges = [(node, group[0]) for group in groups for node in group] + [("alone", "alone")]
-    expected = sorted({(node, min(distances_from(node, groups))) for group in groups for node in group})
+    components = {}
+    for node in sorted({node for group in groups for node in group}):
+        if node not in components:
+            components |= dict.fromkeys(distances_from(node, groups), node)
+    expected = sorted(components.items())
     assert rows_of(connected_components(frame(cramped, edges, "node string, other string"))) == expected
 
 
-@pytest.mark.parametrize(("session", "chain_length"), [("spark", 1001), ("cramped", 7)])
+@pytest.mark.parametrize(
+    ("session", "chain_length"), [("spark", 41), ("cramped", 7), pytest.param("spark", 1001, marks=pytest.mark.slow)]
+)
 def test_every_node_finds_its_nearest_source(request, session, chain_length):
     spark = request.getfixturevalue(session)
     groups, sources = tangle(chain_length)
-    members = [(node, str(number), group[0]) for number, group in enumerate(groups) for node in group]
+    members = [(node, str(number)) for number, group in enumerate(groups) for node in group]
     nearest = {}
     for source in {node for node, *_ in members}.intersection(sources):
         for node, hops in distances_from(source, groups).items():
             nearest[node] = min((hops, source), nearest.get(node, (hops, source)))
     found = nearest_sources(
-        frame(spark, members, "node string, group string, leader string"),
+        frame(spark, members, "node string, group string"),
         frame(spark, [(source,) for source in sources * 2], "node string"),
     )
     assert rows_of(found) == sorted((node, *best) for node, best in nearest.items())
