@@ -18,8 +18,8 @@ import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
 from clickguard.errors import SettingsError
-from clickguard.llm.arrays import hash_rows
-from clickguard.llm.words import Words
+from clickguard.llm.arrays import as_lists, hash_rows, is_repeat, offsets_of, owners
+from clickguard.llm.words import Shingles, Words
 
 # Shingles are hashed to this many positions, and those are permuted.
 UNIVERSE = 1 << 20
@@ -27,6 +27,15 @@ UNIVERSE = 1 << 20
 _SHINGLES_AT_ONCE = 1024
 
 
+def _hashed_shingles(texts: pa.Array, width: int) -> tuple[Shingles, np.ndarray]:
+    """All shingles of the texts, and for each a hash that is the same in every task."""
+    words = Words.of(pc.ascii_lower(texts))
+    shingles = words.shingles(width)
+    spellings = words.spellings.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    word_hashes = np.array([*map(zlib.crc32, spellings), 0], np.uint64)
+    return shingles, hash_rows(word_hashes[shingles.word_ids])
+
+
 @dataclass(frozen=True)
 class Similarity:
     """Two texts are linked if their sets of shingles have a Jaccard similarity of ``threshold`` or more.
@@ -53,6 +62,17 @@ class Similarity:
         differs = 1 - self.threshold**self.rows_per_band
         return math.ceil(math.log(self.miss_probability, differs)) if differs else 1
 
+    @property
+    def ratio(self) -> tuple[int, int]:
+        """The threshold as a fraction, for comparisons without rounding."""
+        return Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
+
+    def hashed_sets(self, texts: pa.Array) -> pa.ListArray:
+        """For each text, the hash of each of its distinct shingles."""
+        shingles, hashes = _hashed_shingles(texts, self.shingle_words)
+        is_first = ~is_repeat(owners(shingles.offsets) << 32 | shingles.numbers())
+        return as_lists(hashes[is_first].view(np.int64), offsets_of(is_first)[shingles.offsets])
+
     def links(self, texts: pa.Array) -> np.ndarray:
         """Which of a bounded number of texts with words are linked, decided exactly on their full sets."""
         text, shingle = Words.of(pc.ascii_lower(texts)).shingles(self.shingle_words).sets()
@@ -65,7 +85,7 @@ class Similarity:
             members[text[slab == number], column[slab == number]] = 1
             common += members @ members.T
         np.fill_diagonal(common, sizes)
-        least, per = Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
+        least, per = self.ratio
         return (per + least) * common >= least * np.add.outer(sizes, sizes)
 
 
@@ -98,10 +118,7 @@ class Sketcher:
     def sketch(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's exact number of distinct shingles, and a row with the key of its bucket in every band."""
         bands = self._similarity.bands
-        words = Words.of(pc.ascii_lower(texts))
-        shingles = words.shingles(self._similarity.shingle_words)
-        spellings = words.spellings.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        word_hashes = np.array([*map(zlib.crc32, spellings), 0], np.uint64)
-        minima = self.signatures(hash_rows(word_hashes[shingles.word_ids]) % UNIVERSE, shingles.offsets)
+        shingles, hashes = _hashed_shingles(texts, self._similarity.shingle_words)
+        minima = self.signatures(hashes % UNIVERSE, shingles.offsets)
         buckets = hash_rows(minima.reshape(len(texts), bands, -1)).view(np.int64) ^ np.arange(bands)
         return np.bincount(shingles.sets()[0], minlength=len(texts)), buckets

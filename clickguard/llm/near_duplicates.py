@@ -6,8 +6,10 @@ No step lists the pairs of a bucket, so a group of copies may be of any size:
 2. Every node that shares a bucket follows a *leader*, the best-connected node that it shares one with.
 3. The followers are compared with their leader and each other in *tiles* of bounded size. A tile returns one edge
    per node at most. This settles small groups, and large groups of close copies.
-4. Whatever shares a bucket and isn't settled yet meets in further tiles, one for each two blocks of nodes.
-5. The connected components of all edges are the classes.
+4. A bucket that still holds several blocks of unsettled nodes is a *crowd*. Its nodes get buckets of their rare
+   shingles instead, which lose no link, and follow new leaders.
+5. Whatever shares a bucket and isn't settled yet meets in further tiles, one for each two blocks of nodes.
+6. The connected components of all edges are the classes.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 from clickguard.llm.arrays import as_lists
 from clickguard.llm.batches import text_of, with_computed
 from clickguard.llm.minhash import Similarity, Sketcher
+from clickguard.llm.rare_shingles import rare_shingle_buckets
 from clickguard.operators.graph import connected_components
 from clickguard.operators.skew import look_up, with_group_totals
 from clickguard.storage.workspace import materialize, save, scratch_space, work_folder
@@ -28,6 +31,9 @@ from clickguard.storage.workspace import materialize, save, scratch_space, work_
 BLOCK_TEXTS = 1000
 _SHINGLES_PER_TEXT = 1000
 
+# Comparing so many blocks with each other shuffles about as many bytes as counting their shingles does.
+_CROWD_BLOCKS = 4
+
 
 def _digest(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
@@ -53,19 +59,23 @@ def _nodes(sketches: DataFrame) -> DataFrame:
     return materialize(distinct.withColumn("node", F.monotonically_increasing_id()), "nodes")
 
 
-def _shared_buckets(nodes: DataFrame) -> DataFrame:
+def _shared_buckets(members: DataFrame) -> DataFrame:
     """Each ``bucket`` and ``node`` of buckets with several nodes, and the sizes of that node's buckets added up."""
-    members = nodes.select("node", F.explode("buckets").alias("bucket"))
     shared = look_up(members, members.groupBy("bucket").count().where("count > 1"), ["bucket"], spread_by=["node"])
     company = F.sum("count").over(Window.partitionBy("node"))
     return materialize(shared.select("bucket", "node", company.alias("company")), "buckets")
 
 
-def _candidates(members: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
-    """Each ``node`` that shares a bucket, with its ``leader``, its ``text`` and its ``load`` on a block."""
+def _leaders(members: DataFrame) -> DataFrame:
+    """Each ``node`` of the shared buckets with its ``leader``."""
     best = members.groupBy("bucket").agg(F.max(F.struct("company", "node")).alias("best"))
     offers = look_up(members, best, ["bucket"], spread_by=["node"])
-    followers = offers.groupBy("node").agg(F.max("best")["node"].alias("leader")).join(nodes, "node")
+    return offers.groupBy("node").agg(F.max("best")["node"].alias("leader"))
+
+
+def _candidates(members: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """Each ``node`` that shares a bucket, with its ``leader``, its ``text`` and its ``load`` on a block."""
+    followers = _leaders(members).join(nodes, "node")
     wanted = followers.select("digest", "node", "leader", (1 + F.col("n_shingles") / _SHINGLES_PER_TEXT).alias("load"))
     found = look_up(docs, wanted, ["digest"], spread_by=["id"]).dropDuplicates(["node"])
     return materialize(found.select("node", "leader", "load", "text"), "candidates")
@@ -120,6 +130,21 @@ def _regrouped(followers: DataFrame, edges: DataFrame) -> DataFrame:
     return judged.select("node", "load", "settled", (2 * F.col("leader") + F.col("settled").cast("int")).alias("group"))
 
 
+def _still_open(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each ``bucket`` and ``node`` of buckets in which a link may be left, with their number of ``unsettled`` nodes."""
+    unsettled, mixed = F.count_if(~F.col("settled")), F.min("group") != F.max("group")
+    buckets = members.join(groups, "node").groupBy("bucket").agg(unsettled.alias("unsettled"), mixed.alias("mixed"))
+    still_open = buckets.where("mixed OR unsettled > 0").drop("mixed")
+    return materialize(look_up(members.select("bucket", "node"), still_open, ["bucket"], spread_by=["node"]), "buckets")
+
+
+def _without_crowds(members: DataFrame, crowd: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Replace the buckets that hold only nodes of the ``crowd`` by buckets of those nodes' rare shingles."""
+    with_outsiders = members.join(crowd, "node", "anti").select("bucket").distinct()
+    kept = look_up(members, with_outsiders, ["bucket"], spread_by=["node"]).select("bucket", "node")
+    return _shared_buckets(kept.union(rare_shingle_buckets(candidates.join(crowd, "node"), similarity)))
+
+
 def _tiles_for_the_rest(members: DataFrame, placed: DataFrame) -> DataFrame:
     """Seat each node with every block of the groups that it shares a bucket with, unless that is settled."""
     rows = members.select("bucket", "node").join(placed, "node")
@@ -136,17 +161,32 @@ def _tiles_for_the_rest(members: DataFrame, placed: DataFrame) -> DataFrame:
     )
 
 
+def _edges(members: DataFrame, candidates: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
+    """Edges from ``node`` to ``other`` that connect whatever the links within the buckets connect."""
+
+    def meet_leaders(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+        followers = _in_blocks(nodes, "leader", block_texts)
+        close = _verify(_tiles_around_leaders(followers), candidates, similarity)
+        return close, materialize(_regrouped(followers, close), "groups")
+
+    edges, groups = meet_leaders(candidates.drop("text"))
+    members = _still_open(members, groups)
+    crowd = members.where(F.col("unsettled") > _CROWD_BLOCKS * block_texts).select("node").distinct()
+    if not crowd.isEmpty():
+        members = _without_crowds(members, crowd, candidates, similarity)
+        more, groups = meet_leaders(_leaders(members).join(candidates.select("node", "load"), "node"))
+        edges = edges.union(more)
+    rest = _tiles_for_the_rest(members, _in_blocks(groups, "group", block_texts))
+    return edges.union(_verify(rest, candidates, similarity))
+
+
 def _classes(docs: DataFrame, sketches: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
     """The least ``id``, the ``digest`` and the ``component`` of each text in a class of several rows."""
     nodes = _nodes(sketches)
-    members = _shared_buckets(nodes)
-    candidates = _candidates(members, nodes, docs)
-    followers = _in_blocks(candidates.drop("text"), "leader", block_texts)
-    close = _verify(_tiles_around_leaders(followers), candidates, similarity)
-    placed = _in_blocks(materialize(_regrouped(followers, close), "groups"), "group", block_texts)
-    rest = _verify(_tiles_for_the_rest(members, placed), candidates, similarity)
+    members = _shared_buckets(nodes.select("node", F.explode("buckets").alias("bucket")))
+    edges = _edges(members, _candidates(members, nodes, docs), similarity, block_texts)
     return (
-        nodes.join(connected_components(close.union(rest)), "node", "left")
+        nodes.join(connected_components(edges), "node", "left")
         .where("component IS NOT NULL OR copies > 1")
         .select("id", "digest", F.coalesce("component", "node").alias("component"))
     )

@@ -1,5 +1,7 @@
 """Near-duplicate classes against comparing all pairs."""
 
+import random
+from collections import defaultdict
 from fractions import Fraction
 from itertools import combinations
 
@@ -12,6 +14,7 @@ from clickguard.errors import SettingsError
 from clickguard.llm import near_duplicates
 from clickguard.llm.minhash import UNIVERSE, Similarity, Sketcher
 from clickguard.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
+from clickguard.llm.rare_shingles import rare_shingle_buckets
 from tests.llm.support import DOCUMENT_SCHEMA, ODD_TEXTS, documents, edited, prose, words_of
 from tests.support import frame, in_order, rows_of
 
@@ -51,7 +54,9 @@ def test_groups_far_larger_than_a_block_lose_no_link(cramped):
     assert rows_of(found) == brute_force(texts, similarity)
 
 
-def test_a_large_group_of_close_copies_takes_about_one_seat_each(spark, monkeypatch):
+@pytest.fixture
+def tiles(monkeypatch):
+    """The number of seats in each tile that is verified during the test."""
     tiles, verify = [], near_duplicates._verify
 
     def count_and_verify(seats, *rest):
@@ -59,12 +64,40 @@ def test_a_large_group_of_close_copies_takes_about_one_seat_each(spark, monkeypa
         return verify(seats, *rest)
 
     monkeypatch.setattr(near_duplicates, "_verify", count_and_verify)
+    return tiles
+
+
+def test_a_large_group_of_close_copies_takes_about_one_seat_each(spark, tiles):
     docs = documents(spark, [edited(prose("crowd", 200), number, 1) for number in range(600)])
     assert set(rows_of(near_duplicate_classes(docs, block_texts=20), "component_id")) == {(0,)}
     assert sum(tiles) < 700
     assert max(tiles) < 40
 
 
+def test_pages_of_one_template_take_few_seats_and_their_copies_are_found(spark, tiles):
+    pages = [
+        f"{prose(('template', own_words), 200)} {prose((own_words, number), own_words)}"
+        for own_words in (35, 70)
+        for number in range(300)
+    ]
+    texts = [*pages, *(edited(page, number, 2) for number, page in enumerate(pages[::5]))]
+    found = near_duplicate_classes(documents(spark, texts), block_texts=5)
+    assert rows_of(found) == brute_force(texts, Similarity())
+    assert sum(tiles) < 3 * len(texts)
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 1])
+def test_linked_texts_always_share_a_rare_shingle(spark, threshold):
+    chance, similarity = random.Random(threshold), Similarity(1, threshold)
+    texts = [" ".join(chance.choices("abcdefghij", range(1, 11), k=chance.randint(1, 12))) for _ in range(200)]
+    buckets = defaultdict(set)
+    for bucket, node in rows_of(rare_shingle_buckets(documents(spark, texts).toDF("node", "text"), similarity)):
+        buckets[node].add(bucket)
+    linked = np.argwhere(np.triu(similarity.links(pa.array(texts)), 1))
+    assert len(linked) > 20
+    assert all(buckets[one] & buckets[other] for one, other in linked)
+
+
 def test_the_threshold_itself_links():
     words = [f"w{number}" for number in range(20)]
     texts = pa.array([" ".join(words[:count]) for count in (20, 17, 16)])
