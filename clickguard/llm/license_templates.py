@@ -14,6 +14,7 @@ _NAMES = {
     "MPL-2.0": ["the Mozilla Public License, version 2.0"],
     "GPL-2.0": ["the GNU General Public License, version 2", "the GNU GPL v2"],
     "GPL-3.0": ["the GNU General Public License, version 3", "the GNU GPL v3"],
+    "LGPL-2.0": ["the GNU Library General Public License, version 2"],
     "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1"],
     "LGPL-3.0": ["the GNU Lesser General Public License, version 3"],
     "AGPL-3.0": ["the GNU Affero General Public License, version 3"],
@@ -38,6 +39,7 @@ _NOTICES = ("Licensed under {}.", "Released under {}.", "This work is licensed u
 _GNU = {
     "GPL-2.0": ("General Public License", "2", "June 1991"),
     "GPL-3.0": ("General Public License", "3", "29 June 2007"),
+    "LGPL-2.0": ("Library General Public License", "2", "June 1991"),
     "LGPL-2.1": ("Lesser General Public License", "2.1", "February 1999"),
     "LGPL-3.0": ("Lesser General Public License", "3", "29 June 2007"),
     "AGPL-3.0": ("Affero General Public License", "3", "19 November 2007"),

@@ -35,12 +35,14 @@ _TERM = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
 # A line without a letter or digit, such as an empty line of a comment, ends a paragraph.
 _PARAGRAPH_BREAK = re.compile(r"\n[^\w\n]*\n")
 _SENTENCE_BREAK = re.compile(r"(?<=[.!?])\s+(?=\D)")
+_VERSION = re.compile(r"-(\d+\.\d+)$")
 
 
 class _Match(NamedTuple):
-    """Matches compare so that any grant beats a mere reservation of rights, and then more evidence beats less."""
+    """A grant beats a mere reservation of rights, then a known version an unknown one, then more evidence less."""
 
     grants: bool
+    version_agrees: bool
     evidence: float
     license: str
     cosine: float
@@ -51,6 +53,12 @@ def _term_counts(text: str) -> Counter[str]:
     return Counter([*words, *map(" ".join, pairwise(words))])
 
 
+def _version_terms(spdx: str, wording: Counter[str]) -> set[str]:
+    """The ways to write the licence's version, such as 2.0 and 2; none if the wording doesn't state it."""
+    spellings = {term for version in _VERSION.findall(spdx) for term in (version, version.removesuffix(".0"))}
+    return set() if spellings.isdisjoint(wording) else spellings
+
+
 def _passages(text: str) -> Iterator[str]:
     """Whatever might state a licence: each paragraph, line and sentence with a cue, and those paragraphs together."""
     has_cue = re.compile(CUE).search
@@ -68,6 +76,7 @@ class TemplateIndex:
             raise SettingsError(f"every template needs a word that matches {CUE}")
         self._licenses = [spdx for spdx, _ in templates]
         counts = [_term_counts(wording) for _, wording in templates]
+        self._versions = [*map(_version_terms, self._licenses, counts)]
         used = {(term, spdx) for spdx, terms in zip(self._licenses, counts) for term in terms}
         users, n_licenses = Counter(term for term, _ in used), len(set(self._licenses))
         self._idf = {term: 1 + math.log(n_licenses / count) for term, count in users.items()}
@@ -89,15 +98,22 @@ class TemplateIndex:
                 products[number] += weight * template_weight
         if not products:
             return None
-        product, spdx = max((product, self._licenses[number]) for number, product in products.items())
-        cosine = min(product / math.hypot(*vector.values()), 1.0)
-        return _Match(spdx != PROPRIETARY, product * cosine, spdx, cosine)
+        product, spdx, number = max((product, self._licenses[number], number) for number, product in products.items())
+        cosine, versions = min(product / math.hypot(*vector.values()), 1.0), self._versions[number]
+        version_agrees = not versions or not versions.isdisjoint(vector)
+        return _Match(spdx != PROPRIETARY, version_agrees, product * cosine, spdx, cosine)
 
     def identify(self, text: str, min_cosine: float) -> tuple[str | None, float | None]:
-        """The licence that a text states and the cosine of the passage that does; None twice if none is as close."""
+        """The licence that a text states and the cosine of the passage that does; None twice if none is as close.
+
+        Versions of a licence differ in too few words for the cosine to tell, so a passage that lacks its template's
+        version number is ``UNRECOGNISED``, without a cosine.
+        """
         matches = map(self._nearest, {text, *_passages(text)})
         best = max((match for match in matches if match and match.cosine >= min_cosine), default=None)
-        return (best.license, best.cosine) if best else (None, None)
+        if best is None:
+            return None, None
+        return (best.license, best.cosine) if best.version_agrees else (UNRECOGNISED, None)
 
 
 def _directory(parts: Column, depth: Column) -> Column:
@@ -152,8 +168,8 @@ def scan_licenses(
     A statement anywhere in a file wins. Failing that, the file inherits from the licence file in the nearest
     directory at or above it; ``license_path`` names the file that decided. Paths of several repositories should begin
     with the repository's name. A licence file that matches no template gives ``NOASSERTION`` and no score, so that
-    terms from further up never cover what it governs. Among licence files of one directory the best score wins, on
-    ties the greatest identifier and path.
+    terms from further up never cover what it governs; so does a statement that matches one but for the version. Among
+    licence files of one directory the best score wins, on ties the greatest identifier and path.
 
     A null or empty text states nothing, a null or empty path neither inherits nor governs, and a file without any
     licence has nulls in the first three columns. Texts are never shuffled.

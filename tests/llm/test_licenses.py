@@ -29,6 +29,20 @@ def test_every_template_finds_its_own_licence():
     assert [index.identify(wording, 0.999)[0] for _, wording in TEMPLATES] == [spdx for spdx, _ in TEMPLATES]
 
 
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        (GPL_HEADER.replace("version 2", "version 1"), UNRECOGNISED),
+        (GPL_HEADER.replace("version 2", "version 3"), "GPL-3.0"),
+        (GPL_HEADER.replace("GNU General", "GNU Library General"), "LGPL-2.0"),
+        ("This work is licensed under a Creative Commons Attribution 3.0 International License.", None),
+    ],
+    ids=["older", "newer", "library", "commons"],
+)
+def test_a_licence_is_not_taken_for_a_relative(text, expected):
+    assert TemplateIndex().identify(text, 0.8)[0] == expected
+
+
 def test_statements_are_found_wherever_they_stand(spark):
     expected = {
         GPL_HEADER: "GPL-2.0",
