@@ -10,24 +10,29 @@ from clickguard.functions.totals import bit
 from clickguard.jobs.traffic import VISIT_GAP_SECONDS
 from clickguard.operators.activity import sums
 
+_SUMMED = ("events", "clicks", "active_minutes")
+_VOLUME = ("events", "click_share", "n_categories", "active_minutes", "peak_minute")
 
-def _minute() -> Column:
-    return floor_to(F.unix_seconds("event_time"), MINUTE).alias("minute")
 
-
-def volume_profiles(events: DataFrame) -> DataFrame:
-    """How much, how intensely and how widely each address browses."""
-    intensity = (
-        events.groupBy("ip", _minute())
-        .agg(F.count("*").alias("events"), *sums("clicks"))
-        .groupBy("ip")
-        .agg(
-            *sums("events"),
-            (F.sum("clicks") / F.sum("events")).alias("click_share"),
-            F.count("*").alias("active_minutes"),
-            F.max("events").alias("peak_minute"),
-        )
+def _minutes(events: DataFrame) -> DataFrame:
+    """One row per address and minute however busy it was, with one bit per second that has events."""
+    second = F.unix_seconds("event_time")
+    minutes = events.groupBy("ip", floor_to(second, MINUTE).alias("minute")).agg(
+        F.count("*").alias("events"),
+        *sums("clicks"),
+        F.bit_or(bit(second % MINUTE)).alias("busy"),
+        F.min(second).alias("first"),
+        F.max(second).alias("last"),
     )
+    return minutes.withColumns({"active_minutes": F.lit(1), "peak_minute": F.col("events")})
+
+
+def _totals() -> list[Column]:
+    return [*sums(*_SUMMED), F.max("peak_minute").alias("peak_minute")]
+
+
+def _with_breadth(totals: DataFrame, events: DataFrame) -> DataFrame:
+    """Add to each address's totals how its events divide among actions and categories."""
     hits, total, n_categories = F.col("count"), F.sum("count"), F.count("*")
     entropy = F.when(n_categories == 1, 0.0).otherwise(F.log2(total) - F.sum(hits * F.log2(hits)) / total)
     breadth = (
@@ -36,21 +41,20 @@ def volume_profiles(events: DataFrame) -> DataFrame:
         .groupBy("ip")
         .agg(n_categories.alias("n_categories"), entropy.alias("category_entropy"))
     )
-    return intensity.join(breadth, "ip")
+    return totals.withColumn("click_share", F.col("clicks") / F.col("events")).join(breadth, "ip")
 
 
-def _gap_histogram(events: DataFrame, max_gap_seconds: int) -> DataFrame:
+def volume_profiles(events: DataFrame) -> DataFrame:
+    """How much, how intensely and how widely each address browses."""
+    totals = _minutes(events).groupBy("ip").agg(*_totals())
+    return _with_breadth(totals, events).select("ip", *_VOLUME, "category_entropy")
+
+
+def _gap_histogram(minutes: DataFrame, max_gap_seconds: int) -> DataFrame:
     """Per address, the ``weight`` of each ``gap`` in whole seconds between successive events.
 
-    A minute of an address is shuffled as one row however busy it was, with one bit per second that has events.
+    The totals of each minute travel with the pause before it. Where that isn't within a visit, gap and weight are null.
     """
-    second = F.unix_seconds("event_time")
-    minutes = events.groupBy("ip", _minute()).agg(
-        F.count("*").alias("events"),
-        F.bit_or(bit(second % MINUTE)).alias("busy"),
-        F.min(second).alias("first"),
-        F.max(second).alias("last"),
-    )
 
     def weighted(gap: Column, weight: Column) -> Column:
         return F.struct(gap.cast("long").alias("gap"), weight.cast("long").alias("weight"))
@@ -60,47 +64,34 @@ def _gap_histogram(events: DataFrame, max_gap_seconds: int) -> DataFrame:
     # In binary digits, the way from one busy second to the next is a one and the zeros after it.
     steps = F.regexp_extract_all(F.bin("busy"), F.lit("10*(?=1)"), 0)
     inside = F.transform(steps, lambda step: weighted(F.length(step), F.lit(1)))
+    entries = F.concat(F.array(weighted(F.col("pause"), F.lit(1)), same_second), inside)
+    in_visit = (F.col("entry.weight") > 0) & (F.col("entry.gap") <= max_gap_seconds)
     return (
         minutes.withColumn("pause", pause)
-        .select("ip", F.inline(F.concat(F.array(weighted(F.col("pause"), F.lit(1)), same_second), inside)))
-        .where((F.col("weight") > 0) & (F.col("gap") <= max_gap_seconds))
+        .select("*", F.posexplode(entries).alias("place", "entry"))
+        .withColumns({name: F.when(in_visit, F.col("entry")[name]) for name in ("gap", "weight")})
+        .withColumns({name: F.when(F.col("place") == 0, F.col(name)) for name in _SUMMED})
         .groupBy("ip", "gap")
-        .agg(*sums("weight"))
+        .agg(*sums("weight"), *_totals())
     )
 
 
-def timing_profiles(events: DataFrame, max_gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
-    """The median and spread of each address's gaps within visits. Scripts tick far more evenly than people.
+def behaviour_profiles(events: DataFrame, max_gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
+    """``volume_profiles`` with the median and spread of the gaps within visits. Scripts tick more evenly than people.
 
-    Both are exact and come from a histogram of at most ``max_gap_seconds + 1`` rows per address.
+    Both are exact, come from a histogram with one row per second of ``max_gap_seconds`` at most, and are null for an
+    address without gaps.
     """
     gap, weight, of_address = F.col("gap"), F.col("weight"), Window.partitionBy("ip")
-    placed = _gap_histogram(events, max_gap_seconds).withColumns(
+    placed = _gap_histogram(_minutes(events), max_gap_seconds).withColumns(
         {
             "past_half": 2 * F.sum(weight).over(of_address.orderBy(gap)) >= F.sum(weight).over(of_address),
             "deviation": gap - F.sum(gap * weight).over(of_address) / F.sum(weight).over(of_address),
         }
     )
-    return placed.groupBy("ip").agg(
+    timed = placed.groupBy("ip").agg(
+        *_totals(),
         F.min(F.when(F.col("past_half"), gap)).alias("median_gap"),
         F.sqrt(F.sum(weight * F.col("deviation") ** 2) / F.sum(weight)).alias("gap_stddev"),
     )
-
-
-def behaviour_profiles(events: DataFrame) -> DataFrame:
-    """Volume and timing of each address together. The timing is null for an address without gaps."""
-    return (
-        volume_profiles(events)
-        .join(timing_profiles(events), "ip", "left")
-        .select(
-            "ip",
-            "events",
-            "click_share",
-            "n_categories",
-            "active_minutes",
-            "peak_minute",
-            "median_gap",
-            "gap_stddev",
-            "category_entropy",
-        )
-    )
+    return _with_breadth(timed, events).select("ip", *_VOLUME, "median_gap", "gap_stddev", "category_entropy")

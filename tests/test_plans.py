@@ -8,7 +8,7 @@ import pytest
 
 from clickguard.jobs.blocking import with_block
 from clickguard.jobs.incremental import MinuteTable
-from clickguard.plans import blocking, detection, feed, traffic, tuning, windows
+from clickguard.plans import blocking, detection, feed, learning, traffic, tuning, windows
 from clickguard.sources.tables import read_table
 from clickguard.storage.tables import AppendTable
 from tests.support import MIDNIGHT, events_frame
@@ -44,6 +44,11 @@ def test_window_counts_take_one_scan_and_few_shuffles(plan_of, query, shuffles):
     assert "Generate" not in found[: found.index("Exchange")]
 
 
+def test_volume_and_timing_of_a_profile_share_their_minutes(plan_of):
+    plan = plan_of(learning.ip_behaviour_profiles)
+    assert (operators(plan).count("Scan"), plan.count("hashpartitioning")) == (2, 4)
+
+
 def test_a_record_is_parsed_once(plan_of):
     assert plan_of(feed.decode_topic_records).count("from_json") == 1
 
