@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickguard.operators.skew import look_up, with_group_totals
+from clickguard.operators.skew import look_up, look_up_stored, with_group_totals
 from clickguard.storage.tables import AppendTable, Load
 from clickguard.storage.workspace import materialize, scratch_space, work_folder
 
@@ -48,7 +48,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _one_hop_from(frontier: DataFrame, members: DataFrame) -> DataFrame:
     """Each ``node`` that shares a group with the frontier, and the least ``source`` that reaches it so."""
     least = F.min("source").alias("source")
-    entered = look_up(members, frontier.drop("hops"), ["node"], spread_by=["group"]).groupBy("group").agg(least)
+    entered = look_up_stored(members, frontier.drop("hops"), ["node"], spread_by=["group"]).groupBy("group").agg(least)
     return look_up(members, entered, ["group"], spread_by=["node"]).groupBy("node").agg(least)
 
 
