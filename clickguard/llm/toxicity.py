@@ -1,7 +1,8 @@
 """Toxicity: a linear model over character n-grams that are scaled by their naive Bayes log-count ratios.
 
-The scaling follows Wang and Manning, "Baselines and Bigrams" (2012). An n-gram counts once per text, and only
-as evidence for toxicity, so no amount of harmless text dilutes or cancels an insult.
+The scaling follows Wang and Manning, "Baselines and Bigrams" (2012). An n-gram counts only as evidence for
+toxicity, so no amount of harmless text dilutes or cancels an insult. It counts up to three times per text: that tells
+a stem which abuse keeps coming back to from a harmless word that happens to contain it, and doesn't grow with length.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,10 +24,11 @@ from clickguard.storage.workspace import materialize, scratch_space
 NGRAM_LENGTHS = range(3, 9)
 _HASH_BITS = 44
 _SIEVE_BITS = 18
+_MAX_COUNT = 3
 
-# An n-gram is a candidate if several toxic texts have it, and a much larger share of them than of the others.
+# An n-gram is a candidate if several toxic texts have it, and a clearly larger share of them than of the others.
 _MIN_TOXIC_TEXTS = 2
-_MIN_RATIO = 2.0
+_MIN_RATIO = 1.0
 
 _L1_PENALTY = 1.0
 _L2_PENALTY = 1.0
@@ -34,7 +37,7 @@ _STEPS = 400
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of the telling n-grams in ascending order, and what each adds to the log-odds ``bias``."""
+    """The hashes of the telling n-grams in ascending order, and what each occurrence adds to the log-odds ``bias``."""
 
     ngrams: np.ndarray
     weights: np.ndarray
@@ -42,17 +45,17 @@ class ToxicityModel:
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """Each text's probability of being toxic."""
-        return sigmoid(_presence(texts, self.ngrams).dot(self.weights) + self.bias)
+        return sigmoid(_occurrences(texts, self.ngrams).dot(self.weights) + self.bias)
 
 
-def _presence(texts: pa.Array, ngrams: np.ndarray) -> SparseRows:
-    """A 1 for each text and each of the sorted ``ngrams`` that it has."""
+def _occurrences(texts: pa.Array, ngrams: np.ndarray) -> SparseRows:
+    """How often, up to ``_MAX_COUNT``, each text has each of the sorted ``ngrams``."""
     sieve = np.zeros(1 << _SIEVE_BITS, bool)
     sieve[ngrams >> _HASH_BITS - _SIEVE_BITS] = True
     found = count_ngrams(texts, NGRAM_LENGTHS, _HASH_BITS, sieve)
     columns = np.searchsorted(ngrams, found.columns)
     known = np.append(ngrams, -1)[columns] == found.columns
-    return SparseRows(len(texts), found.rows[known], columns[known], np.ones(known.sum()))
+    return SparseRows(len(texts), found.rows[known], columns[known], np.minimum(found.values[known], _MAX_COUNT))
 
 
 def _log_count_ratios(examples: DataFrame, n_toxic: int, n_clean: int, limit: int) -> tuple[np.ndarray, np.ndarray]:
@@ -106,7 +109,7 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from ``labels`` of 0 and 1, of which a sample of ``max_examples_per_class`` each is used.
 
-    Spark counts the n-grams and picks the best ``max_ngrams``. Only which of those each example has is collected
+    Spark counts the n-grams and picks the best ``max_ngrams``. Only each example's counts of those are collected
     for the fit. Null labels are ignored, copies of a text count once, and an id with both labels is toxic.
     Without examples of both classes, the model calls nothing toxic.
     """
@@ -120,14 +123,16 @@ def train_toxicity(
             return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), -np.inf)
         ngrams, ratios = _log_count_ratios(examples, sizes[1], sizes[0], max_ngrams)
 
-        def present(texts: pa.Array) -> list[pa.Array]:
-            found = _presence(texts, ngrams)
-            return [as_lists(found.columns, offsets_of(np.bincount(found.rows, minlength=len(texts))))]
+        def count(texts: pa.Array) -> list[pa.Array]:
+            found = _occurrences(texts, ngrams)
+            offsets = offsets_of(np.bincount(found.rows, minlength=len(texts)))
+            return [as_lists(found.columns, offsets), as_lists(found.values, offsets)]
 
-        table = with_computed(examples, "ngrams array<int>", present, F.col("text")).drop("text").toArrow()
+        counted = with_computed(examples, "ngrams array<int>, counts array<tinyint>", count, F.col("text"))
+        table = counted.withColumn("order", F.xxhash64("text", "label")).drop("text").toArrow().sort_by("order")
     lists = table["ngrams"].combine_chunks()
-    columns = np.asarray(lists.values)
-    features = SparseRows(len(lists), owners(np.asarray(lists.offsets)), columns, ratios[columns])
+    columns, counts = np.asarray(lists.values), np.asarray(pc.list_flatten(table["counts"]))
+    features = SparseRows(len(lists), owners(np.asarray(lists.offsets)), columns, counts * ratios[columns])
     weights, bias = _fit_logistic(features, table["label"].to_numpy(), len(ngrams))
     return ToxicityModel(ngrams[weights > 0], (weights * ratios)[weights > 0], bias)
 

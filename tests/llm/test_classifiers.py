@@ -45,6 +45,17 @@ def test_length_neither_hides_an_insult_nor_makes_one(spark, toxicity):
     assert by_id(with_toxicity(docs, toxicity), "is_toxic") == [False, True, False, False]
 
 
+def test_a_word_that_is_harmless_once_is_abuse_when_it_is_repeated(spark):
+    def text(number):
+        times = 3 if number % 5 == 0 else number % 5 == 1
+        return prose(number) + " glumpox" * times
+
+    labels = frame(spark, [(number, int(number % 5 == 0)) for number in range(400)], LABEL_SCHEMA)
+    model = train_toxicity(documents(spark, map(text, range(400))), labels)
+    unseen = documents(spark, map(text, range(1000, 1050)))
+    assert by_id(with_toxicity(unseen, model), "is_toxic") == [True, False, False, False, False] * 10
+
+
 def test_labels_of_one_class_make_nothing_toxic(spark):
     docs = documents(spark, [prose(1), prose(2)])
     model = train_toxicity(docs, frame(spark, [(0, 1), (1, 1)], LABEL_SCHEMA))
