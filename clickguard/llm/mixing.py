@@ -22,6 +22,7 @@ from clickguard.functions.clock import floor_div
 from clickguard.llm.arrays import offsets_of
 from clickguard.llm.batches import text_of
 from clickguard.llm.words import WORD_PATTERN
+from clickguard.operators.sizing import ROWS_PER_TASK, size_limit
 from clickguard.storage.workspace import materialize
 
 # One row per source is collected and broadcast. More sources than this are refused.
@@ -53,8 +54,22 @@ class Mix:
     def documents(self) -> DataFrame:
         """The mix in whole input rows: each once for every pass that takes at least half of it, in no set order."""
         passes = self.segments.groupBy("document", "twin", "pass_no", "size").agg(F.sum("n_words").alias("taken"))
-        wanted = passes.where("2 * taken >= size").select("document")
-        return self._rows.where("twin = 1").join(wanted, "document").select("row.*")
+        wanted = passes.where("2 * taken >= size").groupBy("document").agg(F.count("*").alias("copies"))
+        # Spark applies a limit on row numbers before the shuffle too, so each task sends a repeated row only once.
+        place = F.row_number().over(Window.partitionBy("document").orderBy("source"))
+        distinct = self._rows.select("document", "row", place.alias("place")).where("place = 1")
+        return _twins(distinct.join(wanted, "document")).select("row.*")
+
+
+def _twins(documents: DataFrame) -> DataFrame:
+    """Each row as often as its ``copies`` say, numbered by ``twin``. More than a task should hold are shared out."""
+    per_task, twin = size_limit(documents, ROWS_PER_TASK), F.col("twin")
+    runs = documents.withColumn("twin", F.explode(F.sequence(F.lit(1), "copies", F.lit(per_task))))
+    crowded = F.col("copies") > per_task
+    # Unless the number of partitions is given, Spark merges the runs into one task again because they are so few.
+    partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = runs.where(~crowded).union(runs.where(crowded).repartition(partitions, "document", "twin"))
+    return spread.withColumn("twin", F.explode(F.sequence(twin, F.least(twin + per_task - 1, "copies")))).drop("copies")
 
 
 def capped_targets(sizes: Sequence[int], weights: Sequence[float], share: float, max_passes: int) -> list[Fraction]:
@@ -176,16 +191,13 @@ def mix_sources(
     are partitioned. Only sizes are shuffled for this, no text.
 
     Null is a source of its own. A text that is null or has no word is never taken. Repeated rows are separate
-    documents, and an empty table gives an empty mix.
+    documents, however many there are, and an empty table gives an empty mix.
     """
     spark, text, source = docs.sparkSession, text_of(text_col), F.col(source_col).cast("string")
     document = F.struct(F.col(id_col).alias("id"), F.xxhash64(source, text).alias("content"))
-    rows = (
-        docs.select(document, source, F.regexp_count(text, F.lit(WORD_PATTERN)).cast("long"), F.struct("*"))
-        .toDF("document", "source", "size", "row")
-        .withColumn("twin", F.row_number().over(Window.partitionBy("document").orderBy("source")))
-    )
-    sizes = materialize(rows.drop("row"), "sizes")
+    size = F.regexp_count(text, F.lit(WORD_PATTERN)).cast("long")
+    rows = docs.select(document, source, size, F.struct("*")).toDF("document", "source", "size", "row")
+    sizes = materialize(_twins(rows.groupBy("document", "source", "size").agg(F.count("*").alias("copies"))), "sizes")
 
     totals = _source_totals(sizes)
     names = [total.source for total in totals]

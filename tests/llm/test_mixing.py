@@ -81,6 +81,18 @@ def test_the_seed_decides_and_not_the_partitioning(cramped, mix):
     assert rows_of(mix.usage()) == same != reseeded
 
 
+def test_a_row_that_is_repeated_very_often_is_spread_over_tasks(cramped):
+    repeated = (None, "one two three", "books")
+    docs = frame(cramped, [*ROWS[:30], *[repeated] * 410], SCHEMA)
+    crowded = mix_sources(docs, {"web": 1, "books": 1}, share=3)
+    assert rows_of(crowded.usage().where("id IS NULL"), "size", "taken") == [(3, 9)] * 410
+
+    copies = crowded.documents().select("doc_id", F.spark_partition_id().alias("task"))
+    per_task = Counter(task for doc_id, task in rows_of(copies) if doc_id is None)
+    assert per_task.total() == 3 * 410
+    assert max(per_task.values()) < 410
+
+
 def test_odd_rows_and_clashing_columns(spark):
     extra = dict.fromkeys(("size", "row", "document", "twin", "taken", "a.b"), F.lit("mine"))
     docs = frame(spark, odd_rows(), DOCUMENT_SCHEMA).withColumns(extra)
