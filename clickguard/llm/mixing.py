@@ -44,6 +44,7 @@ class Mix:
     segments: DataFrame
     _sizes: DataFrame
     _rows: DataFrame
+    _most_copies: int
 
     def usage(self) -> DataFrame:
         """One row per input row: its id, ``size``, ``source_size``, the source's ``target`` and the words ``taken``."""
@@ -58,18 +59,17 @@ class Mix:
         # Spark applies a limit on row numbers before the shuffle too, so each task sends a repeated row only once.
         place = F.row_number().over(Window.partitionBy("document").orderBy("source"))
         distinct = self._rows.select("document", "row", place.alias("place")).where("place = 1")
-        return _twins(distinct.join(wanted, "document")).select("row.*")
+        return _twins(distinct.join(wanted, "document"), self._most_copies).select("row.*")
 
 
-def _twins(documents: DataFrame) -> DataFrame:
+def _twins(documents: DataFrame, most_copies: int) -> DataFrame:
     """Each row as often as its ``copies`` say, numbered by ``twin``. More than a task should hold are shared out."""
     per_task, twin = size_limit(documents, ROWS_PER_TASK), F.col("twin")
     runs = documents.withColumn("twin", F.explode(F.sequence(F.lit(1), "copies", F.lit(per_task))))
-    crowded = F.col("copies") > per_task
-    # Unless the number of partitions is given, Spark merges the runs into one task again because they are so few.
-    partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = runs.where(~crowded).union(runs.where(crowded).repartition(partitions, "document", "twin"))
-    return spread.withColumn("twin", F.explode(F.sequence(twin, F.least(twin + per_task - 1, "copies")))).drop("copies")
+    if most_copies > per_task:
+        # Unless the number of partitions is given, Spark merges the runs into one task again because they are so few.
+        runs = runs.repartition(int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "document", "twin")
+    return runs.withColumn("twin", F.explode(F.sequence(twin, F.least(twin + per_task - 1, "copies")))).drop("copies")
 
 
 def capped_targets(sizes: Sequence[int], weights: Sequence[float], share: float, max_passes: int) -> list[Fraction]:
@@ -117,9 +117,10 @@ def schedule(spark: SparkSession, blocks: Sequence[int]) -> DataFrame:
     return spark.range(1 << digits).mapInArrow(assign, "slot long, source_no long, block long")
 
 
-def _source_totals(sizes: DataFrame) -> list[Row]:
-    """Each ``source`` with its ``words`` and ``documents``, by code point and with null last."""
-    totals = sizes.groupBy("source").agg(F.sum("size").alias("words"), F.count("*").alias("documents"))
+def _source_totals(counted: DataFrame) -> list[Row]:
+    """Each ``source`` with its ``words``, ``documents`` and the ``most_copies`` of one; by code point, null last."""
+    measures = F.sum(F.col("size") * F.col("copies")), F.sum("copies"), F.max("copies")
+    totals = counted.groupBy("source").agg(*measures).toDF("source", "words", "documents", "most_copies")
     found = totals.orderBy(F.asc_nulls_last("source")).take(MAX_SOURCES + 1)
     if len(found) > MAX_SOURCES:
         raise SettingsError(f"a mix can weigh {MAX_SOURCES} sources at most; put them into groups first")
@@ -197,16 +198,16 @@ def mix_sources(
     document = F.struct(F.col(id_col).alias("id"), F.xxhash64(source, text).alias("content"))
     size = F.regexp_count(text, F.lit(WORD_PATTERN)).cast("long")
     rows = docs.select(document, source, size, F.struct("*")).toDF("document", "source", "size", "row")
-    sizes = materialize(_twins(rows.groupBy("document", "source", "size").agg(F.count("*").alias("copies"))), "sizes")
+    counted = materialize(rows.groupBy("document", "source", "size").agg(F.count("*").alias("copies")), "sizes")
 
-    totals = _source_totals(sizes)
-    names = [total.source for total in totals]
+    totals = _source_totals(counted)
+    names, most_copies = [total.source for total in totals], max((total.most_copies for total in totals), default=0)
     weighed = weights(names) if callable(weights) else [weights.get(name, 0) for name in names]
     targets = capped_targets([total.words for total in totals], weighed, share, max_passes)
     sources = _source_table(spark, totals, targets).withColumnRenamed("source", "name")
-    sizes = sizes.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name")))
+    sizes = _twins(counted, most_copies).join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name")))
 
     slots = schedule(spark, [math.ceil(round(float(target)) / block_words) for target in targets])
     segments = _cut_into_blocks(_streams(sizes, seed), block_words).join(slots, ["source_no", "block"])
     columns = ("slot", "slot_offset", "source", "pass_no", "document", "twin", "size", "first_word", "n_words")
-    return Mix(segments.select(*columns), sizes, rows)
+    return Mix(segments.select(*columns), sizes, rows, most_copies * max_passes)

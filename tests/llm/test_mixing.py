@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from clickguard.errors import SettingsError
 from clickguard.llm.corpus import source_weights
 from clickguard.llm.mixing import capped_targets, mix_sources, schedule
+from clickguard.storage.workspace import save
 from tests.llm.support import DOCUMENT_SCHEMA, odd_rows, words_of
 from tests.support import frame, in_order, rows_of
 
@@ -93,6 +94,12 @@ def test_a_row_that_is_repeated_very_often_is_spread_over_tasks(cramped):
     assert max(per_task.values()) < 410
 
 
+def test_whole_documents_read_the_texts_once(spark, tmp_path):
+    docs = save(frame(spark, ROWS, SCHEMA), f"{tmp_path}/docs")
+    plan = mix_sources(docs, WEIGHTS).documents()._jdf.queryExecution().executedPlan().toString()
+    assert sum("FileScan" in line and "text#" in line for line in plan.splitlines()) == 1
+
+
 def test_odd_rows_and_clashing_columns(spark):
     extra = dict.fromkeys(("size", "row", "document", "twin", "taken", "a.b"), F.lit("mine"))
     docs = frame(spark, odd_rows(), DOCUMENT_SCHEMA).withColumns(extra)
