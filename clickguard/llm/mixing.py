@@ -56,9 +56,11 @@ class Mix:
         """The mix in whole input rows: each once for every pass that takes at least half of it, in no set order."""
         passes = self.segments.groupBy("document", "twin", "pass_no", "size").agg(F.sum("n_words").alias("taken"))
         wanted = passes.where("2 * taken >= size").groupBy("document").agg(F.count("*").alias("copies"))
+        # Stored fields are nullable. With keys of unequal types, the join would shuffle the texts a second time.
+        rows = self._rows.withColumn("document", F.col("document").cast(wanted.schema["document"].dataType))
         # Spark applies a limit on row numbers before the shuffle too, so each task sends a repeated row only once.
         place = F.row_number().over(Window.partitionBy("document").orderBy("source"))
-        distinct = self._rows.select("document", "row", place.alias("place")).where("place = 1")
+        distinct = rows.select("document", "row", place.alias("place")).where("place = 1")
         return _twins(distinct.join(wanted, "document"), self._most_copies).select("row.*")
 
 

@@ -94,10 +94,12 @@ def test_a_row_that_is_repeated_very_often_is_spread_over_tasks(cramped):
     assert max(per_task.values()) < 410
 
 
-def test_whole_documents_read_the_texts_once(spark, tmp_path):
-    docs = save(frame(spark, ROWS, SCHEMA), f"{tmp_path}/docs")
+def test_whole_documents_are_read_and_shuffled_once(cramped, tmp_path):
+    docs = save(frame(cramped, ROWS, SCHEMA), f"{tmp_path}/docs")
     plan = mix_sources(docs, WEIGHTS).documents()._jdf.queryExecution().executedPlan().toString()
-    assert sum("FileScan" in line and "text#" in line for line in plan.splitlines()) == 1
+    scans = ["text#" in line for line in plan.splitlines() if "FileScan" in line]
+    assert scans[0] and not any(scans[1:])
+    assert plan[: plan.index("FileScan")].count("Exchange") == 1
 
 
 def test_odd_rows_and_clashing_columns(spark):
