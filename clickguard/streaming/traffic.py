@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from operator import attrgetter
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,17 +11,20 @@ from pyspark.sql.types import StructType
 from clickguard.functions.clock import HOUR, LONG_AGO, MICROS, MINUTE, at_micros, floor_time, micros_of, seconds_between
 from clickguard.functions.rules import Rules
 from clickguard.jobs.traffic import VISIT_GAP_SECONDS, successive_events
-from clickguard.operators.activity import counted, with_category_count
+from clickguard.operators.activity import counted, greatest_values, merged, with_category_count
 from clickguard.operators.spans import merge_spans, to_spans
 from clickguard.settings import LATENESS_SECONDS
 from clickguard.storage.tables import KeyedTable, Load, RollingTable, Sink
+from clickguard.storage.workspace import materialize
 from clickguard.streaming.job import Step, StreamJob
-from clickguard.streaming.sessions import Sessions, session_job
 
 VISIT_SCHEMA = (
     "ip string, session_start timestamp, session_end timestamp, "
     "clicks bigint, views bigint, n_categories bigint, flagged boolean"
 )
+_OPEN_VISIT_SCHEMA = (
+    "ip string, span_start timestamp, span_end timestamp, clicks bigint, views bigint, categories array<int>"
+)
 
 
 class ClickRates:
@@ -76,15 +78,36 @@ def visits(
     lateness_seconds: int = LATENESS_SECONDS,
     rules: Rules = Rules(),
 ) -> StreamJob:
-    """Append each visit of an address, judged as a whole, once no event within the lateness limit can extend it."""
-
-    def emit(sessions: DataFrame, step: Step) -> None:
-        ended = sessions.withColumnsRenamed({"span_start": "session_start", "span_end": "session_end"})
-        output.append(ended.withColumn("flagged", rules.broken), step.load)
+    """Append each visit of an address, judged as a whole, once no event within the lateness limit can extend it.
 
-    sessions = Sessions(gap_seconds, attrgetter("closed"), lateness_seconds=lateness_seconds)
-    needed = events.select("ip", "event_time", "category_id", "clicks", "views")
-    return session_job(sessions, needed, "event_time", checkpoint, emit)
+    No event is too late: it joins an open visit or starts one. A batch stores only the visits that it touches and
+    leaves open, so those that begin and end within a backlog never become state.
+    """
+    unfinished = RollingTable(events.sparkSession, f"{checkpoint}/open", _OPEN_VISIT_SCHEMA)
+    reach, end = (gap_seconds + lateness_seconds) * MICROS, F.col("span_end")
+    # A visit is stored again whenever it grows, and its fullest version holds all the others.
+    fullest = [*greatest_values("clicks", "views"), F.max_by("categories", F.size("categories")).alias("categories")]
+
+    def advance(batch: DataFrame, step: Step) -> None:
+        earlier = unfinished.newest("span_end", without=step.load)
+        before = max(earlier.values(), default=LONG_AGO)
+        spans = to_spans(batch, ["ip"], "event_time", gap_seconds, *counted()).withColumn("touched", F.lit(True))
+        if recent := [load for load, newest in earlier.items() if newest >= before - reach]:
+            versions = unfinished.read_loads(recent).where(end >= at_micros(before - reach))
+            known = merge_spans(versions, ["ip"], gap_seconds, *fullest).drop("session")
+            spans = spans.unionByName(known.withColumn("touched", F.lit(False)))
+        ended = merge_spans(spans, ["ip"], gap_seconds, *merged(), *greatest_values("touched"))
+        if not step.final:
+            sessions = materialize(ended, "visits")
+            (now,) = micros_of(sessions, F.max(end))
+            is_open = end >= at_micros(now - reach)
+            unfinished.append(sessions.where(is_open & F.col("touched")), step.load)
+            ended = sessions.where(~is_open)
+        named = ended.withColumnsRenamed({"span_start": "session_start", "span_end": "session_end"})
+        output.append(with_category_count(named).withColumn("flagged", rules.broken), step.load)
+        unfinished.keep_only([*recent, step.load])
+
+    return StreamJob(events.select("ip", "event_time", "category_id", "clicks", "views"), checkpoint, advance)
 
 
 def silence_table(spark: SparkSession, path: str) -> KeyedTable:
