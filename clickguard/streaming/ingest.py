@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickguard.functions.clock import plus_seconds
+from clickguard.functions.clock import LONG_AGO, MICROS, at_micros, micros_of
 from clickguard.operators.decode import COPY_KEY, check_records, to_events
 from clickguard.settings import LATENESS_SECONDS
 from clickguard.sources.files import as_written
-from clickguard.storage.tables import Sink
+from clickguard.storage.tables import RollingTable, Sink
 from clickguard.storage.workspace import cached
 from clickguard.streaming.job import Step, StreamJob
 
@@ -18,9 +18,8 @@ ACCEPTED_SCHEMA = (
     f"{_POSITION}, arrived_at timestamp, event_time timestamp, category_id int, ip string, action_type string"
 )
 REJECTED_SCHEMA = f"{_POSITION}, value binary, reason string"
-FIRST_DELIVERY_SCHEMA = (
-    "partner string, ip string, event_time timestamp, category_id int, action_type string, msg_id bigint"
-)
+_COPY_SCHEMA = "partner string, ip string, event_time timestamp, category_id int, action_type string"
+FIRST_DELIVERY_SCHEMA = f"{_COPY_SCHEMA}, msg_id bigint"
 
 
 def relay(lines: DataFrame, checkpoint: str, topic: Sink) -> StreamJob:
@@ -50,15 +49,22 @@ def first_deliveries(
 ) -> StreamJob:
     """Pass one copy of each event. Beyond the lateness limit events are forgotten, and dropped if they come.
 
-    ``dropDuplicates`` would shuffle every copy of a stream to one task. An aggregation folds them on the map
-    side instead, and an event is passed in the batch that is both the first and the latest to have seen it.
+    Spark's state store would take in every event of a backlog, only to release nearly all in the next batch. So a
+    batch folds its own copies, on the map side first, and remembers just the events within the limit of its newest.
     """
-    # The first watermark is the epoch itself, which would make an event at time 0 late.
-    timed = events.withColumns({"_due": plus_seconds("event_time", 1), "_batch": F.current_timestamp()})
-    originals = (
-        timed.withWatermark("_due", f"{lateness_seconds} seconds")
-        .groupBy(*COPY_KEY, "_due")
-        .agg(F.min("msg_id").alias("msg_id"), (F.min("_batch") == F.max("_batch")).alias("is_new"))
-        .where("is_new")
-    )
-    return StreamJob(originals, checkpoint, lambda batch, step: output.append(batch, step.load), "update")
+    passed = RollingTable(events.sparkSession, f"{checkpoint}/passed", _COPY_SCHEMA)
+    reach, time = lateness_seconds * MICROS, F.col("event_time")
+
+    def pass_on(batch: DataFrame, step: Step) -> None:
+        earlier = passed.newest("event_time", without=step.load)
+        forgotten = max(earlier.values(), default=LONG_AGO) - reach
+        originals = batch.where(time > at_micros(forgotten)).groupBy(*COPY_KEY).agg(F.min("msg_id").alias("msg_id"))
+        if recent := [load for load, newest in earlier.items() if newest > forgotten]:
+            known = passed.read_loads(recent)
+            originals = originals.join(known, [originals[key].eqNullSafe(known[key]) for key in COPY_KEY], "anti")
+        output.append(originals, step.load)
+        (now,) = micros_of(batch, F.max(time))
+        passed.append(originals.where(time > at_micros(now - reach)), step.load)
+        passed.keep_only([*recent, step.load])
+
+    return StreamJob(events.select(*COPY_KEY, "msg_id"), checkpoint, pass_on)
