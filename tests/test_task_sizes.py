@@ -15,6 +15,7 @@ SETTINGS = (
 )
 QUERIES = [
     "window_length_sweep",
+    "top_ips_per_window",
 ]
 
 
