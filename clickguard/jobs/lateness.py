@@ -15,11 +15,11 @@ from clickguard.operators.activity import (
     CELL_KEY,
     WINDOW_KEY,
     each_window,
-    fan_out,
     greatest_values,
     sums,
     window_runs,
     with_pane,
+    within_blocks,
 )
 from clickguard.operators.ordered import exact_quantiles, with_running
 from clickguard.operators.replay import flagged_moments, running_totals
@@ -66,22 +66,23 @@ def late_events(
 
 
 def _verdicts_by_delay(cells: DataFrame, delays: Sequence[int], grid: SlidingGrid, rules: Rules) -> DataFrame:
-    """Per window, ``flagged`` on all its events and ``flagged_<delay>`` on those that each delay keeps."""
+    """Per window, ``flagged`` on all its events and ``flagged_<delay>`` on those that each delay keeps.
 
-    def kept(name: str, delay: int) -> Column:
-        return total_where(F.unix_seconds("window_start") >= F.col(f"open_{delay}"), name).alias(f"{name}_{delay}")
-
-    def verdict(suffix: str) -> Column:
-        clicks, views = F.col(f"clicks{suffix}"), F.col(f"views{suffix}")
-        return rules.broken_by(F.sum(clicks), F.sum(views), F.count_if(clicks + views > 0)).alias(f"flagged{suffix}")
-
-    return (
-        fan_out(cells, grid)
-        .groupBy(*WINDOW_KEY, "category_id")
-        .agg(*sums("clicks", "views"), *[kept(name, delay) for delay in delays for name in ("clicks", "views")])
-        .groupBy(*WINDOW_KEY)
-        .agg(verdict(""), *[verdict(f"_{delay}") for delay in delays])
-    )
+    A category is counted by the latest of its cells that a window keeps, so no row per window and category is held.
+    """
+    open_from = {"flagged": "open", **{f"flagged_{delay}": f"open_{delay}" for delay in delays}}
+    newest_first = Window.partitionBy("block", "ip", "category_id").orderBy(F.desc("last_start"))
+    later, start = newest_first.rowsBetween(Window.unboundedPreceding, -1), F.unix_seconds("window_start")
+
+    def verdict(first: str) -> Column:
+        kept = start >= F.col(first)
+        counts_category = kept & F.coalesce(start < F.col(f"later_{first}"), F.lit(True))
+        return rules.broken_by(total_where(kept, "clicks"), total_where(kept, "views"), F.count_if(counts_category))
+
+    covered = {f"later_{first}": F.min(first).over(later) for first in open_from.values()}
+    placed = within_blocks(cells, grid).withColumn("open", F.col("first_start")).withColumns(covered)
+    windows = each_window(placed, grid).groupBy(*WINDOW_KEY)
+    return windows.agg(*[verdict(first).alias(name) for name, first in open_from.items()])
 
 
 def lateness_sweep(
