@@ -114,11 +114,14 @@ class DetectionTable:
         A load that was cut short is completed by running it again, before the next one.
         """
         self._minutes.add(events, load)
-        hours = materialize(self._hours_in_reach(events), "hours")
-        nearby = F.col("day").isin(_days(hours, utc_date("hour")))
-        minutes = self._minutes.read().where(nearby).withColumn("hour", floor_time("minute_start", HOUR))
-        touched = self._touched_windows(minutes.join(hours, ["hour", "ip"], "left_semi"), load)
-        listed = self._table.read().where(nearby).where("change <> 'delete'")
+        minutes, listed = self._minutes.read(), self._table.read().where("change <> 'delete'")
+        # The first load touches every minute that there is, so there is nothing to pick.
+        if not self._table.is_new():
+            hours = materialize(self._hours_in_reach(events), "hours")
+            nearby = F.col("day").isin(_days(hours, utc_date("hour")))
+            by_hour = minutes.where(nearby).withColumn("hour", floor_time("minute_start", HOUR))
+            minutes, listed = by_hour.join(hours, ["hour", "ip"], "left_semi"), listed.where(nearby)
+        touched = self._touched_windows(minutes, load)
         judged = touched.join(listed.select(*self._keys, F.lit(True).alias("listed")), self._keys, "left")
         flagged, was_flagged = self._rules.broken, F.col("listed").isNotNull()
         change = F.when(flagged & was_flagged, "update").when(flagged, "insert").when(was_flagged, "delete")
