@@ -18,6 +18,7 @@ QUERIES = [
     "top_ips_per_window",
     "incremental_redetection",
     "rule_click_view_ratio",
+    "rule_event_rate",
 ]
 
 
