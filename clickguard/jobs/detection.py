@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickguard.functions.clock import MINUTE, floor_time, from_wall_time
@@ -11,6 +11,7 @@ from clickguard.functions.rules import Rules, click_ratio, event_count
 from clickguard.functions.strict_json import as_integer, parse_object
 from clickguard.operators.activity import each_window, sums, window_runs
 from clickguard.operators.decode import CLICK, VIEW, action_counts
+from clickguard.operators.sizing import find_cuts
 from clickguard.operators.skew import look_up, salted_join
 from clickguard.operators.spans import merge_spans
 
@@ -132,17 +133,47 @@ def episodes(events: DataFrame, window_minutes: int = 10, rules: Rules = Rules()
     )
 
 
-def with_trailing_counts(events: DataFrame, seconds: int = 10 * MINUTE, rules: Rules = Rules()) -> DataFrame:
-    """Replace each event's counts by those of its address's last ``seconds``, its own second included."""
+def _trailing_by_runs(events: DataFrame, seconds: int) -> DataFrame:
+    """Trailing counts in four shuffles, none of which brings an address's events to one task."""
     # Every second with events changes the counts, so some run begins with the window that it completes.
     runs = window_runs(events, SlidingGrid(seconds, slide=1)).withColumn("_second", F.unix_seconds("last_event"))
     totals = runs.where(F.col("_second") == F.col("first_start") + seconds - 1).select(
-        "ip", "_second", "clicks", "views", "n_categories", rules.broken.alias("flagged")
+        "ip", "_second", "clicks", "views", "n_categories"
     )
     placed = events.drop("clicks", "views").withColumn("_second", F.unix_seconds("event_time"))
     return salted_join(placed, totals, ["_second", "ip"], spread_by=["msg_id"]).drop("_second")
 
 
+def _trailing_by_sorting(events: DataFrame, seconds: int) -> DataFrame:
+    """Trailing counts in one shuffle by address. An event raises them at its time and lowers them ``seconds`` later."""
+    address, second, sign = (F.xxhash64("ip"), "ip"), F.col("_second"), F.col("_sign")
+    same_category = Window.partitionBy(*address, "category_id").orderBy(second)
+    opens = F.when(F.lag(second).over(same_category) > second - seconds, 0).otherwise(1)
+    closes = F.when(F.lead(second).over(same_category) < second + seconds, 0).otherwise(1)
+    so_far = Window.partitionBy(*address).orderBy(second)
+    return (
+        events.repartition("ip")
+        .withColumn("_second", F.unix_seconds("event_time"))
+        .withColumns({"_opens": opens, "_closes": closes})
+        .withColumn("_sign", F.explode(F.lit([1, -1])))
+        .withColumn("_second", F.when(sign > 0, second).otherwise(second + seconds))
+        .withColumn("n_categories", F.when(sign > 0, F.col("_opens")).otherwise(F.col("_closes")))
+        .withColumns({name: F.sum(sign * F.col(name)).over(so_far) for name in ("clicks", "views", "n_categories")})
+        .where(sign > 0)
+        .select("ip", *events.drop("ip", "clicks", "views").columns, "clicks", "views", "n_categories")
+    )
+
+
+def with_trailing_counts(events: DataFrame, seconds: int = 10 * MINUTE, rules: Rules = Rules()) -> DataFrame:
+    """Replace each event's counts by those of its address's last ``seconds``, its own second included."""
+    key = F.xxhash64("ip")
+    crowded = sorted({cut.key for cut in find_cuts(events.select(key.alias("key")))})
+    counts = _trailing_by_sorting(events.where(~key.isin(crowded)), seconds)
+    if crowded:
+        counts = counts.unionByName(_trailing_by_runs(events.where(key.isin(crowded)), seconds))
+    return counts.withColumn("flagged", rules.broken)
+
+
 def subnet_attacks(events: DataFrame, grid: SlidingGrid = SlidingGrid(), rules: Rules = Rules()) -> DataFrame:
     """Windows in which an IPv4 /24 breaks the rate or ratio rule although none of its addresses is flagged.
 
