@@ -17,6 +17,7 @@ from clickguard.functions.grids import SlidingGrid
 from clickguard.functions.rules import event_count
 from clickguard.learning.profiles import behaviour_profiles
 from clickguard.operators.activity import window_runs
+from clickguard.operators.sizing import fits_broadcast
 from clickguard.storage.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -95,6 +96,10 @@ def train_window_model(
 ) -> None:
     """Learn to score a single window. Each address lends its busiest one: a bot's quiet windows prove nothing."""
     training = labels.where("NOT held_out")
+    # Only these addresses' windows are needed. Their hashes fit a broadcast for far more labels than their texts do.
+    hashes = training.select(F.xxhash64("ip").alias("_hash"))
+    if fits_broadcast(hashes):
+        events = events.join(F.broadcast(hashes), F.xxhash64("ip") == F.col("_hash"), "semi")
     counts = F.struct(event_count().alias("events"), "n_categories", "clicks", "views")
     busiest = window_runs(events, grid).groupBy("ip").agg(F.max(counts).alias("window")).select("ip", "window.*")
     train(busiest.join(training, "ip"), WINDOW_FEATURES, model_path)
