@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickguard.functions.clock import MINUTE, floor_time
 from clickguard.operators.graph import connected_components, nearest_sources
-from clickguard.operators.skew import with_group_totals
+from clickguard.operators.skew import look_up, with_group_totals
 from clickguard.storage.workspace import materialize
 
 # Shorter scripts coincide by chance.
@@ -28,8 +28,11 @@ def lockstep_groups(events: DataFrame, min_script_size: int = MIN_SCRIPT_SIZE) -
         .where(F.col("script_size") >= min_script_size)
         .withColumn("script", F.sha2(F.col("script").cast("string"), 256))
     )
+    # Nearly all scripts are unique. Counting short hashes drops those before any address or digest is shuffled.
+    hashed = materialize(scripts.withColumn("hash", F.xxhash64("minute_start", "script")), "scripts")
+    repeated = hashed.groupBy("hash").count().where("count > 1").drop("count")
     groups = with_group_totals(
-        materialize(scripts, "scripts"),
+        look_up(hashed, repeated, ["hash"], spread_by=["ip"]),
         ["minute_start", "script"],
         F.min("ip").alias("leader"),
         F.count("*").alias("group_size"),
