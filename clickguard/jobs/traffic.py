@@ -13,6 +13,8 @@ from clickguard.jobs.detection import episode_minutes, flagged_runs, with_minute
 from clickguard.operators.activity import PANE_KEY, WINDOW_KEY, each_window, fan_out, sums, with_pane
 from clickguard.operators.decode import to_events
 from clickguard.operators.ordered import with_predecessor
+from clickguard.operators.skew import look_up_stored
+from clickguard.storage.workspace import materialize
 
 # The load that the detectors are designed for.
 TARGET_EVENTS_PER_MINUTE = 200_000
@@ -20,6 +22,8 @@ TARGET_EVENTS_PER_MINUTE = 200_000
 # Events of one address that are this far apart belong to different visits.
 VISIT_GAP_SECONDS = 600
 
+_PANE = ("last_start", "first_start")
+
 
 def inbound_volume(messages: DataFrame, target_per_minute: int = TARGET_EVENTS_PER_MINUTE) -> DataFrame:
     """Per minute of arrival: what was received, how much of it was usable, and the share of the design load."""
@@ -49,22 +53,35 @@ def inbound_volume(messages: DataFrame, target_per_minute: int = TARGET_EVENTS_P
     )
 
 
+def _pane_figures(panes: DataFrame, top: int) -> DataFrame:
+    """Per pane, its ``total`` of events and its ``bar``: the number that ``top`` addresses reach, else 0."""
+    position = F.row_number().over(Window.partitionBy(*_PANE).orderBy(F.desc("events")))
+    last_leaders = panes.withColumn("position", position).where(F.col("position") == top)
+    bars = last_leaders.select(*_PANE, F.col("events").alias("bar"))
+    both = panes.select(*_PANE, "events").unionByName(bars, allowMissingColumns=True)
+    return both.groupBy(*_PANE).agg(F.sum("events").alias("total"), F.zeroifnull(F.max("bar")).alias("bar"))
+
+
 def busiest_addresses(events: DataFrame, top: int = 10, grid: SlidingGrid = SlidingGrid()) -> DataFrame:
     """The ``top`` addresses of every window by events, with their share of the window's traffic.
 
-    Spark applies the limit to each task's rows before it shuffles by window, so a crowded window is cheap.
+    An address whose whole block stays below the bar of a pane leads in none of that pane's windows, so it isn't
+    copied to them. Spark applies the limit to each task's rows before it shuffles by window, so a crowded window
+    is cheap.
     """
     panes = with_pane(events, grid).groupBy(*PANE_KEY).agg(F.sum(event_count()).alias("events"), *sums("clicks"))
+    figures = materialize(_pane_figures(panes, top), "panes")
+    with_bar = look_up_stored(panes, figures.drop("total"), _PANE, spread_by=["ip"])
+    may_lead = F.sum("events").over(Window.partitionBy("block", "ip")) >= F.col("bar")
     position = F.row_number().over(Window.partitionBy("window_start").orderBy(F.desc("events"), "ip"))
     leaders = (
-        fan_out(panes, grid)
+        fan_out(with_bar, grid, having=may_lead)
         .groupBy(*WINDOW_KEY)
         .agg(*sums("events", "clicks"))
         .withColumn("position", position)
         .where(F.col("position") <= top)
     )
-    pane_totals = with_pane(events, grid).groupBy("first_start", "last_start").agg(F.sum(event_count()).alias("total"))
-    totals = each_window(pane_totals, grid).groupBy("window_start").agg(*sums("total"))
+    totals = each_window(figures, grid).groupBy("window_start").agg(*sums("total"))
     share = (F.col("events") / F.col("total")).alias("share")
     return leaders.join(totals, "window_start").select("window_start", "position", "ip", "events", "clicks", share)
 
