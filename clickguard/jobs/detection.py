@@ -9,7 +9,7 @@ from clickguard.functions.clock import MINUTE, floor_time, from_wall_time
 from clickguard.functions.grids import SlidingGrid
 from clickguard.functions.rules import Rules, click_ratio, event_count
 from clickguard.functions.strict_json import as_integer, parse_object
-from clickguard.operators.activity import each_window, sums, window_runs
+from clickguard.operators.activity import count_runs, each_window, sums, window_runs
 from clickguard.operators.decode import CLICK, VIEW, action_counts
 from clickguard.operators.sizing import find_cuts
 from clickguard.operators.skew import look_up, salted_join
@@ -65,7 +65,7 @@ def rate_offenders(events: DataFrame, grid: SlidingGrid = SlidingGrid(), rules:
 def ratio_offenders(events: DataFrame, grid: SlidingGrid = SlidingGrid(), rules: Rules = Rules()) -> DataFrame:
     """The addresses with too many clicks per view in some window, and their worst window."""
     viewless = F.sum(F.when(F.col("views") == 0, F.col("windows")).otherwise(0)).alias("viewless_windows")
-    offenders = _offenders(_action_runs(events, grid).where(rules.verdicts["by_ratio"]), click_ratio(), viewless)
+    offenders = _offenders(count_runs(events, grid).where(rules.verdicts["by_ratio"]), click_ratio(), viewless)
     peak_ratio = F.col("peak.value").alias("peak_ratio")
     return offenders.select(
         "ip", "broken_windows", "viewless_windows", peak_ratio, "peak_window_start", "peak.clicks", "peak.views"
