@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,22 +43,20 @@ def site_events(log: DataFrame) -> DataFrame:
     return events.where(F.col("category_id").isNotNull())
 
 
-def _offenders(broken: DataFrame, measure: Column, *totals: Column) -> DataFrame:
+def _offenders(
+    broken: DataFrame, measure: Column, *totals: Column, counts: Sequence[str] = ("clicks", "views")
+) -> DataFrame:
     """Per address, the number of broken windows and the ``peak`` run by ``measure``, the earliest on ties."""
-    peak = F.max(F.struct(measure.alias("value"), (-F.col("first_start")).alias("earliness"), "clicks", "views"))
+    peak = F.max(F.struct(measure.alias("value"), (-F.col("first_start")).alias("earliness"), *counts))
     offenders = broken.groupBy("ip").agg(F.sum("windows").alias("broken_windows"), peak.alias("peak"), *totals)
     return offenders.withColumn("peak_window_start", F.timestamp_seconds(-F.col("peak.earliness")))
 
 
-def _action_runs(events: DataFrame, grid: SlidingGrid) -> DataFrame:
-    """Runs of clicks and views alone. With the categories merged into one, far fewer rows are shuffled."""
-    return window_runs(events.withColumn("category_id", F.lit(0)), grid).drop("n_categories")
-
-
 def rate_offenders(events: DataFrame, grid: SlidingGrid = SlidingGrid(), rules: Rules = Rules()) -> DataFrame:
     """The addresses with too many events in some window, and their worst window."""
     first = F.timestamp_seconds(F.min("first_start")).alias("first_window_start")
-    offenders = _offenders(_action_runs(events, grid).where(rules.verdicts["by_rate"]), event_count(), first)
+    runs = count_runs(events.withColumn("events", event_count()), grid, ["events"])
+    offenders = _offenders(runs.where(F.col("events") > rules.max_events), F.col("events"), first, counts=())
     return offenders.select(
         "ip", "broken_windows", "first_window_start", F.col("peak.value").alias("peak_events"), "peak_window_start"
     )

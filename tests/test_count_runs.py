@@ -29,3 +29,10 @@ def test_every_window_is_counted(events, grid):
 def test_the_ratio_rule_sorts_a_block_once(events, capsys):
     detection.ratio_offenders(events).explain()
     assert capsys.readouterr().out.count("Sort [block") == 1
+
+
+def test_the_rate_rule_sorts_a_block_once_with_a_single_count(events, capsys):
+    detection.rate_offenders(events).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Sort [block") == 1
+    assert "sum(clicks" not in plan
