@@ -7,12 +7,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickguard.functions.clock import MICROS, MINUTE, floor_div, micros_between, plus_seconds, slot_end
+from clickguard.functions.clock import (
+    HOUR,
+    MICROS,
+    MINUTE,
+    floor_div,
+    floor_time,
+    micros_between,
+    plus_seconds,
+    slot_end,
+)
 from clickguard.functions.grids import SlidingGrid
 from clickguard.functions.rules import Rules, event_count
 from clickguard.functions.totals import total_where, totals_per_candidate
 from clickguard.operators.activity import (
     CELL_KEY,
+    PANE_KEY,
     WINDOW_KEY,
     each_window,
     greatest_values,
@@ -22,8 +32,8 @@ from clickguard.operators.activity import (
     within_blocks,
 )
 from clickguard.operators.ordered import exact_quantiles, with_running
-from clickguard.operators.replay import flagged_moments, running_totals
-from clickguard.operators.skew import look_up
+from clickguard.operators.replay import flagged_rows
+from clickguard.operators.skew import look_up, look_up_stored
 from clickguard.settings import LATENESS_SECONDS, WINDOW_TRIGGER_SECONDS
 from clickguard.storage.workspace import materialize
 
@@ -182,29 +192,36 @@ def transient_flags(events: DataFrame, grid: SlidingGrid = SlidingGrid(), rules:
     )
 
 
+def _flood_times(events: DataFrame, grid: SlidingGrid, rules: Rules) -> DataFrame:
+    """Per address with a pane that breaks the rate rule by itself, ``ready_by``: an arrival at which one has done so.
+
+    It lies in the first second that has such an arrival. Only hours with enough events are counted by the second.
+    """
+    timed = events.withColumn("hour", floor_time("event_time", HOUR))
+    busy = timed.groupBy("hour", "ip").agg(*sums("clicks", "views")).where(rules.verdicts["by_rate"])
+    so_far = Window.partitionBy(*PANE_KEY).orderBy("second")
+    return (
+        with_pane(look_up(timed, busy.select("hour", "ip"), ["hour", "ip"], spread_by=["msg_id"]), grid)
+        .groupBy(*PANE_KEY, F.unix_seconds("arrived_at").alias("second"))
+        .agg(*sums("clicks", "views"), *greatest_values("arrived_at"))
+        .withColumns({name: F.sum(name).over(so_far) for name in ("clicks", "views")})
+        .where(rules.verdicts["by_rate"])
+        .groupBy("ip")
+        .agg(F.min("arrived_at").alias("ready_by"))
+    )
+
+
 def ready_times(events: DataFrame, window_minutes: int = 10, rules: Rules = Rules()) -> DataFrame:
     """Per address, ``ready_at``: the first arrival after which one of its windows breaks a rule.
 
-    A minute that breaks the rate or category rule by itself settles the matter, so nothing that an address
-    sends afterwards needs replaying. That leaves about ``max_events`` rows per minute at most.
+    A minute that breaks the rate rule by itself settles the matter, so nothing that an address sends from then on
+    needs replaying. That leaves about ``max_events`` rows per minute at most.
     """
     grid = SlidingGrid(window_minutes * MINUTE)
-    by_second = with_pane(events, grid).groupBy(*CELL_KEY, slot_end("arrived_at", 1).alias("settled_at"))
-    seconds = by_second.agg(*sums("clicks", "views")).repartition("last_start", "ip")
-    settled = (
-        running_totals(seconds, ["last_start", "ip"], "settled_at")
-        .where(rules.verdicts["by_rate"] | rules.verdicts["by_categories"])
-        .groupBy("ip")
-        .agg(F.min("settled_at").alias("settled_at"))
-    )
-    undecided = (
-        look_up(with_pane(events, grid), settled, ["ip"], spread_by=["msg_id"], how="left")
-        .where("settled_at IS NULL OR arrived_at < settled_at")
-        .groupBy(*CELL_KEY, "arrived_at")
-        .agg(*sums("clicks", "views"))
-    )
-    flagged = flagged_moments(undecided, grid, "arrived_at", rules)
-    return flagged.groupBy("ip").agg(F.min("arrived_at").alias("ready_at"))
+    floods = materialize(_flood_times(events, grid, rules), "floods")
+    placed = look_up_stored(with_pane(events, grid), floods, ["ip"], spread_by=["msg_id"], how="left")
+    flagged = flagged_rows(placed.where("ready_by IS NULL OR arrived_at < ready_by"), grid, "arrived_at", rules)
+    return flagged.select("ip", "arrived_at").union(floods).groupBy("ip").agg(F.min("arrived_at").alias("ready_at"))
 
 
 def detection_latency(
