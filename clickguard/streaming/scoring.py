@@ -29,7 +29,7 @@ class LiveScores:
             self._scores.upsert(self._scorer.with_score(changed), step.load)
 
         counts = windowed_counts(decode_events(records, detection.time_unit), detection)
-        return StreamJob(counts, self._checkpoint, score, "update")
+        return StreamJob(counts, self._checkpoint, score, "update", large_state=True)
 
     def per_address(self) -> DataFrame:
         """Each address's number of windows and the score of its most suspicious one."""
