@@ -10,12 +10,17 @@ from tests.support import MIDNIGHT, events_frame, instant, rows_of
 
 
 def test_a_crowd_below_the_bar_is_not_copied_to_its_windows(spark, monkeypatch):
-    copied, each_window = [], traffic.each_window
-    monkeypatch.setattr(traffic, "each_window", lambda rows, grid: copied.append(rows) or each_window(rows, grid))
+    copies, fan_out = [], traffic.fan_out
+
+    def watched(*arguments, **options):
+        copies.append(fan_out(*arguments, **options))
+        return copies[-1]
+
+    monkeypatch.setattr(traffic, "fan_out", watched)
     addresses = ["first"] * 4 + ["second"] * 3 + [f"person {number}" for number in range(93)]
     leaders = traffic.busiest_addresses(events_frame(spark, [(MIDNIGHT, 1, ip, "view") for ip in addresses]), top=2)
     assert rows_of(leaders, "position", "ip", "share") == [(1, "first", 0.04)] * 10 + [(2, "second", 0.03)] * 10
-    assert {ip for rows in copied if "ip" in rows.columns for (ip,) in rows_of(rows, "ip")} == {"first", "second"}
+    assert {ip for rows in copies for (ip,) in rows_of(rows, "ip")} == {"first", "second"}
 
 
 def test_slow_leaders_and_ties_survive_the_bar(spark):
