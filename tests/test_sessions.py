@@ -17,3 +17,13 @@ def test_addresses_that_went_quiet_within_a_backlog_never_reach_the_state_store(
     assert (state.numRowsUpdated, state.numRowsRemoved) == (2, 0)
     windows = evicted.read().groupBy("ip", "clicks").count()
     assert rows_of(windows) == sorted((f"person {number}", 2, 11) for number in range(300))
+
+
+def test_the_earlier_visits_of_an_active_address_need_no_call_of_their_own(spark, tmp_path):
+    visits = [record for day in range(5) for record in burst("regular", 86_400 * day + 3600, day + 1)]
+    deliver(tmp_path, "topic_records", visits)
+    evicted = AppendTable(spark, f"{tmp_path}/evicted", EVICTED_SCHEMA)
+    query = evicted_states(stream_table(spark, str(tmp_path), "topic_records"), str(tmp_path), evicted).catch_up()
+    state = query.recentProgress[0].stateOperators[0]
+    assert (state.numRowsUpdated, state.numRowsRemoved) == (1, 0)
+    assert rows_of(evicted.read().groupBy("clicks").count()) == [(clicks, 11) for clicks in range(1, 5)]
